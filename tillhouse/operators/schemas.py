@@ -1,0 +1,38 @@
+"""Checking rows against a declared schema, and letting a stored schema grow."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+
+class SchemaMismatch(ValueError):
+    """Rows don't have the columns or types that their table requires."""
+
+
+def _types(schema: StructType) -> dict[str, str]:
+    return {column.name: column.dataType.simpleString() for column in schema}
+
+
+def enforce(rows: DataFrame, declared: StructType) -> DataFrame:
+    """The rows with their columns in declared order. Raises unless names and types agree exactly."""
+    expected, actual = _types(declared), _types(rows.schema)
+    problems = [
+        f"{name}: declared {expected.get(name, 'nowhere')}, found {actual.get(name, 'nothing')}"
+        for name in expected | actual
+        if expected.get(name) != actual.get(name)
+    ]
+    if problems:
+        raise SchemaMismatch("; ".join(problems))
+    return rows.select(*declared.names)
+
+
+def widened(stored: StructType, arriving: StructType) -> StructType:
+    """The stored columns followed by the new ones. Columns are never dropped and never change type."""
+    known = _types(stored)
+    changed = [
+        f"{name}: stored as {known[name]}, arriving as {kind}"
+        for name, kind in _types(arriving).items()
+        if known.get(name, kind) != kind
+    ]
+    if changed:
+        raise SchemaMismatch("; ".join(changed))
+    return StructType([*stored, *(column for column in arriving if column.name not in known)])
