@@ -1,0 +1,67 @@
+"""A keyed table that takes small changes often."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.operators.dedupe import latest_per_key
+from tillhouse.operators.merge import merged, partitions_with_keys
+from tillhouse.sources.tables import PARTITION
+from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.runner import LAYER, batch_notes, has_batch
+
+REMOVED = "_removed"
+SETTLE_AFTER_BATCHES = 24
+_PENDING = "batch-"
+
+
+class LiveTable:
+    """The table ``live/<name>``, with one row per ``key``.
+
+    Corrections reach back months, so merging each batch at once would rewrite most partitions every
+    few minutes. A batch's changes are stored as a partition of their own instead, which ``read`` lays
+    over the settled rows. Every ``SETTLE_AFTER_BATCHES`` batches, they are merged in together.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, key: str, time_column: str | None = None):
+        self.table = warehouse.table(LAYER, name, time_column)
+        self.key = key
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._with_changes(self.table.partitions - self._pending())
+
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+        """Replace or insert one row per key, or delete it if its ``REMOVED`` column is true."""
+        if has_batch(self.table, batch_id):
+            return
+        if len(self._pending()) >= SETTLE_AFTER_BATCHES:
+            self.settle()
+        if REMOVED not in changes.columns:
+            changes = changes.withColumn(REMOVED, F.lit(False))
+        self.table.swap((), changes, batch_notes(batch_id), partition=_partition_of(batch_id))
+
+    def changes_of(self, batch_id: int) -> DataFrame:
+        """What the latest batch passed to ``upsert``."""
+        return self.table.read({_partition_of(batch_id)})
+
+    def settle(self) -> None:
+        """Merge the pending changes into the partitions that they touch."""
+        pending = self._pending()
+        changed_keys = self.table.read(pending).select(self.key)
+        touched = partitions_with_keys(self.table, changed_keys, self.table.partitions - pending)
+        self.table.swap(touched | pending, self._with_changes(touched))
+
+    def _pending(self) -> set[str]:
+        return {name for name in self.table.partitions if name.startswith(_PENDING)}
+
+    def _with_changes(self, settled: set[str]) -> DataFrame:
+        pending = self._pending()
+        changes = self.table.read(pending, with_partition=True)
+        if len(pending) > 1:
+            changes = latest_per_key(changes, [self.key], [PARTITION])
+        rows = merged(self.table.read(settled), changes.drop(PARTITION), [self.key]) if settled else changes
+        return rows.where(~F.col(REMOVED).eqNullSafe(True)).drop(REMOVED, PARTITION)
+
+
+def _partition_of(batch_id: int) -> str:
+    return f"{_PENDING}{batch_id:012d}"
