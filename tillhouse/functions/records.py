@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
-from tillhouse.functions import ColumnOrName, as_column
+from tillhouse.functions import ColumnOrName, as_column, with_column_computed_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # A plain decimal, or the spelling that Spark gives to very large and very small JSON numbers.
@@ -48,7 +48,7 @@ def is_json(text: ColumnOrName) -> Column:
 
 def with_variant(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the JSON value in column ``text`` as the variant column ``name``; null unless ``is_json``."""
-    return _with_value_computed_once(rows, name, _parse_variant(text))
+    return with_column_computed_once(rows, name, _parse_variant(text))
 
 
 def with_object(rows: DataFrame, text: str, schema: DataType, name: str) -> DataFrame:
@@ -66,13 +66,8 @@ def with_object(rows: DataFrame, text: str, schema: DataType, name: str) -> Data
     parsed = F.from_json(_enveloped(text), envelope, {**_STRICT, "columnNameOfCorruptRecord": "flagged"})
     read = F.col("_envelope")
     whole = read["envelope_closed"] & (F.size(read["values"]) == 1) & (read["flagged"].isNull() | is_json(text))
-    rows = _with_value_computed_once(rows, "_envelope", parsed)
-    return _with_value_computed_once(rows, name, F.when(whole, read["values"][0])).drop("_envelope")
-
-
-def _with_value_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Catalyst copies a projected expression into each filter that uses it, but not a generated one."""
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    rows = with_column_computed_once(rows, "_envelope", parsed)
+    return with_column_computed_once(rows, name, F.when(whole, read["values"][0])).drop("_envelope")
 
 
 def member_json(record: ColumnOrName, path: str, member_text: Column) -> Column:

@@ -8,16 +8,16 @@ import math
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.balance import skew_safe_join
+from tillhouse.operators.cooccurrence import cooccurrences
 from tillhouse.sources.scratch import materialize
 
 MIN_PAIR_ORDERS = 2
 MIN_SET_ORDERS = 3
 MIN_SET_SUPPORT = Fraction(1, 500)
-TILE_PRODUCTS = 64
 
 
 def _baskets(fct_order_items: DataFrame) -> DataFrame:
@@ -25,44 +25,13 @@ def _baskets(fct_order_items: DataFrame) -> DataFrame:
     return lines.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("products")).drop("order_id")
 
 
-def _tiles(baskets: DataFrame) -> DataFrame:
-    """Cut each basket's product-by-product triangle into square tiles, and merge equal tiles into a weight.
-
-    An ordinary basket is a single tile. A huge one becomes many, which the merge deals out over the
-    cluster, so no row stands for more than ``TILE_PRODUCTS`` squared counts.
-    """
-
-    def run(number: str) -> Column:
-        return F.slice("products", F.col(number) * TILE_PRODUCTS + 1, TILE_PRODUCTS)
-
-    last_run = F.floor((F.size("products") - 1) / TILE_PRODUCTS).cast("int")
-    return (
-        baskets.where(F.size("products") > 1)
-        .withColumn("row", F.explode(F.sequence(F.lit(0), last_run)))
-        .withColumn("column", F.explode(F.sequence("row", last_run)))
-        .groupBy(run("row").alias("firsts"), run("column").alias("seconds"))
-        .agg(F.count("*").alias("weight"))
-    )
-
-
 def basket_pairs(fct_order_items: DataFrame, min_orders: int = MIN_PAIR_ORDERS) -> DataFrame:
-    """The pairs of products that share at least ``min_orders`` baskets, with support, confidence and lift.
-
-    Lines are never joined to lines. Each task adds its tiles into one count per pair of products, and
-    only those counts, bounded by the catalogue and not by the number of orders, are shuffled.
-    """
+    """The pairs of products that share at least ``min_orders`` baskets, with support, confidence and lift."""
     baskets = materialize(_baskets(fct_order_items))
     basket_count = baskets.agg(F.count("*").cast("double")).scalar()
     popularity = baskets.select(F.explode("products").alias("product")).groupBy("product").count()
-    pairs = (
-        _tiles(baskets)
-        .withColumn("product_a", F.explode("firsts"))
-        .withColumn("product_b", F.explode("seconds"))
-        .where(F.col("product_a") < F.col("product_b"))
-        .groupBy("product_a", "product_b")
-        .agg(F.sum("weight").alias("pair_orders"))
-        .where(F.col("pair_orders") >= min_orders)
-    )
+    pairs = cooccurrences(baskets, "products", F.lit(1)).where(F.col("weight") >= min_orders)
+    pairs = pairs.toDF("product_a", "product_b", "pair_orders")
     for side in "ab":
         pairs = skew_safe_join(pairs, popularity.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
     together = F.col("pair_orders")
