@@ -70,5 +70,5 @@ def _steps(owners: DataFrame, products: DataFrame) -> DataFrame:
     return (
         skew_safe_join(shared.select(F.inline(both_ways), "weight"), starts, "start")
         .select("start", "product_id", (F.col("weight") / F.col("buyers")).alias("probability"))
-        .where(F.col("probability") >= MIN_STEP_PROBABILITY)
+        .where(F.round("probability", 9) >= MIN_STEP_PROBABILITY)
     )

@@ -1,15 +1,17 @@
 WITH totals AS (
     SELECT
-        customer_id, customer_email, customer_name, customer_first_name, customer_last_name, customer_country,
-        count(*) AS total_orders,
+        customer_id, customer_email, customer_first_name || ' ' || customer_last_name AS customer_name,
+        customer_first_name, customer_last_name, customer_country,
+        count(ordered_at) AS total_orders,
         coalesce(sum(revenue), 0) AS total_spent,
         coalesce(avg(revenue), 0) AS avg_order_value,
         min(ordered_at) AS first_order_date,
         max(ordered_at) AS last_order_date,
-        (DATE '2026-03-01' - max(order_date))::INTEGER AS days_since_last_order,
-        (max(order_date) - min(order_date))::INTEGER AS customer_lifetime_days,
+        (DATE '2026-03-01' - max(ordered_at)::DATE)::INTEGER AS days_since_last_order,
+        (max(ordered_at)::DATE - min(ordered_at)::DATE)::INTEGER AS customer_lifetime_days,
         customer_segment, customer_activity_status
-    FROM analytics_orders
+    FROM dim_customers
+    LEFT JOIN fct_orders USING (customer_id)
     GROUP BY ALL
 )
 SELECT

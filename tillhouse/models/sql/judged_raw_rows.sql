@@ -1,7 +1,11 @@
 -- Every raw row with its typed fields and the reason why it is invalid, if any.
+-- DuckDB takes NaN, Infinity and trailing commas for JSON, so these are looked for outside the strings.
 WITH objects AS (
-    SELECT *, CASE WHEN json_valid(event_data) THEN
-                  CASE WHEN json_type(event_data) = 'OBJECT' THEN event_data END END AS doc
+    SELECT *, CASE
+        WHEN NOT json_valid(event_data) THEN NULL
+        WHEN regexp_matches(regexp_replace(event_data, '"(\\.|[^"\\])*"', '""', 'g'), '(?i)nan|inf|,\s*[}\]]') THEN NULL
+        WHEN json_type(event_data) = 'OBJECT' THEN event_data
+    END AS doc
     FROM raw_events
 ), texts AS (
     SELECT *, json_extract_string(doc, [

@@ -6,6 +6,7 @@ other files by name, as if they were tables.
 """
 
 import re
+from collections.abc import Collection
 from functools import cache
 from pathlib import Path
 
@@ -16,12 +17,13 @@ def definitions() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
 
 
-def _with_inputs(name: str) -> list[str]:
+def _with_inputs(name: str, given: Collection[str]) -> list[str]:
     read = re.findall(r"\b(?:FROM|JOIN) (\w+)", definitions()[name])
-    return [needed for source in read if source in definitions() for needed in _with_inputs(source)] + [name]
+    inputs = [source for source in read if source in definitions() and source not in given]
+    return [needed for source in inputs for needed in _with_inputs(source, given)] + [name]
 
 
-def statement(name: str) -> str:
-    """One self-contained statement that computes the named result."""
-    steps = (f"{step} AS MATERIALIZED (\n{definitions()[step]})" for step in dict.fromkeys(_with_inputs(name)))
+def statement(name: str, given: Collection[str] = ()) -> str:
+    """One statement that computes the named result. Results in ``given`` are read from tables of their name."""
+    steps = (f"{step} AS MATERIALIZED (\n{definitions()[step]})" for step in dict.fromkeys(_with_inputs(name, given)))
     return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
