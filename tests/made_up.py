@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tillhouse.extract import TABLES
+from tillhouse.functions.clock import EPOCH
 from tillhouse.models import staging
 
 ARROW_TYPES = {
@@ -35,10 +36,10 @@ def frame(spark, rows, columns: str):
 
 
 def item(product="p1", price=10.0, quantity=1, category="Home") -> dict:
-    return {"product": {"id": product, "name": f"{product}", "category": category, "price": price}, "quantity": quantity}
+    return {"product": {"id": product, "name": str(product), "category": category, "price": price}, "quantity": quantity}
 
 
-def event(event_id, at="2026-02-10T12:00:00", kind="order_fulfilled", *, customer="c1", session="s1", **details) -> dict:
+def event(event_id, at="2026-02-10T12:00:00", kind="order_fulfilled", *, customer="c1", session="s1", **details):
     """A record. ``details`` are the members email, channel, campaign, and any of the order."""
     buyer = {"customer_id": customer, "email": details.pop("email", "ann@shop.test"), "first_name": "Ann"}
     visit = {"channel": details.pop("channel", "Email"), "campaign": details.pop("campaign", None)}
@@ -98,9 +99,10 @@ BROKEN_RECORDS = [None, "", " ", "null", "7", '"text"', "[]", "{}", "{'event_id'
 def _odd_time(chance: random.Random) -> datetime:
     """Times crowd around the limits of runs and checks, and often coincide."""
     limits = [datetime(2026, 1, 1), datetime(2026, 1, 30), datetime(2026, 2, 1), datetime(2026, 3, 1)]
-    rare = [datetime(2025, 1, 1), datetime(2025, 3, 9, 2, 30), datetime(1969, 12, 31, 23, 59, 59), datetime(2025, 12, 1)]
+    rare = [datetime(2025, 1, 1), datetime(2025, 3, 9, 2, 30), EPOCH - timedelta(seconds=1), datetime(2025, 12, 1)]
     base = chance.choice(rare if chance.random() < 0.06 else limits)
-    return base + timedelta(days=chance.choice([0, 0, 0, *range(-14, 2)]), seconds=chance.choice([0, 0, 0, 0.9, 2.1, 3600]))
+    days, seconds = chance.choice([0, 0, 0, *range(-14, 2)]), chance.choice([0, 0, 0, 0.9, 2.1, 3600])
+    return base + timedelta(days=days, seconds=seconds)
 
 
 def _odd_record(chance: random.Random, at: datetime) -> str | None:
@@ -115,7 +117,8 @@ def _odd_record(chance: random.Random, at: datetime) -> str | None:
     def line():
         product = pick([None, 17, "", *(f"p{number}" for number in range(7))])
         quantity = pick([1, 1, 2, 2.5, -2.5, 0.4, "3", "1.5", None, "many"])
-        sound = item(product, pick([5, 7.25, "1.5", None, 0, "free"]), quantity, pick([None, "", "Home", "home", "Toys"]))
+        price = pick([5, 7.25, "1.5", None, 0, "free"])
+        sound = item(product, price, quantity, pick([None, "", "Home", "home", "Toys"]))
         return mostly(sound, None, 3, "line", [], {"product": "p1", "quantity": 2}, {})
 
     written = at.isoformat(pick("T ")) + pick(["", "Z", "+09:00", "-05:30"])
@@ -170,15 +173,16 @@ def _odd_files(chance: random.Random, loaded_file: str) -> list[tuple]:
 
     one, two, three = (record.encode() for record in records(3))
     far_ahead = event("e-far", "2036-03-02T00:00:00")
+    odd_cases = '{"EVENT_ID":"a","event_ID":null,"Event_Type":[1],"ſession_id":1}'
     contents = {
         loaded_file: packed(*records(3)),
         "raw-events/2026/03/02/10/large.json.gz": packed(*records(200)),
         "raw-events/2026/03/02/10/with space+plus%20é.json.gz": packed(*records(30)),
         "raw-events/2026/03/02/11/corrected.json.gz": packed(far_ahead, event("e-far", "2026-03-02T00:00:00")),
-        "raw-events/2026/03/03/00/line-ends.json.gz": gzip.compress(b"\n \t\r\n" + one + b"\r" + two + b"\r\n\n" + three),
+        "raw-events/2026/03/03/00/line-ends.json.gz": gzip.compress(b"\n \t\r\n%b\r%b\r\n\n%b" % (one, two, three)),
         "raw-events/2026/03/03/00/bytes.json.gz": gzip.compress(b'{"customer":{"first_name":"a\xc9b\xff\xe2\x82"}}'),
         "raw-events/2026/03/03/01/values.json.gz": packed("null", "7", '"text"', "[1, 2]", "{}", "{}"),
-        "raw-events/2026/03/03/01/cases.json.gz": packed('{"EVENT_ID":"a","event_ID":null,"Event_Type":[1],"ſession_id":1}'),
+        "raw-events/2026/03/03/01/cases.json.gz": packed(odd_cases),
         "raw-events/2026/03/04/00/empty.json.gz": packed(),
         "raw-events/2026/03/04/00/blank.json.gz": packed("", "  "),
         "raw-events/2026/03/04/01/cut.json.gz": packed(*records(2), "", '{"event_id": "e', "oops"),
@@ -188,7 +192,7 @@ def _odd_files(chance: random.Random, loaded_file: str) -> list[tuple]:
         "raw-events/replay/day=1/[again].json.gz": packed(*records(2)),
         "top.json.gz": packed(*records(1)),
     }
-    return [(name, datetime(2026, 3, 8, 2, minute, 7, 900_000), data) for minute, (name, data) in enumerate(contents.items())]
+    return [(name, datetime(2026, 3, 8, 2, minute, 7, 900_000), contents[name]) for minute, name in enumerate(contents)]
 
 
 def odd_tables(seed: int) -> dict[str, list[tuple]]:
@@ -207,23 +211,23 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
     def asked_at() -> datetime:
         return datetime(2026, 3, 1) + timedelta(seconds=chance.randrange(20))
 
+    def back_office_order() -> tuple:
+        order_id = f"b{chance.randrange(30)}"
+        return order_id, None, pick(order_dates), "paid", "EUR", pick([None, 5.0]), 1.0, 0.0, pick(exports)
+
+    def write_request(number: int) -> tuple:
+        methods = ["POST", "POST", "PUT", "PUT", "DELETE", "put", "PATCH"]
+        return number, asked_at(), pick(methods), pick(people), pick([None, f"N{number}"]), pick(EMAILS), "FR"
+
     raw_events = _odd_raw_rows(chance)
-    methods = ["POST", "POST", "PUT", "PUT", "DELETE", "put", "PATCH"]
     return {
         "raw_events": raw_events,
         "landing_files": _odd_files(chance, loaded_file=raw_events[0][1]),
         "source_customers": with_repeats(
             [(pick(people), pick(EMAILS), pick([None, "Al"]), "", " de", pick(exports)) for _ in range(24)]
         ),
-        "source_orders": with_repeats(
-            [
-                (f"b{chance.randrange(30)}", None, pick(order_dates), "paid", "EUR", pick([None, 5.0]), 1.0, 0.0, pick(exports))
-                for _ in range(60)
-            ]
-        ),
-        "customer_requests": with_repeats(
-            [(n, asked_at(), pick(methods), pick(people), pick([None, f"N{n}"]), pick(EMAILS), "FR") for n in range(260)]
-        ),
+        "source_orders": with_repeats([back_office_order() for _ in range(60)]),
+        "customer_requests": with_repeats([write_request(number) for number in range(260)]),
         "lookup_requests": with_repeats(
             [(n, asked_at(), pick(["orders", "customers", "sales", "Sales"]), pick(keys)) for n in range(1500)]
         ),

@@ -1,27 +1,20 @@
 """Every query against its plain SQL or a brute-force version: on a sample, on odd rows and on no rows."""
 
-import inspect
 import json
 import math
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
-from importlib import import_module
 from string import ascii_lowercase, ascii_uppercase
 
 import pytest
 
 from tests.checking import Expected, assert_same_rows, is_json, text_at
 from tillhouse import plain_sql
+from tillhouse.catalog import extract_queries
 from tillhouse.extract import LANDED_BY
 
-PACKAGES = ("plans", "streaming", "models", "quality", "serving", "reports", "learning")
-QUERIES = {
-    name: function
-    for package in PACKAGES
-    for name, function in inspect.getmembers(import_module(f"tillhouse.{package}.queries"), inspect.isfunction)
-    if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
-}
+QUERIES = extract_queries()
 
 
 @pytest.fixture(scope="module")
@@ -113,10 +106,18 @@ def add_new_files(expected) -> None:
 def check_raw_load_new_files(rows, expected):
     known = loaded_files(expected)
     add_new_files(expected)
-    files = expected.rows("SELECT source_file, count(*), max(file_row_number), max(loaded_at) FROM raw_events GROUP BY 1")
+    per_file = "SELECT source_file, count(*), max(file_row_number), max(loaded_at) FROM raw_events GROUP BY 1"
+    files = expected.rows(per_file)
     assert_same_rows(rows, [(*file, file[0] not in known) for file in files])
 
 
+def check_stg_events_lossless(rows, expected):
+    add_new_files(expected)
+    expected.store("stg_events")
+    columns = "event_id, session_id, event_at, event_type, customer_id, order_id, total_amount"
+    assert_same_rows(rows, expected.rows(f"SELECT {columns} FROM stg_events"))
+
+
 def check_raw_load_report(rows, expected):
     def outcome(name, records):
         errors = [number for number, text in enumerate(records, 1) if not is_json(text)]
@@ -142,11 +143,14 @@ def store_tables_after_second_refresh(expected) -> tuple[str, str]:
     expected.store("dim_customers")
     add_new_files(expected)
     expected.store("valid_deliveries")
-    expected.rows("DELETE FROM valid_deliveries WHERE event_at <= (SELECT max(event_at) FROM stg_events) - INTERVAL 3 DAY")
+    cutoff = "(SELECT max(event_at) FROM stg_events) - INTERVAL 3 DAY"
+    expected.rows(f"DELETE FROM valid_deliveries WHERE event_at <= {cutoff}")
     merge("stg_events", "event_id", plain_sql.statement("stg_events", given=["valid_deliveries"]))
-    expected.rows(f"CREATE TABLE events_by_run AS SELECT 3 AS run, TIMESTAMP '{LANDED_BY}' AS run_at, * FROM stg_events")
+    last_run = f"SELECT 3 AS run, TIMESTAMP '{LANDED_BY}' AS run_at, * FROM stg_events"
+    expected.rows(f"CREATE TABLE events_by_run AS {last_run}")
     expected.store("dim_customers", table="rebuilt", given=["events_by_run"])
-    merge("dim_customers", "customer_id", "FROM rebuilt WHERE last_order_date > ALL (SELECT last_order_date FROM dim_customers)")
+    ordered_since = "FROM rebuilt WHERE last_order_date > ALL (SELECT last_order_date FROM dim_customers)"
+    merge("dim_customers", "customer_id", ordered_since)
     return "stg_events", "dim_customers"
 
 
@@ -166,7 +170,8 @@ def check_hourly_refresh_restart(rows, expected):
 
 def check_approx_active_customers(rows, expected):
     expected.store("stg_events")
-    days = expected.rows("SELECT event_at::DATE, count(DISTINCT session_id), list(customer_id) FROM stg_events GROUP BY 1")
+    per_day = "SELECT event_at::DATE, count(DISTINCT session_id), list(customer_id) FROM stg_events GROUP BY 1"
+    days = expected.rows(per_day)
     sessions, customers = {day: count for day, count, _ in days}, {day: ids for day, _, ids in days}
     assert sorted(row.event_date for row in rows) == sorted(sessions)
     for day, *estimates in rows:
@@ -244,7 +249,8 @@ def check_product_recommendations(rows, expected):
 def check_lifetime_value_forecast(rows, expected):
     expected.store("fct_orders")
     past = expected.rows(
-        "SELECT customer_id, count(*), coalesce(sum(revenue), 0) FROM fct_orders WHERE ordered_at < '2026-03-01' GROUP BY 1"
+        "SELECT customer_id, count(*), coalesce(sum(revenue), 0) FROM fct_orders "
+        "WHERE ordered_at < '2026-03-01' GROUP BY 1"
     )
     assert_same_rows([row[:3] for row in rows], past)
     for row in rows:
@@ -259,6 +265,7 @@ OTHER_CHECKS = {
     "raw_load_by_column_name": check_raw_load_by_column_name,
     "raw_load_new_files": check_raw_load_new_files,
     "raw_load_report": check_raw_load_report,
+    "stg_events_lossless": check_stg_events_lossless,
     "hourly_refresh": check_hourly_refresh,
     "hourly_refresh_restart": check_hourly_refresh_restart,
     "approx_active_customers": check_approx_active_customers,

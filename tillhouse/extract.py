@@ -5,17 +5,18 @@ They start from the extract every time, and store what they build in a new wareh
 ``spark.checkpoint.dir``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection
 from datetime import datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import moment
 from tillhouse.models import staging
 from tillhouse.models.catalog import Models
 from tillhouse.operators.balance import fill_cores
+from tillhouse.sources import files
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.scratch import materialize, new_folder
 from tillhouse.sources.warehouse import Warehouse
@@ -44,8 +45,13 @@ TABLES = {
     "lookup_requests": "request_id bigint, requested_at timestamp_ntz, endpoint string, lookup_key string",
 }
 
-# Raw events with fewer input splits than this would leave daily partitions nearly empty.
-SPLITS_FOR_DAILY_PARTITIONS = 128
+# The optional staging columns behind the order facts, the customer dimension and the line facts.
+ORDER_FIELDS = ("event_type", "order_id", *staging.AMOUNTS, *staging.SESSION_ORIGIN)
+CUSTOMER_FIELDS = ("event_type", "order_id", "total_amount", *staging.PROFILE)
+LINE_FIELDS = ("event_type", "order_id", staging.ITEMS)
+
+# A raw table smaller than this would leave daily partitions nearly empty.
+RAW_BYTES_FOR_DAILY_PARTITIONS = 16 << 30
 
 
 class Extract:
@@ -55,48 +61,48 @@ class Extract:
         self.spark = spark
         self.data_dir = data_dir
 
+    def path(self, name: str) -> str:
+        """Where one of ``TABLES`` is stored."""
+        return f"{self.data_dir}/{name}.parquet"
+
     def read(self, name: str) -> DataFrame:
         """One of ``TABLES``."""
-        return self.spark.read.schema(TABLES[name]).parquet(f"{self.data_dir}/{name}.parquet")
+        return self.spark.read.schema(TABLES[name]).parquet(files.literal(self.path(name)))
 
     @cached_property
     def raw_events(self) -> DataFrame:
-        """The raw table."""
-        return self.read("raw_events")
-
-    def deliveries(self, extra: staging.ExtraColumns | None = None) -> DataFrame:
-        """Every raw row, parsed and judged."""
-        return staging.parse(self.raw_events_on_all_cores(), extra)
+        """The raw table, spread over enough tasks for parsing it."""
+        return fill_cores(self.read("raw_events"), *staging.RAW_KEY)
 
-    def raw_events_on_all_cores(self) -> DataFrame:
-        """The raw table, ready for work that is heavy on each row."""
-        return fill_cores(self.raw_events, *staging.RAW_KEY)
+    def deliveries(self, columns: Collection[str], extra: staging.ExtraColumns | None = None) -> DataFrame:
+        """The valid deliveries, with the required staging columns and these."""
+        return staging.valid(staging.parse(self.raw_events, columns, extra))
 
-    def events(self) -> DataFrame:
-        """The staged events as a lazy plan, for a job that reads them once."""
-        return staging.latest_versions(staging.valid(self.deliveries()))
+    def events(self, columns: Collection[str], only: Column | None = None) -> DataFrame:
+        """The staged events, or ``only`` those that meet a condition, for a job that reads them once."""
+        return staging.latest_versions(self.deliveries(columns), only)
 
-    def sale_deliveries(self, *, items: bool = False) -> DataFrame:
-        """Valid deliveries with just what the star schema needs; without ``items``, not its order lines."""
-        deliveries = staging.valid(self.deliveries()).drop("order_status", "currency")
-        return staging.with_sale_details_only(deliveries if items else deliveries.drop(staging.ITEMS))
-
-    def sale_events(self, *, items: bool = False) -> DataFrame:
-        """``events`` from ``sale_deliveries``."""
-        return staging.latest_versions(self.sale_deliveries(items=items))
+    def fulfilments(self, columns: Collection[str]) -> DataFrame:
+        """The ``events`` that fulfil an order."""
+        return self.events(columns, staging.is_fulfilment())
 
     def sales_models(self, *, items: bool = False, sessions: bool = True) -> Models:
         """The star schema and wide tables as lazy plans over events that are parsed and stored once.
 
-        Without ``sessions`` only fulfilments are stored, for jobs that read no channel or device.
+        ``items`` adds the order lines. Without ``sessions`` only fulfilments are stored, which is
+        enough for a job that reads no channel or device.
         """
-        events = self.sale_events(items=items)
-        return Models.from_events(materialize(events if sessions else events.where(staging.is_fulfilment())), TODAY)
+        columns = (*ORDER_FIELDS, *CUSTOMER_FIELDS, *(LINE_FIELDS if items else ()))
+        if sessions:
+            events = staging.latest_versions(staging.with_sale_details_only(self.deliveries(columns)))
+        else:
+            events = self.fulfilments(columns)
+        return Models.from_events(materialize(events), TODAY)
 
     def new_warehouse(self) -> Warehouse:
         """An empty warehouse whose partitions suit the size of the extract."""
-        large = self.raw_events.rdd.getNumPartitions() >= SPLITS_FOR_DAILY_PARTITIONS
-        return Warehouse(self.spark, new_folder(self.spark, "warehouse"), "day" if large else "month")
+        is_large = files.size(self.spark, self.path("raw_events")) >= RAW_BYTES_FOR_DAILY_PARTITIONS
+        return Warehouse(self.spark, new_folder(self.spark, "warehouse"), "day" if is_large else "month")
 
     def new_landing_folder(self) -> LandingFolder:
         """A new landing folder that holds the extract's archived files."""
@@ -105,13 +111,22 @@ class Extract:
         return landing
 
 
-def loaded_before(rows: DataFrame, time: datetime) -> DataFrame:
-    """The raw rows or deliveries that a job running at this time would have seen."""
-    return rows.where(F.col("loaded_at") < moment(time))
+def is_loaded_by(run_at: datetime) -> Column:
+    """Whether a job running at this time would have seen a raw row. One that runs ``NOW`` sees the whole extract."""
+    return F.lit(True) if run_at >= NOW else F.col("loaded_at") < moment(run_at)
+
 
+def events_of_monthly_runs(valid_deliveries: DataFrame, only: Column | None = None) -> dict[datetime, DataFrame]:
+    """For each of ``MONTHLY_RUNS``, the ``latest_versions`` of the deliveries that it would have seen.
 
-def monthly_runs(rows: DataFrame) -> Iterator[tuple[datetime, DataFrame]]:
-    """Each of ``MONTHLY_RUNS`` with the rows loaded by then. The last sees the whole extract."""
-    for run_at in MONTHLY_RUNS[:-1]:
-        yield run_at, loaded_before(rows, run_at)
-    yield MONTHLY_RUNS[-1], rows
+    One shuffle finds them for all runs. They are stored side by side, and each run reads its own column.
+    """
+    version, order = staging.packed_version(valid_deliveries, only), F.struct(*staging.DELIVERY_ORDER)
+    names = {run_at: f"run_{run_at:%Y%m%d}" for run_at in MONTHLY_RUNS}
+    versions = valid_deliveries.groupBy("event_id").agg(
+        *(F.max_by(version, F.when(is_loaded_by(run_at), order)).alias(name) for run_at, name in names.items())
+    )
+    stored = materialize(versions.dropna(how="all", subset=list(names.values())))
+    return {
+        run_at: stored.select("event_id", f"{name}.*").where(F.isnotnull("event_at")) for run_at, name in names.items()
+    }

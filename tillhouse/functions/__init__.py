@@ -1,20 +1 @@
 """Column expressions shared by all jobs. They are built from Spark's own functions; none is a UDF."""
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-type ColumnOrName = Column | str
-
-
-def as_column(value: ColumnOrName) -> Column:
-    """The column itself, or the column of that name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
-def with_column_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column.
-
-    Catalyst copies a projected expression into the filters and lambdas that use it, where it is
-    evaluated again and again. It leaves the output of a generator alone.
-    """
-    return rows.select("*", F.explode(F.array(value)).alias(name))

@@ -4,12 +4,12 @@ Nothing here passes through a zoned timestamp, as ``date_trunc`` and ``timestamp
 results don't depend on the session's time zone or its daylight saving gaps.
 """
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.functions import ColumnOrName, as_column
+from tillhouse.functions.columns import ColumnOrName, as_column
 
 EPOCH = datetime(1970, 1, 1)
 
@@ -17,6 +17,11 @@ _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK_TIME = rf"^({_DAY}[T ]\d\d:\d\d:\d\d(?:\.\d+)?)(?:Z|[+-]\d\d(?::?\d\d)?)?\z"
 
 
+def utc_now() -> datetime:
+    """What a clock in UTC shows now."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def moment(value: date | datetime) -> Column:
     """A literal clock reading; a date stands for its midnight."""
     return F.lit(value.isoformat()).cast("timestamp_ntz")
@@ -37,6 +42,11 @@ def utc_reading(instant: ColumnOrName) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(EPOCH))
 
 
+def utc_instant(time: ColumnOrName) -> Column:
+    """The zoned timestamp at which a clock in UTC shows this reading, cut to whole seconds."""
+    return F.timestamp_seconds(seconds_between(moment(EPOCH), time))
+
+
 def day_of(time: ColumnOrName) -> Column:
     """The calendar date."""
     return as_column(time).cast("date")

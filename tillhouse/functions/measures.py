@@ -1,9 +1,9 @@
 """Aggregates and money arithmetic with one agreed treatment of nulls and ties."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions import ColumnOrName, as_column
+from tillhouse.functions.columns import ColumnOrName, as_column
 
 
 def to_cents(amount: ColumnOrName) -> Column:
@@ -26,3 +26,8 @@ def nulls_last(value: ColumnOrName) -> Column:
     """A sort key for ``min_by`` and structs, which otherwise put null first."""
     value = as_column(value)
     return F.struct(value.isNull().alias("is_null"), value.alias("value"))
+
+
+def of_previous_period(value: str, period: str, expected: Column, window: WindowSpec) -> Column:
+    """The value on the row before, provided that row's period is the expected one and not an earlier."""
+    return F.when(F.lag(period).over(window) == expected, F.lag(value).over(window))

@@ -1,97 +1,98 @@
 """Strict reading of JSON text.
 
 Spark's readers stop after the first value, so they take ``{"a": 1} junk`` for JSON. The text is
-therefore read inside an envelope, where anything left over breaks the syntax. ``from_json`` does the
-bulk of the work; the variant parser, several times slower, only sees rows that it flags.
+therefore read inside an envelope, ``{"values": [TEXT], "envelope_closed": true}``, where anything
+missing or left over breaks the syntax.
+
+The SQL below puts a parse result in a one-element array and looks at it in a lambda. That is how an
+expression can use the result several times and still parse once.
 """
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
-
-from tillhouse.functions import ColumnOrName, as_column, with_column_computed_once
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
+_HOLDS_ONE_VALUE = "envelope.envelope_closed AND size(envelope.values) = 1"
+_MEMBER_PATH = re.compile(r"[\w-]+(\.[\w-]+)*")
 # A plain decimal, or the spelling that Spark gives to very large and very small JSON numbers.
 _NUMBER = r"^(?:[+-]?\d+(?:\.\d+)?|-?\d\.\d+E-?\d+)\z"
 
 
-def text_members(paths: Iterable[str]) -> StructType:
-    """The schema that reads each dotted path as text: strings unchanged, other values as JSON."""
+def text_members(paths: Iterable[str]) -> str:
+    """The type that reads each dotted path as text: strings unchanged, other values as JSON."""
     members: dict[str, list[str]] = {}
     for path in paths:
+        if not _MEMBER_PATH.fullmatch(path):
+            raise ValueError(f"Not a dotted path of member names: {path!r}")
         name, _, rest = path.partition(".")
         members.setdefault(name, []).extend([rest] if rest else [])
-    return StructType(
-        [StructField(name, text_members(inner) if inner else StringType()) for name, inner in members.items()]
-    )
+    fields = (f"`{name}`: {text_members(inner) if inner else 'string'}" for name, inner in members.items())
+    return f"struct<{', '.join(fields)}>"
 
 
-def _enveloped(text: ColumnOrName) -> Column:
-    return F.concat(F.lit('{"values":['), text, F.lit('],"envelope_closed":true}'))
+def _enveloped(column: str) -> str:
+    return f"""concat('{{"values":[', `{column}`, '],"envelope_closed":true}}')"""
 
 
-def _parse_variant(text: ColumnOrName) -> Column:
-    envelope = F.try_variant_get(
-        F.try_parse_json(_enveloped(text)), "$", "struct<values: array<variant>, envelope_closed: variant>"
-    )
-    whole = F.filter(F.array(envelope), lambda read: read["envelope_closed"].isNotNull() & (F.size(read["values"]) == 1))
-    return F.get(whole, 0)["values"][0]
+def _parsed_envelope(column: str, value_type: str) -> str:
+    """``flagged`` is set on any error, be it bad syntax or only a member of an unexpected type."""
+    schema = f"values array<{value_type}>, envelope_closed boolean, flagged string"
+    return f"array(from_json({_enveloped(column)}, '{schema}', map({_STRICT}, 'columnNameOfCorruptRecord', 'flagged')))"
 
 
-def is_json(text: ColumnOrName) -> Column:
-    """Whether the text is exactly one JSON value of any kind."""
-    return _parse_variant(text).isNotNull()
+def _is_json(column: str) -> str:
+    return f"exists({_parsed_envelope(column, 'string')}, envelope -> {_HOLDS_ONE_VALUE} AND envelope.flagged IS NULL)"
 
 
-def with_variant(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the JSON value in column ``text`` as the variant column ``name``; null unless ``is_json``."""
-    return with_column_computed_once(rows, name, _parse_variant(text))
+def is_json(column: str) -> Column:
+    """Whether the text in the column is exactly one JSON value of any kind."""
+    return F.expr(f"{_is_json(column)} IS TRUE")
 
 
-def with_object(rows: DataFrame, text: str, schema: DataType, name: str) -> DataFrame:
-    """Add the JSON object in column ``text`` as column ``name``; null unless it is one whole object.
+def with_object(rows: DataFrame, column: str, object_type: str, name: str) -> DataFrame:
+    """Add the JSON object in ``column`` as the column ``name``; null unless the text is one whole object.
 
-    A member of another JSON type than ``schema`` expects is null and leaves the others readable.
+    A member of another JSON type than ``object_type`` expects is null and leaves the others readable.
     """
-    envelope = StructType(
-        [
-            StructField("values", ArrayType(schema)),
-            StructField("envelope_closed", BooleanType()),
-            StructField("flagged", StringType()),
-        ]
-    )
-    parsed = F.from_json(_enveloped(text), envelope, {**_STRICT, "columnNameOfCorruptRecord": "flagged"})
-    read = F.col("_envelope")
-    whole = read["envelope_closed"] & (F.size(read["values"]) == 1) & (read["flagged"].isNull() | is_json(text))
-    rows = with_column_computed_once(rows, "_envelope", parsed)
-    return with_column_computed_once(rows, name, F.when(whole, read["values"][0])).drop("_envelope")
-
-
-def member_json(record: ColumnOrName, path: str, member_text: Column) -> Column:
-    """The JSON text of a member that is usually an array, given what ``text_members`` read for it.
+    is_whole = f"{_HOLDS_ONE_VALUE} AND (envelope.flagged IS NULL OR {_is_json(column)})"
+    value = f"transform({_parsed_envelope(column, object_type)}, envelope -> IF({is_whole}, envelope.values[0], NULL))"
+    return rows.selectExpr("*", f"explode({value}) AS `{name}`")
+
+
+def with_variant(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """Add the JSON value in ``column`` as the variant column ``name``; null unless the text is one whole value."""
+    is_whole = "variant_get(envelope, '$.envelope_closed') IS NOT NULL AND variant_get(envelope, '$.values[1]') IS NULL"
+    unwrapped = f"IF({is_whole}, variant_get(envelope, '$.values[0]'), NULL)"
+    value = f"transform(array(try_parse_json({_enveloped(column)})), envelope -> {unwrapped})"
+    return rows.selectExpr("*", f"explode({value}) AS `{name}`")
+
+
+def array_member_json(record_column: str, path: str, text_column: str) -> Column:
+    """The JSON text of a member that is usually an array, given the column that ``text_members`` read for it.
 
     A string was read without its quotes and could pass for an array. So the record is read again
     unless the member looks like an array and no string in the record can start with a bracket.
     """
-    record = as_column(record)
-    surely_array = member_text.startswith("[") & ~record.contains('"[') & ~record.contains('"\\u005')
-    read_again = F.to_json(F.try_variant_get(F.try_parse_json(record), f"$.{path}", "variant"))
-    return F.when(member_text.isNull() | surely_array, member_text).otherwise(read_again)
+    record, text = f"`{record_column}`", f"`{text_column}`"
+    may_be_string = rf"""contains({record}, '"[') OR contains({record}, r'"\u005')"""
+    read_again = f"to_json(variant_get(try_parse_json({record}), '$.{path}'))"
+    return F.expr(f"IF({text} IS NULL OR (startswith({text}, '[') AND NOT ({may_be_string})), {text}, {read_again})")
 
 
-def parse_array(text: ColumnOrName, element: StructType) -> Column:
-    """A JSON array of objects. Elements that aren't objects are null; so is a value that is no array."""
-    text, schema = as_column(text), ArrayType(element)
-    with_other_elements = F.try_variant_get(F.try_parse_json(text), "$", schema.simpleString())
-    return F.when(text.startswith("["), F.coalesce(F.from_json(text, schema, _STRICT), with_other_elements))
+def parse_array(column: str, element_type: str) -> Column:
+    """The JSON array of objects in a column. Elements that aren't objects are null; so is a value that is no array."""
+    text, schema = f"`{column}`", f"'array<{element_type}>'"
+    only_objects = f"from_json({text}, {schema}, map({_STRICT}))"
+    with_other_elements = f"try_variant_get(try_parse_json({text}), '$', {schema})"
+    return F.expr(f"IF(startswith({text}, '['), coalesce({only_objects}, {with_other_elements}), NULL)")
 
 
 def parse_number(text: Column, as_type: str = "double") -> Column:
     """A JSON number or a decimal string such as "-12.5". Null for anything else."""
-    return F.when(text.rlike(_NUMBER), text.try_cast(as_type))
+    return F.when(F.rlike(text, F.lit(_NUMBER)), text.try_cast(as_type))
 
 
 def parse_whole_number(text: Column) -> Column:

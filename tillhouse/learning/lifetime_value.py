@@ -8,16 +8,16 @@ likely each type is for them. Their order value is a credibility-weighted averag
 
 import math
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import date, timedelta
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import with_column_computed_once
 from tillhouse.functions.clock import elapsed_seconds, moment
+from tillhouse.functions.columns import with_columns_computed_once
 from tillhouse.functions.measures import or_zero
-from tillhouse.quality.data_tests import EARLIEST_EVENT
+from tillhouse.models.staging import EARLIEST_EVENT
 from tillhouse.sources.scratch import materialize
 
 YEAR = timedelta(days=365)
@@ -31,14 +31,14 @@ FITTING_STEPS = 200
 CELLS_PER_E = 4
 
 
-def forecast_lifetime_value(fct_orders: DataFrame, now: datetime, horizon: timedelta = YEAR) -> DataFrame:
-    """One forecast per customer with an order before ``now``, from those orders alone.
+def lifetime_value_forecast(fct_orders: DataFrame, today: date, horizon: timedelta = YEAR) -> DataFrame:
+    """One forecast per customer with an order before today, from those orders alone.
 
     ``orders_in_horizon`` and ``revenue_in_horizon`` can be checked against what happens.
-    ``remaining_revenue`` covers the customer's whole stay, discounted to now, and ``lifetime_value``
+    ``remaining_revenue`` covers the customer's whole stay, discounted to today, and ``lifetime_value``
     adds what they have spent already.
     """
-    histories = materialize(_histories(fct_orders, now))
+    histories = materialize(_histories(fct_orders, today))
     years_known = F.col("years_ordering") + F.col("years_silent")
     own_rate = F.when(F.col("past_orders") >= ORDERS_FOR_OWN_RATE, F.try_divide(F.col("past_orders") - 1, years_known))
 
@@ -71,17 +71,17 @@ def forecast_lifetime_value(fct_orders: DataFrame, now: datetime, horizon: timed
     ).drop("discounted_orders")
 
 
-def _histories(orders: DataFrame, now: datetime) -> DataFrame:
+def _histories(orders: DataFrame, today: date) -> DataFrame:
     """An order dated before the shop opened counts, but doesn't stretch its customer's history back."""
     last = F.max("ordered_at")
     first = F.coalesce(F.min(F.when(F.col("ordered_at") >= moment(EARLIEST_EVENT), F.col("ordered_at"))), last)
     return (
-        orders.where(F.col("ordered_at") < moment(now))
+        orders.where(F.col("ordered_at") < moment(today))
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("past_orders"),
             (elapsed_seconds(first, last) / YEAR.total_seconds()).alias("years_ordering"),
-            (elapsed_seconds(last, moment(now)) / YEAR.total_seconds()).alias("years_silent"),
+            (elapsed_seconds(last, moment(today)) / YEAR.total_seconds()).alias("years_silent"),
             or_zero(F.sum("revenue")).alias("past_revenue"),
             F.count("revenue").alias("valued_orders"),
             F.avg("revenue").alias("mean_value"),
@@ -117,7 +117,7 @@ def _with_weighed_types(histories: DataFrame, shares: np.ndarray) -> DataFrame:
         )
 
     peak = F.array_max(F.transform(types, log_chance_until_last_order))
-    return with_column_computed_once(histories, "peak", peak).withColumn("types", F.transform(types, weighed))
+    return with_columns_computed_once(histories, {"peak": peak}).withColumn("types", F.transform(types, weighed))
 
 
 def _type_shares(histories: DataFrame) -> np.ndarray:

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.extract import NOW, Extract
+from tillhouse.extract import NOW, TODAY, Extract
 from tillhouse.learning import lifetime_value, recommendations, repeat_purchase, segments
 from tillhouse.sources.scratch import materialize
 
@@ -20,8 +20,8 @@ def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_purchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's probability of ordering again in the two months after the cutoff, and whether they did."""
-    events = materialize(Extract(spark, data_dir).events().select("customer_id", "event_at", "event_type"))
-    return repeat_purchase.repeat_purchase_scores(events, TRAINING_CUTOFF, NOW - TRAINING_CUTOFF)
+    events = Extract(spark, data_dir).events(["event_type"]).select("customer_id", "event_at", "event_type")
+    return repeat_purchase.repeat_purchase_scores(materialize(events), TRAINING_CUTOFF, NOW - TRAINING_CUTOFF)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,4 +33,4 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def lifetime_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's chance of still being active, and their expected revenue next year and in all."""
     orders = Extract(spark, data_dir).sales_models(sessions=False)["fct_orders"]
-    return lifetime_value.forecast_lifetime_value(orders, NOW)
+    return lifetime_value.lifetime_value_forecast(orders, TODAY)

@@ -65,10 +65,10 @@ def recommend_products(analytics_order_items: DataFrame, cutoff: datetime, count
 def _steps(owners: DataFrame, products: DataFrame) -> DataFrame:
     """The ``probability`` of walking from the product ``start``, through one of its buyers, to ``product_id``."""
     shared = cooccurrences(owners, "owned", 1 / (F.size("owned") - 1))
-    both_ways = F.array(*(F.struct(F.col(one).alias("start"), F.col(other).alias("product_id")) for one, other in ("ab", "ba")))
+    both_ways = shared.selectExpr("stack(2, a, b, b, a) AS (start, product_id)", "weight")
     starts = products.select(F.col("product_id").alias("start"), "buyers")
     return (
-        skew_safe_join(shared.select(F.inline(both_ways), "weight"), starts, "start")
+        skew_safe_join(both_ways, starts, "start")
         .select("start", "product_id", (F.col("weight") / F.col("buyers")).alias("probability"))
         .where(F.round("probability", 9) >= MIN_STEP_PROBABILITY)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import day_of, days_between, moment, weekday
 from tillhouse.functions.measures import nulls_last, or_zero, to_cents
-from tillhouse.models.intermediate import SESSION_ORIGIN
+from tillhouse.models.staging import SESSION_ORIGIN
 from tillhouse.operators.balance import skew_safe_join
 
 # Limits of the High and Medium scores: days since the last order, orders, and amount spent.

@@ -1,5 +1,6 @@
 """The models by name: what each reads, how it is computed and where it is stored."""
 
+import inspect
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -15,7 +16,8 @@ from tillhouse.sources.warehouse import Warehouse
 class Model:
     """``compute`` takes the models in ``reads``, then today's date if ``dated``.
 
-    A model without a ``layer`` is never stored; it is computed wherever it is read. A ``stamped``
+    A model without a ``layer`` is never stored; it is computed wherever it is read. A stored one is
+    partitioned by the period of ``time_column``, and its files are sorted by ``sort_by``. A ``stamped``
     one can also be kept by merging, so each stored row says which run wrote it.
     """
 
@@ -24,17 +26,19 @@ class Model:
     reads: tuple[str, ...]
     layer: str | None = None
     time_column: str | None = None
+    sort_by: tuple[str, ...] = ()
     dated: bool = False
     stamped: bool = False
 
     def table(self, warehouse: Warehouse) -> Table:
         """The model's stored table."""
-        return warehouse.table(self.layer, self.name, self.time_column)
+        return warehouse.table(self.layer, self.name, self.time_column, self.sort_by)
 
 
 # The models of a tier read only earlier tiers. Staging is filled from raw rows, not from a model.
+# It is sorted by type because most of its readers want only the fulfilments, a small share of all events.
 TIERS = (
-    (Model("stg_events", None, (), "staging", "event_at", stamped=True),),
+    (Model("stg_events", None, (), "staging", "event_at", sort_by=("event_type",), stamped=True),),
     (
         Model("int_session_events", intermediate.session_events, ("stg_events",)),
         Model("int_customer_purchase_history", intermediate.purchase_history, ("stg_events",)),
@@ -73,7 +77,7 @@ class Models:
     """
 
     def __init__(self, today: date, ready: Callable[[str], DataFrame | None]):
-        self._today = today
+        self.today = today
         self._ready = ready
         self._rows: dict[str, DataFrame] = {}
 
@@ -97,4 +101,10 @@ class Models:
         """The model computed afresh from the models that it reads."""
         model = MODELS[name]
         inputs = [self[source] for source in model.reads]
-        return model.compute(*inputs, self._today) if model.dated else model.compute(*inputs)
+        return model.compute(*inputs, self.today) if model.dated else model.compute(*inputs)
+
+    def feed(self, report: Callable[..., DataFrame]) -> DataFrame:
+        """Call a report with each parameter that is named after a model, and ``today`` if it takes that."""
+        parameters = inspect.signature(report).parameters
+        arguments = {name: self[name] for name in parameters if name in MODELS}
+        return report(**arguments, today=self.today) if "today" in parameters else report(**arguments)

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions import records
 from tillhouse.functions.clock import seconds_between
 from tillhouse.functions.measures import first_known
-from tillhouse.models.staging import EVENT_ORDER, ITEMS, PROFILE, is_fulfilment
+from tillhouse.models.staging import EVENT_ORDER, ITEMS, PROFILE, SESSION_ORIGIN, is_fulfilment
 
-SESSION_ORIGIN = ("acquisition_channel", "device_type")
 SESSION_CONTEXT = ("customer_id", "customer_country", *SESSION_ORIGIN, "order_id", "total_amount")
 
 _ITEM = records.text_members(["product.id", "product.name", "product.category", "product.price", "quantity"])
@@ -53,16 +52,16 @@ def order_lines(events: DataFrame, *keep: str, keep_empty: bool = False) -> Data
     With ``keep_empty``, a row without items stays, with a null ``line_number``.
     """
     unnest = F.posexplode_outer if keep_empty else F.posexplode
-    item = F.col("item")
-    return events.select(*keep, unnest(records.parse_array(ITEMS, _ITEM)).alias("offset", "item")).select(
-        *keep,
-        (F.col("offset") + 1).alias("line_number"),
-        item["product"]["id"].alias("product_id"),
-        item["product"]["name"].alias("product_name"),
-        item["product"]["category"].alias("category"),
-        records.parse_number(item["product"]["price"]).alias("unit_price"),
-        records.parse_whole_number(item["quantity"]).alias("quantity"),
-    )
+    items = events.select(*keep, unnest(records.parse_array(ITEMS, _ITEM)).alias("offset", "item"))
+    line = {
+        "line_number": F.col("offset") + 1,
+        "product_id": F.col("item.product.id"),
+        "product_name": F.col("item.product.name"),
+        "category": F.col("item.product.category"),
+        "unit_price": records.parse_number(F.col("item.product.price")),
+        "quantity": records.parse_whole_number(F.col("item.quantity")),
+    }
+    return items.withColumns(line).drop("offset", "item")
 
 
 def line_revenue() -> Column:

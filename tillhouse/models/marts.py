@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import moment
 from tillhouse.models import intermediate
-from tillhouse.models.intermediate import SESSION_ORIGIN
-from tillhouse.models.staging import EVENT_ORDER, is_fulfilment
+from tillhouse.models.staging import EVENT_ORDER, SESSION_ORIGIN, is_fulfilment
 from tillhouse.operators.balance import skew_safe_join
 from tillhouse.operators.dedupe import latest_per_key
 

@@ -2,24 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.extract import NOW, TODAY, Extract
+from tillhouse.extract import CUSTOMER_FIELDS, LINE_FIELDS, NOW, TODAY, Extract
 from tillhouse.models import intermediate, staging
 from tillhouse.models.catalog import MODELS, Models
-from tillhouse.plans import incremental
+from tillhouse.plans import build, incremental
 
 
-def _store(extract: Extract, models: Models, name: str) -> DataFrame:
-    model = MODELS[name]
-    table = model.table(extract.new_warehouse())
-    table.replace(incremental.stamped(models[name], NOW) if model.stamped else models[name])
-    return table.read().drop("updated_at")
+def _stored(extract: Extract, models: Models, name: str) -> DataFrame:
+    warehouse = extract.new_warehouse()
+    build.store_model(warehouse, name, models[name], NOW)
+    return MODELS[name].table(warehouse).read().drop("updated_at")
 
 
 def stg_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed event table: one row per event, from its latest valid delivery."""
     extract = Extract(spark, data_dir)
     warehouse = extract.new_warehouse()
-    incremental.rebuild_staging(warehouse, extract.raw_events_on_all_cores(), NOW)
+    incremental.rebuild_staging(warehouse, extract.raw_events, NOW)
     return MODELS["stg_events"].table(warehouse).read().drop("updated_at")
 
 
@@ -27,56 +26,56 @@ def stg_events_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that staging refuses, each with its reason."""
     extract = Extract(spark, data_dir)
     table = incremental.quarantine_table(extract.new_warehouse())
-    table.replace(staging.invalid(extract.deliveries()))
+    table.replace(staging.invalid(staging.parse(extract.raw_events, columns=())))
     return table.read()
 
 
 def int_session_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's span, size, conversion flag and context."""
-    return intermediate.session_events(Extract(spark, data_dir).events())
+    return intermediate.session_events(Extract(spark, data_dir).events(["event_type", *intermediate.SESSION_CONTEXT]))
 
 
 def int_customer_purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fulfilled orders totalled per customer and profile."""
-    return intermediate.purchase_history(Extract(spark, data_dir).sale_events())
+    return intermediate.purchase_history(Extract(spark, data_dir).fulfilments(CUSTOMER_FIELDS))
 
 
 def int_order_items_flattened(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basket lines of every event."""
-    return intermediate.order_items_flattened(Extract(spark, data_dir).events())
+    return intermediate.order_items_flattened(Extract(spark, data_dir).events(LINE_FIELDS))
 
 
 def fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order facts: each fulfilment with its session's channel and device."""
     extract = Extract(spark, data_dir)
-    return _store(extract, extract.sales_models(), "fct_orders")
+    return _stored(extract, extract.sales_models(), "fct_orders")
 
 
 def fct_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line facts: each line of a fulfilment with its revenue."""
     extract = Extract(spark, data_dir)
-    return _store(extract, Models.from_events(extract.sale_events(items=True), TODAY), "fct_order_items")
+    return _stored(extract, Models.from_events(extract.fulfilments(LINE_FIELDS), TODAY), "fct_order_items")
 
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer dimension: each buyer's latest profile, totals, segment and activity status."""
     extract = Extract(spark, data_dir)
-    return _store(extract, Models.from_events(extract.sale_events(), TODAY), "dim_customers")
+    return _stored(extract, Models.from_events(extract.fulfilments(CUSTOMER_FIELDS), TODAY), "dim_customers")
 
 
 def analytics_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide order table."""
     extract = Extract(spark, data_dir)
-    return _store(extract, extract.sales_models(), "analytics_orders")
+    return _stored(extract, extract.sales_models(), "analytics_orders")
 
 
 def analytics_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide line table."""
     extract = Extract(spark, data_dir)
-    return _store(extract, extract.sales_models(items=True), "analytics_order_items")
+    return _stored(extract, extract.sales_models(items=True), "analytics_order_items")
 
 
 def analytics_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide customer table."""
     extract = Extract(spark, data_dir)
-    return _store(extract, extract.sales_models(items=True, sessions=False), "analytics_customer_summary")
+    return _stored(extract, extract.sales_models(items=True, sessions=False), "analytics_customer_summary")

@@ -4,7 +4,8 @@ Each raw row is one *delivery* of an event. An event may be delivered again, as
 a correction; its latest valid delivery is the one that counts.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +13,20 @@ from pyspark.sql.types import DataType, DoubleType, StringType, StructField, Str
 
 from tillhouse.functions import records
 from tillhouse.functions.clock import parse_clock_time
+from tillhouse.functions.columns import with_columns_computed_once
 from tillhouse.operators.dedupe import latest_per_key
 
 RAW_COLUMNS = "event_data string, source_file string, file_row_number bigint, loaded_at timestamp_ntz"
 RAW_KEY = ("source_file", "file_row_number")
 DELIVERY_ORDER = ("loaded_at", *RAW_KEY)
 EVENT_ORDER = ("event_at", "event_id")
+REQUIRED = ("event_id", "session_id", "event_at", "customer_id")
 AMOUNTS = ("total_amount", "tax_amount", "shipping_amount")
 PROFILE = ("customer_email", "customer_first_name", "customer_last_name", "customer_country")
+SESSION_ORIGIN = ("acquisition_channel", "device_type")
 ITEMS = "order_items_array"
+# The shop's first day. An earlier time is staged, but comes from a wrong clock.
+EARLIEST_EVENT = datetime(2025, 1, 1)
 
 # The staged columns: where each is found in a record, and its type.
 FIELDS: dict[str, tuple[str, DataType]] = {
@@ -46,6 +52,9 @@ FIELDS: dict[str, tuple[str, DataType]] = {
 
 type ExtraColumns = Mapping[str, str]
 
+# Only newer records name a campaign, so staging has this column only where it is asked for.
+CAMPAIGN: ExtraColumns = {"campaign": "session.campaign"}
+
 
 def declared_schema(extra: ExtraColumns | None = None) -> StructType:
     """The columns of the stored staging table."""
@@ -54,28 +63,33 @@ def declared_schema(extra: ExtraColumns | None = None) -> StructType:
     return StructType([StructField(name, kind) for name, kind in types.items()])
 
 
-def parse(raw: DataFrame, extra: ExtraColumns | None = None) -> DataFrame:
-    """One delivery per raw row: the staged columns, its lineage, and the ``reason`` it is invalid, if any.
+def parse(raw: DataFrame, columns: Collection[str] = FIELDS, extra: ExtraColumns | None = None) -> DataFrame:
+    """One delivery per raw row: its staged columns, its lineage, and the ``reason`` it is invalid, if any.
 
-    ``extra`` maps further text columns to their dotted paths. Only invalid rows keep ``event_data``.
+    Spark can't prune what it reads from JSON text, so a job names the ``columns`` that it needs besides
+    the ``REQUIRED`` ones. ``extra`` maps further text columns to their dotted paths. Only invalid rows
+    keep ``event_data``.
     """
     paths = {name: path for name, (path, _) in FIELDS.items()} | dict(extra or {})
-    text = {name: F.col(f"record.{path}") for name, path in paths.items()}
-    values = {
-        **text,
-        **{name: records.parse_number(text[name]) for name in AMOUNTS},
-        "event_at": parse_clock_time(text["event_at"]),
-        ITEMS: records.member_json("event_data", paths[ITEMS], text[ITEMS]),
+    wanted = [name for name in paths if name in {*REQUIRED, *columns, *(extra or ())}]
+    text = {name: f"record.{paths[name]}" for name in (*wanted, *AMOUNTS)}
+
+    rows = records.with_object(raw, "event_data", records.text_members(paths[name] for name in text), "record")
+    typed = {name: records.parse_number(F.col(text[name])) for name in AMOUNTS}
+    typed["event_at"] = parse_clock_time(text["event_at"])
+    rows = with_columns_computed_once(rows, typed)
+    rows = rows.withColumns({name: F.col(text[name]) for name in wanted if name not in typed})
+    if ITEMS in wanted:
+        rows = rows.withColumn(ITEMS, records.array_member_json("event_data", paths[ITEMS], ITEMS))
+
+    faults = {
+        "not_an_object": "record IS NULL",
+        **{f"no_{name}": f"{name} IS NULL" for name in REQUIRED},
+        "bad_amount": " OR ".join(f"({text[name]} IS NOT NULL AND {name} IS NULL)" for name in AMOUNTS),
     }
-    typed = records.with_object(raw, "event_data", records.text_members(paths.values()), "record").withColumns(values)
-
-    reason = F.when(F.isnull("record"), "not_an_object")
-    for name in ("event_id", "session_id", "event_at", "customer_id"):
-        reason = reason.when(F.isnull(name), f"no_{name}")
-    for name in AMOUNTS:
-        reason = reason.when(text[name].isNotNull() & F.isnull(name), "bad_amount")
-    return typed.withColumn("reason", reason).select(
-        *paths, *DELIVERY_ORDER, "reason", F.when(F.isnotnull("reason"), F.col("event_data")).alias("event_data")
+    first_fault = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in faults.items())
+    return rows.withColumn("reason", F.expr(f"CASE {first_fault} END")).select(
+        *wanted, *DELIVERY_ORDER, "reason", F.expr("IF(reason IS NULL, NULL, event_data) AS event_data")
     )
 
 
@@ -83,7 +97,7 @@ def with_text_fields(raw: DataFrame, *names: str) -> DataFrame:
     """Raw rows, valid or not, with just the named text columns of staging."""
     paths = {name: FIELDS[name][0] for name in names}
     parsed = records.with_object(raw, "event_data", records.text_members(paths.values()), "record")
-    return parsed.select(*raw.columns, *(F.col(f"record.{path}").alias(name) for name, path in paths.items()))
+    return parsed.withColumns({name: F.col(f"record.{path}") for name, path in paths.items()}).drop("record")
 
 
 def valid(deliveries: DataFrame) -> DataFrame:
@@ -93,19 +107,30 @@ def valid(deliveries: DataFrame) -> DataFrame:
 
 def invalid(deliveries: DataFrame) -> DataFrame:
     """The raw rows that staging refuses, unchanged, with the first reason that applies."""
-    return deliveries.where(F.isnotnull("reason")).select(
-        "source_file", "file_row_number", "loaded_at", "event_data", "reason"
-    )
+    return deliveries.where(F.isnotnull("reason")).select(*RAW_KEY, "loaded_at", "event_data", "reason")
+
 
+def packed_version(valid_deliveries: DataFrame, only: Column | None = None) -> Column:
+    """What a delivery says about its event, as one struct; null where it doesn't meet the condition ``only``."""
+    version = F.struct(*(name for name in valid_deliveries.columns if name not in ("event_id", *DELIVERY_ORDER)))
+    return version if only is None else F.when(only, version)
 
-def latest_versions(valid_deliveries: DataFrame) -> DataFrame:
-    """One row per event, from its latest delivery."""
-    return latest_per_key(valid_deliveries, ["event_id"], DELIVERY_ORDER).drop(*DELIVERY_ORDER)
+
+def latest_versions(valid_deliveries: DataFrame, only: Column | None = None) -> DataFrame:
+    """One row per event, from its latest delivery; with ``only``, just the events that then meet that condition.
+
+    Filtering first would be wrong, since a delivery that fails the condition may replace one that
+    meets it. But it needs nothing except its id and lineage for that, and takes no more through the shuffle.
+    """
+    if only is None:
+        return latest_per_key(valid_deliveries, ["event_id"], DELIVERY_ORDER).drop(*DELIVERY_ORDER)
+    packed = valid_deliveries.select("event_id", *DELIVERY_ORDER, packed_version(valid_deliveries, only).alias("event"))
+    return latest_versions(packed).where(F.isnotnull("event")).select("event_id", "event.*")
 
 
 def is_fulfilment() -> Column:
     """Whether an event is the one that makes an order count as a sale."""
-    return F.col("event_type") == "order_fulfilled"
+    return F.expr("event_type = 'order_fulfilled'")
 
 
 def with_sale_details_only(deliveries: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import ColumnOrName, as_column
 from tillhouse.functions.clock import moment
+from tillhouse.functions.columns import ColumnOrName, as_column
 from tillhouse.sources.tables import DEFAULT_PARTITION, Table
 
 

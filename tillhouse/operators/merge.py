@@ -15,7 +15,7 @@ def merged(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFra
 
 def partitions_with_keys(table: Table, keys: DataFrame, among: Collection[str]) -> set[str]:
     """Those of the partitions that hold any of the keys. Only the key columns are read."""
-    matches = table.read(among, with_partition=True).join(keys, keys.columns, "left_semi")
+    matches = table.read_with_partition(among).join(keys, keys.columns, "left_semi")
     return {name for (name,) in matches.select(PARTITION).distinct().collect()}
 
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.functions import ColumnOrName
+from tillhouse.functions.columns import ColumnOrName
 from tillhouse.functions.measures import or_zero
 from tillhouse.sources.scratch import materialize
 

@@ -1,17 +1,19 @@
 """Building models from scratch: all of them, or a selection followed by its data tests."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from datetime import datetime
 from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.models.catalog import MODELS, TIERS, Model, Models
+from tillhouse.models.catalog import MODELS, TIERS, Models
+from tillhouse.models.staging import ExtraColumns
 from tillhouse.plans import incremental
 from tillhouse.plans.run_log import RunLog
 from tillhouse.quality import data_tests
-from tillhouse.session import side_by_side
+from tillhouse.session import run_concurrently
 from tillhouse.sources.frames import report_rows
 from tillhouse.sources.warehouse import Warehouse
 
@@ -28,27 +30,40 @@ CONTROL_AMOUNTS = {
 MODEL_REPORT_COLUMNS = "model_name string, row_count bigint, tests_run int, tests_warned int, tests_failed int"
 
 
+def store_model(warehouse: Warehouse, name: str, rows: DataFrame, run_at: datetime) -> None:
+    """Replace a model's table with these rows."""
+    model = MODELS[name]
+    model.table(warehouse).replace(incremental.stamped(rows, run_at) if model.stamped else rows)
+
+
 def build_models(
-    warehouse: Warehouse, names: Collection[str], run_at: datetime, log: RunLog, raw: DataFrame | None = None
+    warehouse: Warehouse,
+    names: Collection[str],
+    run_at: datetime,
+    log: RunLog,
+    raw: DataFrame | None = None,
+    extra: ExtraColumns | None = None,
 ) -> None:
-    """Replace the tables of the named models, each after those it reads. Only staging needs ``raw``."""
+    """Replace the tables of the named models, each after those it reads. ``raw`` and ``extra`` are for staging."""
 
-    def build(model: Model) -> None:
-        with log.step(model.name):
-            if model.compute is None:
-                incremental.rebuild_staging(warehouse, raw, run_at)
-                return
-            rows = Models.stored_in(warehouse, run_at.date()).compute(model.name)
-            model.table(warehouse).replace(incremental.stamped(rows, run_at) if model.stamped else rows)
+    def build(name: str) -> None:
+        with log.step(name):
+            if name == "stg_events":
+                incremental.rebuild_staging(warehouse, raw, run_at, extra)
+            else:
+                store_model(warehouse, name, Models.stored_in(warehouse, run_at.date()).compute(name), run_at)
 
     for tier in TIERS:
-        side_by_side(warehouse.spark, [partial(build, model) for model in tier if model.layer and model.name in names])
+        stored = [model.name for model in tier if model.layer and model.name in names]
+        run_concurrently(warehouse.spark, [partial(build, name) for name in stored])
 
 
-def full_rebuild(raw: DataFrame, warehouse: Warehouse, run_at: datetime) -> DataFrame:
+def full_rebuild(
+    raw: DataFrame, warehouse: Warehouse, run_at: datetime, extra: ExtraColumns | None = None
+) -> DataFrame:
     """Rebuild every stored model from all raw rows, whatever the warehouse held. Returns ``control_totals``."""
     with RunLog(warehouse, "full_rebuild", run_at) as log:
-        build_models(warehouse, MODELS, run_at, log, raw)
+        build_models(warehouse, MODELS, run_at, log, raw, extra)
         return control_totals(warehouse)
 
 
@@ -56,15 +71,11 @@ def control_totals(warehouse: Warehouse, also: Mapping[str, DataFrame] | None =
     """Store and return each stored model's row count and control total. Tables in ``also`` are only counted."""
     tables = {**(also or {}), **{name: MODELS[name].table(warehouse).read() for name in CONTROL_AMOUNTS}}
     totals = [
-        rows.agg(
-            F.lit(name).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.sum(CONTROL_AMOUNTS.get(name, F.lit(None).cast("double"))).alias("amount_sum"),
-        )
+        rows.agg(F.lit(name), F.count("*"), F.sum(CONTROL_AMOUNTS.get(name, F.lit(None))))
         for name, rows in tables.items()
     ]
     report = warehouse.table("logs", "control_totals")
-    report.replace(reduce(DataFrame.union, totals))
+    report.replace(reduce(DataFrame.union, totals).toDF("table_name", "row_count", "amount_sum"))
     return report.read()
 
 
@@ -79,20 +90,9 @@ def run_and_test(names: Collection[str], raw: DataFrame, warehouse: Warehouse, r
     with RunLog(warehouse, "run_and_test", run_at) as log:
         build_models(warehouse, _with_missing_inputs(warehouse, selected), run_at, log, raw)
         models = Models.stored_in(warehouse, run_at.date())
-        results = logged_tests(warehouse, models, selected, run_at, log)
-        row_counts = side_by_side(warehouse.spark, [models[name].count for name in selected])
-        rows = []
-        for name, row_count in zip(selected, row_counts):
-            statuses = [result.status for result in results if result.model_name == name]
-            rows.append(
-                {
-                    "model_name": name,
-                    "row_count": row_count,
-                    "tests_run": len(statuses),
-                    "tests_warned": statuses.count("warn"),
-                    "tests_failed": statuses.count("fail"),
-                }
-            )
+        test = partial(logged_tests, warehouse, models, selected, run_at, log)
+        results, *row_counts = run_concurrently(warehouse.spark, [test, *(models[name].count for name in selected)])
+        rows = [_report_row(name, count, results) for name, count in zip(selected, row_counts, strict=True)]
         report = warehouse.table("logs", "model_report")
         report.replace(report_rows(warehouse.spark, rows, MODEL_REPORT_COLUMNS))
         return report.read()
@@ -111,6 +111,17 @@ def logged_tests(
     return results
 
 
+def _report_row(name: str, row_count: int, results: Sequence[data_tests.Result]) -> dict[str, Any]:
+    statuses = [result.status for result in results if result.model_name == name]
+    return {
+        "model_name": name,
+        "row_count": row_count,
+        "tests_run": len(statuses),
+        "tests_warned": statuses.count("warn"),
+        "tests_failed": statuses.count("fail"),
+    }
+
+
 def _with_missing_inputs(warehouse: Warehouse, selected: Collection[str]) -> set[str]:
     wanted = set(selected)
     for model in reversed(MODELS.values()):

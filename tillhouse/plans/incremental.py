@@ -1,5 +1,6 @@
 """Keeping the stored staging and customer tables current without rebuilding them."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -9,13 +10,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.clock import EPOCH, day_of, moment
 from tillhouse.models import marts, staging
 from tillhouse.models.catalog import MODELS
-from tillhouse.operators.balance import skew_safe_join
+from tillhouse.operators.balance import fill_cores, skew_safe_join
 from tillhouse.operators.merge import upsert
-from tillhouse.operators.schemas import enforce
-from tillhouse.session import side_by_side
+from tillhouse.session import run_concurrently
+from tillhouse.sources.schemas import enforce
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.tables import Notes, Table
-from tillhouse.sources.warehouse import Warehouse, newest_periods, periods_holding
+from tillhouse.sources.tables import DEFAULT_PARTITION, Notes, Table
+from tillhouse.sources.warehouse import Warehouse, newest_periods, periods_from, periods_holding
 
 
 @dataclass(frozen=True)
@@ -23,7 +24,7 @@ class Lookback:
     """How far a merge reaches back from the *mark*, the newest time in the stored table.
 
     One event dated far ahead raises the mark and hides all that follow it. ``ignore_future`` prevents
-    that by never letting the mark pass the time of the run.
+    that by taking the mark only from times up to that of the run.
     """
 
     span: timedelta
@@ -31,9 +32,11 @@ class Lookback:
 
     def cutoff(self, table: Table, time_column: str, run_at: datetime) -> datetime:
         """A merge takes only what lies strictly after this time."""
-        newest_rows = table.read(None if table.partition_by is None else newest_periods(table))
-        mark = newest_rows.agg(F.max(time_column)).first()[0] or EPOCH
-        return (min(mark, run_at) if self.ignore_future else mark) - self.span
+        if self.ignore_future:
+            rows = table.read().where(F.col(time_column) <= moment(run_at))
+        else:
+            rows = table.read(newest_periods(table))
+        return (rows.agg(F.max(time_column)).first()[0] or EPOCH) - self.span
 
 
 EVENT_LOOKBACK = Lookback(timedelta(days=3))
@@ -47,21 +50,22 @@ def stamped(rows: DataFrame, run_at: datetime) -> DataFrame:
 
 def quarantine_table(warehouse: Warehouse) -> Table:
     """The raw rows that staging refused, with their reasons."""
-    return warehouse.table("staging", "stg_events_quarantine", "loaded_at")
+    return warehouse.table("staging", "stg_events_quarantine")
 
 
-def staged_events(deliveries: DataFrame, run_at: datetime, extra: staging.ExtraColumns | None = None) -> DataFrame:
-    """The rows that these deliveries put into the staging table, checked against its declared schema."""
-    events = staging.latest_versions(staging.valid(deliveries))
-    return enforce(stamped(events, run_at), staging.declared_schema(extra))
+def staged_events(valid: DataFrame, run_at: datetime, extra: staging.ExtraColumns | None = None) -> DataFrame:
+    """The rows that valid deliveries put into the staging table, checked against its declared schema."""
+    return enforce(stamped(staging.latest_versions(valid), run_at), staging.declared_schema(extra))
 
 
-def rebuild_staging(warehouse: Warehouse, raw: DataFrame, run_at: datetime) -> None:
+def rebuild_staging(
+    warehouse: Warehouse, raw: DataFrame, run_at: datetime, extra: staging.ExtraColumns | None = None
+) -> None:
     """Replace the staging table and its quarantine. The JSON is parsed once for both."""
     with Scratch(warehouse.spark) as scratch:
-        deliveries = scratch.keep(staging.parse(raw))
-        events = staged_events(deliveries, run_at)
-        side_by_side(
+        deliveries = scratch.keep(staging.parse(raw, extra=extra))
+        events = staged_events(staging.valid(deliveries), run_at, extra)
+        run_concurrently(
             warehouse.spark,
             [
                 lambda: MODELS["stg_events"].table(warehouse).replace(events),
@@ -72,36 +76,20 @@ def rebuild_staging(warehouse: Warehouse, raw: DataFrame, run_at: datetime) -> N
 
 def merge_staging(
     warehouse: Warehouse,
-    deliveries: DataFrame,
+    valid: DataFrame,
     run_at: datetime,
     *,
     lookback: Lookback = EVENT_LOOKBACK,
     extra: staging.ExtraColumns | None = None,
 ) -> None:
-    """Merge the deliveries within the lookback into the staging table; without a table, all of them.
+    """Merge the valid deliveries within the lookback into the staging table; without a table, all of them.
 
     Events and corrections dated before the lookback are ignored. Columns named in ``extra`` are added
     to the stored table, and are null on the rows that it already holds.
     """
     table = MODELS["stg_events"].table(warehouse)
     cutoff = lookback.cutoff(table, "event_at", run_at) if table.exists else None
-    _merge_events(table, deliveries, cutoff, run_at, extra)
-
-
-def _merge_events(
-    table: Table,
-    deliveries: DataFrame,
-    cutoff: datetime | None,
-    run_at: datetime,
-    extra: staging.ExtraColumns | None,
-    notes: Notes | None = None,
-) -> None:
-    if cutoff is None:
-        table.replace(staged_events(deliveries, run_at, extra), notes)
-        return
-    with Scratch(table.spark) as scratch:
-        recent = deliveries.where(F.col("event_at") > moment(cutoff))
-        upsert(table, scratch.keep(staged_events(recent, run_at, extra)), ["event_id"], notes)
+    _merge_events(table, staged_events(_after(valid, cutoff), run_at, extra))
 
 
 def stage_raw_table(
@@ -109,61 +97,103 @@ def stage_raw_table(
     raw: Table,
     run_at: datetime,
     *,
-    lookback: Lookback = EVENT_LOOKBACK,
+    lookback: Lookback | None = EVENT_LOOKBACK,
     extra: staging.ExtraColumns | None = None,
 ) -> bool:
     """``merge_staging`` of the whole stored raw table, with quarantine. False if this run has done it before.
 
-    Most of the raw table is never opened. The staging table's notes keep the newest event time of
-    each load day, so only new loads and the days that reach into the lookback are parsed.
+    Most of the raw table is never opened. The staging table's notes say which version of it has been
+    seen, and the newest event time of each load day. So a run parses only the new loads and the days
+    that reach into the lookback.
+
+    Without a ``lookback``, the new loads are merged whatever their event times. The table then always
+    equals a rebuilt one, at the price of rewriting older partitions.
     """
     table = MODELS["stg_events"].table(warehouse)
-    progress = {"run_at": run_at.isoformat(), "raw_version": raw.version}
-    if _is_done(table, raw, run_at):
+    seen = table.notes.get("raw_version", 0)
+    # A merge moves the mark, so repeating it isn't harmless: it could bring back a superseded delivery.
+    if table.notes.get("run_at") == run_at.isoformat() and not raw.partitions_added_to_since(seen):
         return False
 
-    newest_events = dict(table.notes.get("newest_event_by_load_day", {}))
-    cutoff, partitions = None, raw.partitions
-    if table.exists:
-        cutoff = lookback.cutoff(table, "event_at", run_at)
-        reaching = [date.fromisoformat(day) for day, newest in newest_events.items() if newest > cutoff.isoformat()]
-        partitions = raw.partitions_written_since(table.notes.get("raw_version", 0)) | periods_holding(raw, reaching)
+    new = raw.read_added_since(seen)
+    newest = dict(table.notes.get("newest_event_by_load_day", {}))
+    cutoff = lookback.cutoff(table, "event_at", run_at) if lookback and table.exists else None
+    deliveries = _parsed(new, extra)
+    if seen:
+        earlier = raw.at_version(seen)
+        again = _reaching_past(earlier, newest, cutoff) if cutoff else _overtaking(earlier, new)
+        deliveries = deliveries.union(_parsed(again, extra).where(F.isnull("reason")))
 
     with Scratch(warehouse.spark) as scratch:
-        deliveries = scratch.keep(staging.parse(raw.read(partitions), extra))
-        by_load_day = staging.valid(deliveries).groupBy(day_of("loaded_at")).agg(F.max("event_at"))
-        load_days, _ = side_by_side(
+        deliveries = scratch.keep(deliveries)
+        valid = staging.valid(deliveries)
+        load_days, _ = run_concurrently(
             warehouse.spark,
             [
-                by_load_day.collect,
-                lambda: upsert(quarantine_table(warehouse), staging.invalid(deliveries), staging.RAW_KEY),
+                valid.groupBy(day_of("loaded_at")).agg(F.max("event_at")).collect,
+                lambda: _quarantine(warehouse, staging.invalid(deliveries), seen),
             ],
         )
-        newest_events |= {day.isoformat(): newest.isoformat() for day, newest in load_days}
-        _merge_events(table, deliveries, cutoff, run_at, extra, {**progress, "newest_event_by_load_day": newest_events})
+        for day, time in load_days:
+            newest[day.isoformat()] = max(time.isoformat(), newest.get(day.isoformat(), ""))
+        notes = {"run_at": run_at.isoformat(), "raw_version": raw.version, "newest_event_by_load_day": newest}
+        _merge_events(table, staged_events(_after(valid, cutoff), run_at, extra), notes)
     return True
 
 
-def _is_done(table: Table, raw: Table, run_at: datetime) -> bool:
-    """A merge moves the mark, so repeating it isn't harmless: it could bring back a superseded delivery."""
-    same_run = table.notes.get("run_at") == run_at.isoformat()
-    return same_run and not raw.partitions_written_since(table.notes["raw_version"])
+def _after(events: DataFrame, cutoff: datetime | None) -> DataFrame:
+    return events.where(F.col("event_at") > moment(cutoff)) if cutoff else events
+
+
+def _parsed(raw_rows: DataFrame, extra: staging.ExtraColumns | None) -> DataFrame:
+    return staging.parse(fill_cores(raw_rows, *staging.RAW_KEY), extra=extra)
+
+
+def _reaching_past(raw: Table, newest_event_by_load_day: Mapping[str, str], cutoff: datetime) -> DataFrame:
+    """The rows of the load days that brought an event after the cutoff.
+
+    Adopted rows have no period. Among them, the filter on the bare time lets Parquet skip most files.
+    """
+    days = [date.fromisoformat(day) for day, time in newest_event_by_load_day.items() if time > cutoff.isoformat()]
+    rows = raw.read(periods_holding(raw, days) | {DEFAULT_PARTITION})
+    return rows.where((F.col("loaded_at") >= moment(min(days, default=EPOCH))) & day_of("loaded_at").isin(days))
+
+
+def _overtaking(raw: Table, new_rows: DataFrame) -> DataFrame:
+    """The rows that count as later deliveries than some of the new ones. There are none if load times only rise."""
+    earliest = new_rows.agg(F.min("loaded_at")).first()[0] or datetime.max
+    return raw.read(periods_from(raw, earliest) | {DEFAULT_PARTITION}).where(F.col("loaded_at") >= moment(earliest))
+
+
+def _quarantine(warehouse: Warehouse, invalid: DataFrame, seen_raw_version: int) -> None:
+    """A merge that stopped after this step has seen the same version when it is repeated, and so replaces its rows."""
+    table, partition = quarantine_table(warehouse), f"after-{seen_raw_version:09d}"
+    table.swap({partition} if seen_raw_version else table.partitions, invalid, partition=partition)
+
+
+def _merge_events(table: Table, events: DataFrame, notes: Notes | None = None) -> None:
+    if not table.exists:
+        table.replace(events, notes)
+        return
+    with Scratch(table.spark) as scratch:
+        upsert(table, scratch.keep(events), ["event_id"], notes)
 
 
 def merge_customers(
-    warehouse: Warehouse, events: DataFrame, run_at: datetime, *, lookback: Lookback = CUSTOMER_LOOKBACK
+    warehouse: Warehouse, events: DataFrame, run_at: datetime, *, lookback: Lookback | None = CUSTOMER_LOOKBACK
 ) -> None:
-    """Recompute, from all their events, the customers with a fulfilment after the cutoff; at first, everyone.
+    """Recompute, from all their events, the customers with a fulfilment after the cutoff.
 
     Other rows stay as they are, so their activity status ages, and a late fulfilment dated before the
     cutoff goes unnoticed until its customer orders again. ``customer_drift`` shows how much that matters.
+    Without a table or without a ``lookback``, everyone is recomputed.
     """
     table = MODELS["dim_customers"].table(warehouse)
-    if not table.exists:
+    if not (table.exists and lookback):
         table.replace(stamped(marts.dim_customers(events, run_at.date()), run_at))
         return
     fulfilments = events.where(staging.is_fulfilment())
-    recent = fulfilments.where(F.col("event_at") > moment(lookback.cutoff(table, "last_order_date", run_at)))
+    recent = _after(fulfilments, lookback.cutoff(table, "last_order_date", run_at))
     affected = skew_safe_join(fulfilments, recent.select("customer_id").distinct(), "customer_id", "left_semi")
     with Scratch(warehouse.spark) as scratch:
         upsert(table, scratch.keep(stamped(marts.dim_customers(affected, run_at.date()), run_at)), ["customer_id"])

@@ -1,12 +1,21 @@
 """The batch jobs run on an extract, each from an empty warehouse. They return what the job stored."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.extract import LANDED_BY, MONTHLY_RUNS, NOW, Extract, loaded_before, monthly_runs
+from tillhouse.extract import (
+    CUSTOMER_FIELDS,
+    LANDED_BY,
+    MONTHLY_RUNS,
+    NOW,
+    ORDER_FIELDS,
+    Extract,
+    events_of_monthly_runs,
+    is_loaded_by,
+)
 from tillhouse.functions import records
 from tillhouse.functions.clock import day_of, moment
 from tillhouse.models import staging
@@ -16,7 +25,8 @@ from tillhouse.plans.raw_load import RawLoader
 from tillhouse.plans.refresh import refresh
 from tillhouse.plans.snapshots import snapshot_orders, snapshot_table
 from tillhouse.plans.table_loads import DayDedupe, FromDate, FullRefresh, LoadSpec
-from tillhouse.sources.landing import new_files_by_day
+from tillhouse.session import run_concurrently
+from tillhouse.sources.landing import LandingFolder, new_files_by_day
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Warehouse
 
@@ -41,32 +51,37 @@ BACKFILL_DAYS = (date(2026, 1, 31), date(2026, 2, 1))
 def full_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all seven stored tables from the raw table; one row per table with its count and control total."""
     extract = Extract(spark, data_dir)
-    return build.full_rebuild(extract.raw_events_on_all_cores(), extract.new_warehouse(), NOW)
+    return build.full_rebuild(extract.raw_events, extract.new_warehouse(), NOW)
 
 
 def model_run_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all ten models and then test them; one row per model with its size and test outcomes."""
     extract = Extract(spark, data_dir)
-    return build.run_and_test(MODELS, extract.raw_events_on_all_cores(), extract.new_warehouse(), NOW)
+    return build.run_and_test(MODELS, extract.raw_events, extract.new_warehouse(), NOW)
 
 
-def _after_first_refresh(extract: Extract) -> Warehouse:
+def _landing_and_warehouse(extract: Extract, *, refreshed: bool = False) -> tuple[LandingFolder, Warehouse]:
+    """The landed files, and a warehouse with the raw table from before they landed, optionally ``refreshed``."""
     warehouse = extract.new_warehouse()
-    RawLoader(warehouse).import_rows(extract.raw_events)
-    refresh(None, warehouse, NOW)
-    return warehouse
+
+    def fill_warehouse() -> None:
+        RawLoader(warehouse).adopt(extract.path("raw_events"))
+        if refreshed:
+            refresh(None, warehouse, NOW)
+
+    landing, _ = run_concurrently(extract.spark, [extract.new_landing_folder, fill_warehouse])
+    return landing, warehouse
 
 
 def hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the hourly job on the raw table, and again once the files have landed; the final control totals."""
-    extract = Extract(spark, data_dir)
-    return refresh(extract.new_landing_folder(), _after_first_refresh(extract), LANDED_BY).totals
+    landing, warehouse = _landing_and_warehouse(Extract(spark, data_dir), refreshed=True)
+    return refresh(landing, warehouse, LANDED_BY).totals
 
 
 def hourly_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``hourly_refresh`` with its second run stopped and restarted twice; the final customer summary."""
-    extract = Extract(spark, data_dir)
-    landing, warehouse = extract.new_landing_folder(), _after_first_refresh(extract)
+    """The hourly job with its second run stopped and restarted twice; the final customer summary."""
+    landing, warehouse = _landing_and_warehouse(Extract(spark, data_dir), refreshed=True)
     for stage in ("raw_load", "staging", None):
         refresh(landing, warehouse, LANDED_BY, stop_after=stage)
     summary = MODELS["analytics_customer_summary"].table(warehouse).read()
@@ -91,7 +106,7 @@ def landing_new_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day folder, whether files have landed that the raw table lacks."""
     extract = Extract(spark, data_dir)
     listing = extract.read("landing_files").withColumn("size_bytes", F.octet_length("gzip_bytes"))
-    return new_files_by_day(listing, extract.raw_events)
+    return new_files_by_day(listing, extract.read("raw_events"))
 
 
 def raw_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,24 +119,20 @@ def raw_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_onto_raw_table(extract: Extract) -> RawLoader:
-    loader = RawLoader(extract.new_warehouse())
-    loader.import_rows(extract.raw_events)
-    loader.load(extract.new_landing_folder(), LANDED_BY)
+    landing, warehouse = _landing_and_warehouse(extract)
+    loader = RawLoader(warehouse)
+    loader.load(landing, LANDED_BY)
     return loader
 
 
 def raw_load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the files that the raw table lacks; one row per file that it then holds."""
     loader = _load_onto_raw_table(Extract(spark, data_dir))
-    per_file = (
-        loader.table()
-        .read()
-        .groupBy("source_file")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.max("file_row_number").alias("last_row_number"),
-            F.max("loaded_at").alias("last_loaded_at"),
-        )
+    raw = loader.table().read()
+    per_file = raw.groupBy("source_file").agg(
+        F.count("*").alias("row_count"),
+        F.max("file_row_number").alias("last_row_number"),
+        F.max("loaded_at").alias("last_loaded_at"),
     )
     reported = per_file.join(loader.report().read(), "source_file", "left")
     return reported.select(*per_file.columns, F.col("status").eqNullSafe("loaded").alias("is_new"))
@@ -144,9 +155,9 @@ def raw_load_by_column_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_staging_merges(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
-    """The staging table as the monthly runs leave it. ``deliveries`` is read once per run."""
-    for run_at, seen in monthly_runs(deliveries):
-        incremental.merge_staging(warehouse, seen, run_at)
+    """The staging table as the monthly runs leave it. The valid ``deliveries`` are read once per run."""
+    for run_at in MONTHLY_RUNS:
+        incremental.merge_staging(warehouse, deliveries.where(is_loaded_by(run_at)), run_at)
     return MODELS["stg_events"].table(warehouse).read()
 
 
@@ -154,43 +165,51 @@ def stg_events_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the staging table over three monthly runs, each looking back three days from its newest event."""
     extract = Extract(spark, data_dir)
     with Scratch(spark) as scratch:
-        staged = replay_staging_merges(extract.new_warehouse(), scratch.keep(extract.deliveries()))
+        staged = replay_staging_merges(extract.new_warehouse(), scratch.keep(extract.deliveries(staging.FIELDS)))
     return staged.select(*EVENT_COLUMNS, "updated_at")
 
 
 def stg_events_new_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let a later merge add ``campaign`` to the stored staging table; rows that it doesn't write have none."""
     extract = Extract(spark, data_dir)
-    warehouse, campaign = extract.new_warehouse(), {"campaign": "session.campaign"}
+    warehouse, first_run = extract.new_warehouse(), MONTHLY_RUNS[0]
     with Scratch(spark) as scratch:
-        deliveries, first_run = scratch.keep(extract.deliveries(campaign)), MONTHLY_RUNS[0]
-        incremental.merge_staging(warehouse, loaded_before(deliveries, first_run).drop(*campaign), first_run)
-        incremental.merge_staging(warehouse, deliveries, NOW, extra=campaign)
+        deliveries = scratch.keep(extract.deliveries(staging.FIELDS, staging.CAMPAIGN))
+        incremental.merge_staging(warehouse, deliveries.where(is_loaded_by(first_run)).drop("campaign"), first_run)
+        incremental.merge_staging(warehouse, deliveries, NOW, extra=staging.CAMPAIGN)
     staged = MODELS["stg_events"].table(warehouse).read()
-    return staged.select("event_id", "event_at", "event_type", "acquisition_channel", *campaign)
+    return staged.select("event_id", "event_at", "event_type", "acquisition_channel", "campaign")
+
+
+def stg_events_lossless(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the raw table, then merge the landed files without a lookback, so that no late event is lost."""
+    landing, warehouse = _landing_and_warehouse(Extract(spark, data_dir))
+    loader = RawLoader(warehouse)
+    incremental.stage_raw_table(warehouse, loader.table(), NOW, lookback=None)
+    loader.load(landing, LANDED_BY)
+    incremental.stage_raw_table(warehouse, loader.table(), LANDED_BY, lookback=None)
+    return MODELS["stg_events"].table(warehouse).read().select(*EVENT_COLUMNS)
 
 
-def replay_customer_merges(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
-    """The customer dimension as the monthly runs leave it. The valid ``deliveries`` are read once per run."""
-    with Scratch(warehouse.spark) as scratch:
-        for run_at, seen in monthly_runs(deliveries):
-            fulfilments = scratch.keep(staging.latest_versions(seen).where(staging.is_fulfilment()))
-            incremental.merge_customers(warehouse, fulfilments, run_at)
+def replay_customer_merges(warehouse: Warehouse, events_of_runs: Mapping[datetime, DataFrame]) -> DataFrame:
+    """The customer dimension as runs at these times, over these events, leave it."""
+    for run_at, events in events_of_runs.items():
+        incremental.merge_customers(warehouse, events, run_at)
     return MODELS["dim_customers"].table(warehouse).read()
 
 
 def dim_customers_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the customer dimension over three monthly runs, recomputing only those who have ordered since."""
     extract = Extract(spark, data_dir)
-    with Scratch(spark) as scratch:
-        return replay_customer_merges(extract.new_warehouse(), scratch.keep(extract.sale_deliveries()))
+    fulfilments = events_of_monthly_runs(extract.deliveries(CUSTOMER_FIELDS), staging.is_fulfilment())
+    return replay_customer_merges(extract.new_warehouse(), fulfilments)
 
 
-def _replay_snapshots(extract: Extract, any_change: bool) -> DataFrame:
+def _replay_snapshots(extract: Extract, *, any_change: bool) -> DataFrame:
     warehouse = extract.new_warehouse()
-    with Scratch(extract.spark) as scratch:
-        for run_at, seen in monthly_runs(scratch.keep(extract.sale_deliveries().drop(*staging.PROFILE))):
-            snapshot_orders(warehouse, scratch.keep(staging.latest_versions(seen)), run_at, any_change=any_change)
+    deliveries = staging.with_sale_details_only(extract.deliveries(ORDER_FIELDS))
+    for run_at, events in events_of_monthly_runs(deliveries).items():
+        snapshot_orders(warehouse, events, run_at, any_change=any_change)
     return snapshot_table(warehouse, any_change=any_change).read()
 
 
@@ -210,7 +229,7 @@ def order_snapshot_any_change(spark: SparkSession, data_dir: str) -> DataFrame:
 def _load_runs(extract: Extract, events: DataFrame | None) -> list[tuple[date, list[LoadSpec]]]:
     """The load date and jobs of each run: the first exports, the second exports, then the backfills."""
 
-    def exports(is_wanted) -> list[LoadSpec]:
+    def exports(is_wanted: Column) -> list[LoadSpec]:
         return [
             LoadSpec("customers", lambda: extract.read("source_customers").where(is_wanted), FullRefresh()),
             LoadSpec("orders", lambda: extract.read("source_orders").where(is_wanted), FromDate("order_date")),
@@ -218,7 +237,7 @@ def _load_runs(extract: Extract, events: DataFrame | None) -> list[tuple[date, l
 
     by_event = DayDedupe("event_at", key=["event_id"], order=staging.DELIVERY_ORDER)
     is_first_export = F.col("exported_at") < moment(NOW)
-    first_events = LoadSpec("events", lambda: loaded_before(events, FIRST_LOAD), by_event)
+    first_events = LoadSpec("events", lambda: events.where(is_loaded_by(FIRST_LOAD)), by_event)
     return [
         (FIRST_LOAD.date(), [*exports(is_first_export), first_events]),
         (RELOAD_FROM, exports(~is_first_export)),
@@ -227,10 +246,9 @@ def _load_runs(extract: Extract, events: DataFrame | None) -> list[tuple[date, l
 
 
 def _run_load_jobs(extract: Extract, names: Sequence[str]) -> Warehouse:
-    warehouse, events = extract.new_warehouse(), None
+    warehouse = extract.new_warehouse()
     with Scratch(extract.spark) as scratch:
-        if "events" in names:
-            events = scratch.keep(staging.valid(extract.deliveries()).select(*EVENT_COLUMNS, *staging.DELIVERY_ORDER))
+        events = scratch.keep(extract.deliveries(EVENT_COLUMNS)) if "events" in names else None
         for load_date, specs in _load_runs(extract, events):
             chosen = [spec for spec in specs if spec.name in names]
             if chosen and (failed := table_loads.run_loads(chosen, warehouse, load_date)):
@@ -244,12 +262,12 @@ def load_customers_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def load_orders_from_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the first order export, then reload the days from ``RELOAD_FROM`` on from the second."""
+    """Load the first order export, then reload the days from a load date on from the second."""
     return _run_load_jobs(Extract(spark, data_dir), ["orders"]).table("loads", "orders").read()
 
 
 def load_events_day_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the events known at ``FIRST_LOAD``, then backfill two single days from all deliveries."""
+    """Load the events known at the end of a month, then backfill two single days from all deliveries."""
     events = _run_load_jobs(Extract(spark, data_dir), ["events"]).table("loads", "events").read()
     details = ("event_at", "event_type", "session_id", "customer_id", "order_id", "total_amount")
     return events.select("event_id", day_of("event_at").alias("event_date"), *details)
@@ -257,5 +275,5 @@ def load_events_day_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_job_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the customer, order and event loads together; the audit of each job's last run."""
-    warehouse = _run_load_jobs(Extract(spark, data_dir), ["customers", "orders", "events"])
-    return table_loads.latest_outcomes(warehouse).select("job_name", "load_mode", "status", "rows_loaded", "target_rows")
+    outcomes = table_loads.latest_outcomes(_run_load_jobs(Extract(spark, data_dir), ["customers", "orders", "events"]))
+    return outcomes.select("job_name", "load_mode", "status", "rows_loaded", "target_rows")

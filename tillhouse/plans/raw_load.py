@@ -3,29 +3,40 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from string import ascii_lowercase, ascii_uppercase
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from tillhouse.functions import records
 from tillhouse.functions.clock import moment
 from tillhouse.functions.measures import or_zero
+from tillhouse.functions.text import ascii_lower
 from tillhouse.models.staging import RAW_COLUMNS
 from tillhouse.operators.balance import skew_safe_join
 from tillhouse.operators.dedupe import latest_per_key
-from tillhouse.operators.schemas import enforce
-from tillhouse.session import side_by_side
+from tillhouse.session import run_concurrently
+from tillhouse.sources import files
 from tillhouse.sources.frames import no_rows
 from tillhouse.sources.landing import FILE_COLUMNS, LandingFolder
+from tillhouse.sources.schemas import enforce
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import PARTITION, Table
 from tillhouse.sources.warehouse import Warehouse
 
 LEDGER_COLUMNS = f"{FILE_COLUMNS}, rows_parsed bigint, rows_loaded bigint, errors_seen bigint, first_error_row bigint"
-# One task must unpack a gzip file. Above this size its lines are dealt out before they are parsed.
-LARGE_FILE_BYTES = 32 << 20
+SKIPPED_COLUMNS = f"{RAW_COLUMNS}, is_json boolean"
+# Every load reads the whole ledger and adds a part to it. This many parts are folded into one.
+MAX_LEDGER_PARTS = 24
+
+
+class LoadSummary(NamedTuple):
+    """What a load did with the files that it read."""
+
+    files_loaded: int
+    files_skipped: int
+    rows_loaded: int
 
 
 @dataclass(frozen=True)
@@ -45,97 +56,96 @@ class RawLoader:
     columns: Sequence[str] | None = None
 
     def table(self) -> Table:
-        """The loaded records."""
+        """The loaded records, partitioned by the period of their load."""
         return self.warehouse.table("raw", self.name, "loaded_at")
 
     def ledger(self) -> DataFrame:
         """The outcome of the latest reading of each file."""
-        ledger = self._of_finished_loads("ledger", LEDGER_COLUMNS)
-        return latest_per_key(ledger, ["source_file"], [PARTITION]).drop(PARTITION)
+        readings = self._of_finished_loads("ledger", LEDGER_COLUMNS)
+        return latest_per_key(readings, ["source_file"], [PARTITION]).drop(PARTITION)
 
     def skipped_records(self) -> DataFrame:
         """The quarantine: every record of every skipped file, with ``is_json`` false on the bad ones."""
-        return self._of_finished_loads("skipped", f"{RAW_COLUMNS}, is_json boolean").drop(PARTITION)
+        return self._of_finished_loads("skipped", SKIPPED_COLUMNS).drop(PARTITION)
 
     def report(self) -> Table:
         """What the latest load did with each file that it was offered."""
         return self.warehouse.table("logs", f"{self.name}_load_report")
 
-    def import_rows(self, raw: DataFrame) -> None:
-        """Start the table from rows that were loaded elsewhere. Their files count as loaded."""
-        table = self.table()
+    def adopt(self, parquet_path: str) -> None:
+        """Start the table from raw rows that were loaded elsewhere. They aren't copied; their files count as loaded."""
+        table, schema = self.table(), StructType.fromDDL(RAW_COLUMNS)
         if table.exists:
             raise FileExistsError(f"{table.path} already holds a table")
-        raw = enforce(raw, StructType.fromDDL(RAW_COLUMNS))
+        raw = enforce(self.warehouse.spark.read.parquet(files.literal(parquet_path)), schema)
         counts = raw.groupBy("source_file").agg(F.count("*").alias("rows_parsed"), F.count("*").alias("rows_loaded"))
-        self._write_for_load("ledger", 1, counts)
-        table.append(raw, {"loads": 1})
+        self._store_for_load("ledger", 1, counts)
+        table.adopt(parquet_path, schema, {"loads": 1})
 
-    def load(self, landing: LandingFolder, loaded_at: datetime, offered: DataFrame | None = None) -> dict[str, int]:
-        """Load the files that the table lacks, and return how many files and rows that were.
+    def load(self, landing: LandingFolder, loaded_at: datetime, offered: DataFrame | None = None) -> LoadSummary:
+        """Load the files that the table lacks, and write the ``report``.
 
         ``offered`` is a part of the folder's listing, by default all of it. A loaded path is never read
         again, whatever it holds now. A skipped or empty file is read again once it has changed.
         """
-        table = self.table()
+        spark, table = self.warehouse.spark, self.table()
         number = table.notes.get("loads", 0) + 1
-        with Scratch(self.warehouse.spark) as scratch:
-            found = scratch.keep(self._against_ledger(landing.list_files() if offered is None else offered))
-            lines = scratch.keep(_checked_lines(landing, found, is_whole_listing=offered is None))
-            outcomes = scratch.keep(_outcomes(found.where("is_due").drop("is_due", "known"), lines))
-            rows = skew_safe_join(lines, outcomes, "source_file").select(
-                F.col("line").alias("event_data"),
-                "source_file",
-                (F.col("position") - F.col("first_position") + 1).alias("file_row_number"),
-                moment(loaded_at).alias("loaded_at"),
-                "is_json",
-                (F.col("errors_seen") > 0).alias("is_skipped"),
+        self._fold_ledger()
+        with Scratch(spark) as scratch:
+            found = scratch.keep(_against_ledger(landing.list_files() if offered is None else offered, self.ledger()))
+            due = found.where("is_due").drop("is_due", "known")
+            lines = scratch.keep(landing.read_lines(due).withColumn("is_json", records.is_json("line")))
+            outcomes = self._store_for_load("ledger", number, _outcomes(due, lines))
+            rows = _numbered_records(lines, outcomes, loaded_at)
+            skipped = rows.where("is_skipped").drop("is_skipped")
+            summary, _ = run_concurrently(
+                spark, [lambda: _summary(outcomes), lambda: self._store_for_load("skipped", number, skipped)]
             )
-            summary, *_ = side_by_side(
-                self.warehouse.spark,
-                [
-                    lambda: _summary(outcomes),
-                    lambda: self._write_for_load("ledger", number, outcomes.drop("first_position")),
-                    lambda: self._write_for_load("skipped", number, rows.where("is_skipped").drop("is_skipped")),
-                ],
-            )
-            accepted = rows.where(~F.col("is_skipped")).drop("is_json", "is_skipped")
-            table.append(match_columns(accepted, self.columns) if self.columns else accepted, {"loads": number})
+            if summary.rows_loaded or not table.exists:
+                accepted = rows.where("NOT is_skipped").drop("is_json", "is_skipped")
+                accepted = match_columns(accepted, self.columns) if self.columns else accepted
+                table.append(accepted, {"loads": number}, partition=self.warehouse.period_of(loaded_at))
+            else:
+                table.annotate({"loads": number})
             self.report().replace(_report(found, outcomes))
-            return summary
+        return summary
+
+    def _side_table(self, suffix: str) -> Table:
+        """A table with one partition per load, named by the load's number."""
+        return self.warehouse.table("raw", f"{self.name}_{suffix}")
 
-    def _against_ledger(self, offered: DataFrame) -> DataFrame:
-        """Each file with its ``known`` outcome, and whether it ``is_due`` to be read."""
-        found = offered.join(self.ledger().select("source_file", F.struct("*").alias("known")), "source_file", "left")
-        known = F.col("known")
-        unchanged = (known["size_bytes"] == F.col("size_bytes")) & (known["modified_at"] == F.col("modified_at"))
-        return found.withColumn("is_due", known.isNull() | ((known["rows_loaded"] == 0) & ~unchanged))
+    def _finished_loads(self, side_table: Table) -> set[str]:
+        loads = self.table().notes.get("loads", 0)
+        return {name for name in side_table.partitions if int(name) <= loads}
 
-    def _write_for_load(self, suffix: str, number: int, rows: DataFrame) -> None:
-        partition = f"{number:09d}"
-        self.warehouse.table("raw", f"{self.name}_{suffix}").swap({partition}, rows, partition=partition)
+    def _store_for_load(self, suffix: str, number: int, rows: DataFrame) -> DataFrame:
+        table, partition = self._side_table(suffix), f"{number:09d}"
+        table.swap({partition}, rows, partition=partition)
+        return table.read({partition})
 
     def _of_finished_loads(self, suffix: str, columns: str) -> DataFrame:
-        loads = self.table().notes.get("loads", 0)
-        stored = self.warehouse.table("raw", f"{self.name}_{suffix}")
-        finished = {name for name in stored.partitions if int(name) <= loads}
+        table = self._side_table(suffix)
         rows = no_rows(self.warehouse.spark, StructType.fromDDL(f"{columns}, {PARTITION} string"))
-        if not finished:
-            return rows
-        return rows.unionByName(stored.read(finished, with_partition=True), allowMissingColumns=True)
+        if finished := self._finished_loads(table):
+            rows = rows.unionByName(table.read_with_partition(finished), allowMissingColumns=True).select(rows.columns)
+        return rows
+
+    def _fold_ledger(self) -> None:
+        table = self._side_table("ledger")
+        if len(table.partitions) > MAX_LEDGER_PARTS:
+            finished = self._finished_loads(table)
+            table.swap(finished, self.ledger(), partition=max(finished))
 
 
-def _checked_lines(landing: LandingFolder, found: DataFrame, is_whole_listing: bool) -> DataFrame:
-    due_size = F.when(F.col("is_due"), F.col("size_bytes"))
-    sizes = (F.sum(due_size), F.max(due_size), F.sum("size_bytes"))
-    due_bytes, largest, all_bytes = found.agg(*map(or_zero, sizes)).first()
-    lines = landing.read_lines(found.where("is_due"), whole_tree=is_whole_listing and 2 * due_bytes > all_bytes)
-    if largest > LARGE_FILE_BYTES:
-        lines = lines.repartition("position")
-    return lines.withColumn("is_json", records.is_json("line"))
+def _against_ledger(offered: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each file with its ``known`` outcome, and whether it ``is_due`` to be read."""
+    found = offered.join(ledger.selectExpr("source_file", "struct(*) AS known"), "source_file", "left")
+    has_changed = "known.size_bytes != size_bytes OR known.modified_at != modified_at"
+    return found.withColumn("is_due", F.expr(f"known IS NULL OR (known.rows_loaded = 0 AND ({has_changed}))"))
 
 
 def _outcomes(due_files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ledger rows of the files, and the position of each one's first record."""
     is_bad = ~F.col("is_json")
     counts = lines.groupBy("source_file").agg(
         F.count("*").alias("records"),
@@ -143,35 +153,45 @@ def _outcomes(due_files: DataFrame, lines: DataFrame) -> DataFrame:
         F.min("position").alias("first_position"),
         F.min(F.when(is_bad, F.col("position"))).alias("first_error"),
     )
-    return due_files.join(counts, "source_file", "left").select(
+    return due_files.join(counts, "source_file", "left").selectExpr(
         *due_files.columns,
-        or_zero("records").alias("rows_parsed"),
-        or_zero(F.when(F.col("errors") == 0, F.col("records"))).alias("rows_loaded"),
-        or_zero("errors").alias("errors_seen"),
-        (F.col("first_error") - F.col("first_position") + 1).alias("first_error_row"),
+        "coalesce(records, 0) AS rows_parsed",
+        "IF(errors = 0, records, 0) AS rows_loaded",
+        "coalesce(errors, 0) AS errors_seen",
+        "first_error - first_position + 1 AS first_error_row",
         "first_position",
     )
 
 
-def _summary(outcomes: DataFrame) -> dict[str, int]:
-    totals = outcomes.agg(
-        F.count_if(F.col("errors_seen") == 0).alias("files_loaded"),
-        F.count_if(F.col("errors_seen") > 0).alias("files_skipped"),
-        or_zero(F.sum("rows_loaded")).alias("rows_loaded"),
+def _numbered_records(lines: DataFrame, outcomes: DataFrame, loaded_at: datetime) -> DataFrame:
+    """The lines as raw rows, with whether their file ``is_skipped``."""
+    with_outcome = skew_safe_join(lines, outcomes, "source_file").withColumn("loaded_at", moment(loaded_at))
+    return with_outcome.selectExpr(
+        "line AS event_data",
+        "source_file",
+        "position - first_position + 1 AS file_row_number",
+        "loaded_at",
+        "is_json",
+        "errors_seen > 0 AS is_skipped",
     )
-    return totals.first().asDict()
+
+
+def _summary(outcomes: DataFrame) -> LoadSummary:
+    is_clean = F.col("errors_seen") == 0
+    totals = outcomes.agg(F.count_if(is_clean), F.count_if(~is_clean), or_zero(F.sum("rows_loaded")))
+    return LoadSummary(*totals.first())
 
 
 def _report(found: DataFrame, outcomes: DataFrame) -> DataFrame:
-    not_read = found.where(~F.col("is_due")).select("known.*", (F.col("known.rows_loaded") > 0).alias("was_loaded"))
-    every_file = outcomes.drop("first_position").withColumn("was_loaded", F.lit(False)).unionByName(not_read)
-    was_loaded = F.col("was_loaded")
-    status = F.when(was_loaded, "already_loaded").when(F.col("errors_seen") > 0, "load_failed").otherwise("loaded")
-    return every_file.select(
+    """A file that wasn't due was either loaded before, or is still as empty or as bad as when it was read."""
+    not_read = found.where("NOT is_due").selectExpr("known.*", "known.rows_loaded > 0 AS was_loaded")
+    read = outcomes.drop("first_position").withColumn("was_loaded", F.lit(False))
+    return read.unionByName(not_read).selectExpr(
         "source_file",
-        status.alias("status"),
-        *(F.when(was_loaded, 0).otherwise(F.col(name)).alias(name) for name in ("rows_parsed", "rows_loaded")),
-        or_zero("errors_seen").alias("errors_seen"),
+        "IF(was_loaded, 'already_loaded', IF(errors_seen > 0, 'load_failed', 'loaded')) AS status",
+        "IF(was_loaded, 0, rows_parsed) AS rows_parsed",
+        "IF(was_loaded, 0, rows_loaded) AS rows_loaded",
+        "IF(was_loaded, 0, errors_seen) AS errors_seen",
         "first_error_row",
     )
 
@@ -181,13 +201,12 @@ def match_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Of several spellings in one record, the greatest by code point is taken, so lower case wins.
     """
-    members = F.map_entries("members")
 
     def member(column: str) -> Column:
-        spellings = F.filter(
-            members, lambda entry: F.translate(entry["key"], ascii_uppercase, ascii_lowercase) == column.lower()
-        )
-        return F.array_max(spellings)["value"].alias(column)
+        name = F.lit(column.lower())
+        spellings = F.filter(F.map_entries("members"), lambda entry: ascii_lower(entry["key"]) == name)
+        usual = F.when(F.map_contains_key("members", name), F.element_at("members", name))
+        return usual.otherwise(F.array_max(spellings)["value"]).alias(column)
 
-    parsed = records.with_object(rows, "event_data", MapType(StringType(), StringType()), "members")
+    parsed = records.with_object(rows, "event_data", "map<string, string>", "members")
     return parsed.select(*rows.drop("event_data").columns, *map(member, columns))

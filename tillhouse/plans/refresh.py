@@ -13,23 +13,26 @@ from tillhouse.plans.raw_load import RawLoader
 from tillhouse.plans.run_log import RunLog
 from tillhouse.plans.snapshots import snapshot_orders
 from tillhouse.serving import edits
+from tillhouse.session import run_concurrently
 from tillhouse.sources.landing import LandingFolder
+from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Warehouse
 
 STAGES = ("raw_load", "staging", "customers", "marts")
-REBUILT_MODELS = [name for name, model in MODELS.items() if not model.stamped]
+REBUILT_MODELS = frozenset(name for name, model in MODELS.items() if not model.stamped)
 
 
 @dataclass(frozen=True)
 class RefreshOptions:
     """What may vary between shops.
 
-    ``landing_days`` limits the search for files to that many day folders, up to the run's own.
-    ``customer_requests`` is the log of customer edits, to be applied again after each rebuild.
+    A lookback of None keeps that table exactly as a rebuild would have it. ``landing_days`` limits the
+    search for files to that many day folders, up to the run's own. ``customer_requests`` is the log of
+    customer edits, to be applied again to each rebuilt customer summary.
     """
 
-    event_lookback: incremental.Lookback = incremental.EVENT_LOOKBACK
-    customer_lookback: incremental.Lookback = incremental.CUSTOMER_LOOKBACK
+    event_lookback: incremental.Lookback | None = incremental.EVENT_LOOKBACK
+    customer_lookback: incremental.Lookback | None = incremental.CUSTOMER_LOOKBACK
     extra_columns: staging.ExtraColumns | None = None
     landing_days: int | None = None
     customer_requests: DataFrame | None = None
@@ -48,7 +51,7 @@ def refresh(
     landing: LandingFolder | None,
     warehouse: Warehouse,
     run_at: datetime,
-    options: RefreshOptions = RefreshOptions(),
+    options: RefreshOptions | None = None,
     *,
     stop_after: str | None = None,
 ) -> Outcome:
@@ -57,44 +60,76 @@ def refresh(
     The first run finds no tables and so builds them in full. Without ``landing``, the raw table is
     taken as it is. Failing data tests mark the run, but the tables stay published.
 
-    Each stage reads only stored tables and publishes its own in one commit. After a crash, or after
-    ``stop_after`` one of ``STAGES``, run again with the same ``run_at``: finished work is recognised,
-    and the tables end as if nothing had happened.
+    Each stage reads only stored tables and publishes each of its own in one commit. After a crash, or
+    after ``stop_after`` one of ``STAGES``, run again with the same ``run_at``: finished work is
+    recognised, and the tables end as if nothing had happened.
     """
     if stop_after not in (None, *STAGES):
         raise ValueError(f"Unknown stage {stop_after!r}; choose from {STAGES}")
-    loader = RawLoader(warehouse)
-
-    def events() -> DataFrame:
-        return MODELS["stg_events"].table(warehouse).read()
-
-    def load_files() -> dict[str, Any] | None:
-        if landing is None:
-            return None
-        days = [run_at.date() - timedelta(days=back) for back in range(options.landing_days or 0)]
-        return loader.load(landing, run_at, landing.list_files(days) if days else None)
-
-    def merge_staging() -> dict[str, Any]:
-        settings = {"lookback": options.event_lookback, "extra": options.extra_columns}
-        return {"merged": incremental.stage_raw_table(warehouse, loader.table(), run_at, **settings)}
-
-    def merge_customers() -> None:
-        incremental.merge_customers(warehouse, events(), run_at, lookback=options.customer_lookback)
-
-    def rebuild_marts() -> None:
-        build.build_models(warehouse, REBUILT_MODELS, run_at, log)
-        if options.customer_requests is not None:
-            edits.edit_stored_customers(warehouse, edits.replay, options.customer_requests)
-        if options.keep_order_history:
-            snapshot_orders(warehouse, events(), run_at)
-
-    actions = (load_files, merge_staging, merge_customers, rebuild_marts)
     with RunLog(warehouse, "refresh", run_at) as log:
+        run = _Run(landing, warehouse, run_at, options or RefreshOptions(), log)
+        actions = (run.load_files, run.merge_staging, run.merge_customers, run.rebuild_marts)
         for stage, action in zip(STAGES, actions, strict=True):
             with log.step(stage) as details:
                 details.update(action() or {})
             if stage == stop_after:
                 log.status = "stopped"
                 return Outcome(log.status, None)
-        build.logged_tests(warehouse, Models.stored_in(warehouse, run_at.date()), MODELS, run_at, log)
-        return Outcome(log.status, build.control_totals(warehouse, also={loader.name: loader.table().read()}))
+        totals = run.test_and_total()
+        return Outcome(log.status, totals)
+
+
+@dataclass(frozen=True)
+class _Run:
+    """The stages of one attempt. What a stage returns goes into the log."""
+
+    landing: LandingFolder | None
+    warehouse: Warehouse
+    run_at: datetime
+    options: RefreshOptions
+    log: RunLog
+
+    def load_files(self) -> dict[str, Any] | None:
+        if self.landing is None:
+            return None
+        days = [self.run_at.date() - timedelta(days=back) for back in range(self.options.landing_days or 0)]
+        offered = self.landing.list_files(days or None)
+        return RawLoader(self.warehouse).load(self.landing, self.run_at, offered)._asdict()
+
+    def merge_staging(self) -> dict[str, Any]:
+        raw = RawLoader(self.warehouse).table()
+        lookback, extra = self.options.event_lookback, self.options.extra_columns
+        return {"merged": incremental.stage_raw_table(self.warehouse, raw, self.run_at, lookback=lookback, extra=extra)}
+
+    def merge_customers(self) -> None:
+        events = self._stored_models()["stg_events"]
+        incremental.merge_customers(self.warehouse, events, self.run_at, lookback=self.options.customer_lookback)
+
+    def rebuild_marts(self) -> None:
+        if self.options.customer_requests is None:
+            build.build_models(self.warehouse, REBUILT_MODELS, self.run_at, self.log)
+        else:
+            build.build_models(self.warehouse, REBUILT_MODELS - {edits.SUMMARY}, self.run_at, self.log)
+            self._rebuild_edited_summary()
+        if self.options.keep_order_history:
+            snapshot_orders(self.warehouse, self._stored_models()["stg_events"], self.run_at)
+
+    def test_and_total(self) -> DataFrame:
+        loader = RawLoader(self.warehouse)
+        _, totals = run_concurrently(
+            self.warehouse.spark,
+            [
+                lambda: build.logged_tests(self.warehouse, self._stored_models(), MODELS, self.run_at, self.log),
+                lambda: build.control_totals(self.warehouse, also={loader.name: loader.table().read()}),
+            ],
+        )
+        return totals
+
+    def _rebuild_edited_summary(self) -> None:
+        """The edits are applied before the summary is published, so that a deleted customer never shows again."""
+        with self.log.step(edits.SUMMARY), Scratch(self.warehouse.spark) as scratch:
+            rebuilt = scratch.keep(self._stored_models().compute(edits.SUMMARY))
+            edits.store(self.warehouse, edits.replay(rebuilt, self.options.customer_requests))
+
+    def _stored_models(self) -> Models:
+        return Models.stored_in(self.warehouse, self.run_at.date())

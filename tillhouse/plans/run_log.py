@@ -5,9 +5,10 @@ import logging
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import UTC, datetime
+from datetime import datetime
 from typing import Any, Self
 
+from tillhouse.functions.clock import utc_now
 from tillhouse.sources.frames import report_rows
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -38,7 +39,7 @@ class RunLog:
         self.status = "succeeded"
         self._warehouse = warehouse
         self._job = job
-        self._attempt = {"run_at": run_at, "attempted_at": datetime.now(UTC).replace(tzinfo=None)}
+        self._attempt = {"run_at": run_at, "attempted_at": utc_now()}
         self._started = time.monotonic()
         self._rows: list[dict[str, Any]] = []
 

@@ -7,14 +7,13 @@ from datetime import date
 from functools import partial
 from typing import Any, ClassVar
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.clock import day_of, moment
 from tillhouse.operators.dedupe import latest_per_key
 from tillhouse.operators.merge import upsert
 from tillhouse.plans.run_log import describe
-from tillhouse.session import side_by_side
+from tillhouse.session import run_concurrently
 from tillhouse.sources.frames import report_rows
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import Table
@@ -80,6 +79,9 @@ class DayDedupe:
             return changes.count()
 
 
+MODES = {mode.name: mode for mode in (FullRefresh, FromDate, DayDedupe)}
+
+
 @dataclass(frozen=True)
 class LoadSpec:
     """Fills ``loads/<name>``. ``source`` is called inside the job, so a missing input fails only that job."""
@@ -88,6 +90,13 @@ class LoadSpec:
     source: Callable[[], DataFrame]
     mode: FullRefresh | FromDate | DayDedupe
 
+    @classmethod
+    def from_settings(
+        cls, spark: SparkSession, name: str, path: str, mode: str, file_format: str = "parquet", **mode_settings: Any
+    ) -> "LoadSpec":
+        """The load of the files at ``path`` in one of ``MODES``, as a configuration file describes it."""
+        return cls(name, lambda: spark.read.load(path, file_format), MODES[mode](**mode_settings))
+
     def target(self, warehouse: Warehouse) -> Table:
         """The table that the job fills."""
         return warehouse.table("loads", self.name, self.mode.day_column)
@@ -105,7 +114,7 @@ def run_loads(specs: Sequence[LoadSpec], warehouse: Warehouse, load_date: date)
     """
     audit = audit_table(warehouse)
     run = {"run_number": audit.version + 1, "load_date": load_date}
-    outcomes = side_by_side(warehouse.spark, [partial(_run_job, spec, warehouse, load_date) for spec in specs])
+    outcomes = run_concurrently(warehouse.spark, [partial(_run_job, spec, warehouse, load_date) for spec in specs])
     audit.append(report_rows(warehouse.spark, [run | outcome for outcome in outcomes], AUDIT_COLUMNS))
     return [outcome["job_name"] for outcome in outcomes if outcome["status"] == "failed"]
 

@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import records
 from tillhouse.functions.clock import day_of
+from tillhouse.functions.text import plain_spelling
 from tillhouse.models import staging
 from tillhouse.operators.balance import skew_safe_join
+from tillhouse.sources.scratch import materialize
 
 # Upper limits of the delay bands; an event loaded before its own time is early.
 DELAY_BANDS = {"within_1h": timedelta(hours=1), "within_1d": timedelta(days=1), "within_3d": timedelta(days=3)}
 # Two deliveries that agree in these columns are the same version of an event.
 VERSION_COLUMNS = ("event_at", "event_type", "order_id", *staging.AMOUNTS)
+# The staging columns that reports group by, in which each spelling becomes a group of its own.
+LABEL_COLUMNS = ("event_type", "acquisition_channel", "device_type", "customer_country")
 
 
 def event_types(raw: DataFrame) -> DataFrame:
@@ -21,6 +25,22 @@ def event_types(raw: DataFrame) -> DataFrame:
     return staging.with_text_fields(raw, "event_type").groupBy("event_type").agg(F.count("*").alias("row_count"))
 
 
+def stray_spellings(stg_events: DataFrame) -> DataFrame:
+    """The values in ``LABEL_COLUMNS`` that differ from their ``usual_spelling`` only in case or outer spaces.
+
+    The usual spelling is the one with the most events, and of several the first by code point.
+    """
+    most_used = Window.partitionBy("column_name", plain_spelling("spelling")).orderBy(F.desc("events"), "spelling")
+    return (
+        stg_events.unpivot([], list(LABEL_COLUMNS), "column_name", "spelling")
+        .groupBy("column_name", "spelling")
+        .agg(F.count("*").alias("events"))
+        .withColumn("usual_spelling", F.first("spelling").over(most_used))
+        .withColumn("usual_events", F.first("events").over(most_used))
+        .where(F.col("spelling") != F.col("usual_spelling"))
+    )
+
+
 def count_and_sample(rows: DataFrame, key: str) -> DataFrame:
     """Exactly one row: the ``row_count``, and the row with the least key, or nulls if there is none."""
     summary = rows.agg(F.count("*").alias("row_count"), F.min_by(F.struct("*"), key).alias("sample"))
@@ -31,12 +51,13 @@ def _load_span(first: str = "loaded_at", last: str = "loaded_at") -> tuple[Colum
     return F.min(first).alias("first_loaded_at"), F.max(last).alias("last_loaded_at")
 
 
-def repeated_events(deliveries: DataFrame) -> DataFrame:
-    """The events among valid deliveries that came more than once; one version means a plain repeat.
+def repeated_events(raw: DataFrame) -> DataFrame:
+    """The events with more than one valid delivery; one version means a plain repeat.
 
     Few events repeat, so they are found by a plain count before the costlier distinct counts run.
-    ``deliveries`` is read twice.
     """
+    valid = staging.valid(staging.parse(raw, VERSION_COLUMNS))
+    deliveries = materialize(valid.select("event_id", "source_file", "loaded_at", *VERSION_COLUMNS))
     repeated = deliveries.groupBy("event_id").count().where(F.col("count") > 1)
     return (
         skew_safe_join(deliveries, repeated, "event_id", "left_semi")
@@ -50,7 +71,7 @@ def repeated_events(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def arrival_delays(deliveries: DataFrame) -> DataFrame:
+def arrival_delays(raw: DataFrame) -> DataFrame:
     """Valid deliveries per load day and delay band, and how many of them were their event's first.
 
     Two grouping sets give both counts in one pass: one counts each cell, the other finds the cell of
@@ -63,11 +84,15 @@ def arrival_delays(deliveries: DataFrame) -> DataFrame:
     cell = F.struct(day_of("loaded_at").alias("load_date"), band.otherwise("beyond_3d").alias("delay_band"))
     of_event = F.isnotnull("event_id")
     return (
-        deliveries.select("event_id", *staging.DELIVERY_ORDER, cell.alias("cell"))
+        staging.valid(staging.parse(raw, columns=()))
+        .select("event_id", *staging.DELIVERY_ORDER, cell.alias("cell"))
         .groupingSets([["cell"], ["event_id"]], "cell", "event_id")
         .agg(F.count("*").alias("rows"), F.min_by("cell", F.struct(*staging.DELIVERY_ORDER)).alias("first"))
         .groupBy("first.load_date", "first.delay_band")
-        .agg(F.sum(F.when(~of_event, F.col("rows"))).alias("deliveries"), F.count_if(of_event).alias("first_deliveries"))
+        .agg(
+            F.sum(F.when(~of_event, F.col("rows"))).alias("deliveries"),
+            F.count_if(of_event).alias("first_deliveries"),
+        )
         .withColumn("share", F.col("deliveries") / F.sum("deliveries").over(Window.partitionBy("load_date")))
     )
 

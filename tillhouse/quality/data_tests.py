@@ -1,29 +1,29 @@
 """The data tests of the models. A test finds the rows that fail it, and passes if there are none."""
 
 import logging
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import reduce
+from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import moment
 from tillhouse.models.catalog import Models
-from tillhouse.models.staging import AMOUNTS
+from tillhouse.models.staging import AMOUNTS, EARLIEST_EVENT
 from tillhouse.sources.frames import report_rows
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
-EARLIEST_EVENT = datetime(2025, 1, 1)
 STATUSES = ("pass", "warn", "fail")
 RESULT_COLUMNS = (
     "run_at timestamp_ntz, model_name string, test_name string, column_name string, severity string, "
     "failing_rows bigint, status string"
 )
-# Names under which a test covers several columns.
-COLUMN_GROUPS = {"amounts": AMOUNTS}
 # The time that helps to find a failing row again in its model.
 ROW_TIMES = {
     "stg_events": "event_at",
@@ -35,94 +35,124 @@ ROW_TIMES = {
 logger = logging.getLogger(__name__)
 
 
-def not_null(rows: DataFrame, column: str, now: datetime) -> DataFrame:
-    """The rows without a value."""
-    return rows.where(F.isnull(column))
-
-
-def unique(rows: DataFrame, column: str, now: datetime) -> DataFrame:
-    """Each non-null ``key_value`` that occurs more than once, with its ``row_count``."""
-    counts = rows.groupBy(F.col(column).alias("key_value")).agg(F.count("*").alias("row_count"))
-    return counts.where(F.isnotnull("key_value") & (F.col("row_count") > 1))
-
-
-def valid_time(rows: DataFrame, column: str, now: datetime) -> DataFrame:
-    """The rows whose time is missing, after now or before the shop opened, with that ``reason``."""
-    time = F.col(column)
-    reason = (
-        F.when(time.isNull(), "missing")
-        .when(time > moment(now), "future")
-        .when(time < moment(EARLIEST_EVENT), "too_old")
-    )
-    return rows.where(time.isNull() | ~time.between(moment(EARLIEST_EVENT), moment(now))).withColumn("reason", reason)
+@dataclass(frozen=True)
+class Result:
+    """The outcome of one test; ``status`` is one of ``STATUSES``."""
 
+    model_name: str
+    test_name: str
+    column_name: str
+    severity: str
+    failing_rows: int
+    status: str
 
-def not_negative(rows: DataFrame, column: str, now: datetime) -> DataFrame:
-    """The rows with a value below zero in the column, or in any column of the group."""
-    below_zero = (F.col(name) < 0 for name in COLUMN_GROUPS.get(column, [column]))
-    return rows.where(reduce(lambda either, other: either | other, below_zero))
+    def __str__(self) -> str:
+        return f"{self.status}: {self.test_name} on {self.model_name}.{self.column_name}, {self.failing_rows} rows"
 
 
 @dataclass(frozen=True)
-class DataTest:
+class DataTest(ABC):
     """A rule for one column of a model. Failing rows fail the run unless ``severity`` is warn."""
 
+    test_name: ClassVar[str]
     model_name: str
-    rule: Callable[[DataFrame, str, datetime], DataFrame]
     column_name: str
     severity: str = "error"
 
+    def subject(self, models: Models) -> DataFrame:
+        """The rows that are judged."""
+        return models[self.model_name]
+
+    @abstractmethod
+    def fails(self, now: datetime) -> Column:
+        """Whether a row of the ``subject`` breaks the rule."""
+
     def failures(self, models: Models, now: datetime) -> DataFrame:
-        """What the rule finds in the model."""
-        return self.rule(models[self.model_name], self.column_name, now)
+        """The rows that break the rule."""
+        return self.subject(models).where(self.fails(now))
 
-    def judge(self, failing_rows: int) -> "Result":
+    def result(self, failing_rows: int) -> Result:
         """The result for that many failures. Anything but a pass is also logged."""
         status = "pass" if failing_rows == 0 else "warn" if self.severity == "warn" else "fail"
-        result = Result(self.model_name, self.rule.__name__, self.column_name, self.severity, failing_rows, status)
+        result = Result(self.model_name, self.test_name, self.column_name, self.severity, failing_rows, status)
         if status != "pass":
             logger.log(logging.WARNING if status == "warn" else logging.ERROR, "%s", result)
         return result
 
 
+class NotNull(DataTest):
+    """Every row has a value."""
+
+    test_name = "not_null"
+
+    def fails(self, now: datetime) -> Column:
+        return F.isnull(self.column_name)
+
+
+class Unique(DataTest):
+    """No value other than null occurs twice. A failure is a ``key_value`` with its ``row_count``."""
+
+    test_name = "unique"
+
+    def subject(self, models: Models) -> DataFrame:
+        return models[self.model_name].groupBy(self.column_name).count().toDF("key_value", "row_count")
+
+    def fails(self, now: datetime) -> Column:
+        return F.expr("key_value IS NOT NULL AND row_count > 1")
+
+
+class ValidTime(DataTest):
+    """Every time is known and lies between the shop's first day and now. A failure has a ``reason``."""
+
+    test_name = "valid_time"
+
+    def fails(self, now: datetime) -> Column:
+        time = F.col(self.column_name)
+        return time.isNull() | ~time.between(moment(EARLIEST_EVENT), moment(now))
+
+    def failures(self, models: Models, now: datetime) -> DataFrame:
+        time = F.col(self.column_name)
+        reason = F.when(time.isNull(), "missing").when(time > moment(now), "future").otherwise("too_old")
+        return super().failures(models, now).withColumn("reason", reason)
+
+
 @dataclass(frozen=True)
-class Result:
-    """The outcome of one test; ``status`` is one of ``STATUSES``."""
+class NotNegative(DataTest):
+    """No value is below zero. If several ``columns`` are tested together, ``column_name`` only names them."""
 
-    model_name: str
-    test_name: str
-    column_name: str
-    severity: str
-    failing_rows: int
-    status: str
+    test_name = "not_negative"
+    columns: Sequence[str] = ()
 
-    def __str__(self) -> str:
-        return f"{self.status}: {self.test_name} on {self.model_name}.{self.column_name}, {self.failing_rows} rows"
+    def fails(self, now: datetime) -> Column:
+        return F.expr(" OR ".join(f"`{name}` < 0" for name in self.columns or [self.column_name]))
 
 
-EVENT_TIME_IS_VALID = DataTest("stg_events", valid_time, "event_at", severity="warn")
-AMOUNTS_ARE_NOT_NEGATIVE = DataTest("stg_events", not_negative, "amounts")
+EVENT_TIME_IS_VALID = ValidTime("stg_events", "event_at", severity="warn")
+AMOUNTS_ARE_NOT_NEGATIVE = NotNegative("stg_events", "amounts", columns=AMOUNTS)
 SUITE = (
-    DataTest("stg_events", not_null, "event_at"),
+    NotNull("stg_events", "event_at"),
     EVENT_TIME_IS_VALID,
     AMOUNTS_ARE_NOT_NEGATIVE,
-    DataTest("int_customer_purchase_history", not_null, "customer_id"),
-    DataTest("int_customer_purchase_history", unique, "customer_id"),
-    DataTest("int_customer_purchase_history", not_null, "total_orders"),
-    DataTest("int_customer_purchase_history", not_null, "total_spent"),
-    DataTest("int_customer_purchase_history", not_null, "last_order_date"),
-    DataTest("analytics_orders", not_null, "order_id"),
-    DataTest("analytics_orders", unique, "order_id"),
-    DataTest("analytics_customer_summary", not_null, "customer_id"),
-    DataTest("analytics_customer_summary", unique, "customer_id"),
+    NotNull("int_customer_purchase_history", "customer_id"),
+    Unique("int_customer_purchase_history", "customer_id"),
+    NotNull("int_customer_purchase_history", "total_orders"),
+    NotNull("int_customer_purchase_history", "total_spent"),
+    NotNull("int_customer_purchase_history", "last_order_date"),
+    NotNull("analytics_orders", "order_id"),
+    Unique("analytics_orders", "order_id"),
+    NotNull("analytics_customer_summary", "customer_id"),
+    Unique("analytics_customer_summary", "customer_id"),
 )
 
 
 def run(models: Models, tests: Sequence[DataTest], now: datetime) -> list[Result]:
-    """Count the failures of all tests in one Spark action; one test's failures never hide another's."""
-    counts = [test.failures(models, now).agg(F.lit(place), F.count("*")) for place, test in enumerate(tests)]
-    failing_rows = dict(reduce(DataFrame.union, counts).collect()) if counts else {}
-    return [test.judge(failing_rows[place]) for place, test in enumerate(tests)]
+    """Count the failures of all tests in one Spark action. Tests of the same rows share one pass over them."""
+    counts_by_subject = defaultdict(list)
+    for place, test in enumerate(tests):
+        counts_by_subject[test.subject(models)].append(F.struct(F.lit(place), F.count_if(test.fails(now))))
+    passes = [rows.agg(F.inline(F.array(*counts))) for rows, counts in counts_by_subject.items()]
+    failing_rows = dict(reduce(DataFrame.union, passes).collect()) if passes else {}
+    return [test.result(failing_rows[place]) for place, test in enumerate(tests)]
 
 
 def results_table(warehouse: Warehouse) -> Table:
@@ -136,22 +166,29 @@ def store(warehouse: Warehouse, results: Sequence[Result], run_at: datetime) ->
     results_table(warehouse).append(report_rows(warehouse.spark, rows, RESULT_COLUMNS))
 
 
-def _labelled_failures(test: DataTest, models: Models, now: datetime, *details) -> DataFrame:
-    labels = F.lit(test.model_name).alias("model_name"), F.lit(test.column_name).alias("column_name")
-    return test.failures(models, now).select(*labels, *details)
-
-
 def missing_values(models: Models, now: datetime) -> DataFrame:
-    """Every row that fails a not-null test of the suite, identified by its customer and time."""
+    """Every row that fails a not-null test of the suite, once per test, identified by its customer and time."""
+    names_if_null = defaultdict(list)
+    for test in SUITE:
+        if isinstance(test, NotNull):
+            names_if_null[test.model_name].append(F.when(test.fails(now), test.column_name))
     failures = (
-        _labelled_failures(test, models, now, "customer_id", F.col(ROW_TIMES[test.model_name]).alias("row_time"))
-        for test in SUITE
-        if test.rule is not_null
+        models[model_name].select(
+            F.lit(model_name).alias("model_name"),
+            F.explode(F.array(*names)).alias("column_name"),
+            "customer_id",
+            F.col(ROW_TIMES[model_name]).alias("row_time"),
+        )
+        for model_name, names in names_if_null.items()
     )
-    return reduce(DataFrame.union, failures)
+    return reduce(DataFrame.union, failures).where(F.isnotnull("column_name"))
 
 
 def repeated_keys(models: Models, now: datetime) -> DataFrame:
     """Every value that fails a uniqueness test of the suite, with its number of rows."""
-    failures = (_labelled_failures(test, models, now, "key_value", "row_count") for test in SUITE if test.rule is unique)
-    return reduce(DataFrame.union, failures)
+    failures = (
+        test.failures(models, now).select(F.lit(test.model_name), F.lit(test.column_name), "*")
+        for test in SUITE
+        if isinstance(test, Unique)
+    )
+    return reduce(DataFrame.union, failures).toDF("model_name", "column_name", "key_value", "row_count")

@@ -4,14 +4,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.extract import NOW, TODAY, Extract
+from tillhouse.extract import CUSTOMER_FIELDS, LINE_FIELDS, NOW, TODAY, Extract, events_of_monthly_runs
 from tillhouse.models import marts, staging
 from tillhouse.models.catalog import MODELS, Models
 from tillhouse.plans.build import logged_tests
 from tillhouse.plans.queries import replay_customer_merges, replay_staging_merges
 from tillhouse.plans.run_log import RunLog
 from tillhouse.quality import audits, data_tests, freshness, reconciliation
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Scratch, materialize
 
 FRESHNESS_CHECKS = (datetime(2026, 2, 1), datetime(2026, 3, 3))
 
@@ -19,8 +19,9 @@ FRESHNESS_CHECKS = (datetime(2026, 2, 1), datetime(2026, 3, 3))
 def quality_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all data tests; the stored report, with each test's failing rows and status."""
     extract = Extract(spark, data_dir)
-    warehouse, models = extract.new_warehouse(), Models.from_events(materialize(extract.events()), TODAY)
-    with RunLog(warehouse, "data_tests", NOW) as log:
+    warehouse = extract.new_warehouse()
+    with RunLog(warehouse, "data_tests", NOW) as log, Scratch(spark) as scratch:
+        models = Models.from_events(scratch.keep(extract.events(staging.FIELDS)), TODAY)
         logged_tests(warehouse, models, MODELS, NOW, log)
     return data_tests.results_table(warehouse).read().drop("run_at")
 
@@ -38,67 +39,71 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_event_time_valid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events dated in the future or before 2025. They are logged as a warning and fail nothing."""
     test = data_tests.EVENT_TIME_IS_VALID
-    failures = test.failures(Models.from_events(Extract(spark, data_dir).events(), TODAY), NOW)
-    failures = materialize(failures.select("event_id", "event_type", "event_at", "reason"))
-    test.judge(failures.count())
+    models = Models.from_events(Extract(spark, data_dir).events(["event_type"]), TODAY)
+    failures = materialize(test.failures(models, NOW).select("event_id", "event_type", "event_at", "reason"))
+    test.result(failures.count())
     return failures
 
 
 def check_amounts_not_negative(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events with a negative total, tax or shipping amount."""
-    models = Models.from_events(Extract(spark, data_dir).events(), TODAY)
-    failures = data_tests.AMOUNTS_ARE_NOT_NEGATIVE.failures(models, NOW)
-    return failures.select("event_id", "event_type", "order_id", *staging.AMOUNTS)
+    shown = ("event_id", "event_type", "order_id", *staging.AMOUNTS)
+    models = Models.from_events(Extract(spark, data_dir).events(shown), TODAY)
+    return data_tests.AMOUNTS_ARE_NOT_NEGATIVE.failures(models, NOW).select(*shown)
 
 
 def check_event_id_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events delivered more than once, telling plain repeats from corrections."""
-    deliveries = staging.valid(Extract(spark, data_dir).deliveries())
-    needed = deliveries.select("event_id", "source_file", "loaded_at", *audits.VERSION_COLUMNS)
-    return audits.repeated_events(materialize(needed))
+    return audits.repeated_events(Extract(spark, data_dir).raw_events)
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table's freshness at every hourly check in ``FRESHNESS_CHECKS``."""
-    return freshness.hourly_freshness(Extract(spark, data_dir).raw_events, *FRESHNESS_CHECKS)
+    """The raw table's freshness at every hourly check during a month."""
+    return freshness.hourly_freshness(Extract(spark, data_dir).read("raw_events"), *FRESHNESS_CHECKS)
 
 
 def audit_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of the event type in the raw table."""
-    return audits.event_types(Extract(spark, data_dir).raw_events_on_all_cores())
+    return audits.event_types(Extract(spark, data_dir).raw_events)
+
+
+def audit_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The types, channels, devices and countries that differ from a commoner value only in case or padding."""
+    return audits.stray_spellings(Extract(spark, data_dir).events(audits.LABEL_COLUMNS))
 
 
 def audit_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the customer dimension and one of its rows."""
-    return audits.count_and_sample(marts.dim_customers(Extract(spark, data_dir).sale_events(), TODAY), "customer_id")
+    customers = marts.dim_customers(Extract(spark, data_dir).fulfilments(CUSTOMER_FIELDS), TODAY)
+    return audits.count_and_sample(customers, "customer_id")
 
 
 def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member names and JSON types in the raw table, with when each was first and last loaded."""
-    return audits.field_profile(Extract(spark, data_dir).raw_events_on_all_cores())
+    return audits.field_profile(Extract(spark, data_dir).raw_events)
 
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late events arrive on each load day."""
-    return audits.arrival_delays(staging.valid(Extract(spark, data_dir).deliveries()))
+    return audits.arrival_delays(Extract(spark, data_dir).raw_events)
 
 
 def stg_lookback_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events and corrections that monthly merges with a three-day lookback lose."""
     extract = Extract(spark, data_dir)
-    deliveries = materialize(extract.deliveries())
+    deliveries = materialize(extract.deliveries(staging.FIELDS))
     kept = replay_staging_merges(extract.new_warehouse(), deliveries)
-    return reconciliation.lookback_losses(staging.latest_versions(staging.valid(deliveries)), kept)
+    return reconciliation.lookback_losses(staging.latest_versions(deliveries), kept)
 
 
 def dim_customers_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers whom monthly merges miss or leave with stale totals or a stale status."""
     extract = Extract(spark, data_dir)
-    deliveries = materialize(extract.sale_deliveries())
-    kept = replay_customer_merges(extract.new_warehouse(), deliveries)
-    return reconciliation.customer_drift(marts.dim_customers(staging.latest_versions(deliveries), TODAY), kept)
+    fulfilments = events_of_monthly_runs(extract.deliveries(CUSTOMER_FIELDS), staging.is_fulfilment())
+    kept = replay_customer_merges(extract.new_warehouse(), fulfilments)
+    return reconciliation.customer_drift(marts.dim_customers(fulfilments[NOW], TODAY), kept)
 
 
 def order_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fulfilments whose total disagrees with their lines."""
-    return reconciliation.order_total_issues(Extract(spark, data_dir).sale_events(items=True))
+    return reconciliation.order_total_issues(Extract(spark, data_dir).fulfilments([*LINE_FIELDS, "total_amount"]))

@@ -65,9 +65,9 @@ def customer_drift(full: DataFrame, kept: DataFrame) -> DataFrame:
     )
 
 
-def order_total_issues(events: DataFrame) -> DataFrame:
+def order_total_issues(stg_events: DataFrame) -> DataFrame:
     """The fulfilments whose total isn't the sum of their lines. They make order and product reports differ."""
-    lines = order_lines(events.where(is_fulfilment()), "event_id", "order_id", "total_amount", keep_empty=True)
+    lines = order_lines(stg_events.where(is_fulfilment()), "event_id", "order_id", "total_amount", keep_empty=True)
     per_event = lines.groupBy("event_id", "order_id", "total_amount").agg(
         F.sum(line_revenue()).alias("lines_total"),
         F.count("line_number").alias("line_count"),

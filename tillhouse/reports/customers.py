@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.clock import days_between, month_start, months_between
 from tillhouse.functions.measures import nulls_last, or_zero, to_cents
 from tillhouse.models import analytics
+from tillhouse.models.staging import EVENT_ORDER, PROFILE, is_fulfilment
 from tillhouse.operators import running
 from tillhouse.sources.scratch import materialize
 
@@ -108,3 +109,44 @@ def repurchase_intervals(fct_orders: DataFrame) -> DataFrame:
         order=["ordered_at", "order_id"],
     )
     return numbered.withColumn("days_between", days_between("previous_ordered_at", "ordered_at"))
+
+
+def customer_profile_changes(stg_events: DataFrame) -> DataFrame:
+    """Each email, name or country that differs from the customer's fulfilment before.
+
+    The customer dimension totals only the orders under the latest profile, so each of these changes
+    can cost a customer their segment.
+    """
+    fulfilments = stg_events.where(is_fulfilment()).select("customer_id", *EVENT_ORDER, *PROFILE)
+    previous = {"previous": running.greatest_before(F.struct(*EVENT_ORDER, *PROFILE))}
+    paired = running.with_running(fulfilments, previous, group=["customer_id"], order=EVENT_ORDER)
+    comparisons = F.array(
+        *(
+            F.expr(f"struct('{name}' AS column_name, previous.{name} AS old_value, {name} AS new_value)")
+            for name in PROFILE
+        )
+    )
+    return (
+        paired.where(F.isnotnull("previous"))
+        .select("customer_id", "event_id", F.col("event_at").alias("changed_at"), F.inline(comparisons))
+        .where(~F.equal_null("old_value", "new_value"))
+    )
+
+
+def segment_migration(customers_before: DataFrame, customers_after: DataFrame) -> DataFrame:
+    """How many customers moved between segments and statuses from one state of the dimension to a later one.
+
+    Both are null on the side that lacks the customer.
+    """
+
+    def standing(customers: DataFrame, side: str) -> DataFrame:
+        chosen = customers.select("customer_id", "customer_segment", "customer_activity_status", "total_spent")
+        return chosen.toDF("customer_id", f"segment_{side}", f"status_{side}", f"spent_{side}")
+
+    change = or_zero(F.sum("spent_after")) - or_zero(F.sum("spent_before"))
+    return (
+        standing(customers_before, "before")
+        .join(standing(customers_after, "after"), "customer_id", "full")
+        .groupBy("segment_before", "status_before", "segment_after", "status_after")
+        .agg(F.count("*").alias("customers"), change.alias("change_in_spend"))
+    )

@@ -1,11 +1,10 @@
 """Finding the customer ids that belong to one person."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import or_zero
+from tillhouse.functions.text import plain_spelling
 from tillhouse.operators.balance import skew_safe_join
 from tillhouse.operators.components import component_roots
 from tillhouse.sources.scratch import materialize
@@ -13,16 +12,19 @@ from tillhouse.sources.scratch import materialize
 GUEST = "cust_guest"
 
 
-def identity_groups(sightings: DataFrame) -> DataFrame:
-    """Group the ids in (customer_id, email) rows that are connected by shared emails, however indirectly.
+def customer_identity_groups(stg_events: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
+    """Group the ids that shared emails connect, however indirectly, in events or ``accounts`` (customer_id, email).
 
     Emails match regardless of outer spaces and ASCII case. The guest id stands for many people and
     links nobody. Each id is linked only to the least id of its email, so an address shared by
     thousands makes thousands of links and not millions.
     """
-    email = F.nullif(F.translate(F.trim("email"), ascii_uppercase, ascii_lowercase), F.lit(""))
+    sightings = stg_events.select("customer_id", F.col("customer_email").alias("email"))
+    if accounts is not None:
+        sightings = sightings.union(accounts.select("customer_id", "email"))
+    email = F.nullif(plain_spelling("email"), F.lit(""))
     usable = F.when(F.col("customer_id") != GUEST, email).alias("email")
-    uses = materialize(sightings.select("customer_id", "email").distinct().select("customer_id", usable))
+    uses = materialize(sightings.distinct().select("customer_id", usable))
 
     owners = uses.groupBy("email").agg(F.min("customer_id").alias("owner"), F.max("customer_id").alias("last_user"))
     shared = owners.where(F.col("owner") != F.col("last_user"))

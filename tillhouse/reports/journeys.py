@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import EPOCH, moment, seconds_between
-from tillhouse.functions.measures import or_zero
-from tillhouse.models.intermediate import SESSION_ORIGIN, line_revenue, order_lines
-from tillhouse.models.staging import EVENT_ORDER, ITEMS
+from tillhouse.functions.measures import first_known, or_zero
+from tillhouse.models.intermediate import line_revenue, order_lines
+from tillhouse.models.staging import EVENT_ORDER, ITEMS, SESSION_ORIGIN, is_fulfilment
 
 FUNNEL = ("product_view", "cart_add", "checkout_start", "order_create", "order_paid", "order_fulfilled")
 CART_EVENTS = ("cart_add", "checkout_start", "cart_abandon")
@@ -36,6 +36,30 @@ def session_conversion(int_session_events: DataFrame) -> DataFrame:
     )
 
 
+def campaign_performance(stg_events: DataFrame) -> DataFrame:
+    """Sessions, orders and revenue of each campaign. A whole session belongs to the first campaign that it names.
+
+    The events must have been staged with the extra column ``campaign``.
+    """
+    sessions = stg_events.groupBy("session_id").agg(
+        first_known("campaign", *EVENT_ORDER).alias("campaign"),
+        F.count_if(is_fulfilment()).alias("orders"),
+        F.sum(F.when(is_fulfilment(), F.col("total_amount"))).alias("revenue"),
+    )
+    return (
+        sessions.where(F.isnotnull("campaign"))
+        .groupBy("campaign")
+        .agg(
+            F.count("*").alias("sessions"),
+            F.count_if(F.col("orders") > 0).alias("converted_sessions"),
+            F.sum("orders").alias("orders"),
+            or_zero(F.sum("revenue")).alias("revenue"),
+        )
+        .withColumn("conversion_rate", F.col("converted_sessions") / F.col("sessions"))
+        .withColumn("revenue_per_session", F.col("revenue") / F.col("sessions"))
+    )
+
+
 def _depth_after(steps: Column, depth: Column) -> Column:
     """How deep a session that stands at ``depth`` gets by taking these steps in order."""
     return F.aggregate(steps, depth, lambda reached, step: reached + (step == reached + 1).cast("int"))

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import month_start
-from tillhouse.functions.measures import to_cents
+from tillhouse.functions.clock import day_of, month_start
+from tillhouse.functions.measures import of_previous_period, to_cents
+from tillhouse.models.staging import is_fulfilment
 from tillhouse.operators import running
-from tillhouse.reports.sales import of_previous_period
 
 TOP_PRODUCTS = 3
 
@@ -52,3 +52,33 @@ def category_trends(analytics_order_items: DataFrame) -> DataFrame:
         .withColumn("revenue_share", F.try_divide("revenue", month_total))
         .withColumn("previous_revenue", of_previous_period("revenue", "month_start", month_before, in_time))
     )
+
+
+def product_price_history(int_order_items_flattened: DataFrame) -> DataFrame:
+    """The periods in which each product sold at one price, with the units sold and the price before.
+
+    A day's price is the one on most of its fulfilled lines, and of several the highest. The windows run
+    over one row per product and day.
+    """
+    days = (
+        int_order_items_flattened.where(is_fulfilment())
+        .dropna(subset=["product_id", "unit_price"])
+        .groupBy("product_id", day_of("event_at").alias("day"), "unit_price")
+        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"))
+        .groupBy("product_id", "day")
+        .agg(F.max(F.struct("lines", "unit_price"))["unit_price"].alias("unit_price"), F.sum("units").alias("units"))
+    )
+    in_time = Window.partitionBy("product_id").orderBy("day")
+    return (
+        days.withColumn("previous_price", F.lag("unit_price").over(in_time))
+        .withColumn("changes_so_far", F.count_if(F.col("unit_price") != F.col("previous_price")).over(in_time))
+        .groupBy("product_id", "changes_so_far", "unit_price")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.count("*").alias("days_with_sales"),
+            F.sum("units").alias("units"),
+            F.min_by("previous_price", "day").alias("previous_price"),
+        )
+        .drop("changes_so_far")
+    )

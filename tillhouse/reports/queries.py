@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.extract import MONTHLY_RUNS, TODAY, Extract
-from tillhouse.models import intermediate, marts
+from tillhouse.extract import CUSTOMER_FIELDS, LINE_FIELDS, MONTHLY_RUNS, TODAY, Extract, events_of_monthly_runs
+from tillhouse.models import intermediate, marts, staging
 from tillhouse.models.catalog import Models
 from tillhouse.plans.queries import order_snapshot_any_change
-from tillhouse.reports import attribution, baskets, customers, estimates, identity, journeys, products, sales
+from tillhouse.reports import attribution, baskets, customers, estimates, finance, identity, journeys, products, sales
 
 
 def _with_sessions(spark: SparkSession, data_dir: str) -> Models:
@@ -24,8 +24,8 @@ def _with_lines(spark: SparkSession, data_dir: str) -> Models:
     return Extract(spark, data_dir).sales_models(items=True, sessions=False)
 
 
-def _line_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.fct_order_items(intermediate.order_items_flattened(Extract(spark, data_dir).sale_events(items=True)))
+def _fulfilled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intermediate.order_items_flattened(Extract(spark, data_dir).fulfilments(LINE_FIELDS))
 
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,12 @@ def revenue_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late orders and corrections changed each month's revenue from run to run."""
-    return sales.revenue_restatement(order_snapshot_any_change(spark, data_dir), MONTHLY_RUNS)
+    return finance.revenue_restatement(order_snapshot_any_change(spark, data_dir), MONTHLY_RUNS)
+
+
+def net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue without repeated fulfilments and cancelled orders."""
+    return finance.net_revenue(Extract(spark, data_dir).events(["event_type", "order_id", "total_amount"]))
 
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,14 +94,19 @@ def category_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.category_trends(_with_lines(spark, data_dir)["analytics_order_items"])
 
 
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each product sold at one price."""
+    return products.product_price_history(_fulfilled_lines(spark, data_dir))
+
+
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products bought together, with support, confidence and lift."""
-    return baskets.basket_pairs(_line_facts(spark, data_dir))
+    return baskets.basket_pairs(marts.fct_order_items(_fulfilled_lines(spark, data_dir)))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of products that are often bought together."""
-    return baskets.frequent_product_sets(_line_facts(spark, data_dir))
+    return baskets.frequent_product_sets(marts.fct_order_items(_fulfilled_lines(spark, data_dir)))
 
 
 def customer_category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,31 +140,49 @@ def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.repurchase_intervals(_orders_only(spark, data_dir)["fct_orders"])
 
 
+def customer_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change of email, name or country from one of a customer's orders to the next."""
+    return customers.customer_profile_changes(_orders_only(spark, data_dir)["stg_events"])
+
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How customers moved between segments and activity statuses during the extract's last month."""
+    seen = events_of_monthly_runs(Extract(spark, data_dir).deliveries(CUSTOMER_FIELDS), staging.is_fulfilment())
+    before, after = (marts.dim_customers(seen[run_at], run_at.date()) for run_at in MONTHLY_RUNS[-2:])
+    return customers.segment_migration(before, after)
+
+
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids grouped by the emails they have used, in events or in the account system."""
     extract = Extract(spark, data_dir)
-    accounts = extract.read("source_customers").select("customer_id", "email")
-    return identity.identity_groups(accounts.union(extract.events().select("customer_id", "customer_email")))
+    return identity.customer_identity_groups(extract.events(["customer_email"]), extract.read("source_customers"))
 
 
 def session_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session conversion by channel and device."""
-    return journeys.session_conversion(intermediate.session_events(Extract(spark, data_dir).events()))
+    events = Extract(spark, data_dir).events(["event_type", *staging.SESSION_ORIGIN])
+    return journeys.session_conversion(intermediate.session_events(events, staging.SESSION_ORIGIN))
+
+
+def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, orders and revenue by marketing campaign."""
+    deliveries = Extract(spark, data_dir).deliveries(["event_type", "total_amount"], staging.CAMPAIGN)
+    return journeys.campaign_performance(staging.latest_versions(deliveries))
 
 
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions of each channel that pass each step from product view to fulfilment."""
-    return journeys.conversion_funnel(Extract(spark, data_dir).events())
+    return journeys.conversion_funnel(Extract(spark, data_dir).events(["event_type", "acquisition_channel"]))
 
 
 def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each product is left in a cart."""
-    return journeys.cart_abandonment(Extract(spark, data_dir).events())
+    return journeys.cart_abandonment(Extract(spark, data_dir).events(["event_type", staging.ITEMS]))
 
 
 def order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's way from creation to fulfilment or cancellation."""
-    return journeys.order_lifecycle(Extract(spark, data_dir).events())
+    return journeys.order_lifecycle(Extract(spark, data_dir).events(["event_type", "order_id"]))
 
 
 def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +193,7 @@ def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily sessions and daily, weekly and monthly active customers."""
-    return estimates.approx_active_customers(Extract(spark, data_dir).events())
+    return estimates.approx_active_customers(Extract(spark, data_dir).events(columns=()))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

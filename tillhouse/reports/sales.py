@@ -3,15 +3,13 @@
 Every window here runs over finished totals, whose number is bounded by the calendar.
 """
 
-from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import day_of, moment, month_start
-from tillhouse.functions.measures import nulls_last, or_zero, to_cents
-from tillhouse.operators.history import valid_at
+from tillhouse.functions.measures import nulls_last, of_previous_period, or_zero, to_cents
 
 # An alert needs this many days with sales among the days before, and this factor off their average.
 BASELINE_DAYS = 28
@@ -45,11 +43,6 @@ def _summed_figures() -> list[Column]:
     ]
 
 
-def of_previous_period(value: str, period: str, expected: Column, window: WindowSpec) -> Column:
-    """The value on the row before, provided that row's period is the expected one and not an earlier."""
-    return F.when(F.lag(period).over(window) == expected, F.lag(value).over(window))
-
-
 def daily_sales(analytics_orders: DataFrame) -> DataFrame:
     """Each day's gross revenue, orders, average order value and the channel with the most orders.
 
@@ -75,7 +68,8 @@ def daily_sales_alerts(analytics_orders: DataFrame, today: date) -> DataFrame:
     Each day's sales are handed to the days that follow, which also brings forth the days without orders.
     Amounts are compared as whole cents, so a day exactly at a limit is normal.
     """
-    days = analytics_orders.groupBy("order_date").agg(F.round(to_cents(F.sum("total_order_value")) * 100).alias("cents"))
+    whole_cents = F.round(to_cents(F.sum("total_order_value")) * 100)
+    days = analytics_orders.groupBy("order_date").agg(whole_cents.alias("cents"))
     is_earlier = F.col("days_later") > 0
     judged = (
         days.withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(BASELINE_DAYS))))
@@ -176,18 +170,3 @@ def revenue_dashboard_totals(analytics_orders: DataFrame) -> DataFrame:
         .agg(F.grouping_id().cast("int").alias("total_level"), *_summed_figures())
         .select("total_level", *DASHBOARD_DIMENSIONS, "orders", "customers", "revenue")
     )
-
-
-def revenue_restatement(order_versions: DataFrame, as_of_times: Sequence[datetime]) -> DataFrame:
-    """Monthly orders and revenue as the order history had them at each time, next to the time before."""
-    times = F.array(*map(moment, sorted(as_of_times)))
-    seen = valid_at(order_versions.select("*", F.posexplode(times).alias("place", "seen_at")), "seen_at")
-    monthly = seen.groupBy("place", day_of("seen_at").alias("as_of"), month_start("ordered_at").alias("order_month")).agg(
-        F.count("*").alias("orders"), or_zero(F.sum("revenue")).alias("revenue")
-    )
-    over_time = Window.partitionBy("order_month").orderBy("place")
-    previous = {
-        f"previous_{name}": of_previous_period(name, "place", F.col("place") - 1, over_time)
-        for name in ("orders", "revenue")
-    }
-    return monthly.withColumns(previous).drop("place")

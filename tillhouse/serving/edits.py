@@ -17,6 +17,7 @@ from tillhouse.operators.merge import upsert
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
+SUMMARY = "analytics_customer_summary"
 EDITABLE = ("customer_name", "customer_email", "customer_country")
 REQUEST_ORDER = ("requested_at", "request_id")
 
@@ -28,6 +29,9 @@ class Edited(NamedTuple):
     rejected: DataFrame | None = None
 
 
+type Edit = Callable[[DataFrame, DataFrame], Edited]
+
+
 def _is(method: str) -> Column:
     return F.col("http_method") == method
 
@@ -101,15 +105,16 @@ def rejected_requests_table(warehouse: Warehouse) -> Table:
     return warehouse.table("logs", "rejected_customer_requests", "requested_at")
 
 
-def edit_stored_customers(
-    warehouse: Warehouse, edit: Callable[[DataFrame, DataFrame], Edited], requests: DataFrame
-) -> None:
-    """Apply ``add``, ``update``, ``delete`` or ``replay`` to the stored summary, and record any rejections.
+def store(warehouse: Warehouse, edited: Edited) -> None:
+    """Record any rejections, and then publish the edited summary."""
+    if edited.rejected is not None:
+        upsert(rejected_requests_table(warehouse), edited.rejected, ["request_id"])
+    MODELS[SUMMARY].table(warehouse).replace(edited.customers)
+
+
+def edit_stored_customers(warehouse: Warehouse, edit: Edit, requests: DataFrame) -> None:
+    """Apply ``add``, ``update``, ``delete`` or ``replay`` to the stored summary.
 
     A rebuild of the summary undoes all edits; ``replay`` of the whole log restores them.
     """
-    table = MODELS["analytics_customer_summary"].table(warehouse)
-    customers, rejected = edit(table.read(), requests)
-    if rejected is not None:
-        upsert(rejected_requests_table(warehouse), rejected, ["request_id"])
-    table.replace(customers)
+    store(warehouse, edit(MODELS[SUMMARY].table(warehouse).read(), requests))

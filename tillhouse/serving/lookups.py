@@ -1,12 +1,17 @@
 """Answers to read requests: (request_id, endpoint, lookup_key), where a request may be logged twice."""
 
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import parse_day
+from tillhouse.models.catalog import Models
 from tillhouse.operators.balance import skew_safe_join
 from tillhouse.operators.dedupe import latest_per_key
 from tillhouse.reports.sales import daily_sales
+from tillhouse.sources.frames import report_rows
 
 ORDER_FIELDS = ("customer_id", "order_date", "total_order_value", "acquisition_channel")
 CUSTOMER_FIELDS = (
@@ -49,3 +54,28 @@ def look_up_sales(requests: DataFrame, analytics_orders: DataFrame) -> DataFrame
     status = F.when(F.isnull("order_date"), "bad_date").when(F.col("found"), "ok").otherwise("not_found")
     answers = _answer(asked, daily_sales(analytics_orders), "order_date")
     return answers.withColumn("found", status).withColumnRenamed("found", "status")
+
+
+class Endpoint(NamedTuple):
+    """The model that answers a kind of request, its column that the key names, and the function for a batch."""
+
+    model_name: str
+    key: str
+    answer: Callable[[DataFrame, DataFrame], DataFrame]
+
+
+ENDPOINTS = {
+    "orders": Endpoint("analytics_orders", "order_id", look_up_orders),
+    "customers": Endpoint("analytics_customer_summary", "customer_id", look_up_customers),
+    "sales": Endpoint("analytics_orders", "order_date", look_up_sales),
+}
+
+
+def look_up_keys(models: Models, endpoint: str, keys: Sequence[str]) -> DataFrame:
+    """The answers for a few keys, numbered from 1. The keys become a filter on the scan of the model."""
+    model_name, key, answer = ENDPOINTS[endpoint]
+    rows = models[model_name]
+    asked = [{"request_id": number, "endpoint": endpoint, "lookup_key": text} for number, text in enumerate(keys, 1)]
+    requests = report_rows(rows.sparkSession, asked, "request_id bigint, endpoint string, lookup_key string")
+    typed_keys = [F.lit(text).try_cast(rows.schema[key].dataType) for text in keys]
+    return answer(requests, rows.where(F.col(key).isin(typed_keys)))

@@ -1,14 +1,11 @@
 """The request logs of an extract, answered from or applied to its wide tables."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.extract import Extract
 from tillhouse.models.catalog import MODELS
 from tillhouse.serving import edits, lookups
-
-SUMMARY = "analytics_customer_summary"
+from tillhouse.serving.edits import SUMMARY
 
 
 def order_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +27,7 @@ def daily_sales_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.look_up_sales(extract.read("lookup_requests"), extract.sales_models()["analytics_orders"])
 
 
-def _edited_summary(extract: Extract, edit: Callable[[DataFrame, DataFrame], edits.Edited]) -> DataFrame:
+def _edited_summary(extract: Extract, edit: edits.Edit) -> DataFrame:
     warehouse = extract.new_warehouse()
     MODELS[SUMMARY].table(warehouse).replace(extract.sales_models(items=True, sessions=False)[SUMMARY])
     edits.edit_stored_customers(warehouse, edit, extract.read("customer_requests"))

@@ -7,8 +7,17 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
+    # Joins rely on adaptive execution to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Stream state stays off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A refresh generates more classes than the default cache of 100 holds, and a stream uses them again.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the Python line of every column operator makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -16,11 +25,11 @@ MAX_CONCURRENT_ACTIONS = 5
 
 
 def build_session(app_name: str = "tillhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with adaptive execution on. Master, memory and shuffle width come from the cluster."""
+    """A session with ``SETTINGS`` and any others. Master, memory and shuffle width come from the cluster."""
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def side_by_side[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def run_concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that one's last tasks don't leave the cluster idle.
 
     All actions run to their end. Results keep the order of the actions; the first failure is raised.

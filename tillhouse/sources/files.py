@@ -5,6 +5,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# A ``maxFileAge`` for file streams, which by default ignore a file that is a week older than the newest.
+ANY_AGE = "36500d"
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -17,6 +20,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or folder tree; 0 if there is none."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as it can be used from any working folder and default file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[str, str]:
     """The address of the path's file system, and its absolute path there."""
     system, location = _locate(spark, path)
@@ -35,8 +50,10 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder."""
+    """The names directly inside a folder; none if there is no such folder."""
     system, location = _locate(spark, folder)
+    if not system.isDirectory(location):
+        return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
@@ -71,6 +88,6 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def remove_tree(spark: SparkSession, folder: str) -> None:
-    """Delete a folder. Only ``Scratch`` calls this, for the folder that it made."""
+    """Delete a folder. Only the ``scratch`` module calls this, for folders that it made."""
     system, location = _locate(spark, folder)
     system.delete(location, True)

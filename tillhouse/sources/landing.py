@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.clock import EPOCH, elapsed_seconds, moment, parse_day, utc_reading
+from tillhouse.functions.clock import EPOCH, elapsed_seconds, moment, parse_day, utc_instant, utc_reading
 from tillhouse.functions.measures import or_zero
 from tillhouse.sources import files
 from tillhouse.sources.frames import no_rows
@@ -21,6 +21,8 @@ from tillhouse.sources.frames import no_rows
 DATED_FOLDER = "raw-events"
 FILE_COLUMNS = "source_file string, size_bytes bigint, modified_at timestamp_ntz"
 LINE_COLUMNS = "source_file string, line string, position bigint"
+# One task must unpack a gzip file. Above this size its lines are dealt out before anything parses them.
+LARGE_FILE_BYTES = 32 << 20
 
 _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 # A step of a relative path that is empty, hidden or leads upwards.
@@ -48,26 +50,33 @@ class LandingFolder:
     def watch(self, files_per_batch: int) -> DataFrame:
         """``list_files`` as a stream, which names each file once, however old it is when it arrives."""
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_COLUMNS)
-        reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=files.ANY_AGE)
         return self._describe(reader.load(files.literal(self.root)))
 
-    def read_lines(self, wanted: DataFrame, *, whole_tree: bool = False) -> DataFrame:
-        """The non-blank lines of the wanted files, with invalid bytes replaced by U+FFFD.
+    def read_lines(self, wanted: DataFrame) -> DataFrame:
+        """The non-blank lines of the files in a part of the listing, with invalid bytes replaced by U+FFFD.
 
-        Only the folders that hold wanted files are opened, unless ``whole_tree`` says that most files
-        are wanted anyway. ``position`` rises by one from line to line within a file: gzip can't be
-        split, so one task reads a file in order, and does the same if it is retried.
+        Only the folders that hold wanted files are listed, of which there is one per hour, and files
+        older than all wanted ones stay closed. ``position`` rises by one from line to line within a
+        file: gzip can't be split, so one task reads a file in order, and does the same if it is retried.
         """
-        folders = [self.root] if whole_tree else self._folders_of(wanted)
+        folder = F.regexp_replace("source_file", r"[^/]*\z", "")
+        folders, oldest, largest = wanted.agg(F.collect_set(folder), F.min("modified_at"), F.max("size_bytes")).first()
         if not folders:
             return no_rows(self.spark, StructType.fromDDL(LINE_COLUMNS))
-        text = self.spark.read.text([files.literal(folder) for folder in folders], recursiveFileLookup=True)
-        lines = text.where(F.btrim("value", F.lit(" \t")) != "").select(
-            self._relative_path().alias("source_file"),
-            F.make_valid_utf8("value").alias("line"),
-            F.monotonically_increasing_id().alias("position"),
+        paths = [files.literal(f"{self.root}/{folder}") for folder in sorted(folders)]
+        lines = (
+            self.spark.read.text(paths, recursiveFileLookup=True)
+            .where(F.col("_metadata.file_modification_time") >= utc_instant(moment(oldest)))
+            .where(F.btrim("value", F.lit(" \t")) != "")
+            .select(
+                self._relative_path().alias("source_file"),
+                F.make_valid_utf8("value").alias("line"),
+                F.monotonically_increasing_id().alias("position"),
+            )
         )
-        return lines.join(wanted.select("source_file"), "source_file", "left_semi")
+        lines = lines.join(wanted.select("source_file"), "source_file", "left_semi")
+        return lines.repartition("position") if largest > LARGE_FILE_BYTES else lines
 
     def restore(self, archive: DataFrame) -> None:
         """Write archived files (source_file, modified_at, gzip_bytes) into the folder, from the executors.
@@ -119,11 +128,6 @@ class LandingFolder:
         root = files.resolve(self.spark, self.root)[1].rstrip("/")
         return F.substr(absolute, F.lit(len(root) + 2))
 
-    def _folders_of(self, wanted: DataFrame) -> list[str]:
-        """There is one folder per hour, however many files they hold."""
-        folders = wanted.select(F.regexp_replace("source_file", r"[^/]*\z", "")).distinct()
-        return [f"{self.root}/{folder}" for (folder,) in folders.collect()]
-
 
 def new_files_by_day(listing: DataFrame, loaded: DataFrame) -> DataFrame:
     """Per day folder, how many files have landed and how many of them are not among ``loaded``.

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources import files
 
+# Everything that this process puts into the shared folder goes under this name, which no other process has.
+_OWN_FOLDER = f"tillhouse-{uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may do without."""
@@ -26,8 +29,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path under the shared folder."""
-    return f"{shared_folder(spark)}/tillhouse/{spark.sparkContext.applicationId}/{label}-{uuid4().hex}"
+    """An unused path under the shared folder. It lasts until ``remove_own_folders``."""
+    return f"{shared_folder(spark)}/{_OWN_FOLDER}/{label}-{uuid4().hex}"
+
+
+def remove_own_folders(spark: SparkSession) -> None:
+    """Remove every ``new_folder`` of this process. Call it at the end, when no DataFrame is needed any more."""
+    files.remove_tree(spark, f"{shared_folder(spark)}/{_OWN_FOLDER}")
 
 
 class Scratch:

@@ -1,32 +1,34 @@
 """Parquet tables that change all at once.
 
-Overwriting a Parquet folder shows readers half a table and loses it if the job dies. Here every
-write goes to a new folder, and a small numbered commit file then names the folders that make up
-the table::
+Overwriting a Parquet folder shows readers half a table and loses it if the job dies. Here Spark
+writes every change to a new folder, and a small numbered commit file then names the folders that
+make up the table::
 
     stg_events/data/write=3f2a.../part=2026-02-27/*.parquet
     stg_events/commits/000000002.json
 
-Partitions that a write doesn't touch are carried over by name, not copied. Nothing is deleted.
+Partitions that a write doesn't touch are carried over by name, not copied. Nothing is deleted;
+``Table.unused_folders`` tells a retention job what may go.
 """
 
 import json
 from bisect import bisect_left
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tillhouse.operators.schemas import widened
 from tillhouse.sources import files
 from tillhouse.sources.frames import no_rows
+from tillhouse.sources.schemas import widened
 
 PARTITION = "part"
 DEFAULT_PARTITION = "none"
+_WRITE = "write"
 
 type Notes = Mapping[str, Any]
 
@@ -37,98 +39,150 @@ class ConcurrentWrite(RuntimeError):
 
 @dataclass(frozen=True)
 class _Commit:
+    """``folders`` maps each folder of the table to its partition."""
+
     schema: dict | None = None
-    folders: list[str] = field(default_factory=list)
+    folders: dict[str, str] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
 
-def _partition_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
-
-
 class Table:
     """A stored table, as of the version that this object opened or last wrote.
 
-    ``partition_by`` names each row's partition. It must have few values, such as days; null gives
-    ``DEFAULT_PARTITION``. Every write takes ``notes``, which are published with its rows: jobs record
-    their progress there, so that a restart can tell exactly what the table already holds.
+    ``partition_by`` is a SQL expression for the name of a row's partition. It must have few values,
+    such as days; null gives ``DEFAULT_PARTITION``. The files of a partition are sorted by ``sort_by``,
+    so that a filter on those columns skips most of each file.
+
+    Every write takes ``notes``, which are published with its rows. Jobs record their progress there,
+    so that a restart can tell exactly what the table already holds.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        sort_by: Sequence[str] = (),
+        version: int | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
-        self.version = self._newest_version()
+        self.sort_by = sort_by
+        self.version = self._newest_version() if version is None else version
         self._commit = self._read_commit(self.version)
 
     @property
     def exists(self) -> bool:
+        """Whether anything has been committed, even if no rows."""
         return self.version > 0
 
     @property
     def notes(self) -> Notes:
+        """What the writes since the last ``replace`` have noted."""
         return self._commit.notes
 
     @property
     def schema(self) -> StructType:
+        """The columns. Older files may lack some, which are then null."""
         if not self.exists:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         return StructType.fromJson(self._commit.schema)
 
     @property
     def partitions(self) -> set[str]:
-        return {_partition_of(folder) for folder in self._commit.folders}
+        """The names of the partitions."""
+        return set(self._commit.folders.values())
 
-    def partitions_written_since(self, version: int) -> set[str]:
-        """The partitions that have gained rows after an earlier version."""
-        return {_partition_of(new) for new in set(self._commit.folders) - set(self._read_commit(version).folders)}
+    @property
+    def commit_folder(self) -> str:
+        """Where a file named by its number appears for each new version."""
+        return f"{self.path}/commits"
+
+    def at_version(self, version: int) -> "Table":
+        """The table as of another version."""
+        return Table(self.spark, self.path, self.partition_by, self.sort_by, version)
 
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The Parquet folders that hold the table, or the given partitions of it."""
         return [
-            f"{self.path}/data/{folder}"
-            for folder in self._commit.folders
-            if partitions is None or _partition_of(folder) in partitions
+            f"{self.path}/data/{folder}" if folder.startswith(f"{_WRITE}=") else folder
+            for folder, partition in self._commit.folders.items()
+            if partitions is None or partition in partitions
         ]
 
-    def read(self, partitions: Collection[str] | None = None, *, with_partition: bool = False) -> DataFrame:
-        """The rows of the given partitions, or of all, optionally with the ``PARTITION`` column."""
-        schema = StructType([*self.schema, StructField("write", StringType()), StructField(PARTITION, StringType())])
-        folders = [files.literal(folder) for folder in self.folders(partitions)]
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        rows = reader.parquet(*folders) if folders else no_rows(self.spark, schema)
-        return rows.drop("write") if with_partition else rows.drop("write", PARTITION)
+    def unused_folders(self) -> list[str]:
+        """The folders that only earlier versions, failed writes or writes still in progress use."""
+        data = f"{self.path}/data"
+        writes = (f"{data}/{name}" for name in files.child_names(self.spark, data))
+        stored = {f"{write}/{name}" for write in writes for name in self._partition_folders(write)}
+        return sorted(stored - set(self.folders()))
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of the given partitions, or of all."""
+        return self._read(self.folders(partitions), self.schema)
+
+    def read_with_partition(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """``read`` with the name of each row's partition in the column ``PARTITION``."""
+        schema = self.schema.add(_WRITE, "string").add(PARTITION, "string")
+        return self._read(self.folders(partitions), schema, basePath=f"{self.path}/data").drop(_WRITE)
+
+    def partitions_added_to_since(self, version: int) -> set[str]:
+        """The partitions to which rows were written after an earlier version."""
+        earlier = self._read_commit(version).folders
+        return {partition for folder, partition in self._commit.folders.items() if folder not in earlier}
+
+    def read_added_since(self, version: int) -> DataFrame:
+        """The rows written after an earlier version. In a table that is only appended to, these are the new rows."""
+        return self._read(sorted(set(self.folders()) - set(self.at_version(version).folders())), self.schema)
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make the rows the whole table. Earlier rows, columns and notes are gone."""
-        self._publish(_Commit(rows.schema.jsonValue(), self._write(rows, self.partition_by), dict(notes or {})))
+        self._publish(rows.schema, self._write(rows), notes or {})
 
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Add rows to their partitions."""
-        self.swap((), rows, notes)
+    def append(self, rows: DataFrame, notes: Notes | None = None, *, partition: str | None = None) -> None:
+        """Add rows to their partitions, or all to the one named, which needs no shuffle."""
+        self.swap((), rows, notes, partition=partition)
 
     def swap(
         self, dropped: Collection[str], rows: DataFrame, notes: Notes | None = None, *, partition: str | None = None
     ) -> None:
-        """As one change, drop some partitions and add the rows to theirs, or all to the one named."""
+        """As one change, drop some partitions and ``append`` the rows. New columns extend the table."""
         schema = widened(self.schema, rows.schema) if self.exists else rows.schema
-        kept = [folder for folder in self._commit.folders if _partition_of(folder) not in dropped]
-        added = self._write(rows, partition or self.partition_by)
-        self._publish(_Commit(schema.jsonValue(), kept + added, {**self.notes, **(notes or {})}))
-
-    def _write(self, rows: DataFrame, partition: Column | str | None) -> list[str]:
-        name = f"write={uuid4().hex}"
-        folder = f"{self.path}/data/{name}"
-        if isinstance(partition, Column):
-            # Rebalancing spreads a large partition over many tasks and gives a small one a single file.
-            labelled = rows.withColumn(PARTITION, F.coalesce(partition.cast("string"), F.lit(DEFAULT_PARTITION)))
-            labelled.hint("rebalance", PARTITION).write.partitionBy(PARTITION).parquet(folder)
-        else:
+        kept = {folder: name for folder, name in self._commit.folders.items() if name not in dropped}
+        self._publish(schema, kept | self._write(rows, partition), {**self.notes, **(notes or {})})
+
+    def annotate(self, notes: Notes) -> None:
+        """Publish notes without changing any row."""
+        self._publish(self.schema, self._commit.folders, {**self.notes, **notes})
+
+    def adopt(self, parquet_path: str, schema: StructType, notes: Notes | None = None) -> None:
+        """Make existing Parquet data the whole table without copying it. It must stay there, unchanged."""
+        self._publish(schema, {files.qualified(self.spark, parquet_path): DEFAULT_PARTITION}, notes or {})
+
+    def _read(self, folders: Iterable[str], schema: StructType, **options: str) -> DataFrame:
+        paths = [files.literal(folder) for folder in folders]
+        if not paths:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).options(**options).parquet(*paths)
+
+    def _write(self, rows: DataFrame, partition: str | None = None) -> dict[str, str]:
+        write = f"{_WRITE}={uuid4().hex}"
+        folder = f"{self.path}/data/{write}"
+        if partition or not self.partition_by:
             rows.write.parquet(f"{folder}/{PARTITION}={partition or DEFAULT_PARTITION}")
-        children = files.child_names(self.spark, folder)
-        return [f"{name}/{child}" for child in children if child.startswith(f"{PARTITION}=")]
+        else:
+            labelled = rows.withColumn(PARTITION, F.expr(f"coalesce({self.partition_by}, '{DEFAULT_PARTITION}')"))
+            # Rebalancing spreads a large partition over many tasks and gives a small one a single file.
+            arranged = labelled.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, *self.sort_by)
+            arranged.write.partitionBy(PARTITION).parquet(folder)
+        return {f"{write}/{name}": name.removeprefix(f"{PARTITION}=") for name in self._partition_folders(folder)}
+
+    def _partition_folders(self, write_folder: str) -> list[str]:
+        return [name for name in files.child_names(self.spark, write_folder) if name.startswith(f"{PARTITION}=")]
 
-    def _publish(self, commit: _Commit) -> None:
+    def _publish(self, schema: StructType, folders: dict[str, str], notes: Notes) -> None:
+        commit = _Commit(schema.jsonValue(), folders, dict(notes))
         try:
             files.create_text(self.spark, self._commit_path(self.version + 1), json.dumps(asdict(commit)))
         except FileExistsError as error:
@@ -137,7 +191,7 @@ class Table:
         self._commit = commit
 
     def _commit_path(self, version: int) -> str:
-        return f"{self.path}/commits/{version:09d}.json"
+        return f"{self.commit_folder}/{version:09d}.json"
 
     def _read_commit(self, version: int) -> _Commit:
         return _Commit(**json.loads(files.read_text(self.spark, self._commit_path(version)))) if version else _Commit()

@@ -1,13 +1,12 @@
 """The output folder of the jobs, with its tables partitioned by calendar period."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import day_of
+from tillhouse.sources import files
 from tillhouse.sources.tables import DEFAULT_PARTITION, Table
 
 # A period is named by this many leading characters of its ISO dates: 2026-02-27 or 2026-02.
@@ -30,10 +29,23 @@ class Warehouse:
         """Where a table or a stream's checkpoint lives."""
         return f"{self.root.rstrip('/')}/{layer}/{name}"
 
-    def table(self, layer: str, name: str, time_column: str | None = None) -> Table:
+    def table(self, layer: str, name: str, time_column: str | None = None, sort_by: Sequence[str] = ()) -> Table:
         """Open a table, partitioned by the period of ``time_column`` if there is one."""
-        period = F.substring(day_of(time_column).cast("string"), 1, GRAINS[self.grain]) if time_column else None
-        return Table(self.spark, self.path(layer, name), period)
+        period = f"left(string(date(`{time_column}`)), {GRAINS[self.grain]})" if time_column else None
+        return Table(self.spark, self.path(layer, name), period, sort_by)
+
+    def tables(self) -> dict[tuple[str, str], Table]:
+        """Every table that has been written, by layer and name, opened for reading."""
+        found = {
+            (layer, name): self.table(layer, name)
+            for layer in files.child_names(self.spark, self.root)
+            for name in files.child_names(self.spark, f"{self.root}/{layer}")
+        }
+        return {place: table for place, table in found.items() if table.exists}
+
+    def period_of(self, day: date) -> str:
+        """The name of the partition that new rows of this day go to."""
+        return day.isoformat()[: GRAINS[self.grain]]
 
 
 def periods_from(table: Table, day: date) -> set[str]:
@@ -47,6 +59,6 @@ def periods_holding(table: Table, days: Collection[date]) -> set[str]:
 
 
 def newest_periods(table: Table) -> set[str]:
-    """The table's partitions that may hold its latest row."""
-    newest = max(table.partitions - {DEFAULT_PARTITION}, default="")
+    """The table's partitions that may hold its latest row; all of them if none is a period."""
+    newest = max(table.partitions - {DEFAULT_PARTITION}, default=DEFAULT_PARTITION)
     return table.partitions & {newest[:length] for length in GRAINS.values()}

@@ -3,42 +3,45 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.dedupe import latest_per_key
-from tillhouse.operators.merge import merged, partitions_with_keys
+from tillhouse.operators.balance import skew_safe_join
+from tillhouse.operators.merge import partitions_with_keys
 from tillhouse.sources.tables import PARTITION
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import LAYER, batch_notes, has_batch
 
 REMOVED = "_removed"
 SETTLE_AFTER_BATCHES = 24
-_PENDING = "batch-"
+# Names that start like this sort after those of all settled partitions.
+_PENDING = "pending-"
 
 
 class LiveTable:
-    """The table ``live/<name>``, with one row per ``key``.
+    """The table ``live/<name>``, with one row per non-null ``key``.
 
-    Corrections reach back months, so merging each batch at once would rewrite most partitions every
-    few minutes. A batch's changes are stored as a partition of their own instead, which ``read`` lays
-    over the settled rows. Every ``SETTLE_AFTER_BATCHES`` batches, they are merged in together.
+    Corrections reach back months, so merging each batch in place would rewrite most partitions every
+    few minutes. A batch's changes are stored as a partition of their own instead, which hides the
+    older rows of their keys. Every ``SETTLE_AFTER_BATCHES`` batches, they are merged in together.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, key: str, time_column: str | None = None):
         self.table = warehouse.table(LAYER, name, time_column)
         self.key = key
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._with_changes(self.table.partitions - self._pending())
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``matching``, which has one of their columns, only those with one of its values."""
+        return self._current_rows(self.table.partitions, matching)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Replace or insert one row per key, or delete it if its ``REMOVED`` column is true."""
-        if has_batch(self.table, batch_id):
-            return
-        if len(self._pending()) >= SETTLE_AFTER_BATCHES:
+        """Replace or insert one row per key, or delete it if its ``REMOVED`` column is true.
+
+        A batch that is offered again takes the place of its first attempt.
+        """
+        if not has_batch(self.table, batch_id) and len(self._pending()) >= SETTLE_AFTER_BATCHES:
             self.settle()
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
-        self.table.swap((), changes, batch_notes(batch_id), partition=_partition_of(batch_id))
+        partition = _partition_of(batch_id)
+        self.table.swap({partition}, changes, {**batch_notes(batch_id), "key": self.key}, partition=partition)
 
     def changes_of(self, batch_id: int) -> DataFrame:
         """What the latest batch passed to ``upsert``."""
@@ -48,19 +51,26 @@ class LiveTable:
         """Merge the pending changes into the partitions that they touch."""
         pending = self._pending()
         changed_keys = self.table.read(pending).select(self.key)
-        touched = partitions_with_keys(self.table, changed_keys, self.table.partitions - pending)
-        self.table.swap(touched | pending, self._with_changes(touched))
+        touched = pending | partitions_with_keys(self.table, changed_keys, self.table.partitions - pending)
+        self.table.swap(touched, self._current_rows(touched))
 
     def _pending(self) -> set[str]:
         return {name for name in self.table.partitions if name.startswith(_PENDING)}
 
-    def _with_changes(self, settled: set[str]) -> DataFrame:
-        pending = self._pending()
-        changes = self.table.read(pending, with_partition=True)
-        if len(pending) > 1:
-            changes = latest_per_key(changes, [self.key], [PARTITION])
-        rows = merged(self.table.read(settled), changes.drop(PARTITION), [self.key]) if settled else changes
-        return rows.where(~F.col(REMOVED).eqNullSafe(True)).drop(REMOVED, PARTITION)
+    def _current_rows(self, partitions: set[str], matching: DataFrame | None = None) -> DataFrame:
+        rows = self.table.read_with_partition(partitions)
+        if matching is not None:
+            rows = skew_safe_join(rows, matching, *matching.columns, "left_semi")
+        if hiding := self._pending() - {min(partitions, default=None)}:
+            changes = self.table.read_with_partition(hiding).select(self.key, PARTITION).toDF("_key", "_changed_in")
+            rows = rows.join(changes, F.expr(f"`{self.key}` = _key AND {PARTITION} < _changed_in"), "left_anti")
+        return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED, PARTITION)
+
+
+def read_live(warehouse: Warehouse, name: str) -> DataFrame:
+    """The current rows of any table that a stream keeps, whether it is a ``LiveTable`` or only appended to."""
+    table = warehouse.table(LAYER, name)
+    return LiveTable(warehouse, name, table.notes["key"]).read() if "key" in table.notes else table.read()
 
 
 def _partition_of(batch_id: int) -> str:

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.balance import skew_safe_join
 from tillhouse.operators.merge import merged
 from tillhouse.quality.freshness import with_load_gaps
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import LAYER, append_once, batch_notes, has_batch, run_stream
+from tillhouse.streaming.runner import LAYER, Feed, append_once, batch_notes, has_batch, run_stream
 
 
 def load_log_table(warehouse: Warehouse) -> Table:
@@ -17,27 +16,26 @@ def load_log_table(warehouse: Warehouse) -> Table:
     return warehouse.table(LAYER, "load_log")
 
 
-def watch_loads(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
+def watch_loads(raw: Feed, warehouse: Warehouse, every: str | None = None) -> None:
     """Update ``load_log_table`` after each batch. A load, and even a file, may be spread over batches.
 
-    Row counts are kept per file, and a batch's loads are recounted from them. The log has one row an
-    hour and is rewritten whole, because a load that turns up late also shortens the gap after it.
+    Row counts are kept per file, and the periods that a batch adds to are recounted from them. The
+    log has one row an hour and is rewritten whole, because a late load also shortens the gap after it.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        log, file_counts = load_log_table(warehouse), warehouse.table(LAYER, "load_log_files")
+        log, file_counts = load_log_table(warehouse), warehouse.table(LAYER, "load_log_files", "loaded_at")
         if has_batch(log, batch_id):
             return
+        append_once(file_counts, batch.groupBy("loaded_at", "source_file").agg(F.count("*").alias("rows")), batch_id)
+        loads = (
+            file_counts.read(file_counts.partitions_added_to_since(file_counts.version - 1))
+            .groupBy("loaded_at")
+            .agg(F.sum("rows").alias("row_count"), F.count_distinct("source_file").alias("file_count"))
+        )
+        if log.exists:
+            loads = merged(log.read().select(*loads.columns), loads, ["loaded_at"])
         with Scratch(warehouse.spark) as scratch:
-            arrived = scratch.keep(batch.groupBy("loaded_at", "source_file").agg(F.count("*").alias("rows")))
-            append_once(file_counts, arrived, batch_id)
-            loads = (
-                skew_safe_join(file_counts.read(), arrived.select("loaded_at").distinct(), "loaded_at", "left_semi")
-                .groupBy("loaded_at")
-                .agg(F.sum("rows").alias("row_count"), F.count_distinct("source_file").alias("file_count"))
-            )
-            if log.exists:
-                loads = merged(log.read().select(*loads.columns), loads, ["loaded_at"])
             log.replace(with_load_gaps(scratch.keep(loads)), batch_notes(batch_id))
 
-    run_stream("load_log", raw.select("loaded_at", "source_file"), warehouse, apply, every)
+    run_stream("load_log", raw, warehouse, apply, every)

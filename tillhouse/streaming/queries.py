@@ -14,16 +14,16 @@ from tillhouse.plans.raw_load import RawLoader
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.scratch import new_folder
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming import events, load_watch, replay, summaries
-from tillhouse.streaming.runner import raw_stream
+from tillhouse.streaming import activity, events, load_watch, replay, summaries
+from tillhouse.streaming.runner import Feed, inbox_feed
 
 DELIVERIES = 3
 
 
-def _stream_through(extract: Extract, job: Callable[[DataFrame, Warehouse], None]) -> Warehouse:
+def _stream_through(extract: Extract, job: Callable[[Feed, Warehouse], None]) -> Warehouse:
     warehouse, inbox = extract.new_warehouse(), new_folder(extract.spark, "inbox")
-    for _ in replay.deliver_rows(extract.raw_events_on_all_cores(), inbox, DELIVERIES):
-        job(raw_stream(extract.spark, inbox), warehouse)
+    for _ in replay.deliver_rows(extract.read("raw_events"), inbox, DELIVERIES):
+        job(inbox_feed(extract.spark, inbox), warehouse)
     return warehouse
 
 
@@ -44,7 +44,8 @@ def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_stg_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table, kept at each event's latest valid delivery."""
     staged = events.staging_table(_stream_through(Extract(spark, data_dir), events.keep_staging)).read()
-    return staged.select("event_id", "session_id", "event_at", "event_type", "customer_id", "order_id", *staging.AMOUNTS)
+    shown = ("event_id", "session_id", "event_at", "event_type", "customer_id", "order_id", *staging.AMOUNTS)
+    return staged.select(*shown)
 
 
 def stream_late_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +56,12 @@ def stream_late_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session table, kept current through late events and corrections."""
-    return _summary(Extract(spark, data_dir), summaries.sessions())
+    return _summary(Extract(spark, data_dir), summaries.SESSIONS)
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, buyers and revenue per hour, kept current through late events and corrections."""
-    return _summary(Extract(spark, data_dir), summaries.hourly_revenue())
+    return _summary(Extract(spark, data_dir), summaries.HOURLY_REVENUE)
 
 
 def stream_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +73,8 @@ def stream_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_freshness_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each load and the gap before it."""
     return load_watch.load_log_table(_stream_through(Extract(spark, data_dir), load_watch.watch_loads)).read()
+
+
+def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timely events of each hour by funnel step, counted with bounded state."""
+    return activity.activity_table(_stream_through(Extract(spark, data_dir), activity.count_activity)).read()

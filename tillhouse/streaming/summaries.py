@@ -8,19 +8,19 @@ versions, and recomputes the groups that a batch touches with the same function
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import hour_start
 from tillhouse.models import intermediate, marts, staging
-from tillhouse.models.intermediate import SESSION_ORIGIN
-from tillhouse.operators.balance import skew_safe_join
+from tillhouse.models.staging import SESSION_ORIGIN
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.events import upsert_versions
 from tillhouse.streaming.live_table import REMOVED, LiveTable
-from tillhouse.streaming.runner import run_stream
+from tillhouse.streaming.runner import Feed, run_stream
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,7 @@ class LiveSummary:
     name: str
     key: str
     time_column: str
-    group_of: Column
+    group_of: Callable[[], Column]
     columns: tuple[str, ...]
     summarise: Callable[[DataFrame], DataFrame]
 
@@ -42,56 +42,59 @@ class LiveSummary:
         """The summary."""
         return LiveTable(warehouse, self.name, self.key, self.time_column)
 
-    def keep(self, raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
-        """Update the summary after each batch of a stream of raw rows."""
-        counts = self.group_of.isNotNull()
-        deliveries = staging.valid(staging.parse(raw)).select(
-            *staging.EVENT_ORDER,
-            *staging.DELIVERY_ORDER,
-            self.group_of.alias(self.key),
-            *(F.when(counts, F.col(name)).alias(name) for name in ("event_type", *self.columns)),
-        )
-        run_stream(self.name, deliveries, warehouse, lambda *batch: self._apply(warehouse, *batch), every)
+    def keep(self, raw: Feed, warehouse: Warehouse, every: str | None = None) -> None:
+        """Update the summary after each batch of raw rows."""
+        run_stream(self.name, raw, warehouse, partial(self._apply, warehouse), every)
 
-    def _apply(self, warehouse: Warehouse, deliveries: DataFrame, batch_id: int) -> None:
+    def _apply(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         events = LiveTable(warehouse, f"{self.name}_events", "event_id", "event_at")
         with Scratch(warehouse.spark) as scratch:
-            upsert_versions(events, scratch.keep(deliveries), batch_id, remember=[self.key])
+            deliveries = self._deliveries(batch)
+            if events.table.exists:
+                deliveries = scratch.keep(deliveries)
+            upsert_versions(events, deliveries, batch_id, remember=[self.key])
 
         # Taken from the stored changes, so that a stop between the two tables loses nothing.
-        entered_or_left = F.explode(F.array_compact(F.array(self.key, f"replaced_{self.key}")))
-        touched = events.changes_of(batch_id).select(entered_or_left.alias(self.key)).distinct()
-        rows = self.summarise(skew_safe_join(events.read(), touched, self.key, "left_semi"))
+        entered_or_left = F.explode(F.array(self.key, f"replaced_{self.key}")).alias(self.key)
+        touched = events.changes_of(batch_id).select(entered_or_left).dropna().distinct()
+        rows = self.summarise(events.read(matching=touched))
         changes = touched.join(rows.withColumn(REMOVED, F.lit(False)), self.key, "left").fillna({REMOVED: True})
         self.table(warehouse).upsert(changes, batch_id)
 
-
-def sessions() -> LiveSummary:
-    """Each session's span, size, conversion flag, channel and device. Sessions never time out."""
-    return LiveSummary(
-        name="sessions",
-        key="session_id",
-        time_column="session_start",
-        group_of=F.col("session_id"),
-        columns=SESSION_ORIGIN,
-        summarise=lambda events: intermediate.session_events(events, SESSION_ORIGIN),
-    )
+    def _deliveries(self, raw: DataFrame) -> DataFrame:
+        """A delivery that counts nowhere can still replace one that did, but needs no details for that."""
+        details, group = ("event_type", *self.columns), self.group_of()
+        return staging.valid(staging.parse(raw, details)).select(
+            *staging.EVENT_ORDER,
+            *staging.DELIVERY_ORDER,
+            group.alias(self.key),
+            *(F.when(F.isnotnull(group), F.col(name)).alias(name) for name in details),
+        )
 
 
-def hourly_revenue() -> LiveSummary:
-    """The fulfilments, buyers and revenue of each hour."""
-    return LiveSummary(
-        name="hourly_revenue",
-        key="hour_start",
-        time_column="hour_start",
-        group_of=F.when(staging.is_fulfilment(), hour_start("event_at")),
-        columns=("customer_id", "total_amount"),
-        summarise=lambda events: events.groupBy("hour_start").agg(
-            F.count("*").alias("orders"),
-            F.count_distinct("customer_id").alias("customers"),
-            F.sum("total_amount").alias("revenue"),
-        ),
-    )
+# Each session's span, size, conversion flag, channel and device. Sessions never time out.
+SESSIONS = LiveSummary(
+    name="sessions",
+    key="session_id",
+    time_column="session_start",
+    group_of=lambda: F.col("session_id"),
+    columns=SESSION_ORIGIN,
+    summarise=lambda events: intermediate.session_events(events, SESSION_ORIGIN),
+)
+
+# The fulfilments, buyers and revenue of each hour.
+HOURLY_REVENUE = LiveSummary(
+    name="hourly_revenue",
+    key="hour_start",
+    time_column="hour_start",
+    group_of=lambda: F.when(staging.is_fulfilment(), hour_start("event_at")),
+    columns=("customer_id", "total_amount"),
+    summarise=lambda events: events.groupBy("hour_start").agg(
+        F.count("*").alias("orders"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.sum("total_amount").alias("revenue"),
+    ),
+)
 
 
 def customers(today: Callable[[], date]) -> LiveSummary:
@@ -100,7 +103,7 @@ def customers(today: Callable[[], date]) -> LiveSummary:
         name="dim_customers",
         key="customer_id",
         time_column="last_order_date",
-        group_of=F.when(staging.is_fulfilment(), F.col("customer_id")),
+        group_of=lambda: F.when(staging.is_fulfilment(), F.col("customer_id")),
         columns=(*staging.PROFILE, "order_id", "total_amount"),
         summarise=lambda events: marts.dim_customers(events, today()),
     )
