@@ -5,6 +5,7 @@ import pytest
 
 from tests import made_up
 from tillhouse.session import build_session
+from tillhouse.sources import files
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.warehouse import Warehouse
 
@@ -77,3 +78,19 @@ def configure(spark):
 def many_tasks(configure):
     """Keep tiny inputs spread over all shuffle partitions, as large ones would be."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def crash_before_commit(monkeypatch):
+    """Make the next commit of the named table fail, after its rows have been written."""
+    create_text, doomed = files.create_text, set()
+
+    def create_or_crash(spark, path: str, text: str) -> None:
+        table = Path(path).parents[1].name
+        if table in doomed:
+            doomed.remove(table)
+            raise OSError(f"made-up crash at {table}")
+        create_text(spark, path, text)
+
+    monkeypatch.setattr(files, "create_text", create_or_crash)
+    return doomed.add

@@ -36,7 +36,8 @@ def frame(spark, rows, columns: str):
 
 
 def item(product="p1", price=10.0, quantity=1, category="Home") -> dict:
-    return {"product": {"id": product, "name": str(product), "category": category, "price": price}, "quantity": quantity}
+    details = {"id": product, "name": str(product), "category": category, "price": price}
+    return {"product": details, "quantity": quantity}
 
 
 def event(event_id, at="2026-02-10T12:00:00", kind="order_fulfilled", *, customer="c1", session="s1", **details):

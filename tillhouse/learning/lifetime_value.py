@@ -4,20 +4,25 @@ A customer orders at a steady rate until, unobserved, they leave (Schmittlein, M
 "Counting Your Customers", 1987). Customers differ in both rates. Here each belongs to one *type* on a
 fixed grid of rates; the shares of the types are learned, and a customer's own history then tells how
 likely each type is for them. Their order value is a credibility-weighted average (Bühlmann, 1967).
+
+Time is measured in the shop's trade, so that a busy day counts for more than a quiet one. Otherwise a
+seasonal peak would pass for a lasting rise in everyone's rate. The future runs at the last year's average pace.
 """
 
 import math
 from collections.abc import Callable
 from datetime import date, timedelta
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import elapsed_seconds, moment
+from tillhouse.functions.clock import day_of, moment
 from tillhouse.functions.columns import with_columns_computed_once
 from tillhouse.functions.measures import or_zero
 from tillhouse.models.staging import EARLIEST_EVENT
+from tillhouse.sources.frames import few_rows
 from tillhouse.sources.scratch import materialize
 
 YEAR = timedelta(days=365)
@@ -73,15 +78,15 @@ def lifetime_value_forecast(fct_orders: DataFrame, today: date, horizon: timedel
 
 def _histories(orders: DataFrame, today: date) -> DataFrame:
     """An order dated before the shop opened counts, but doesn't stretch its customer's history back."""
-    last = F.max("ordered_at")
-    first = F.coalesce(F.min(F.when(F.col("ordered_at") >= moment(EARLIEST_EVENT), F.col("ordered_at"))), last)
+    past = orders.where(F.col("ordered_at") < moment(today)).withColumn("day", day_of("ordered_at"))
+    first, last = F.max("years_ago"), F.min("years_ago")
     return (
-        orders.where(F.col("ordered_at") < moment(today))
+        past.join(F.broadcast(_trade_calendar(past, today)), "day", "left")
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("past_orders"),
-            (elapsed_seconds(first, last) / YEAR.total_seconds()).alias("years_ordering"),
-            (elapsed_seconds(last, moment(today)) / YEAR.total_seconds()).alias("years_silent"),
+            or_zero(first - last).alias("years_ordering"),
+            F.coalesce(last, F.lit((today - EARLIEST_EVENT.date()) / YEAR)).alias("years_silent"),
             or_zero(F.sum("revenue")).alias("past_revenue"),
             F.count("revenue").alias("valued_orders"),
             F.avg("revenue").alias("mean_value"),
@@ -90,6 +95,23 @@ def _histories(orders: DataFrame, today: date) -> DataFrame:
     )
 
 
+def _trade_calendar(past_orders: DataFrame, today: date) -> DataFrame:
+    """For each ``day`` with orders: how many years' worth of orders the shop has had since its middle.
+
+    There is at most one row for each day from the shop's opening until today.
+    """
+    days = past_orders.where(F.col("ordered_at") >= moment(EARLIEST_EVENT)).groupBy("day").count()
+    orders_on = dict(sorted(days.collect(), reverse=True))
+    span = min(YEAR, today - min(orders_on, default=today - YEAR))
+    last_year = sum(orders for day, orders in orders_on.items() if day >= today - span)
+    orders_per_year = max(last_year, 1) * (YEAR / span)
+    rows = [
+        {"day": day, "years_ago": (orders_since - orders_on[day] / 2) / orders_per_year}
+        for day, orders_since in zip(orders_on, accumulate(orders_on.values()), strict=True)
+    ]
+    return few_rows(past_orders.sparkSession, rows, "day date, years_ago double")
+
+
 def _sum_over_types(value: Callable[[Column], Column]) -> Column:
     return F.aggregate("types", F.lit(0.0), lambda total, kind: total + value(kind))
 

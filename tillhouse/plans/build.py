@@ -14,7 +14,7 @@ from tillhouse.plans import incremental
 from tillhouse.plans.run_log import RunLog
 from tillhouse.quality import data_tests
 from tillhouse.session import run_concurrently
-from tillhouse.sources.frames import report_rows
+from tillhouse.sources.frames import few_rows
 from tillhouse.sources.warehouse import Warehouse
 
 # The amount whose sum serves as each stored model's control total.
@@ -94,7 +94,7 @@ def run_and_test(names: Collection[str], raw: DataFrame, warehouse: Warehouse, r
         results, *row_counts = run_concurrently(warehouse.spark, [test, *(models[name].count for name in selected)])
         rows = [_report_row(name, count, results) for name, count in zip(selected, row_counts, strict=True)]
         report = warehouse.table("logs", "model_report")
-        report.replace(report_rows(warehouse.spark, rows, MODEL_REPORT_COLUMNS))
+        report.replace(few_rows(warehouse.spark, rows, MODEL_REPORT_COLUMNS))
         return report.read()
 
 

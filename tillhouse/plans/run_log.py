@@ -9,7 +9,7 @@ from datetime import datetime
 from typing import Any, Self
 
 from tillhouse.functions.clock import utc_now
-from tillhouse.sources.frames import report_rows
+from tillhouse.sources.frames import few_rows
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -60,7 +60,7 @@ class RunLog:
     def __exit__(self, error_type, error, _) -> None:
         status, details = ("failed", {"error": describe(error)}) if error_type else (self.status, {})
         self._add(WHOLE_RUN, status, self._started, details)
-        run_log_table(self._warehouse, self._job).append(report_rows(self._warehouse.spark, self._rows, COLUMNS))
+        run_log_table(self._warehouse, self._job).append(few_rows(self._warehouse.spark, self._rows, COLUMNS))
 
     def _add(self, step: str, status: str, started: float, details: dict[str, Any]) -> None:
         seconds, text = time.monotonic() - started, json.dumps(details)

@@ -14,7 +14,7 @@ from tillhouse.operators.dedupe import latest_per_key
 from tillhouse.operators.merge import upsert
 from tillhouse.plans.run_log import describe
 from tillhouse.session import run_concurrently
-from tillhouse.sources.frames import report_rows
+from tillhouse.sources.frames import few_rows
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse, periods_from, periods_holding
@@ -115,7 +115,7 @@ def run_loads(specs: Sequence[LoadSpec], warehouse: Warehouse, load_date: date)
     audit = audit_table(warehouse)
     run = {"run_number": audit.version + 1, "load_date": load_date}
     outcomes = run_concurrently(warehouse.spark, [partial(_run_job, spec, warehouse, load_date) for spec in specs])
-    audit.append(report_rows(warehouse.spark, [run | outcome for outcome in outcomes], AUDIT_COLUMNS))
+    audit.append(few_rows(warehouse.spark, [run | outcome for outcome in outcomes], AUDIT_COLUMNS))
     return [outcome["job_name"] for outcome in outcomes if outcome["status"] == "failed"]
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.clock import moment
 from tillhouse.models.catalog import Models
 from tillhouse.models.staging import AMOUNTS, EARLIEST_EVENT
-from tillhouse.sources.frames import report_rows
+from tillhouse.sources.frames import few_rows
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -163,7 +163,7 @@ def results_table(warehouse: Warehouse) -> Table:
 def store(warehouse: Warehouse, results: Sequence[Result], run_at: datetime) -> None:
     """Add a run's results to ``results_table``."""
     rows = [{"run_at": run_at, **asdict(result)} for result in results]
-    results_table(warehouse).append(report_rows(warehouse.spark, rows, RESULT_COLUMNS))
+    results_table(warehouse).append(few_rows(warehouse.spark, rows, RESULT_COLUMNS))
 
 
 def missing_values(models: Models, now: datetime) -> DataFrame:

@@ -11,7 +11,7 @@ from tillhouse.models.catalog import Models
 from tillhouse.operators.balance import skew_safe_join
 from tillhouse.operators.dedupe import latest_per_key
 from tillhouse.reports.sales import daily_sales
-from tillhouse.sources.frames import report_rows
+from tillhouse.sources.frames import few_rows
 
 ORDER_FIELDS = ("customer_id", "order_date", "total_order_value", "acquisition_channel")
 CUSTOMER_FIELDS = (
@@ -76,6 +76,6 @@ def look_up_keys(models: Models, endpoint: str, keys: Sequence[str]) -> DataFram
     model_name, key, answer = ENDPOINTS[endpoint]
     rows = models[model_name]
     asked = [{"request_id": number, "endpoint": endpoint, "lookup_key": text} for number, text in enumerate(keys, 1)]
-    requests = report_rows(rows.sparkSession, asked, "request_id bigint, endpoint string, lookup_key string")
+    requests = few_rows(rows.sparkSession, asked, "request_id bigint, endpoint string, lookup_key string")
     typed_keys = [F.lit(text).try_cast(rows.schema[key].dataType) for text in keys]
     return answer(requests, rows.where(F.col(key).isin(typed_keys)))

@@ -1,4 +1,4 @@
-"""Small DataFrames that need no Python worker: empty tables and the rows of run reports."""
+"""Small DataFrames that need no Python worker: empty tables, and the few rows of a log or a calendar."""
 
 from collections.abc import Iterable, Mapping
 from typing import Any
@@ -15,7 +15,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).limit(0).select(F.lit(None).cast(schema.simpleString()).alias("row")).select("row.*")
 
 
-def report_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], columns: str) -> DataFrame:
+def few_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], columns: str) -> DataFrame:
     """A DataFrame of a few rows; ``columns`` is a DDL column list."""
     schema = StructType.fromDDL(columns)
     table = pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
