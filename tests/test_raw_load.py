@@ -40,6 +40,15 @@ def test_a_bad_file_is_quarantined_until_repaired_and_a_loaded_one_never_read_ag
     assert rows_of(loader.skipped_records(), "event_data", "is_json") == [("3", True), ("{cut", False)]
 
 
+def test_files_that_cannot_be_unpacked_do_not_stop_the_load(loader, landing):
+    land(landing, GOOD, packed("1") + packed("2"))
+    land(landing, BAD, packed(*map(str, range(500)))[:-40])
+    land(landing, LATER, b"{}")
+    assert loader.load(landing, NOON) == (1, 2, 2)
+    assert loaded(loader) == [(GOOD, 1, "1"), (GOOD, 2, "2")]
+    assert rows_of(loader.skipped_records(), "source_file", "event_data") == [(BAD, None), (LATER, None)]
+
+
 def test_a_load_that_dies_before_its_commit_has_no_effect(loader, landing, crash_before_commit):
     land(landing, GOOD, packed("1"))
     land(landing, BAD, packed("{cut"))
@@ -54,8 +63,7 @@ def test_a_load_that_dies_before_its_commit_has_no_effect(loader, landing, crash
     assert loader.skipped_records().count() == 1
 
 
-def test_a_large_file_is_numbered_in_order_though_many_tasks_check_it(loader, landing, monkeypatch, many_tasks):
-    monkeypatch.setattr("tillhouse.sources.landing.LARGE_FILE_BYTES", 100)
+def test_a_large_file_is_numbered_in_order_though_many_tasks_check_it(loader, landing, many_tasks):
     land(landing, GOOD, gzip.compress("\n\r\n".join(map(str, range(1, 5001))).encode()))
     loader.load(landing, NOON)
     assert loaded(loader) == [(GOOD, number, str(number)) for number in range(1, 5001)]

@@ -13,6 +13,7 @@ from tests.checking import Expected, assert_same_rows, rows_of
 from tests.made_up import event, frame, land, packed, raw_rows
 from tillhouse.extract import TODAY
 from tillhouse.models.staging import RAW_COLUMNS
+from tillhouse.operators import merge
 from tillhouse.plans.raw_load import RawLoader
 from tillhouse.streaming import activity, events, live_table, load_watch, summaries
 from tillhouse.streaming.live_table import REMOVED, LiveTable, read_live
@@ -49,6 +50,7 @@ def test_shuffled_rows_and_a_crash_change_nothing(
     warehouse, odd_extract, deliver, crash_before_commit, monkeypatch, job, table, result
 ):
     monkeypatch.setattr(live_table, "SETTLE_AFTER_BATCHES", 2)
+    monkeypatch.setattr(merge, "MANY_FOLDERS", 2)
     expected = Expected(odd_extract)
     rows = expected.rows("FROM raw_events")
     random.Random(5).shuffle(rows)

@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 
 from tests.checking import rows_of
 from tests.made_up import frame
+from tillhouse.operators import merge
 from tillhouse.operators.history import record_versions
-from tillhouse.operators.merge import upsert
 from tillhouse.sources.schemas import SchemaMismatch, enforce
 from tillhouse.sources.scratch import Scratch, shared_folder
 from tillhouse.sources.tables import ConcurrentWrite
@@ -57,21 +57,35 @@ def test_readers_keep_their_version_and_stale_writers_are_refused(open_table, da
         stale.annotate({})
 
 
-def test_an_upsert_rewrites_only_the_partitions_that_lose_a_row(open_table, days):
+@pytest.mark.parametrize("many_folders", [merge.MANY_FOLDERS, 0])
+def test_an_upsert_rewrites_only_the_partitions_that_lose_a_row(open_table, days, monkeypatch, many_folders):
+    monkeypatch.setattr(merge, "MANY_FOLDERS", many_folders)
     open_table().replace(days(("moves", JANUARY), ("stays", JANUARY), ("apart", FEBRUARY), ("undated", None)))
+    open_table().append(days(("repeats", MARCH)))
     untouched = open_table().folders({"2026-02-05", "none"})
-    upsert(open_table(), days(("moves", FEBRUARY), ("new", MARCH)).withColumn("added", F.lit(1)), ["key"])
+    changes = days(("moves", FEBRUARY), ("new", MARCH), ("repeats", MARCH))
+    merge.upsert(open_table(), changes.withColumn("added", F.lit(1)), ["key"])
 
     assert set(untouched) < set(open_table().folders())
     assert rows_of(open_table().read()) == [
         ("apart", FEBRUARY, None),
         ("moves", FEBRUARY, 1),
         ("new", MARCH, 1),
+        ("repeats", MARCH, 1),
         ("stays", JANUARY, None),
         ("undated", None, None),
     ]
 
 
+@pytest.mark.parametrize("bits", [merge.BITMAP_BITS, 256])
+def test_keys_are_found_exactly_even_if_the_bitmap_is_nearly_full(spark, open_table, monkeypatch, bits):
+    monkeypatch.setattr(merge, "BITMAP_BITS", bits)
+    numbers = spark.range(3000)
+    open_table().replace(numbers.selectExpr("id", f"date_from_unix_date(int(id % {merge.MANY_FOLDERS + 1})) AS day"))
+    found = merge.rows_with_keys(open_table(), spark.range(-70, 4000, 7))
+    assert rows_of(found, "id") == [(number,) for number in range(0, 3000, 7)]
+
+
 def test_a_column_cannot_change_its_type(open_table, days):
     open_table().replace(days(("a", JANUARY)))
     with pytest.raises(SchemaMismatch, match="key: stored as string, arriving as int"):
@@ -90,6 +104,7 @@ def test_periods_of_both_grains_are_found(spark, warehouse, open_table, days):
     table = open_table()
 
     assert newest_periods(table) == periods_from(table, date(2026, 2, 6)) == {"2026-03", "2026-03-01"}
+    assert newest_periods(table, until=FEBRUARY) == {"2026-01", "2026-02-05"}
     assert periods_holding(table, [date(2026, 1, 31), FEBRUARY]) == {"2026-01", "2026-02-05"}
     assert rows_of(table.read_added_since(1), "key") == [("c",), ("d",), ("e",)]
 

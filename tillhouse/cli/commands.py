@@ -22,7 +22,7 @@ from tillhouse.quality.freshness import hourly_freshness
 from tillhouse.serving import edits, lookups
 from tillhouse.sources import files
 from tillhouse.sources.landing import LandingFolder, new_files_by_day
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Warehouse, newest_periods
 from tillhouse.streaming import activity, events, load_watch, runner, summaries
 from tillhouse.streaming.live_table import read_live
 
@@ -129,8 +129,8 @@ def snapshot(spark: SparkSession, arguments: Namespace) -> int:
 
 def freshness(spark: SparkSession, arguments: Namespace) -> int:
     """Judge the age of the raw table's newest load. Warns after an hour, and exits with 3 after a day."""
-    raw = RawLoader(_warehouse(spark, arguments)).table().read()
-    check = hourly_freshness(raw, arguments.run_at, arguments.run_at).first()
+    raw, now = RawLoader(_warehouse(spark, arguments)).table(), arguments.run_at
+    check = hourly_freshness(raw.read(newest_periods(raw, now)), now, now).first()
     print(f"{check.status}: last loaded at {check.last_loaded_at}")
     return CHECK_FAILED if check.status == "error" else OK
 

@@ -1,10 +1,12 @@
 """Keeping tasks evenly loaded."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def skew_safe_join(left: DataFrame, right: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution can always split over many tasks.
 
     Spark splits a skewed partition only if both sides come straight from the join's own shuffle and
@@ -13,8 +15,9 @@ def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "inne
     well matches the same rows, but gives the join a partitioning of its own. A side that turns out
     to be small is still broadcast. In an outer or semi join, only ``left`` may hold hot keys.
     """
-    left, right = (side.withColumn("_key_hash", F.hash(key)) for side in (left, right))
-    return left.join(right, [key, "_key_hash"], how).drop("_key_hash")
+    columns = [key] if isinstance(key, str) else list(key)
+    left, right = (side.withColumn("_key_hash", F.hash(*columns)) for side in (left, right))
+    return left.join(right, [*columns, "_key_hash"], how).drop("_key_hash")
 
 
 def fill_cores(rows: DataFrame, *row_key: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tillhouse.operators.merge import upsert
 from tillhouse.session import run_concurrently
 from tillhouse.sources.schemas import enforce
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.tables import DEFAULT_PARTITION, Notes, Table
+from tillhouse.sources.tables import Notes, Table
 from tillhouse.sources.warehouse import Warehouse, newest_periods, periods_from, periods_holding
 
 
@@ -33,7 +33,7 @@ class Lookback:
     def cutoff(self, table: Table, time_column: str, run_at: datetime) -> datetime:
         """A merge takes only what lies strictly after this time."""
         if self.ignore_future:
-            rows = table.read().where(F.col(time_column) <= moment(run_at))
+            rows = table.read(newest_periods(table, run_at)).where(F.col(time_column) <= moment(run_at))
         else:
             rows = table.read(newest_periods(table))
         return (rows.agg(F.max(time_column)).first()[0] or EPOCH) - self.span
@@ -150,19 +150,15 @@ def _parsed(raw_rows: DataFrame, extra: staging.ExtraColumns | None) -> DataFram
 
 
 def _reaching_past(raw: Table, newest_event_by_load_day: Mapping[str, str], cutoff: datetime) -> DataFrame:
-    """The rows of the load days that brought an event after the cutoff.
-
-    Adopted rows have no period. Among them, the filter on the bare time lets Parquet skip most files.
-    """
+    """The rows of the load days that brought an event after the cutoff."""
     days = [date.fromisoformat(day) for day, time in newest_event_by_load_day.items() if time > cutoff.isoformat()]
-    rows = raw.read(periods_holding(raw, days) | {DEFAULT_PARTITION})
-    return rows.where((F.col("loaded_at") >= moment(min(days, default=EPOCH))) & day_of("loaded_at").isin(days))
+    return raw.read(periods_holding(raw, days)).where(day_of("loaded_at").isin(days))
 
 
 def _overtaking(raw: Table, new_rows: DataFrame) -> DataFrame:
     """The rows that count as later deliveries than some of the new ones. There are none if load times only rise."""
     earliest = new_rows.agg(F.min("loaded_at")).first()[0] or datetime.max
-    return raw.read(periods_from(raw, earliest) | {DEFAULT_PARTITION}).where(F.col("loaded_at") >= moment(earliest))
+    return raw.read(periods_from(raw, earliest)).where(F.col("loaded_at") >= moment(earliest))
 
 
 def _quarantine(warehouse: Warehouse, invalid: DataFrame, seen_raw_version: int) -> None:

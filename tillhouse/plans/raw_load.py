@@ -5,12 +5,14 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions import records
-from tillhouse.functions.clock import moment
+from tillhouse.functions.clock import EPOCH, moment
 from tillhouse.functions.measures import or_zero
 from tillhouse.functions.text import ascii_lower
 from tillhouse.models.staging import RAW_COLUMNS
@@ -23,7 +25,7 @@ from tillhouse.sources.landing import FILE_COLUMNS, LandingFolder
 from tillhouse.sources.schemas import enforce
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import PARTITION, Table
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Warehouse, period_until
 
 LEDGER_COLUMNS = f"{FILE_COLUMNS}, rows_parsed bigint, rows_loaded bigint, errors_seen bigint, first_error_row bigint"
 SKIPPED_COLUMNS = f"{RAW_COLUMNS}, is_json boolean"
@@ -44,7 +46,7 @@ class RawLoader:
     """Fills the table ``raw/<name>`` with one row per record, with its file, row number and load time.
 
     A record is stored whole as ``event_data``, or, if ``columns`` are given, spread over those columns
-    by ``match_columns``. A file with any record that isn't JSON is skipped whole.
+    by ``match_columns``. A file that is cut off, or has any record that isn't JSON, is skipped whole.
 
     Loads are numbered. A ledger of the files that each load read spares later loads a scan of the
     table. It is written before the table, and counts only once the table's commit carries the load's
@@ -79,8 +81,10 @@ class RawLoader:
             raise FileExistsError(f"{table.path} already holds a table")
         raw = enforce(self.warehouse.spark.read.parquet(files.literal(parquet_path)), schema)
         counts = raw.groupBy("source_file").agg(F.count("*").alias("rows_parsed"), F.count("*").alias("rows_loaded"))
-        self._store_for_load("ledger", 1, counts)
-        table.adopt(parquet_path, schema, {"loads": 1})
+        _, (last_load,) = run_concurrently(
+            self.warehouse.spark, [lambda: self._store_for_load("ledger", 1, counts), raw.agg(F.max("loaded_at")).first]
+        )
+        table.adopt(parquet_path, schema, period_until(last_load or EPOCH), {"loads": 1})
 
     def load(self, landing: LandingFolder, loaded_at: datetime, offered: DataFrame | None = None) -> LoadSummary:
         """Load the files that the table lacks, and write the ``report``.
@@ -94,7 +98,7 @@ class RawLoader:
         with Scratch(spark) as scratch:
             found = scratch.keep(_against_ledger(landing.list_files() if offered is None else offered, self.ledger()))
             due = found.where("is_due").drop("is_due", "known")
-            lines = scratch.keep(landing.read_lines(due).withColumn("is_json", records.is_json("line")))
+            lines = _checked_lines(landing, due, scratch)
             outcomes = self._store_for_load("ledger", number, _outcomes(due, lines))
             rows = _numbered_records(lines, outcomes, loaded_at)
             skipped = rows.where("is_skipped").drop("is_skipped")
@@ -141,7 +145,30 @@ def _against_ledger(offered: DataFrame, ledger: DataFrame) -> DataFrame:
     """Each file with its ``known`` outcome, and whether it ``is_due`` to be read."""
     found = offered.join(ledger.selectExpr("source_file", "struct(*) AS known"), "source_file", "left")
     has_changed = "known.size_bytes != size_bytes OR known.modified_at != modified_at"
-    return found.withColumn("is_due", F.expr(f"known IS NULL OR (known.rows_loaded = 0 AND ({has_changed}))"))
+    is_due = F.expr(f"known IS NULL OR (known.rows_loaded = 0 AND ({has_changed}))")
+    # A listing has a task for every few dozen files, each of which would write a tiny file of its own.
+    return found.withColumn("is_due", is_due).hint("rebalance", "source_file")
+
+
+def _checked_lines(landing: LandingFolder, due_files: DataFrame, scratch: Scratch) -> DataFrame:
+    """The stored lines of the files, each with whether it ``is_json``.
+
+    A file that can't be unpacked counts as one bad line without text. Looking for such files takes a
+    pass of its own, so it is only done once reading has failed.
+    """
+
+    def checked(broken: Sequence[str] = ()) -> DataFrame:
+        return landing.read_lines(due_files, broken).withColumn("is_json", records.is_json("line"))
+
+    try:
+        return scratch.keep(checked())
+    except (Py4JJavaError, PySparkException):
+        broken = landing.broken_archives(due_files)
+        if not broken:
+            raise
+    broken_files = due_files.where(F.col("source_file").isin(*broken))
+    stand_ins = broken_files.selectExpr("source_file", "string(NULL) AS line", "0L AS position", "false AS is_json")
+    return scratch.keep(checked(broken).unionByName(stand_ins))
 
 
 def _outcomes(due_files: DataFrame, lines: DataFrame) -> DataFrame:

@@ -57,6 +57,7 @@ def frequent_product_sets(
     needed = max(min_orders, math.ceil(basket_count * min_support))
     # FP-growth rounds its share up to a count; half a basket less keeps float error from raising that count.
     miner = FPGrowth(itemsCol="products", minSupport=(needed - 0.5) / max(basket_count, needed))
+    miner.setNumPartitions(baskets.sparkSession.sparkContext.defaultParallelism)
     itemsets = miner.fit(baskets if basket_count >= needed else baskets.limit(0).coalesce(1)).freqItemsets
     return itemsets.select(
         F.sort_array("items").alias("product_ids"),

@@ -1,12 +1,16 @@
 """How visits turn into orders, and what becomes of the orders."""
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import EPOCH, moment, seconds_between
+from tillhouse.functions.clock import seconds_between
 from tillhouse.functions.measures import first_known, or_zero
 from tillhouse.models.intermediate import line_revenue, order_lines
 from tillhouse.models.staging import EVENT_ORDER, ITEMS, SESSION_ORIGIN, is_fulfilment
+from tillhouse.operators.balance import skew_safe_join
+from tillhouse.sources.scratch import materialize
 
 FUNNEL = ("product_view", "cart_add", "checkout_start", "order_create", "order_paid", "order_fulfilled")
 CART_EVENTS = ("cart_add", "checkout_start", "cart_abandon")
@@ -20,11 +24,6 @@ MILESTONES = {
 }
 
 
-def _place_in(event_types) -> Column:
-    """The event type's place among the given ones, from 1; 0 for others."""
-    return F.array_position(F.lit(list(event_types)), F.col("event_type")).cast("int")
-
-
 def session_conversion(int_session_events: DataFrame) -> DataFrame:
     """Conversion rate, duration and depth of sessions by channel and device."""
     return int_session_events.groupBy(*SESSION_ORIGIN).agg(
@@ -60,51 +59,33 @@ def campaign_performance(stg_events: DataFrame) -> DataFrame:
     )
 
 
-def _depth_after(steps: Column, depth: Column) -> Column:
-    """How deep a session that stands at ``depth`` gets by taking these steps in order."""
-    return F.aggregate(steps, depth, lambda reached, step: reached + (step == reached + 1).cast("int"))
-
-
-def _shortened(steps: Column) -> Column:
-    """At most 21 steps that lead from every depth just as far as the given ones.
-
-    They are the climbs from each depth, the deepest start first: a session can only use its own climb,
-    since those before start beyond its reach and those after end no higher.
-    """
-    starts = F.sequence(F.lit(len(FUNNEL) - 1), F.lit(0))
-    all_steps = F.sequence(F.lit(1), F.lit(len(FUNNEL)))
-    climbs = F.transform(starts, lambda start: F.slice(all_steps, start + 1, _depth_after(steps, start) - start))
-    return F.when(F.size(steps) > len(FUNNEL), F.flatten(climbs)).otherwise(steps)
-
-
 def conversion_funnel(stg_events: DataFrame) -> DataFrame:
     """The sessions of each channel that pass each step of ``FUNNEL`` in order; equal times count as in order.
 
-    A crawler's session is too long to sort in one place. Its events are ordered one minute at a time,
-    each minute is shortened to a few steps with the same effect, and only those meet per session.
+    A crawler's session is too long to sort in one place. So each step joins the events of its type to
+    the sessions that got as far as the step before, and keeps the earliest that isn't too early.
+    ``stg_events`` is read once per step.
     """
-    step = _place_in(FUNNEL)
-    origin = F.when(F.isnotnull("acquisition_channel"), F.struct(*EVENT_ORDER, "acquisition_channel"))
-    timed_steps = F.collect_set(F.when(step > 0, F.struct("event_at", step.alias("step"))))
-    minute = F.floor(seconds_between(moment(EPOCH), "event_at") / 60).alias("minute")
-    minutes = stg_events.groupBy("session_id", minute).agg(
-        F.min(origin).alias("origin"), F.sort_array(timed_steps)["step"].alias("steps")
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("minute", _shortened(F.col("steps")).alias("steps"))))
-    sessions = minutes.groupBy("session_id").agg(
-        F.min("origin")["acquisition_channel"].alias("acquisition_channel"),
-        _depth_after(F.flatten(in_order["steps"]), F.lit(0)).alias("depth"),
-    )
-    channels = sessions.groupBy("acquisition_channel").agg(
-        F.array(*(F.count_if(F.col("depth") > place) for place in range(len(FUNNEL)))).alias("reached")
+    reached = stg_events.groupBy("session_id").agg(
+        first_known("acquisition_channel", *EVENT_ORDER).alias("acquisition_channel"),
+        F.min(F.when(F.col("event_type") == FUNNEL[0], F.col("event_at"))).alias("reached_at"),
     )
+    steps = [materialize(reached)]
+    for step in FUNNEL[1:]:
+        attempts = stg_events.where(F.col("event_type") == step).select("session_id", "event_at")
+        in_order = skew_safe_join(attempts, steps[-1], "session_id").where("event_at >= reached_at")
+        steps.append(in_order.groupBy("session_id", "acquisition_channel").agg(F.min("event_at").alias("reached_at")))
+
+    arrivals = reduce(DataFrame.union, (rows.withColumn("place", F.lit(place)) for place, rows in enumerate(steps)))
+    counts = (F.expr(f"count(reached_at) FILTER (WHERE place = {place})") for place in range(len(FUNNEL)))
+    channels = arrivals.groupBy("acquisition_channel").agg(F.array(*counts).alias("counts"))
     place = F.col("place")
     return channels.select("*", F.posexplode(F.lit(list(FUNNEL))).alias("place", "step_name")).select(
         "acquisition_channel",
         (place + 1).alias("step_number"),
         "step_name",
-        F.get("reached", place).alias("sessions"),
-        F.try_divide(F.get("reached", place), F.get("reached", place - 1)).alias("step_rate"),
+        F.get("counts", place).alias("sessions"),
+        F.try_divide(F.get("counts", place), F.get("counts", place - 1)).alias("step_rate"),
     )
 
 
@@ -136,12 +117,13 @@ def cart_abandonment(stg_events: DataFrame) -> DataFrame:
 def order_lifecycle(stg_events: DataFrame) -> DataFrame:
     """When each order first reached each milestone, where it stands now, and how long payment and fulfilment took."""
     event_type = F.col("event_type")
+    progress = F.array_position(F.lit(list(MILESTONES)), event_type)
     return (
         stg_events.where(F.isnotnull("order_id") & event_type.isin(*MILESTONES))
         .groupBy("order_id")
         .agg(
             *(F.min(F.when(event_type == kind, F.col("event_at"))).alias(name) for kind, name in MILESTONES.items()),
-            F.max_by(event_type, F.struct("event_at", _place_in(MILESTONES))).alias("latest_event_type"),
+            F.max_by(event_type, F.struct("event_at", progress)).alias("latest_event_type"),
         )
         .withColumn("seconds_to_pay", seconds_between("created_at", "paid_at"))
         .withColumn("seconds_to_fulfil", seconds_between("paid_at", "fulfilled_at"))

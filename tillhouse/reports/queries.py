@@ -7,6 +7,7 @@ from tillhouse.models import intermediate, marts, staging
 from tillhouse.models.catalog import Models
 from tillhouse.plans.queries import order_snapshot_any_change
 from tillhouse.reports import attribution, baskets, customers, estimates, finance, identity, journeys, products, sales
+from tillhouse.sources.scratch import materialize
 
 
 def _with_sessions(spark: SparkSession, data_dir: str) -> Models:
@@ -172,7 +173,8 @@ def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions of each channel that pass each step from product view to fulfilment."""
-    return journeys.conversion_funnel(Extract(spark, data_dir).events(["event_type", "acquisition_channel"]))
+    events = Extract(spark, data_dir).events(["event_type", "acquisition_channel"]).drop("customer_id")
+    return journeys.conversion_funnel(materialize(events))
 
 
 def cart_abandonment(spark: SparkSession, data_dir: str) -> DataFrame:

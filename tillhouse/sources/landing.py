@@ -4,12 +4,17 @@ As everywhere in Spark, names that start with a dot or an underscore mark unfini
 not seen. A file is identified by ``source_file``, its path relative to the landing folder.
 """
 
+import gzip
+import os
+import uuid
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,9 +26,10 @@ from tillhouse.sources.frames import no_rows
 DATED_FOLDER = "raw-events"
 FILE_COLUMNS = "source_file string, size_bytes bigint, modified_at timestamp_ntz"
 LINE_COLUMNS = "source_file string, line string, position bigint"
-# One task must unpack a gzip file. Above this size its lines are dealt out before anything parses them.
-LARGE_FILE_BYTES = 32 << 20
+# One task must unpack a gzip file, however large. Its lines are then dealt out in runs of this many.
+LINES_PER_RUN = 256
 
+_DAY_FOLDER = rf"{DATED_FOLDER}/(\d{{4}}/\d\d/\d\d)/"
 _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 # A step of a relative path that is empty, hidden or leads upwards.
 _UNUSABLE_STEP = r"(^|/)([._/]|\z)"
@@ -53,30 +59,46 @@ class LandingFolder:
         reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=files.ANY_AGE)
         return self._describe(reader.load(files.literal(self.root)))
 
-    def read_lines(self, wanted: DataFrame) -> DataFrame:
+    def read_lines(self, wanted: DataFrame, broken: Sequence[str] = ()) -> DataFrame:
         """The non-blank lines of the files in a part of the listing, with invalid bytes replaced by U+FFFD.
 
-        Only the folders that hold wanted files are listed, of which there is one per hour, and files
-        older than all wanted ones stay closed. ``position`` rises by one from line to line within a
-        file: gzip can't be split, so one task reads a file in order, and does the same if it is retried.
+        ``position`` rises by one from line to line within a file: gzip can't be split, so one task reads
+        a file in order, and does the same if it is retried. The files named in ``broken`` aren't opened.
         """
-        folder = F.regexp_replace("source_file", r"[^/]*\z", "")
-        folders, oldest, largest = wanted.agg(F.collect_set(folder), F.min("modified_at"), F.max("size_bytes")).first()
-        if not folders:
+        text = self._scan(self.spark.read.format("text"), wanted)
+        if text is None:
             return no_rows(self.spark, StructType.fromDDL(LINE_COLUMNS))
-        paths = [files.literal(f"{self.root}/{folder}") for folder in sorted(folders)]
-        lines = (
-            self.spark.read.text(paths, recursiveFileLookup=True)
-            .where(F.col("_metadata.file_modification_time") >= utc_instant(moment(oldest)))
-            .where(F.btrim("value", F.lit(" \t")) != "")
-            .select(
-                self._relative_path().alias("source_file"),
-                F.make_valid_utf8("value").alias("line"),
-                F.monotonically_increasing_id().alias("position"),
-            )
+        if broken:
+            text = text.where(~self._relative_path().isin(*broken))
+        lines = text.where(F.btrim("value", F.lit(" \t")) != "").select(
+            self._relative_path().alias("source_file"),
+            F.make_valid_utf8("value").alias("line"),
+            F.monotonically_increasing_id().alias("position"),
         )
-        lines = lines.join(wanted.select("source_file"), "source_file", "left_semi")
-        return lines.repartition("position") if largest > LARGE_FILE_BYTES else lines
+        wanted_lines = lines.join(wanted.select("source_file"), "source_file", "left_semi")
+        return wanted_lines.repartition(F.expr(f"position DIV {LINES_PER_RUN}"))
+
+    def broken_archives(self, wanted: DataFrame) -> list[str]:
+        """The files that ``read_lines`` would open for the wanted ones, and fail on, as they aren't complete gzip."""
+
+        # Nested and self-contained, so that it reaches executors that don't have this package.
+        def keep_broken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            def is_broken(content: pa.Scalar) -> bool:
+                try:
+                    with gzip.open(pa.BufferReader(content.as_buffer())) as archive:
+                        archive.seek(0, os.SEEK_END)
+                except (OSError, EOFError, zlib.error):
+                    return True
+                return False
+
+            for batch in batches:
+                yield batch.select(["source_file"]).filter(pa.array(map(is_broken, batch["content"]), pa.bool_()))
+
+        archives = self._scan(self.spark.read.format("binaryFile"), wanted)
+        if archives is None:
+            return []
+        contents = archives.select(self._relative_path().alias("source_file"), "content")
+        return [name for (name,) in contents.mapInArrow(keep_broken, "source_file string").collect()]
 
     def restore(self, archive: DataFrame) -> None:
         """Write archived files (source_file, modified_at, gzip_bytes) into the folder, from the executors.
@@ -88,11 +110,6 @@ class LandingFolder:
 
         # Nested and self-contained, so that it reaches executors that don't have this package.
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            import os
-            import uuid
-
-            from pyarrow import fs
-
             system, base = fs.FileSystem.from_uri(address)
             for batch in batches:
                 for name, seconds, content in zip(*batch.columns):
@@ -115,6 +132,19 @@ class LandingFolder:
             "gzip_bytes",
         ).mapInArrow(write_files, "source_file string").write.format("noop").mode("append").save()
 
+    def _scan(self, reader: DataFrameReader, wanted: DataFrame) -> DataFrame | None:
+        """A scan that covers the wanted files, if there are any, and few others.
+
+        Only the day folders, or other folders, that hold them are listed, and older files stay closed.
+        """
+        folder = F.regexp_extract("source_file", f"^({_DAY_FOLDER}|.*/)", 1)
+        folders, oldest = wanted.agg(F.collect_set(folder), F.min("modified_at")).first()
+        if not folders:
+            return None
+        paths = [files.literal(f"{self.root}/{folder}") for folder in sorted(folders)]
+        is_recent = F.col("_metadata.file_modification_time") >= utc_instant(moment(oldest))
+        return reader.load(paths, recursiveFileLookup=True).where(is_recent)
+
     def _describe(self, found: DataFrame) -> DataFrame:
         return found.select(
             self._relative_path().alias("source_file"),
@@ -135,7 +165,7 @@ def new_files_by_day(listing: DataFrame, loaded: DataFrame) -> DataFrame:
     Files outside a folder of a real date are counted under a null ``folder_date``.
     """
     known = loaded.select("source_file").distinct().withColumn("is_known", F.lit(True))
-    folder_day = F.regexp_extract("source_file", rf"^{DATED_FOLDER}/(\d{{4}}/\d\d/\d\d)/", 1)
+    folder_day = F.regexp_extract("source_file", f"^{_DAY_FOLDER}", 1)
     is_new = F.col("is_known").isNull()
     return (
         listing.join(known, "source_file", "left")

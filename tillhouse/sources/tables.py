@@ -136,6 +136,10 @@ class Table:
         """The rows written after an earlier version. In a table that is only appended to, these are the new rows."""
         return self._read(sorted(set(self.folders()) - set(self.at_version(version).folders())), self.schema)
 
+    def with_partition(self, rows: DataFrame) -> DataFrame:
+        """Add the column ``PARTITION``, with the partition that each row would be written to."""
+        return rows.withColumn(PARTITION, F.expr(f"coalesce({self.partition_by}, '{DEFAULT_PARTITION}')"))
+
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make the rows the whole table. Earlier rows, columns and notes are gone."""
         self._publish(rows.schema, self._write(rows), notes or {})
@@ -156,9 +160,9 @@ class Table:
         """Publish notes without changing any row."""
         self._publish(self.schema, self._commit.folders, {**self.notes, **notes})
 
-    def adopt(self, parquet_path: str, schema: StructType, notes: Notes | None = None) -> None:
-        """Make existing Parquet data the whole table without copying it. It must stay there, unchanged."""
-        self._publish(schema, {files.qualified(self.spark, parquet_path): DEFAULT_PARTITION}, notes or {})
+    def adopt(self, parquet_path: str, schema: StructType, partition: str, notes: Notes | None = None) -> None:
+        """Make existing Parquet data the table's only partition, without copying it. It must stay there, unchanged."""
+        self._publish(schema, {files.qualified(self.spark, parquet_path): partition}, notes or {})
 
     def _read(self, folders: Iterable[str], schema: StructType, **options: str) -> DataFrame:
         paths = [files.literal(folder) for folder in folders]
@@ -172,10 +176,9 @@ class Table:
         if partition or not self.partition_by:
             rows.write.parquet(f"{folder}/{PARTITION}={partition or DEFAULT_PARTITION}")
         else:
-            labelled = rows.withColumn(PARTITION, F.expr(f"coalesce({self.partition_by}, '{DEFAULT_PARTITION}')"))
             # Rebalancing spreads a large partition over many tasks and gives a small one a single file.
-            arranged = labelled.hint("rebalance", PARTITION).sortWithinPartitions(PARTITION, *self.sort_by)
-            arranged.write.partitionBy(PARTITION).parquet(folder)
+            balanced = self.with_partition(rows).hint("rebalance", PARTITION)
+            balanced.sortWithinPartitions(PARTITION, *self.sort_by).write.partitionBy(PARTITION).parquet(folder)
         return {f"{write}/{name}": name.removeprefix(f"{PARTITION}=") for name in self._partition_folders(folder)}
 
     def _partition_folders(self, write_folder: str) -> list[str]:

@@ -1,4 +1,8 @@
-"""The output folder of the jobs, with its tables partitioned by calendar period."""
+"""The output folder of the jobs, with its tables partitioned by calendar period.
+
+Spark hands no filter on a ``timestamp_ntz`` column to Parquet, so a job that wants only some days
+must choose their partitions itself. The functions at the end of this module do that.
+"""
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -11,6 +15,7 @@ from tillhouse.sources.tables import DEFAULT_PARTITION, Table
 
 # A period is named by this many leading characters of its ISO dates: 2026-02-27 or 2026-02.
 GRAINS = {"day": 10, "month": 7}
+_UNTIL = "until-"
 
 
 @dataclass(frozen=True)
@@ -48,17 +53,37 @@ class Warehouse:
         return day.isoformat()[: GRAINS[self.grain]]
 
 
+def period_until(day: date) -> str:
+    """The name for a partition that holds any days up to this one."""
+    return f"{_UNTIL}{_iso(day)}"
+
+
 def periods_from(table: Table, day: date) -> set[str]:
     """The table's partitions that may hold this day or a later one."""
-    return {name for name in table.partitions - {DEFAULT_PARTITION} if name >= day.isoformat()[: len(name)]}
+    return {name for name, (_, last) in _spans(table).items() if last >= _iso(day)}
 
 
 def periods_holding(table: Table, days: Collection[date]) -> set[str]:
     """The table's partitions that may hold any of these days."""
-    return table.partitions & {day.isoformat()[:length] for day in days for length in GRAINS.values()}
+    return {name for name, (first, last) in _spans(table).items() if any(first <= _iso(day) <= last for day in days)}
+
+
+def newest_periods(table: Table, until: date = date.max) -> set[str]:
+    """The table's partitions that may hold its latest row up to a time; all of them if it has no periods."""
+    spans = _spans(table)
+    if not spans:
+        return table.partitions
+    surely_reached = max((first for first, last in spans.values() if last < _iso(until)), default="")
+    return {name for name, (first, last) in spans.items() if first <= _iso(until) and last >= surely_reached}
+
+
+def _iso(day: date) -> str:
+    return day.isoformat()[: GRAINS["day"]]
 
 
-def newest_periods(table: Table) -> set[str]:
-    """The table's partitions that may hold its latest row; all of them if none is a period."""
-    newest = max(table.partitions - {DEFAULT_PARTITION}, default=DEFAULT_PARTITION)
-    return table.partitions & {newest[:length] for length in GRAINS.values()}
+def _spans(table: Table) -> dict[str, tuple[str, str]]:
+    """For each period of the table, two texts between which the ISO dates of its days sort."""
+    return {
+        name: ("", name.removeprefix(_UNTIL)) if name.startswith(_UNTIL) else (name, f"{name}-31"[: GRAINS["day"]])
+        for name in table.partitions - {DEFAULT_PARTITION}
+    }

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.balance import skew_safe_join
-from tillhouse.operators.merge import partitions_with_keys
-from tillhouse.sources.tables import PARTITION
+from tillhouse.operators.merge import partitions_replaced_by, rows_with_keys
+from tillhouse.sources.tables import PARTITION, Notes
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.runner import LAYER, batch_notes, has_batch
 
@@ -28,10 +27,10 @@ class LiveTable:
         self.key = key
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, which has one of their columns, only those with one of its values."""
+        """The current rows; with ``matching``, only those that agree with one of its rows in all its columns."""
         return self._current_rows(self.table.partitions, matching)
 
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+    def upsert(self, changes: DataFrame, batch_id: int, notes: Notes | None = None) -> None:
         """Replace or insert one row per key, or delete it if its ``REMOVED`` column is true.
 
         A batch that is offered again takes the place of its first attempt.
@@ -40,28 +39,34 @@ class LiveTable:
             self.settle()
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
-        partition = _partition_of(batch_id)
-        self.table.swap({partition}, changes, {**batch_notes(batch_id), "key": self.key}, partition=partition)
+        partition, notes = _partition_of(batch_id), {**(notes or {}), **batch_notes(batch_id), "key": self.key}
+        self.table.swap({partition}, changes, notes, partition=partition)
 
     def changes_of(self, batch_id: int) -> DataFrame:
         """What the latest batch passed to ``upsert``."""
         return self.table.read({_partition_of(batch_id)})
 
+    def replaced_by(self, batch_id: int) -> DataFrame:
+        """The rows that were current until the latest batch changed them."""
+        before = self.table.partitions - {_partition_of(batch_id)}
+        return self._current_rows(before, matching=self.changes_of(batch_id).select(self.key))
+
     def settle(self) -> None:
         """Merge the pending changes into the partitions that they touch."""
         pending = self._pending()
-        changed_keys = self.table.read(pending).select(self.key)
-        touched = pending | partitions_with_keys(self.table, changed_keys, self.table.partitions - pending)
+        settled = self.table.partitions - pending
+        touched = pending | partitions_replaced_by(self.table, self.table.read(pending), [self.key], settled)
         self.table.swap(touched, self._current_rows(touched))
 
     def _pending(self) -> set[str]:
         return {name for name in self.table.partitions if name.startswith(_PENDING)}
 
     def _current_rows(self, partitions: set[str], matching: DataFrame | None = None) -> DataFrame:
-        rows = self.table.read_with_partition(partitions)
-        if matching is not None:
-            rows = skew_safe_join(rows, matching, *matching.columns, "left_semi")
-        if hiding := self._pending() - {min(partitions, default=None)}:
+        if matching is None:
+            rows = self.table.read_with_partition(partitions)
+        else:
+            rows = rows_with_keys(self.table, matching, partitions)
+        if hiding := (self._pending() & partitions) - {min(partitions, default=None)}:
             changes = self.table.read_with_partition(hiding).select(self.key, PARTITION).toDF("_key", "_changed_in")
             rows = rows.join(changes, F.expr(f"`{self.key}` = _key AND {PARTITION} < _changed_in"), "left_anti")
         return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED, PARTITION)

@@ -77,4 +77,8 @@ def stream_freshness_watch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timely events of each hour by funnel step, counted with bounded state."""
-    return activity.activity_table(_stream_through(Extract(spark, data_dir), activity.count_activity)).read()
+    # Adaptive execution can't merge the partitions of a stream's state, so there should be one per core.
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
+    return activity.activity_table(_stream_through(Extract(session, data_dir), activity.count_activity)).read()

@@ -48,18 +48,14 @@ class LiveSummary:
 
     def _apply(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         events = LiveTable(warehouse, f"{self.name}_events", "event_id", "event_at")
+        upsert_versions(events, self._deliveries(batch), batch, batch_id)
+
+        # Taken from the stored events, so that a stop between the two tables loses nothing.
+        entered, left = events.changes_of(batch_id).select(self.key), events.replaced_by(batch_id).select(self.key)
         with Scratch(warehouse.spark) as scratch:
-            deliveries = self._deliveries(batch)
-            if events.table.exists:
-                deliveries = scratch.keep(deliveries)
-            upsert_versions(events, deliveries, batch_id, remember=[self.key])
-
-        # Taken from the stored changes, so that a stop between the two tables loses nothing.
-        entered_or_left = F.explode(F.array(self.key, f"replaced_{self.key}")).alias(self.key)
-        touched = events.changes_of(batch_id).select(entered_or_left).dropna().distinct()
-        rows = self.summarise(events.read(matching=touched))
-        changes = touched.join(rows.withColumn(REMOVED, F.lit(False)), self.key, "left").fillna({REMOVED: True})
-        self.table(warehouse).upsert(changes, batch_id)
+            touched = scratch.keep(entered.union(left).dropna().distinct())
+            rows = self.summarise(events.read(matching=touched)).withColumn(REMOVED, F.lit(False))
+            self.table(warehouse).upsert(touched.join(rows, self.key, "left").fillna({REMOVED: True}), batch_id)
 
     def _deliveries(self, raw: DataFrame) -> DataFrame:
         """A delivery that counts nowhere can still replace one that did, but needs no details for that."""
