@@ -81,7 +81,9 @@ def test_lookups_see_the_edits(shop):
 
 def test_files(shop):
     assert shop.column("source_file", "list-files", "--landing", shop.landing) == ["raw-events/2026/02/11/08/a.json.gz"]
-    assert shop.column("has_new_files", "new-files", "--landing", shop.landing) == [False]
+    assert shop.status("new-files", "--landing", shop.landing, "--landing-days", 1) == CHECK_FAILED
+    other_warehouse = ["--landing", shop.landing, "--warehouse", shop.folder / "other"]
+    assert shop.column("new_file_count", "new-files", *other_warehouse) == [1]
     by_name = ["--landing", shop.landing, "--table", "ids", "--columns", "event_id"]
     assert shop.column("rows_loaded", "load-files", *by_name) == [2]
 
@@ -94,6 +96,12 @@ def test_exit_statuses(shop):
     assert shop.status("snapshot", "--any-change") == OK
 
 
+def test_failures_and_differences_can_be_listed(shop):
+    assert shop.column("event_id", "failing-rows", "stg_events.amounts.not_negative") == ["x"]
+    assert shop.column("loss", "reconcile", "stg_events") == []
+    assert shop.column("drift", "reconcile", "dim_customers", "--run-at", "2026-06-01") == ["status", "status"]
+
+
 def test_a_rebuilt_model_leaves_an_unused_folder(shop, capsys):
     assert shop.column("row_count", "run-models", "fct_orders") == [3]
     assert shop.status("unused-folders") == OK

@@ -1,11 +1,14 @@
 """Merging into the staging and customer tables, and loading other tables."""
 
 from datetime import date, datetime, timedelta
+from itertools import pairwise
 
 import pytest
 
 from tests.checking import rows_of
 from tests.made_up import event, frame, raw, staged
+from tillhouse.extract import Extract
+from tillhouse.functions.clock import EPOCH, moment
 from tillhouse.models import staging
 from tillhouse.models.catalog import MODELS
 from tillhouse.plans import incremental, table_loads
@@ -13,6 +16,7 @@ from tillhouse.plans.incremental import Lookback
 from tillhouse.plans.raw_load import RawLoader
 from tillhouse.plans.table_loads import DayDedupe, FromDate, LoadSpec
 from tillhouse.sources.schemas import SchemaMismatch
+from tillhouse.sources.warehouse import Warehouse
 
 MARK = datetime(2026, 2, 10, 12)
 CUTOFF = MARK - timedelta(days=3)
@@ -64,6 +68,21 @@ def test_a_merge_opens_only_the_loads_that_can_matter(load_and_stage, monkeypatc
     assert load_days == {"2026-02-10", "2026-02-11"}
 
 
+@pytest.mark.parametrize("lookback", [incremental.EVENT_LOOKBACK, None])
+def test_skipping_old_loads_equals_merging_the_whole_raw_table(spark, odd_extract, warehouse, tmp_path, lookback):
+    rows, raw_table = Extract(spark, odd_extract).read("raw_events"), RawLoader(warehouse).table()
+    plain = Warehouse(spark, str(tmp_path / "plain"), "month")
+    for after, run_at in pairwise([EPOCH, datetime(2026, 1, 26), datetime(2026, 1, 30, 2), datetime(2026, 2, 20)]):
+        raw_table.append(rows.where((rows.loaded_at >= moment(after)) & (rows.loaded_at < moment(run_at))))
+        incremental.stage_raw_table(warehouse, raw_table, run_at, lookback=lookback)
+        everything = staging.valid(staging.parse(rows.where(rows.loaded_at < moment(run_at))))
+        incremental.merge_staging(plain, everything, run_at, lookback=lookback or Lookback(100 * 365 * DAY))
+
+    kept, expected = (MODELS["stg_events"].table(side).read() for side in (warehouse, plain))
+    columns = kept.columns if lookback else staging.FIELDS
+    assert rows_of(kept, *columns) == rows_of(expected, *columns)
+
+
 def test_a_repeated_merge_quarantines_each_row_once(warehouse, load_and_stage, crash_before_commit):
     load_and_stage(MARK, event("a", MARK), event("first", session=None))
     crash_before_commit("stg_events")

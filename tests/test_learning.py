@@ -49,9 +49,9 @@ def test_repeat_scores_rank_like_recency_and_are_calibrated(models):
 
 
 def test_recommendations_hit_more_often_than_best_sellers(models):
-    lines = models["analytics_order_items"].select("customer_id", "product_id", "ordered_at")
+    lines = models["analytics_order_items"]
     past, later = defaultdict(set), defaultdict(set)
-    for customer, product, ordered_at in lines.dropna().collect():
+    for customer, product, ordered_at in lines.select("customer_id", "product_id", "ordered_at").dropna().collect():
         (past if ordered_at < TRAINING_CUTOFF else later)[customer].add(product)
     buyers = Counter(product for products in past.values() for product in products)
     best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))

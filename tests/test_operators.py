@@ -68,6 +68,6 @@ def test_cooccurrences_count_sets_larger_than_a_tile_in_full(spark):
     chance = random.Random(3)
     members = [f"p{number}" for number in range(3 * TILE_SIDE)]
     sets = [sorted(chance.sample(members, size)) for size in (0, 1, 2, 5, TILE_SIDE, TILE_SIDE + 1, len(members))] * 2
-    counted = cooccurrences(frame(spark, [(one,) for one in sets], "members array<string>"), "members", F.lit(1))
+    counted = cooccurrences(frame(spark, [(one,) for one in sets], "members array<string>"), "members")
     expected = Counter(pair for one in sets for pair in combinations(one, 2))
     assert {(a, b): count for a, b, count in counted.collect()} == expected

@@ -217,28 +217,28 @@ def check_repeat_purchase_scores(rows, expected):
 def check_product_recommendations(rows, expected):
     """Scores every product for every customer, and compares the best ten."""
     expected.store("analytics_order_items")
-    owned = dict(
-        expected.rows(
-            "SELECT customer_id, list(DISTINCT product_id) FROM analytics_order_items "
-            "WHERE product_id IS NOT NULL AND ordered_at < '2026-01-01' GROUP BY 1"
-        )
-    )
-    buyers = Counter(product for products in owned.values() for product in products)
-    steps = defaultdict(Counter)
-    for products in owned.values():
-        for start in products:
-            steps[start].update({end: 1 / (len(products) - 1) / buyers[start] for end in products if end != start})
+    owned, categories = defaultdict(set), defaultdict(list)
+    for customer, product, category in expected.rows(
+        "SELECT customer_id, product_id, min(category) FROM analytics_order_items "
+        "WHERE product_id IS NOT NULL AND ordered_at < '2026-01-01' GROUP BY ALL"
+    ):
+        owned[customer].add(product)
+        categories[product].append(category)
+    buyers = {product: len(names) for product, names in categories.items()}
+    usual = {
+        product: min(set(names) - {None}, key=lambda name: (-names.count(name), name), default=None)
+        for product, names in categories.items()
+    }
+    sales = Counter(usual[product] for products in owned.values() for product in products)
 
     recommended = defaultdict(list)
     for row in sorted(rows, key=lambda row: row.recommendation_rank):
         recommended[row.customer_id].append(row)
     assert set(recommended) <= set(owned)
     for customer, products in owned.items():
-        scores = {product: count / buyers.total() / 2 for product, count in buyers.items() if product not in products}
-        for start in products:
-            for end, probability in steps[start].items():
-                if end in scores and round(probability, 9) >= 0.01:
-                    scores[end] += probability / len(products) / 2
+        own = Counter(usual[product] for product in products)
+        taste = {name: (own[name] + sales[name] / sales.total()) / (len(products) + 1) for name in sales}
+        scores = {new: taste[usual[new]] * buyers[new] / sales[usual[new]] for new in buyers.keys() - products}
         best, picks = sorted(scores.values(), reverse=True)[:10], recommended[customer]
         assert [pick.recommendation_rank for pick in picks] == list(range(1, len(best) + 1))
         assert len({pick.product_id for pick in picks}) == len(best)

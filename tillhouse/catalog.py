@@ -50,6 +50,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
         estimates.approx_active_customers,
         estimates.approx_order_value_quantiles,
         audits.stray_spellings,
+        audits.customer_count_and_sample,
         reconciliation.order_total_issues,
         segments.rfm_clusters,
         lifetime_value.lifetime_value_forecast,
@@ -62,6 +63,9 @@ RAW_AUDITS: dict[str, Callable[[DataFrame], DataFrame]] = {
     for audit in (audits.event_types, audits.field_profile, audits.repeated_events, audits.arrival_delays)
 }
 
+# For each model that is kept by merging: the function that compares its rebuilt rows with its stored ones.
+RECONCILIATIONS = {"stg_events": reconciliation.lookback_losses, "dim_customers": reconciliation.customer_drift}
+
 
 def extract_queries() -> dict[str, Query]:
     """The functions of ``(spark, data_dir)`` in the ``queries`` module of each package."""

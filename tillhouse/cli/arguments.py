@@ -1,57 +1,59 @@
 """The commands and their options. The help text of a command is its function's docstring."""
 
 from argparse import ArgumentParser, ArgumentTypeError
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date, datetime
 
-from tillhouse.catalog import RAW_AUDITS, REPORTS, extract_queries
+from tillhouse.catalog import RAW_AUDITS, RECONCILIATIONS, REPORTS, extract_queries
 from tillhouse.cli import commands
 from tillhouse.functions.clock import utc_now
 from tillhouse.models.catalog import MODELS
 from tillhouse.plans.incremental import EVENT_LOOKBACK
 from tillhouse.plans.refresh import STAGES
+from tillhouse.quality.data_tests import SUITE
 from tillhouse.serving.lookups import ENDPOINTS
 from tillhouse.sources.warehouse import GRAINS
 
+type Options = Callable[[ArgumentParser], object]
+
 
 def build_parser() -> ArgumentParser:
     """A parser whose result has the chosen function of ``commands`` as ``command``."""
     parser = ArgumentParser(prog="tillhouse", description="A web shop's event warehouse on Apache Spark.")
     subparsers = parser.add_subparsers(dest="command_name", required=True, metavar="COMMAND")
 
-    def add(command: Callable[..., int], *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
+    def add(command: Callable[..., int], *option_groups: Options) -> None:
         subparser = subparsers.add_parser(
             command.__name__.replace("_", "-"), help=command.__doc__.splitlines()[0], description=command.__doc__
         )
         subparser.set_defaults(command=command)
         for add_options in option_groups:
             add_options(subparser)
-        return subparser
 
-    add(commands.refresh, _warehouse, _extra_columns, _refresh_options, _output)
+    add(commands.refresh, _warehouse, _landing_days, _extra_columns, _refresh_options, _output)
     add(commands.rebuild, _warehouse, _raw_input, _extra_columns, _output)
     add(commands.run_models, _warehouse, _raw_input, _model_names, _output)
     add(commands.test_models, _warehouse, _model_names)
-    add(commands.adopt_raw, _warehouse).add_argument("raw", help="Parquet data with the raw table's four columns")
+    add(commands.failing_rows, _one_of("test", [test.label for test in SUITE]), _warehouse, _output)
+    add(commands.reconcile, _one_of("model", RECONCILIATIONS), _warehouse, _raw_input, _output)
+    add(commands.adopt_raw, _path("raw", "Parquet data with the raw table's four columns"), _warehouse)
     add(commands.list_files, _landing, _output)
-    add(commands.new_files, _warehouse, _landing, _output)
+    add(commands.new_files, _warehouse, _landing, _landing_days, _output)
     add(commands.load_files, _warehouse, _landing, _load_target, _output)
-    add(commands.load_tables, _warehouse, _load_specs, _output)
-    add(commands.snapshot, _warehouse).add_argument(
-        "--any-change", action="store_true", help="open a version on any difference, not only on a later order time"
-    )
+    add(commands.load_tables, _path("specs", "JSON file with a list of loads"), _warehouse, _load_date, _output)
+    add(commands.snapshot, _warehouse, _any_change)
     add(commands.freshness, _warehouse)
-    add(commands.audit, _warehouse, _raw_input, _output).add_argument("name", choices=RAW_AUDITS)
-    add(commands.report, _warehouse, _output).add_argument("name", choices=REPORTS, metavar="NAME", help="%(choices)s")
-    add(commands.score_buyers, _warehouse, _output).add_argument("--days", type=int, default=60, help="default: 60")
+    add(commands.audit, _one_of("name", RAW_AUDITS), _warehouse, _raw_input, _output)
+    add(commands.report, _one_of("name", REPORTS), _warehouse, _output)
+    add(commands.score_buyers, _warehouse, _horizon, _output)
     add(commands.recommend, _warehouse, _output)
-    add(commands.look_up, _warehouse, _lookup_keys, _output)
-    add(commands.edit_customers, _warehouse).add_argument("requests", help="Parquet log of write requests")
+    add(commands.look_up, _one_of("endpoint", ENDPOINTS), _warehouse, _lookup_keys, _output)
+    add(commands.edit_customers, _path("requests", "Parquet log of write requests"), _warehouse)
     add(commands.ingest, _warehouse, _landing, _trigger)
-    add(commands.stream, _warehouse, _stream_job, _trigger)
-    add(commands.sql, _warehouse, _output).add_argument("statement")
+    add(commands.stream, _one_of("name", commands.STREAMS), _warehouse, _inbox, _trigger)
+    add(commands.sql, _statement, _warehouse, _output)
     add(commands.unused_folders, _warehouse)
-    add(commands.query, _extract_query, _output)
+    add(commands.query, _one_of("name", extract_queries()), _path("extract", "folder of Parquet tables"), _output)
     return parser
 
 
@@ -69,6 +71,14 @@ def _named_path(text: str) -> tuple[str, str]:
     return name, path
 
 
+def _one_of(name: str, choices: Iterable[str]) -> Options:
+    return lambda parser: parser.add_argument(name, choices=list(choices), metavar=name.upper(), help="%(choices)s")
+
+
+def _path(name: str, meaning: str) -> Options:
+    return lambda parser: parser.add_argument(name, metavar=name.upper(), help=meaning)
+
+
 def _warehouse(parser: ArgumentParser) -> None:
     parser.add_argument("--warehouse", required=True, help="folder of the stored tables")
     parser.add_argument("--grain", choices=GRAINS, default="day", help="period of new partitions; default: day")
@@ -84,6 +94,10 @@ def _landing(parser: ArgumentParser) -> None:
     parser.add_argument("--landing", required=True, help="folder into which gzip JSON files are delivered")
 
 
+def _landing_days(parser: ArgumentParser) -> None:
+    parser.add_argument("--landing-days", type=int, help="search only this many day folders, up to the run's own")
+
+
 def _raw_input(parser: ArgumentParser) -> None:
     parser.add_argument("--raw", help="Parquet data to read instead of the warehouse's raw table")
 
@@ -105,7 +119,6 @@ def _extra_columns(parser: ArgumentParser) -> None:
 
 def _refresh_options(parser: ArgumentParser) -> None:
     parser.add_argument("--landing", help="folder of the gzip JSON files; without it, the raw table is taken as it is")
-    parser.add_argument("--landing-days", type=int, help="search only this many day folders, up to the run's own")
     reach = parser.add_mutually_exclusive_group()
     reach.add_argument(
         "--lookback-days",
@@ -125,13 +138,19 @@ def _load_target(parser: ArgumentParser) -> None:
     parser.add_argument("--columns", nargs="+", help="spread records over these columns instead of storing them whole")
 
 
-def _load_specs(parser: ArgumentParser) -> None:
-    parser.add_argument("specs", help="JSON file with a list of loads; see the README")
+def _load_date(parser: ArgumentParser) -> None:
     parser.add_argument("--load-date", type=date.fromisoformat, help="default: the day of the run")
 
 
+def _any_change(parser: ArgumentParser) -> None:
+    parser.add_argument("--any-change", action="store_true", help="version every difference, not only a later time")
+
+
+def _horizon(parser: ArgumentParser) -> None:
+    parser.add_argument("--days", type=int, default=60, help="how far ahead an order counts; default: 60")
+
+
 def _lookup_keys(parser: ArgumentParser) -> None:
-    parser.add_argument("endpoint", choices=ENDPOINTS)
     asked = parser.add_mutually_exclusive_group(required=True)
     asked.add_argument("--keys", nargs="+", help="order ids, customer ids or dates")
     asked.add_argument("--requests", help="Parquet log of read requests")
@@ -141,11 +160,9 @@ def _trigger(parser: ArgumentParser) -> None:
     parser.add_argument("--every", help='keep running at an interval such as "5 minutes"; default: catch up and stop')
 
 
-def _stream_job(parser: ArgumentParser) -> None:
-    parser.add_argument("name", choices=commands.STREAMS)
+def _inbox(parser: ArgumentParser) -> None:
     parser.add_argument("--inbox", help="folder of arriving Parquet files to read instead of the warehouse's raw table")
 
 
-def _extract_query(parser: ArgumentParser) -> None:
-    parser.add_argument("name", choices=sorted(extract_queries()), metavar="NAME", help="%(choices)s")
-    parser.add_argument("extract", help="folder with one Parquet table per source")
+def _statement(parser: ArgumentParser) -> None:
+    parser.add_argument("statement", metavar="STATEMENT")

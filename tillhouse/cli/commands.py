@@ -8,20 +8,23 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.catalog import RAW_AUDITS, REPORTS, extract_queries
+from tillhouse.catalog import RAW_AUDITS, RECONCILIATIONS, REPORTS, extract_queries
 from tillhouse.functions.clock import utc_now
 from tillhouse.learning.recommendations import recommend_products
 from tillhouse.learning.repeat_purchase import repeat_purchase_scores
+from tillhouse.models import staging
 from tillhouse.models.catalog import MODELS, Models
 from tillhouse.plans import build, incremental, table_loads
 from tillhouse.plans import refresh as hourly
 from tillhouse.plans.raw_load import RawLoader
 from tillhouse.plans.run_log import RunLog
 from tillhouse.plans.snapshots import snapshot_orders
+from tillhouse.quality.data_tests import SUITE
 from tillhouse.quality.freshness import hourly_freshness
 from tillhouse.serving import edits, lookups
 from tillhouse.sources import files
-from tillhouse.sources.landing import LandingFolder, new_files_by_day
+from tillhouse.sources.landing import LandingFolder, last_days, new_files_by_day
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse, newest_periods
 from tillhouse.streaming import activity, events, load_watch, runner, summaries
 from tillhouse.streaming.live_table import read_live
@@ -87,6 +90,20 @@ def test_models(spark: SparkSession, arguments: Namespace) -> int:
     return CHECK_FAILED if log.status == "failed_tests" else OK
 
 
+def failing_rows(spark: SparkSession, arguments: Namespace) -> int:
+    """Show the stored rows that fail one data test."""
+    (test,) = (test for test in SUITE if test.label == arguments.test)
+    return _emit(test.failures(_models(spark, arguments), arguments.run_at), arguments)
+
+
+def reconcile(spark: SparkSession, arguments: Namespace) -> int:
+    """List the rows in which a table that is kept by merging differs from a rebuild."""
+    stored = _models(spark, arguments)
+    rebuilt_events = staging.latest_versions(staging.valid(staging.parse(_raw(spark, arguments))))
+    rebuilt = Models.from_events(rebuilt_events, stored.today)
+    return _emit(RECONCILIATIONS[arguments.model](rebuilt[arguments.model], stored[arguments.model]), arguments)
+
+
 def adopt_raw(spark: SparkSession, arguments: Namespace) -> int:
     """Start the raw table from existing Parquet data, without copying it."""
     RawLoader(_warehouse(spark, arguments)).adopt(arguments.raw)
@@ -99,9 +116,11 @@ def list_files(spark: SparkSession, arguments: Namespace) -> int:
 
 
 def new_files(spark: SparkSession, arguments: Namespace) -> int:
-    """Count, per day folder, the landed files of which the raw table has no rows."""
-    loaded = RawLoader(_warehouse(spark, arguments)).ledger().where("rows_loaded > 0")
-    return _emit(new_files_by_day(LandingFolder(spark, arguments.landing).list_files(), loaded), arguments)
+    """Count, per day folder, the landed files that no load has read. Exits with 3 if there are none."""
+    listing = LandingFolder(spark, arguments.landing).list_files(last_days(arguments.run_at, arguments.landing_days))
+    folders = materialize(new_files_by_day(listing, RawLoader(_warehouse(spark, arguments)).ledger()))
+    _emit(folders, arguments)
+    return CHECK_FAILED if folders.where("has_new_files").isEmpty() else OK
 
 
 def load_files(spark: SparkSession, arguments: Namespace) -> int:

@@ -1,8 +1,8 @@
 """Recommending products that a customer hasn't bought yet.
 
-The model is a three-step random walk on the graph of purchases: from a customer to one of their
-products, to another of its buyers, to one of that buyer's other products (Cooper, Lee, Radzik and
-Siantos, "Random Walks in Recommender Systems", 2014). It is blended with plain popularity.
+The model is that a customer first picks a category by their own taste, and then a product in it by its
+popularity. Taste is learned from the customer's purchases, drawn towards everyone's the fewer they are.
+A product's score is the resulting chance that it is the customer's next pick.
 """
 
 from datetime import datetime
@@ -13,62 +13,58 @@ from pyspark.sql import functions as F
 from tillhouse.functions.clock import moment
 from tillhouse.operators import running
 from tillhouse.operators.balance import skew_safe_join
-from tillhouse.operators.cooccurrence import cooccurrences
 from tillhouse.sources.scratch import materialize
 
 RECOMMENDATIONS = 10
-POPULARITY_WEIGHT = 0.5
-# The model takes a less likely step between two products for chance, and leaves it to popularity.
-MIN_STEP_PROBABILITY = 0.01
+# Everyone's taste weighs as much as this many of a customer's own purchases.
+PRIOR_PURCHASES = 1.0
+_WHOLE_CATALOGUE = "all"
 
 
 def recommend_products(analytics_order_items: DataFrame, cutoff: datetime, count: int = RECOMMENDATIONS) -> DataFrame:
     """The best ``count`` new products for everyone who bought before the cutoff, learned from those purchases.
 
-    The ranking is exact over the whole catalogue without scoring all of it. A product that the walk
-    doesn't reach scores by popularity alone, so it can only be among the best if it is among the most
-    popular; that list is read far enough to get past everything the customer owns.
+    The ranking is exact over the whole catalogue without scoring all of it. Within a category, and
+    across all the categories that a customer has never bought from, products rank by popularity alone.
+    So it is enough to read each such best-seller list just far enough to get past what the customer owns.
     """
-    past = analytics_order_items.where((F.col("ordered_at") < moment(cutoff)) & F.isnotnull("product_id"))
-    purchases = materialize(past.select("customer_id", "product_id").distinct())
-    owners = purchases.groupBy("customer_id").agg(F.sort_array(F.collect_set("product_id")).alias("owned"))
-    products = running.with_running(
-        purchases.groupBy("product_id").agg(F.count("*").alias("buyers")),
-        {"place": running.row_number()},
-        order=[F.desc("buyers"), "product_id"],
-    )
-
-    reached = skew_safe_join(
-        owners.select("customer_id", F.size("owned").alias("starts"), F.explode("owned").alias("start")),
-        _steps(owners, products),
-        "start",
-    ).select("customer_id", "product_id", (F.col("probability") / F.col("starts")).alias("walk"))
-    far_enough = F.sequence(F.lit(1).cast("long"), F.size("owned").cast("long") + count)
-    popular = skew_safe_join(owners.select("customer_id", F.explode(far_enough).alias("place")), products, "place")
-    candidates = (
-        reached.union(popular.select("customer_id", "product_id", F.lit(0.0)))
+    purchases = materialize(
+        analytics_order_items.where((F.col("ordered_at") < moment(cutoff)) & F.isnotnull("product_id"))
         .groupBy("customer_id", "product_id")
-        .agg(F.sum("walk").alias("walk"))
-        .join(purchases, ["customer_id", "product_id"], "left_anti")
+        .agg(F.min("category").alias("category"))
     )
-
-    popularity = F.col("buyers") / purchases.agg(F.count("*")).scalar()
+    shelves = materialize(_shelves(purchases))
+    far_enough = F.sequence(F.lit(1), F.col("owned") + count)
+    wanted_places = _tastes(purchases, shelves).withColumn("place", F.explode(far_enough))
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        skew_safe_join(candidates, products, "product_id")
-        .withColumn("score", POPULARITY_WEIGHT * popularity + (1 - POPULARITY_WEIGHT) * F.col("walk"))
+        skew_safe_join(wanted_places, shelves, ["shelf", "place"])
+        .groupBy("customer_id", "product_id")
+        .agg(F.max(F.col("chance_per_buyer") * F.col("buyers")).alias("score"))
+        .join(purchases, ["customer_id", "product_id"], "left_anti")
         .select("customer_id", F.row_number().over(best_first).alias("recommendation_rank"), "product_id", "score")
         .where(F.col("recommendation_rank") <= count)
     )
 
 
-def _steps(owners: DataFrame, products: DataFrame) -> DataFrame:
-    """The ``probability`` of walking from the product ``start``, through one of its buyers, to ``product_id``."""
-    shared = cooccurrences(owners, "owned", 1 / (F.size("owned") - 1))
-    both_ways = shared.selectExpr("stack(2, a, b, b, a) AS (start, product_id)", "weight")
-    starts = products.select(F.col("product_id").alias("start"), "buyers")
-    return (
-        skew_safe_join(both_ways, starts, "start")
-        .select("start", "product_id", (F.col("weight") / F.col("buyers")).alias("probability"))
-        .where(F.round("probability", 9) >= MIN_STEP_PROBABILITY)
-    )
+def _shelves(purchases: DataFrame) -> DataFrame:
+    """Each product's ``buyers`` and ``place`` on two best-seller lists: its usual category's and the catalogue's."""
+    category = F.concat_ws(" ", F.lit("category"), F.mode("category", deterministic=True))
+    products = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"), category.alias("shelf"))
+    shelved = products.withColumn("shelf", F.explode(F.array("shelf", F.lit(_WHOLE_CATALOGUE))))
+    place = {"place": running.row_number()}
+    return running.with_running(shelved, place, group=["shelf"], order=[F.desc("buyers"), "product_id"])
+
+
+def _tastes(purchases: DataFrame, shelves: DataFrame) -> DataFrame:
+    """For each shelf that a customer has bought from: the products ``owned`` there, and what scores the others.
+
+    On the whole catalogue's shelf the customer's own taste is left out, as it is nil outside their categories.
+    """
+    sizes = shelves.groupBy("shelf").agg(F.sum("buyers").alias("shelf_purchases"))
+    owned = skew_safe_join(purchases, shelves, "product_id").groupBy("customer_id", "shelf").count()
+    own_taste = F.when(F.col("shelf") == _WHOLE_CATALOGUE, 0).otherwise(F.col("owned") / F.col("shelf_purchases"))
+    common_taste = PRIOR_PURCHASES / purchases.agg(F.count("*")).scalar()
+    evidence = F.max("owned").over(Window.partitionBy("customer_id")) + PRIOR_PURCHASES
+    tastes = skew_safe_join(owned.withColumnRenamed("count", "owned"), sizes, "shelf")
+    return tastes.withColumn("chance_per_buyer", (own_taste + common_taste) / evidence)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 TILE_SIDE = 64
 
 
-def cooccurrences(sets: DataFrame, members: str, weight: Column) -> DataFrame:
-    """For members ``a`` < ``b`` of the sorted arrays in ``members``: the total ``weight`` of the sets with both.
+def cooccurrences(sets: DataFrame, members: str) -> DataFrame:
+    """For members ``a`` < ``b`` of the sorted arrays in ``members``: the number of ``sets`` with both.
 
     This is the product of the set-by-member matrix with itself, computed in tiles. An ordinary set is
     one tile; a huge one is cut into many, which are dealt out over the cluster. Equal tiles are merged
@@ -24,12 +24,12 @@ def cooccurrences(sets: DataFrame, members: str, weight: Column) -> DataFrame:
         .withColumn("down", F.explode(F.sequence(F.lit(0), last_stretch)))
         .withColumn("across", F.explode(F.sequence("down", last_stretch)))
         .groupBy(stretch("down").alias("rows"), stretch("across").alias("columns"))
-        .agg(F.sum(weight).alias("weight"))
+        .agg(F.count("*").alias("sets"))
     )
     return (
         tiles.withColumn("a", F.explode("rows"))
         .withColumn("b", F.explode("columns"))
         .where(F.col("a") < F.col("b"))
         .groupBy("a", "b")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.sum("sets").alias("sets"))
     )

@@ -92,27 +92,36 @@ class RawLoader:
         ``offered`` is a part of the folder's listing, by default all of it. A loaded path is never read
         again, whatever it holds now. A skipped or empty file is read again once it has changed.
         """
-        spark, table = self.warehouse.spark, self.table()
-        number = table.notes.get("loads", 0) + 1
-        self._fold_ledger()
-        with Scratch(spark) as scratch:
+        with Scratch(self.warehouse.spark) as scratch:
             found = scratch.keep(_against_ledger(landing.list_files() if offered is None else offered, self.ledger()))
             due = found.where("is_due").drop("is_due", "known")
-            lines = _checked_lines(landing, due, scratch)
-            outcomes = self._store_for_load("ledger", number, _outcomes(due, lines))
-            rows = _numbered_records(lines, outcomes, loaded_at)
-            skipped = rows.where("is_skipped").drop("is_skipped")
-            summary, _ = run_concurrently(
-                spark, [lambda: _summary(outcomes), lambda: self._store_for_load("skipped", number, skipped)]
-            )
-            if summary.rows_loaded or not table.exists:
-                accepted = rows.where("NOT is_skipped").drop("is_json", "is_skipped")
-                accepted = match_columns(accepted, self.columns) if self.columns else accepted
-                table.append(accepted, {"loads": number}, partition=self.warehouse.period_of(loaded_at))
-            else:
-                table.annotate({"loads": number})
-            self.report().replace(_report(found, outcomes))
-        return summary
+            # A file that isn't due was either loaded before, or is still as empty or as bad as when it was read.
+            not_due = found.where("NOT is_due").selectExpr("known.*", "known.rows_loaded > 0 AS was_loaded")
+            if due.isEmpty() and self.table().exists:
+                self.report().replace(_report(not_due))
+                return LoadSummary(0, 0, 0)
+            outcomes, summary = self._commit_load(due, _checked_lines(landing, due, scratch), loaded_at)
+            self.report().replace(_report(not_due.unionByName(outcomes, allowMissingColumns=True)))
+            return summary
+
+    def _commit_load(self, due: DataFrame, lines: DataFrame, loaded_at: datetime) -> tuple[DataFrame, LoadSummary]:
+        """Write the ledger, the quarantine and at last the table. Returns the new ledger rows and their summary."""
+        self._fold_ledger()
+        table = self.table()
+        number = table.notes.get("loads", 0) + 1
+        outcomes = self._store_for_load("ledger", number, _outcomes(due, lines))
+        rows = _numbered_records(lines, outcomes, loaded_at)
+        skipped = rows.where("is_skipped").drop("is_skipped")
+        summary, _ = run_concurrently(
+            self.warehouse.spark, [lambda: _summary(outcomes), lambda: self._store_for_load("skipped", number, skipped)]
+        )
+        if summary.rows_loaded or not table.exists:
+            accepted = rows.where("NOT is_skipped").drop("is_json", "is_skipped")
+            accepted = match_columns(accepted, self.columns) if self.columns else accepted
+            table.append(accepted, {"loads": number}, partition=self.warehouse.period_of(loaded_at))
+        else:
+            table.annotate({"loads": number})
+        return outcomes, summary
 
     def _side_table(self, suffix: str) -> Table:
         """A table with one partition per load, named by the load's number."""
@@ -209,11 +218,9 @@ def _summary(outcomes: DataFrame) -> LoadSummary:
     return LoadSummary(*totals.first())
 
 
-def _report(found: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """A file that wasn't due was either loaded before, or is still as empty or as bad as when it was read."""
-    not_read = found.where("NOT is_due").selectExpr("known.*", "known.rows_loaded > 0 AS was_loaded")
-    read = outcomes.drop("first_position").withColumn("was_loaded", F.lit(False))
-    return read.unionByName(not_read).selectExpr(
+def _report(outcomes: DataFrame) -> DataFrame:
+    """Ledger rows as the report shows them. A file that ``was_loaded`` earlier adds nothing to this load's counts."""
+    return outcomes.selectExpr(
         "source_file",
         "IF(was_loaded, 'already_loaded', IF(errors_seen > 0, 'load_failed', 'loaded')) AS status",
         "IF(was_loaded, 0, rows_parsed) AS rows_parsed",

@@ -1,7 +1,7 @@
 """The hourly job: from newly landed files to tested reporting tables."""
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from tillhouse.plans.run_log import RunLog
 from tillhouse.plans.snapshots import snapshot_orders
 from tillhouse.serving import edits
 from tillhouse.session import run_concurrently
-from tillhouse.sources.landing import LandingFolder
+from tillhouse.sources.landing import LandingFolder, last_days
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Warehouse
 
@@ -92,8 +92,7 @@ class _Run:
     def load_files(self) -> dict[str, Any] | None:
         if self.landing is None:
             return None
-        days = [self.run_at.date() - timedelta(days=back) for back in range(self.options.landing_days or 0)]
-        offered = self.landing.list_files(days or None)
+        offered = self.landing.list_files(last_days(self.run_at, self.options.landing_days))
         return RawLoader(self.warehouse).load(self.landing, self.run_at, offered)._asdict()
 
     def merge_staging(self) -> dict[str, Any]:

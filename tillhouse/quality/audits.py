@@ -41,10 +41,10 @@ def stray_spellings(stg_events: DataFrame) -> DataFrame:
     )
 
 
-def count_and_sample(rows: DataFrame, key: str) -> DataFrame:
-    """Exactly one row: the ``row_count``, and the row with the least key, or nulls if there is none."""
-    summary = rows.agg(F.count("*").alias("row_count"), F.min_by(F.struct("*"), key).alias("sample"))
-    return summary.select("row_count", "sample.*")
+def customer_count_and_sample(dim_customers: DataFrame) -> DataFrame:
+    """Exactly one row: the ``row_count``, and the customer with the least id, or nulls if there is none."""
+    sample = F.min_by(F.struct("*"), "customer_id").alias("sample")
+    return dim_customers.agg(F.count("*").alias("row_count"), sample).select("row_count", "sample.*")
 
 
 def _load_span(first: str = "loaded_at", last: str = "loaded_at") -> tuple[Column, Column]:

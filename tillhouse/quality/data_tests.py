@@ -59,6 +59,11 @@ class DataTest(ABC):
     column_name: str
     severity: str = "error"
 
+    @property
+    def label(self) -> str:
+        """A name that tells the test from all others."""
+        return f"{self.model_name}.{self.column_name}.{self.test_name}"
+
     def subject(self, models: Models) -> DataFrame:
         """The rows that are judged."""
         return models[self.model_name]

@@ -75,7 +75,7 @@ def audit_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the customer dimension and one of its rows."""
     customers = marts.dim_customers(Extract(spark, data_dir).fulfilments(CUSTOMER_FIELDS), TODAY)
-    return audits.count_and_sample(customers, "customer_id")
+    return audits.customer_count_and_sample(customers)
 
 
 def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

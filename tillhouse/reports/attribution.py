@@ -11,7 +11,7 @@ from tillhouse.operators.balance import skew_safe_join
 from tillhouse.sources.scratch import materialize
 
 LOOKBACK = timedelta(days=30)
-TOUCHES_PER_SLICE = 1_000_000
+TOUCHES_PER_SLICE = 20_000
 CREDITS = ("first_touch_revenue", "last_touch_revenue", "linear_revenue")
 
 # The marks on a customer's timeline, in the order that keeps touches at both ends inside a window.

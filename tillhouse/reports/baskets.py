@@ -30,7 +30,7 @@ def basket_pairs(fct_order_items: DataFrame, min_orders: int = MIN_PAIR_ORDERS)
     baskets = materialize(_baskets(fct_order_items))
     basket_count = baskets.agg(F.count("*").cast("double")).scalar()
     popularity = baskets.select(F.explode("products").alias("product")).groupBy("product").count()
-    pairs = cooccurrences(baskets, "products", F.lit(1)).where(F.col("weight") >= min_orders)
+    pairs = cooccurrences(baskets, "products").where(F.col("sets") >= min_orders)
     pairs = pairs.toDF("product_a", "product_b", "pair_orders")
     for side in "ab":
         pairs = skew_safe_join(pairs, popularity.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")

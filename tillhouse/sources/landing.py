@@ -10,7 +10,7 @@ import uuid
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import pyarrow as pa
 from pyarrow import fs
@@ -159,6 +159,11 @@ class LandingFolder:
         return F.substr(absolute, F.lit(len(root) + 2))
 
 
+def last_days(now: datetime, count: int | None) -> list[date] | None:
+    """That many days up to today, for ``list_files``; without a count, None, which means all days."""
+    return [now.date() - timedelta(days=back) for back in range(count)] if count else None
+
+
 def new_files_by_day(listing: DataFrame, loaded: DataFrame) -> DataFrame:
     """Per day folder, how many files have landed and how many of them are not among ``loaded``.
 
