@@ -2,11 +2,14 @@
 
 import gzip
 from datetime import date, datetime
+from itertools import groupby
+from operator import itemgetter
 
 import pytest
 
-from tests.checking import rows_of
+from tests.checking import Expected, rows_of
 from tests.made_up import land, packed, raw
+from tillhouse.extract import Extract
 from tillhouse.plans import raw_load
 from tillhouse.plans.raw_load import RawLoader
 from tillhouse.sources.schemas import SchemaMismatch
@@ -46,7 +49,22 @@ def test_files_that_cannot_be_unpacked_do_not_stop_the_load(loader, landing):
     land(landing, LATER, b"{}")
     assert loader.load(landing, NOON) == (1, 2, 2)
     assert loaded(loader) == [(GOOD, 1, "1"), (GOOD, 2, "2")]
-    assert rows_of(loader.skipped_records(), "source_file", "event_data") == [(BAD, None), (LATER, None)]
+    bad_records = loader.skipped_records().where("NOT is_json")
+    assert rows_of(bad_records, "source_file", "event_data") == [(BAD, None), (LATER, None)]
+
+
+def test_both_readers_give_the_same_lines(spark, odd_extract):
+    landing = Extract(spark, odd_extract).new_landing_folder()
+    expected = {name: lines for name, lines in Expected(odd_extract).landed_records().items() if lines}
+    for tolerant in (False, True):
+        lines = rows_of(landing.read_lines(landing.list_files(), tolerant=tolerant), "source_file", "position", "line")
+        assert {name: [row[2] for row in rows] for name, rows in groupby(lines, itemgetter(0))} == expected
+
+
+def test_a_file_is_unpacked_whatever_its_name(loader, landing):
+    land(landing, "unnamed", packed("1", "2"))
+    loader.load(landing, NOON)
+    assert loaded(loader) == [("unnamed", 1, "1"), ("unnamed", 2, "2")]
 
 
 def test_a_load_that_dies_before_its_commit_has_no_effect(loader, landing, crash_before_commit):

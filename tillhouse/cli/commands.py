@@ -147,7 +147,7 @@ def snapshot(spark: SparkSession, arguments: Namespace) -> int:
 
 
 def freshness(spark: SparkSession, arguments: Namespace) -> int:
-    """Judge the age of the raw table's newest load. Warns after an hour, and exits with 3 after a day."""
+    """Check the age of the raw table's newest load. Warns after an hour, and exits with 3 after a day."""
     raw, now = RawLoader(_warehouse(spark, arguments)).table(), arguments.run_at
     check = hourly_freshness(raw.read(newest_periods(raw, now)), now, now).first()
     print(f"{check.status}: last loaded at {check.last_loaded_at}")

@@ -51,7 +51,7 @@ def partitions_replaced_by(table: Table, changes: DataFrame, key: Sequence[str],
 
 
 def rows_with_keys(table: Table, keys: DataFrame, among: set[str] | None = None) -> DataFrame:
-    """The stored rows that agree with a row of ``keys`` in all its columns, each with its ``PARTITION``.
+    """The stored rows that agree with a row of ``keys``, which mustn't repeat often, each with its ``PARTITION``.
 
     The keys may be too many to broadcast, and a plain join would then shuffle the whole table. A large
     one is first thinned out, where it is read, by a bitmap of fixed size.

@@ -1,5 +1,6 @@
 """Loading landed files into a raw table, each whole and once."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -32,6 +33,8 @@ SKIPPED_COLUMNS = f"{RAW_COLUMNS}, is_json boolean"
 # Every load reads the whole ledger and adds a part to it. This many parts are folded into one.
 MAX_LEDGER_PARTS = 24
 
+logger = logging.getLogger(__name__)
+
 
 class LoadSummary(NamedTuple):
     """What a load did with the files that it read."""
@@ -160,24 +163,18 @@ def _against_ledger(offered: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def _checked_lines(landing: LandingFolder, due_files: DataFrame, scratch: Scratch) -> DataFrame:
-    """The stored lines of the files, each with whether it ``is_json``.
-
-    A file that can't be unpacked counts as one bad line without text. Looking for such files takes a
-    pass of its own, so it is only done once reading has failed.
-    """
+    """The stored lines of the files, each with whether it ``is_json``. A file that is cut off ends in a bad line."""
 
-    def checked(broken: Sequence[str] = ()) -> DataFrame:
-        return landing.read_lines(due_files, broken).withColumn("is_json", records.is_json("line"))
+    def store(lines: DataFrame) -> DataFrame:
+        return scratch.keep(lines.withColumn("is_json", records.is_json("line")))
 
     try:
-        return scratch.keep(checked())
-    except (Py4JJavaError, PySparkException):
-        broken = landing.broken_archives(due_files)
-        if not broken:
+        return store(landing.read_lines(due_files))
+    except (Py4JJavaError, PySparkException) as error:
+        if "FAILED_READ_FILE" not in str(error):
             raise
-    broken_files = due_files.where(F.col("source_file").isin(*broken))
-    stand_ins = broken_files.selectExpr("source_file", "string(NULL) AS line", "0L AS position", "false AS is_json")
-    return scratch.keep(checked(broken).unionByName(stand_ins))
+        logger.warning("A landed file can't be unpacked; reading the files again, more slowly")
+        return store(landing.read_lines(due_files, tolerant=True))
 
 
 def _outcomes(due_files: DataFrame, lines: DataFrame) -> DataFrame:

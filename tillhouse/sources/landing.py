@@ -11,6 +11,7 @@ import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -29,6 +30,7 @@ LINE_COLUMNS = "source_file string, line string, position bigint"
 # One task must unpack a gzip file, however large. Its lines are then dealt out in runs of this many.
 LINES_PER_RUN = 256
 
+_BLANK = " \t"
 _DAY_FOLDER = rf"{DATED_FOLDER}/(\d{{4}}/\d\d/\d\d)/"
 _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 # A step of a relative path that is empty, hidden or leads upwards.
@@ -59,47 +61,37 @@ class LandingFolder:
         reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=files.ANY_AGE)
         return self._describe(reader.load(files.literal(self.root)))
 
-    def read_lines(self, wanted: DataFrame, broken: Sequence[str] = ()) -> DataFrame:
+    def read_lines(self, wanted: DataFrame, *, tolerant: bool = False) -> DataFrame:
         """The non-blank lines of the files in a part of the listing, with invalid bytes replaced by U+FFFD.
 
-        ``position`` rises by one from line to line within a file: gzip can't be split, so one task reads
-        a file in order, and does the same if it is retried. The files named in ``broken`` aren't opened.
+        Only the day folders, or other folders, that hold wanted files are listed, and files older than
+        all wanted ones stay closed. ``position`` rises by one from line to line within a file: gzip
+        can't be split, so one task reads a file in order, and does the same if it is retried.
+
+        Spark's own reader fails on a file that is cut off or isn't gzip. The slower ``tolerant`` one ends
+        such a file with a null line. It is also used if any name lacks the ending .gz, which Spark goes by.
         """
-        text = self._scan(self.spark.read.format("text"), wanted)
-        if text is None:
+        folder = F.regexp_extract("source_file", f"^({_DAY_FOLDER}|.*/)", 1)
+        is_named_gz = F.col("source_file").endswith(".gz")
+        folders, oldest, all_gz = wanted.agg(F.collect_set(folder), F.min("modified_at"), F.every(is_named_gz)).first()
+        if not folders:
             return no_rows(self.spark, StructType.fromDDL(LINE_COLUMNS))
-        if broken:
-            text = text.where(~self._relative_path().isin(*broken))
-        lines = text.where(F.btrim("value", F.lit(" \t")) != "").select(
-            self._relative_path().alias("source_file"),
-            F.make_valid_utf8("value").alias("line"),
-            F.monotonically_increasing_id().alias("position"),
-        )
+
+        def scan(file_format: str, content: str) -> DataFrame:
+            paths = [files.literal(f"{self.root}/{folder}") for folder in sorted(folders)]
+            return (
+                self.spark.read.load(paths, file_format, recursiveFileLookup=True)
+                .where(F.col("_metadata.file_modification_time") >= utc_instant(moment(oldest)))
+                .select(self._relative_path().alias("source_file"), content)
+            )
+
+        if all_gz and not tolerant:
+            lines = _numbered_lines(scan("text", "value"))
+        else:
+            lines = _unpacked_lines(scan("binaryFile", "content"))
         wanted_lines = lines.join(wanted.select("source_file"), "source_file", "left_semi")
         return wanted_lines.repartition(F.expr(f"position DIV {LINES_PER_RUN}"))
 
-    def broken_archives(self, wanted: DataFrame) -> list[str]:
-        """The files that ``read_lines`` would open for the wanted ones, and fail on, as they aren't complete gzip."""
-
-        # Nested and self-contained, so that it reaches executors that don't have this package.
-        def keep_broken(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            def is_broken(content: pa.Scalar) -> bool:
-                try:
-                    with gzip.open(pa.BufferReader(content.as_buffer())) as archive:
-                        archive.seek(0, os.SEEK_END)
-                except (OSError, EOFError, zlib.error):
-                    return True
-                return False
-
-            for batch in batches:
-                yield batch.select(["source_file"]).filter(pa.array(map(is_broken, batch["content"]), pa.bool_()))
-
-        archives = self._scan(self.spark.read.format("binaryFile"), wanted)
-        if archives is None:
-            return []
-        contents = archives.select(self._relative_path().alias("source_file"), "content")
-        return [name for (name,) in contents.mapInArrow(keep_broken, "source_file string").collect()]
-
     def restore(self, archive: DataFrame) -> None:
         """Write archived files (source_file, modified_at, gzip_bytes) into the folder, from the executors.
 
@@ -108,11 +100,11 @@ class LandingFolder:
         address, root = files.resolve(self.spark, self.root)
         address = address.replace("s3a://", "s3://")
 
-        # Nested and self-contained, so that it reaches executors that don't have this package.
+        # Nested, so that it is sent by value to executors that don't have this package.
         def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, base = fs.FileSystem.from_uri(address)
             for batch in batches:
-                for name, seconds, content in zip(*batch.columns):
+                for name, seconds, content in zip(*batch.columns, strict=True):
                     path = f"{base.rstrip('/')}{root}/{name.as_py()}"
                     folder = path.rpartition("/")[0]
                     draft = f"{folder}/.{uuid.uuid4().hex}"
@@ -132,19 +124,6 @@ class LandingFolder:
             "gzip_bytes",
         ).mapInArrow(write_files, "source_file string").write.format("noop").mode("append").save()
 
-    def _scan(self, reader: DataFrameReader, wanted: DataFrame) -> DataFrame | None:
-        """A scan that covers the wanted files, if there are any, and few others.
-
-        Only the day folders, or other folders, that hold them are listed, and older files stay closed.
-        """
-        folder = F.regexp_extract("source_file", f"^({_DAY_FOLDER}|.*/)", 1)
-        folders, oldest = wanted.agg(F.collect_set(folder), F.min("modified_at")).first()
-        if not folders:
-            return None
-        paths = [files.literal(f"{self.root}/{folder}") for folder in sorted(folders)]
-        is_recent = F.col("_metadata.file_modification_time") >= utc_instant(moment(oldest))
-        return reader.load(paths, recursiveFileLookup=True).where(is_recent)
-
     def _describe(self, found: DataFrame) -> DataFrame:
         return found.select(
             self._relative_path().alias("source_file"),
@@ -159,6 +138,32 @@ class LandingFolder:
         return F.substr(absolute, F.lit(len(root) + 2))
 
 
+def _numbered_lines(text: DataFrame) -> DataFrame:
+    return text.where(F.btrim("value", F.lit(_BLANK)) != "").select(
+        "source_file", F.make_valid_utf8("value").alias("line"), F.monotonically_increasing_id().alias("position")
+    )
+
+
+def _unpacked_lines(archives: DataFrame) -> DataFrame:
+    # Nested, so that they are sent by value to executors that don't have this package.
+    def lines_of(content: pa.Buffer) -> Iterator[str | None]:
+        try:
+            with gzip.open(pa.BufferReader(content), "rt", encoding="utf-8", errors="replace") as text:
+                yield from (line.removesuffix("\n") for line in text if line.strip(f"{_BLANK}\n"))
+        except (OSError, EOFError, zlib.error):
+            yield None
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema({"source_file": pa.string(), "line": pa.string(), "position": pa.int64()})
+        for batch in batches:
+            for name, content in zip(*batch.columns, strict=True):
+                for run in batched(enumerate(lines_of(content.as_buffer())), LINES_PER_RUN):
+                    positions, lines = zip(*run, strict=True)
+                    yield pa.record_batch([[name.as_py()] * len(run), lines, positions], schema=schema)
+
+    return archives.mapInArrow(unpack, LINE_COLUMNS)
+
+
 def last_days(now: datetime, count: int | None) -> list[date] | None:
     """That many days up to today, for ``list_files``; without a count, None, which means all days."""
     return [now.date() - timedelta(days=back) for back in range(count)] if count else None
