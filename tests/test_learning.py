@@ -61,8 +61,8 @@ def test_recommendations_hit_more_often_than_best_sellers(models):
         for product in islice((product for product in best_sellers if product not in owned), 10)
     )
 
-    recommended = recommend_products(lines, TRAINING_CUTOFF).select("customer_id", "product_id").collect()
-    assert sum(product in later[customer] for customer, product in recommended) > baseline_hits
+    recommended = recommend_products(models["fct_orders"], models["fct_order_items"], TRAINING_CUTOFF).collect()
+    assert sum(row.product_id in later[row.customer_id] for row in recommended) > baseline_hits
 
 
 def test_forecast_revenue_is_closer_than_carrying_on_at_the_past_rate(models):

@@ -12,6 +12,7 @@ from tillhouse.models import analytics, marts, staging
 from tillhouse.models.catalog import Models
 from tillhouse.operators import running
 from tillhouse.plans import build
+from tillhouse.reports.products import product_performance
 from tillhouse.serving.lookups import look_up_keys
 from tillhouse.sources.scratch import materialize
 
@@ -68,6 +69,14 @@ def test_a_hot_group_is_numbered_by_many_tasks(skewed_events, as_if_large):
     assert max(hot_rows) < sum(hot_rows) / 2
 
 
+def test_an_order_that_repeats_a_million_times_is_never_paired_with_itself(spark):
+    copies = spark.range(1_000_000).withColumn("order_id", F.lit("o"))
+    orders = copies.selectExpr("order_id", "'c' AS customer_id", "timestamp_ntz'2026-01-01' AS ordered_at")
+    texts, numbers = ("product_id", "product_name", "category"), ("unit_price", "quantity", "line_item_revenue")
+    lines = copies.withColumns(dict.fromkeys(texts, F.lit("p")) | dict.fromkeys(numbers, F.lit(1)))
+    assert product_performance(orders, lines).select("orders", "units").collect() == [(1, 10**12)]
+
+
 def test_repeats_of_an_event_are_dropped_before_the_shuffle(spark, odd_extract, capsys):
     plan = final_plan(Extract(spark, odd_extract).events(["event_type"]), capsys)
     assert re.search(r"Exchange hashpartitioning\(event_id.*\n.*WindowGroupLimit.*Partial", plan)

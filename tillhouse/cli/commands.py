@@ -172,7 +172,8 @@ def score_buyers(spark: SparkSession, arguments: Namespace) -> int:
 
 def recommend(spark: SparkSession, arguments: Namespace) -> int:
     """Learn from the purchases before the run which new products to recommend to each buyer."""
-    return _emit(recommend_products(_models(spark, arguments)["analytics_order_items"], arguments.run_at), arguments)
+    models = _models(spark, arguments)
+    return _emit(recommend_products(models["fct_orders"], models["fct_order_items"], arguments.run_at), arguments)
 
 
 def look_up(spark: SparkSession, arguments: Namespace) -> int:

@@ -27,7 +27,7 @@ def repeat_purchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products for each buyer that they hadn't bought by the cutoff."""
     models = Extract(spark, data_dir).sales_models(items=True, sessions=False)
-    return recommendations.recommend_products(models["analytics_order_items"], TRAINING_CUTOFF)
+    return recommendations.recommend_products(models["fct_orders"], models["fct_order_items"], TRAINING_CUTOFF)
 
 
 def lifetime_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

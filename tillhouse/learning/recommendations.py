@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import moment
+from tillhouse.models.analytics import summed_order_items
 from tillhouse.operators import running
 from tillhouse.operators.balance import skew_safe_join
 from tillhouse.sources.scratch import materialize
@@ -21,15 +22,19 @@ PRIOR_PURCHASES = 1.0
 _WHOLE_CATALOGUE = "all"
 
 
-def recommend_products(analytics_order_items: DataFrame, cutoff: datetime, count: int = RECOMMENDATIONS) -> DataFrame:
+def recommend_products(
+    fct_orders: DataFrame, fct_order_items: DataFrame, cutoff: datetime, count: int = RECOMMENDATIONS
+) -> DataFrame:
     """The best ``count`` new products for everyone who bought before the cutoff, learned from those purchases.
 
     The ranking is exact over the whole catalogue without scoring all of it. Within a category, and
     across all the categories that a customer has never bought from, products rank by popularity alone.
     So it is enough to read each such best-seller list just far enough to get past what the customer owns.
     """
+    past_orders = fct_orders.where(F.col("ordered_at") < moment(cutoff))
     purchases = materialize(
-        analytics_order_items.where((F.col("ordered_at") < moment(cutoff)) & F.isnotnull("product_id"))
+        summed_order_items(past_orders, fct_order_items, ["customer_id"], ["product_id", "category"])
+        .where(F.isnotnull("product_id"))
         .groupBy("customer_id", "product_id")
         .agg(F.min("category").alias("category"))
     )

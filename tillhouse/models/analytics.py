@@ -1,11 +1,13 @@
 """Wide tables for reporting, in which orders, lines and customers need no further join."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import day_of, days_between, moment, weekday
+from tillhouse.functions.columns import ColumnOrName
 from tillhouse.functions.measures import nulls_last, or_zero, to_cents
 from tillhouse.models.staging import SESSION_ORIGIN
 from tillhouse.operators.balance import skew_safe_join
@@ -89,23 +91,37 @@ def wide_order_items(items: DataFrame, analytics_orders: DataFrame) -> DataFrame
     )
 
 
-def category_purchases(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Units, distinct products and revenue per customer and category.
+def summed_order_items(
+    orders: DataFrame, items: DataFrame, order_columns: Sequence[ColumnOrName], line_columns: Sequence[str]
+) -> DataFrame:
+    """What ``wide_order_items`` would add up to for each order id and these columns, without making its rows.
 
-    A line counts once for each order fact with its order id. Both sides are reduced first and repeats
-    become a weight, so an often repeated id doesn't multiply rows.
+    There, a line appears once for each order fact with its order id, so an id that repeats n times makes
+    n squared rows. Here both sides are reduced first, and the repeats become a factor.
     """
-    buyers = orders.groupBy("order_id", "customer_id").agg(F.count("*").alias("fulfilments"))
-    lines = items.groupBy("order_id", "category", "product_id").agg(
-        F.sum("quantity").alias("units"), F.sum("line_item_revenue").alias("revenue")
+    fulfilments = orders.groupBy("order_id", *order_columns).agg(
+        F.count("*").alias("fulfilments"), F.max("ordered_at").alias("last_ordered_at")
     )
+    totals = {
+        "units": F.sum("quantity"),
+        "revenue": F.sum("line_item_revenue"),
+        "unit_prices": F.sum("unit_price"),
+        "priced_lines": F.count("unit_price"),
+    }
+    lines = items.groupBy("order_id", *line_columns).agg(*totals.values()).toDF("order_id", *line_columns, *totals)
+    repeated = {name: F.expr(f"{name} * fulfilments") for name in totals}
+    return skew_safe_join(lines, fulfilments, "order_id").withColumns(repeated)
+
+
+def category_purchases(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Units, distinct products and revenue per customer and category."""
     return (
-        skew_safe_join(lines, buyers, "order_id")
+        summed_order_items(orders, items, ["customer_id"], ["category", "product_id"])
         .groupBy("customer_id", "category")
         .agg(
-            F.sum(F.col("units") * F.col("fulfilments")).alias("units"),
+            F.sum("units").alias("units"),
             F.count_distinct("product_id").alias("unique_products"),
-            F.sum(F.col("revenue") * F.col("fulfilments")).alias("revenue"),
+            F.sum("revenue").alias("revenue"),
         )
     )
 

@@ -1,10 +1,11 @@
-"""Sales by product and category."""
+"""Sales by product and category. The sales figures are those of the wide line table, repeats included."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import day_of, month_start
 from tillhouse.functions.measures import of_previous_period, to_cents
+from tillhouse.models.analytics import summed_order_items
 from tillhouse.models.staging import is_fulfilment
 from tillhouse.operators import running
 
@@ -12,27 +13,30 @@ TOP_PRODUCTS = 3
 
 
 def _units_and_revenue() -> tuple[Column, Column]:
-    return F.sum("quantity").alias("units"), F.sum("line_item_revenue").alias("revenue")
+    return F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
 
 
-def product_performance(analytics_order_items: DataFrame) -> DataFrame:
+def product_performance(fct_orders: DataFrame, fct_order_items: DataFrame) -> DataFrame:
     """Each product under its latest name and category, with its sales and its rank by revenue."""
-    figures = analytics_order_items.groupBy("product_id").agg(
-        F.max(F.struct("ordered_at", "product_name", "category")).alias("latest"),
+    sales = summed_order_items(fct_orders, fct_order_items, ["customer_id"], ["product_id", "product_name", "category"])
+    figures = sales.groupBy("product_id").agg(
+        F.max(F.struct("last_ordered_at", "product_name", "category")).alias("latest"),
         F.count_distinct("order_id").alias("orders"),
         F.count_distinct("customer_id").alias("customers"),
         *_units_and_revenue(),
-        F.avg("unit_price").alias("avg_unit_price"),
+        F.try_divide(F.sum("unit_prices"), F.sum("priced_lines")).alias("avg_unit_price"),
     )
     products = figures.select("product_id", "latest.product_name", "latest.category", *figures.columns[2:])
     return running.with_running(products, {"revenue_rank": running.rank()}, order=[to_cents("revenue").desc()])
 
 
-def top_products_daily(analytics_order_items: DataFrame, top: int = TOP_PRODUCTS) -> DataFrame:
+def top_products_daily(fct_orders: DataFrame, fct_order_items: DataFrame, top: int = TOP_PRODUCTS) -> DataFrame:
     """Each day's best-selling products in every category, by revenue and then by id."""
     best_first = Window.partitionBy("order_date", "category").orderBy(to_cents("revenue").desc(), "product_id")
+    valued_lines = fct_order_items.dropna(subset=["product_id", "line_item_revenue"])
+    order_date = day_of("ordered_at").alias("order_date")
     return (
-        analytics_order_items.dropna(subset=["product_id", "line_item_revenue"])
+        summed_order_items(fct_orders, valued_lines, [order_date], ["category", "product_id"])
         .groupBy("order_date", "category", "product_id")
         .agg(*_units_and_revenue())
         .withColumn("product_rank", F.row_number().over(best_first))
@@ -41,14 +45,15 @@ def top_products_daily(analytics_order_items: DataFrame, top: int = TOP_PRODUCTS
     )
 
 
-def category_trends(analytics_order_items: DataFrame) -> DataFrame:
+def category_trends(fct_orders: DataFrame, fct_order_items: DataFrame) -> DataFrame:
     """Each category's monthly sales, its share of the month, and its revenue in the month before."""
     month_total = F.sum("revenue").over(Window.partitionBy("month_start"))
     in_time = Window.partitionBy("category").orderBy("month_start")
     month_before = F.add_months("month_start", -1)
     return (
-        analytics_order_items.groupBy(month_start("order_date").alias("month_start"), "category")
-        .agg(F.count_distinct("order_id").alias("orders"), *_units_and_revenue())
+        summed_order_items(fct_orders, fct_order_items, [month_start("ordered_at").alias("month_start")], ["category"])
+        .groupBy("month_start", "category")
+        .agg(F.count("*").alias("orders"), *_units_and_revenue())
         .withColumn("revenue_share", F.try_divide("revenue", month_total))
         .withColumn("previous_revenue", of_previous_period("revenue", "month_start", month_before, in_time))
     )

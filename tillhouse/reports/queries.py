@@ -82,17 +82,20 @@ def net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, revenue, orders and buyers of each product."""
-    return products.product_performance(_with_lines(spark, data_dir)["analytics_order_items"])
+    models = _with_lines(spark, data_dir)
+    return products.product_performance(models["fct_orders"], models["fct_order_items"])
 
 
 def top_products_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's three best-selling products in every category."""
-    return products.top_products_daily(_with_lines(spark, data_dir)["analytics_order_items"])
+    models = _with_lines(spark, data_dir)
+    return products.top_products_daily(models["fct_orders"], models["fct_order_items"])
 
 
 def category_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's monthly sales and share."""
-    return products.category_trends(_with_lines(spark, data_dir)["analytics_order_items"])
+    models = _with_lines(spark, data_dir)
+    return products.category_trends(models["fct_orders"], models["fct_order_items"])
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
