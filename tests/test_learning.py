@@ -7,7 +7,7 @@ from itertools import islice
 import numpy as np
 import pytest
 
-from tillhouse.extract import NOW, Extract
+from tillhouse.extract import MODEL_FIELDS, NOW, Extract
 from tillhouse.learning.lifetime_value import lifetime_value_forecast
 from tillhouse.learning.queries import TRAINING_CUTOFF
 from tillhouse.learning.recommendations import recommend_products
@@ -19,7 +19,7 @@ HORIZON = NOW - TRAINING_CUTOFF
 
 @pytest.fixture(scope="module")
 def models(spark, samples):
-    return Extract(spark, str(samples / "sf0.1")).sales_models(items=True)
+    return Extract(spark, str(samples / "sf0.1")).models(MODEL_FIELDS)
 
 
 def test_clusters_are_tighter_than_five_bands_of_one_score(models):

@@ -12,7 +12,9 @@ from tests.made_up import land, packed, raw
 from tillhouse.extract import Extract
 from tillhouse.plans import raw_load
 from tillhouse.plans.raw_load import RawLoader
+from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.schemas import SchemaMismatch
+from tillhouse.sources.tables import ConcurrentWrite
 
 NOON = datetime(2026, 2, 10, 12)
 GOOD, BAD, LATER = (f"raw-events/2026/02/{name}.json.gz" for name in ("10/11/good", "10/11/bad", "11/00/later"))
@@ -81,6 +83,19 @@ def test_a_load_that_dies_before_its_commit_has_no_effect(loader, landing, crash
     assert loader.skipped_records().count() == 1
 
 
+def test_a_load_that_is_overtaken_by_another_is_refused(loader, landing, monkeypatch):
+    def read_after_another_load(*arguments):
+        monkeypatch.undo()
+        loader.load(landing, NOON)
+        return LandingFolder.read_lines(*arguments)
+
+    land(landing, GOOD, packed("1"))
+    monkeypatch.setattr(LandingFolder, "read_lines", read_after_another_load)
+    with pytest.raises(ConcurrentWrite):
+        loader.load(landing, NOON)
+    assert loaded(loader) == [(GOOD, 1, "1")]
+
+
 def test_a_large_file_is_numbered_in_order_though_many_tasks_check_it(loader, landing, many_tasks):
     land(landing, GOOD, gzip.compress("\n\r\n".join(map(str, range(1, 5001))).encode()))
     loader.load(landing, NOON)

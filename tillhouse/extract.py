@@ -45,10 +45,14 @@ TABLES = {
     "lookup_requests": "request_id bigint, requested_at timestamp_ntz, endpoint string, lookup_key string",
 }
 
-# The optional staging columns behind the order facts, the customer dimension and the line facts.
-ORDER_FIELDS = ("event_type", "order_id", *staging.AMOUNTS, *staging.SESSION_ORIGIN)
-CUSTOMER_FIELDS = ("event_type", "order_id", "total_amount", *staging.PROFILE)
-LINE_FIELDS = ("event_type", "order_id", staging.ITEMS)
+# The optional staging columns behind the order facts, the line facts and the customer dimension.
+ORDER_FIELDS = frozenset({"event_type", "order_id", *staging.AMOUNTS, *staging.SESSION_ORIGIN})
+LINE_FIELDS = frozenset({"event_type", "order_id", staging.ITEMS})
+CUSTOMER_FIELDS = frozenset({"event_type", "order_id", "total_amount", *staging.PROFILE})
+# Those behind both facts, the wide order table, and all models.
+FACT_FIELDS = ORDER_FIELDS | LINE_FIELDS
+WIDE_ORDER_FIELDS = ORDER_FIELDS | CUSTOMER_FIELDS
+MODEL_FIELDS = FACT_FIELDS | CUSTOMER_FIELDS
 
 # A raw table smaller than this would leave daily partitions nearly empty.
 RAW_BYTES_FOR_DAILY_PARTITIONS = 16 << 30
@@ -86,19 +90,18 @@ class Extract:
         """The ``events`` that fulfil an order."""
         return self.events(columns, staging.is_fulfilment())
 
-    def sales_models(self, *, items: bool = False, sessions: bool = True) -> Models:
+    def models(self, columns: Collection[str]) -> Models:
         """The star schema and wide tables as lazy plans over events that are parsed and stored once.
 
-        ``items`` adds the order lines. Without ``sessions`` only fulfilments are stored, which is
-        enough for a job that reads no channel or device.
+        Only the models that these columns suffice for can be used.
         """
-        columns = (*ORDER_FIELDS, *CUSTOMER_FIELDS, *(LINE_FIELDS if items else ()))
-        if sessions:
-            events = staging.latest_versions(staging.with_sale_details_only(self.deliveries(columns)))
-        else:
-            events = self.fulfilments(columns)
+        events = staging.latest_versions(staging.with_sale_details_only(self.deliveries(columns)))
         return Models.from_events(materialize(events), TODAY)
 
+    def fulfilment_models(self, columns: Collection[str]) -> Models:
+        """``models`` over the fulfilments alone, which is enough for a job that reads no channel or device."""
+        return Models.from_events(materialize(self.fulfilments(columns)), TODAY)
+
     def new_warehouse(self) -> Warehouse:
         """An empty warehouse whose partitions suit the size of the extract."""
         is_large = files.size(self.spark, self.path("raw_events")) >= RAW_BYTES_FOR_DAILY_PARTITIONS

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.extract import NOW, TODAY, Extract
+from tillhouse.extract import FACT_FIELDS, MODEL_FIELDS, NOW, ORDER_FIELDS, TODAY, Extract
 from tillhouse.learning import lifetime_value, recommendations, repeat_purchase, segments
 from tillhouse.sources.scratch import materialize
 
@@ -14,7 +14,7 @@ TRAINING_CUTOFF = datetime(2026, 1, 1)
 
 def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five customer segments, learned from recency, frequency and spend."""
-    models = Extract(spark, data_dir).sales_models(items=True, sessions=False)
+    models = Extract(spark, data_dir).fulfilment_models(MODEL_FIELDS)
     return segments.rfm_clusters(models["analytics_customer_summary"])
 
 
@@ -26,11 +26,11 @@ def repeat_purchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten products for each buyer that they hadn't bought by the cutoff."""
-    models = Extract(spark, data_dir).sales_models(items=True, sessions=False)
+    models = Extract(spark, data_dir).fulfilment_models(FACT_FIELDS)
     return recommendations.recommend_products(models["fct_orders"], models["fct_order_items"], TRAINING_CUTOFF)
 
 
 def lifetime_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's chance of still being active, and their expected revenue next year and in all."""
-    orders = Extract(spark, data_dir).sales_models(sessions=False)["fct_orders"]
+    orders = Extract(spark, data_dir).fulfilment_models(ORDER_FIELDS)["fct_orders"]
     return lifetime_value.lifetime_value_forecast(orders, TODAY)

@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.extract import CUSTOMER_FIELDS, LINE_FIELDS, NOW, TODAY, Extract
+from tillhouse.extract import (
+    CUSTOMER_FIELDS,
+    LINE_FIELDS,
+    MODEL_FIELDS,
+    NOW,
+    ORDER_FIELDS,
+    TODAY,
+    WIDE_ORDER_FIELDS,
+    Extract,
+)
 from tillhouse.models import intermediate, staging
 from tillhouse.models.catalog import MODELS, Models
 from tillhouse.plans import build, incremental
@@ -48,7 +57,7 @@ def int_order_items_flattened(spark: SparkSession, data_dir: str) -> DataFrame:
 def fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order facts: each fulfilment with its session's channel and device."""
     extract = Extract(spark, data_dir)
-    return _stored(extract, extract.sales_models(), "fct_orders")
+    return _stored(extract, extract.models(ORDER_FIELDS), "fct_orders")
 
 
 def fct_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,16 +75,16 @@ def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def analytics_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide order table."""
     extract = Extract(spark, data_dir)
-    return _stored(extract, extract.sales_models(), "analytics_orders")
+    return _stored(extract, extract.models(WIDE_ORDER_FIELDS), "analytics_orders")
 
 
 def analytics_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide line table."""
     extract = Extract(spark, data_dir)
-    return _stored(extract, extract.sales_models(items=True), "analytics_order_items")
+    return _stored(extract, extract.models(MODEL_FIELDS), "analytics_order_items")
 
 
 def analytics_customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide customer table."""
     extract = Extract(spark, data_dir)
-    return _stored(extract, extract.sales_models(items=True, sessions=False), "analytics_customer_summary")
+    return _stored(extract, extract.fulfilment_models(MODEL_FIELDS), "analytics_customer_summary")

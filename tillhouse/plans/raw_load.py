@@ -23,9 +23,9 @@ from tillhouse.session import run_concurrently
 from tillhouse.sources import files
 from tillhouse.sources.frames import no_rows
 from tillhouse.sources.landing import FILE_COLUMNS, LandingFolder
-from tillhouse.sources.schemas import enforce
+from tillhouse.sources.schemas import SchemaMismatch
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.tables import PARTITION, Table
+from tillhouse.sources.tables import PARTITION, ConcurrentWrite, Table
 from tillhouse.sources.warehouse import Warehouse, period_until
 
 LEDGER_COLUMNS = f"{FILE_COLUMNS}, rows_parsed bigint, rows_loaded bigint, errors_seen bigint, first_error_row bigint"
@@ -82,10 +82,13 @@ class RawLoader:
         table, schema = self.table(), StructType.fromDDL(RAW_COLUMNS)
         if table.exists:
             raise FileExistsError(f"{table.path} already holds a table")
-        raw = enforce(self.warehouse.spark.read.parquet(files.literal(parquet_path)), schema)
+        spark, pattern = self.warehouse.spark, files.literal(parquet_path)
+        if missing := set(schema.names) - set(spark.read.parquet(pattern).columns):
+            raise SchemaMismatch(f"{parquet_path} lacks the columns {sorted(missing)}")
+        raw = spark.read.schema(schema).parquet(pattern)
         counts = raw.groupBy("source_file").agg(F.count("*").alias("rows_parsed"), F.count("*").alias("rows_loaded"))
         _, (last_load,) = run_concurrently(
-            self.warehouse.spark, [lambda: self._store_for_load("ledger", 1, counts), raw.agg(F.max("loaded_at")).first]
+            spark, [lambda: self._store_for_load("ledger", 1, counts), raw.agg(F.max("loaded_at")).first]
         )
         table.adopt(parquet_path, schema, period_until(last_load or EPOCH), {"loads": 1})
 
@@ -95,22 +98,26 @@ class RawLoader:
         ``offered`` is a part of the folder's listing, by default all of it. A loaded path is never read
         again, whatever it holds now. A skipped or empty file is read again once it has changed.
         """
+        table = self.table()
         with Scratch(self.warehouse.spark) as scratch:
             found = scratch.keep(_against_ledger(landing.list_files() if offered is None else offered, self.ledger()))
             due = found.where("is_due").drop("is_due", "known")
             # A file that isn't due was either loaded before, or is still as empty or as bad as when it was read.
             not_due = found.where("NOT is_due").selectExpr("known.*", "known.rows_loaded > 0 AS was_loaded")
-            if due.isEmpty() and self.table().exists:
+            if table.exists and due.isEmpty():
                 self.report().replace(_report(not_due))
                 return LoadSummary(0, 0, 0)
-            outcomes, summary = self._commit_load(due, _checked_lines(landing, due, scratch), loaded_at)
+            outcomes, summary = self._commit_load(table, due, _checked_lines(landing, due, scratch), loaded_at)
             self.report().replace(_report(not_due.unionByName(outcomes, allowMissingColumns=True)))
             return summary
 
-    def _commit_load(self, due: DataFrame, lines: DataFrame, loaded_at: datetime) -> tuple[DataFrame, LoadSummary]:
+    def _commit_load(
+        self, table: Table, due: DataFrame, lines: DataFrame, loaded_at: datetime
+    ) -> tuple[DataFrame, LoadSummary]:
         """Write the ledger, the quarantine and at last the table. Returns the new ledger rows and their summary."""
+        if self.table().version != table.version:
+            raise ConcurrentWrite(f"Another load has changed {table.path} while this one read its files")
         self._fold_ledger()
-        table = self.table()
         number = table.notes.get("loads", 0) + 1
         outcomes = self._store_for_load("ledger", number, _outcomes(due, lines))
         rows = _numbered_records(lines, outcomes, loaded_at)

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.extract import CUSTOMER_FIELDS, LINE_FIELDS, NOW, TODAY, Extract, events_of_monthly_runs
+from tillhouse.extract import CUSTOMER_FIELDS, LINE_FIELDS, MODEL_FIELDS, NOW, TODAY, Extract, events_of_monthly_runs
 from tillhouse.models import marts, staging
 from tillhouse.models.catalog import MODELS, Models
 from tillhouse.plans.build import logged_tests
@@ -21,19 +21,19 @@ def quality_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = Extract(spark, data_dir)
     warehouse = extract.new_warehouse()
     with RunLog(warehouse, "data_tests", NOW) as log, Scratch(spark) as scratch:
-        models = Models.from_events(scratch.keep(extract.events(staging.FIELDS)), TODAY)
+        models = Models.from_events(scratch.keep(extract.events(MODEL_FIELDS)), TODAY)
         logged_tests(warehouse, models, MODELS, NOW, log)
     return data_tests.results_table(warehouse).read().drop("run_at")
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model rows that lack a required value."""
-    return data_tests.missing_values(Extract(spark, data_dir).sales_models(items=True), NOW)
+    return data_tests.missing_values(Extract(spark, data_dir).models(MODEL_FIELDS), NOW)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key values that a model holds more than once."""
-    return data_tests.repeated_keys(Extract(spark, data_dir).sales_models(items=True, sessions=False), NOW)
+    return data_tests.repeated_keys(Extract(spark, data_dir).fulfilment_models(MODEL_FIELDS), NOW)
 
 
 def check_event_time_valid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,27 +2,45 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.extract import CUSTOMER_FIELDS, LINE_FIELDS, MONTHLY_RUNS, TODAY, Extract, events_of_monthly_runs
+from tillhouse.extract import (
+    CUSTOMER_FIELDS,
+    FACT_FIELDS,
+    LINE_FIELDS,
+    MODEL_FIELDS,
+    MONTHLY_RUNS,
+    ORDER_FIELDS,
+    TODAY,
+    WIDE_ORDER_FIELDS,
+    Extract,
+    events_of_monthly_runs,
+)
 from tillhouse.models import intermediate, marts, staging
-from tillhouse.models.catalog import Models
 from tillhouse.plans.queries import order_snapshot_any_change
 from tillhouse.reports import attribution, baskets, customers, estimates, finance, identity, journeys, products, sales
 from tillhouse.sources.scratch import materialize
 
 
-def _with_sessions(spark: SparkSession, data_dir: str) -> Models:
-    """The models for reports that need channels or devices, but no order lines."""
-    return Extract(spark, data_dir).sales_models()
+def _wide_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Extract(spark, data_dir).models(WIDE_ORDER_FIELDS)["analytics_orders"]
 
 
-def _orders_only(spark: SparkSession, data_dir: str) -> Models:
-    """The models for reports that need neither."""
-    return Extract(spark, data_dir).sales_models(sessions=False)
+def _wide_orders_without_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel and device are the only columns that depend on other events than fulfilments."""
+    models = Extract(spark, data_dir).fulfilment_models(WIDE_ORDER_FIELDS)
+    return models["analytics_orders"].drop(*staging.SESSION_ORIGIN)
 
 
-def _with_lines(spark: SparkSession, data_dir: str) -> Models:
-    """The models for reports that need order lines, but no channels or devices."""
-    return Extract(spark, data_dir).sales_models(items=True, sessions=False)
+def _orders_without_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Extract(spark, data_dir).fulfilment_models(ORDER_FIELDS)["fct_orders"].drop(*staging.SESSION_ORIGIN)
+
+
+def _facts_without_origin(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    models = Extract(spark, data_dir).fulfilment_models(FACT_FIELDS)
+    return models["fct_orders"].drop(*staging.SESSION_ORIGIN), models["fct_order_items"]
+
+
+def _customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Extract(spark, data_dir).fulfilment_models(MODEL_FIELDS)["analytics_customer_summary"]
 
 
 def _fulfilled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,43 +49,43 @@ def _fulfilled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's revenue, orders, average order value and top channel."""
-    return sales.daily_sales(_with_sessions(spark, data_dir)["analytics_orders"])
+    return sales.daily_sales(_wide_orders(spark, data_dir))
 
 
 def daily_sales_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's sales judged against the four weeks before."""
-    return sales.daily_sales_alerts(_orders_only(spark, data_dir)["analytics_orders"], TODAY)
+    return sales.daily_sales_alerts(_wide_orders_without_origin(spark, data_dir), TODAY)
 
 
 def revenue_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue by customer segment."""
-    return sales.revenue_by_segment(_orders_only(spark, data_dir)["analytics_orders"])
+    return sales.revenue_by_segment(_wide_orders_without_origin(spark, data_dir))
 
 
 def channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, orders, buyers and revenue by acquisition channel."""
-    models = _with_sessions(spark, data_dir)
+    models = Extract(spark, data_dir).models(WIDE_ORDER_FIELDS)
     return sales.channel_performance(models["int_session_events"], models["analytics_orders"])
 
 
 def first_vs_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly orders of one-time and of repeat customers."""
-    return sales.first_vs_repeat(_orders_only(spark, data_dir)["analytics_orders"])
+    return sales.first_vs_repeat(_wide_orders_without_origin(spark, data_dir))
 
 
 def order_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue by day, month and quarter."""
-    return sales.order_trends(_orders_only(spark, data_dir)["analytics_orders"])
+    return sales.order_trends(_wide_orders_without_origin(spark, data_dir))
 
 
 def order_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and revenue for every weekday and hour."""
-    return sales.order_weekday_hour(_orders_only(spark, data_dir)["analytics_orders"])
+    return sales.order_weekday_hour(_wide_orders_without_origin(spark, data_dir))
 
 
 def revenue_dashboard_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue by month, country, channel and device, with all subtotals."""
-    return sales.revenue_dashboard_totals(_with_sessions(spark, data_dir)["analytics_orders"])
+    return sales.revenue_dashboard_totals(_wide_orders(spark, data_dir))
 
 
 def snapshot_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,20 +100,17 @@ def net_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, revenue, orders and buyers of each product."""
-    models = _with_lines(spark, data_dir)
-    return products.product_performance(models["fct_orders"], models["fct_order_items"])
+    return products.product_performance(*_facts_without_origin(spark, data_dir))
 
 
 def top_products_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's three best-selling products in every category."""
-    models = _with_lines(spark, data_dir)
-    return products.top_products_daily(models["fct_orders"], models["fct_order_items"])
+    return products.top_products_daily(*_facts_without_origin(spark, data_dir))
 
 
 def category_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's monthly sales and share."""
-    models = _with_lines(spark, data_dir)
-    return products.category_trends(models["fct_orders"], models["fct_order_items"])
+    return products.category_trends(*_facts_without_origin(spark, data_dir))
 
 
 def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,38 +130,37 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's categories, ranked by spend."""
-    models = _with_lines(spark, data_dir)
-    return customers.customer_category_affinity(models["fct_orders"], models["fct_order_items"])
+    return customers.customer_category_affinity(*_facts_without_origin(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each monthly cohort that orders again in later months."""
-    return customers.cohort_retention(_orders_only(spark, data_dir)["fct_orders"])
+    return customers.cohort_retention(_orders_without_origin(spark, data_dir))
 
 
 def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative revenue per customer by cohort month and first channel."""
-    return customers.cohort_lifetime_value(_with_sessions(spark, data_dir)["fct_orders"])
+    return customers.cohort_lifetime_value(Extract(spark, data_dir).models(ORDER_FIELDS)["fct_orders"])
 
 
 def rfm_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and spend by recency, frequency and monetary score."""
-    return customers.rfm_crosstab(_with_lines(spark, data_dir)["analytics_customer_summary"])
+    return customers.rfm_crosstab(_customer_summary(spark, data_dir))
 
 
 def customer_value_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customers ranked by lifetime value."""
-    return customers.customer_value_deciles(_with_lines(spark, data_dir)["analytics_customer_summary"])
+    return customers.customer_value_deciles(_customer_summary(spark, data_dir))
 
 
 def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's orders, numbered, with the gaps between them."""
-    return customers.repurchase_intervals(_orders_only(spark, data_dir)["fct_orders"])
+    return customers.repurchase_intervals(_orders_without_origin(spark, data_dir))
 
 
 def customer_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change of email, name or country from one of a customer's orders to the next."""
-    return customers.customer_profile_changes(_orders_only(spark, data_dir)["stg_events"])
+    return customers.customer_profile_changes(Extract(spark, data_dir).fulfilments(CUSTOMER_FIELDS))
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,8 +206,9 @@ def order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue credited to the channels of the visits in the 30 days before each order."""
-    models = _with_sessions(spark, data_dir)
-    return attribution.channel_attribution(models["stg_events"], models["int_session_events"], models["fct_orders"])
+    models = Extract(spark, data_dir).models(ORDER_FIELDS)
+    sessions = intermediate.session_events(models["stg_events"], staging.SESSION_ORIGIN)
+    return attribution.channel_attribution(models["stg_events"], sessions, models["fct_orders"])
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,4 +218,4 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of order value by month and channel."""
-    return estimates.approx_order_value_quantiles(_with_sessions(spark, data_dir)["analytics_orders"])
+    return estimates.approx_order_value_quantiles(_wide_orders(spark, data_dir))

@@ -13,8 +13,8 @@ from tillhouse.operators.dedupe import latest_per_key
 from tillhouse.reports.sales import daily_sales
 from tillhouse.sources.frames import few_rows
 
-ORDER_FIELDS = ("customer_id", "order_date", "total_order_value", "acquisition_channel")
-CUSTOMER_FIELDS = (
+ORDER_ANSWER = ("customer_id", "order_date", "total_order_value", "acquisition_channel")
+CUSTOMER_ANSWER = (
     "customer_name",
     "customer_email",
     "customer_country",
@@ -38,13 +38,13 @@ def _answer(asked: DataFrame, answers: DataFrame, key: str) -> DataFrame:
 def look_up_orders(requests: DataFrame, analytics_orders: DataFrame) -> DataFrame:
     """One answer per order request. An order that was fulfilled twice answers with its later row."""
     preference = ["ordered_at", "total_order_value", "customer_id", "acquisition_channel"]
-    answers = latest_per_key(analytics_orders, ["order_id"], preference).select("order_id", *ORDER_FIELDS)
+    answers = latest_per_key(analytics_orders, ["order_id"], preference).select("order_id", *ORDER_ANSWER)
     return _answer(_asked(requests, "orders", "order_id"), answers, "order_id")
 
 
 def look_up_customers(requests: DataFrame, customer_summary: DataFrame) -> DataFrame:
     """One answer per customer request, with profile and purchase totals."""
-    answers = customer_summary.select("customer_id", *CUSTOMER_FIELDS)
+    answers = customer_summary.select("customer_id", *CUSTOMER_ANSWER)
     return _answer(_asked(requests, "customers", "customer_id"), answers, "customer_id")
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.extract import Extract
+from tillhouse.extract import MODEL_FIELDS, WIDE_ORDER_FIELDS, Extract
 from tillhouse.models.catalog import MODELS
 from tillhouse.serving import edits, lookups
 from tillhouse.serving.edits import SUMMARY
@@ -11,25 +11,27 @@ from tillhouse.serving.edits import SUMMARY
 def order_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to each order request."""
     extract = Extract(spark, data_dir)
-    return lookups.look_up_orders(extract.read("lookup_requests"), extract.sales_models()["analytics_orders"])
+    models = extract.models(WIDE_ORDER_FIELDS)
+    return lookups.look_up_orders(extract.read("lookup_requests"), models["analytics_orders"])
 
 
 def customer_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to each customer request."""
     extract = Extract(spark, data_dir)
-    models = extract.sales_models(items=True, sessions=False)
+    models = extract.fulfilment_models(MODEL_FIELDS)
     return lookups.look_up_customers(extract.read("lookup_requests"), models[SUMMARY])
 
 
 def daily_sales_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to each request for a day's sales."""
     extract = Extract(spark, data_dir)
-    return lookups.look_up_sales(extract.read("lookup_requests"), extract.sales_models()["analytics_orders"])
+    models = extract.models(WIDE_ORDER_FIELDS)
+    return lookups.look_up_sales(extract.read("lookup_requests"), models["analytics_orders"])
 
 
 def _edited_summary(extract: Extract, edit: edits.Edit) -> DataFrame:
     warehouse = extract.new_warehouse()
-    MODELS[SUMMARY].table(warehouse).replace(extract.sales_models(items=True, sessions=False)[SUMMARY])
+    MODELS[SUMMARY].table(warehouse).replace(extract.fulfilment_models(MODEL_FIELDS)[SUMMARY])
     edits.edit_stored_customers(warehouse, edit, extract.read("customer_requests"))
     edited = MODELS[SUMMARY].table(warehouse).read()
     return edited.select("customer_id", *edits.EDITABLE, "customer_first_name", "total_orders", "total_spent")

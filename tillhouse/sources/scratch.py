@@ -45,9 +45,13 @@ class Scratch:
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
 
+    def new_path(self) -> str:
+        """An unused path in the folder."""
+        return f"{self._folder}/{uuid4().hex}"
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute the rows now and return them as read from their stored copy."""
-        path = f"{self._folder}/{uuid4().hex}"
+        path = self.new_path()
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(files.literal(path))
 

@@ -12,7 +12,7 @@ from tillhouse.extract import TODAY, Extract
 from tillhouse.models import staging
 from tillhouse.plans.raw_load import RawLoader
 from tillhouse.sources.landing import LandingFolder
-from tillhouse.sources.scratch import new_folder
+from tillhouse.sources.scratch import Scratch, new_folder
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import activity, events, load_watch, replay, summaries
 from tillhouse.streaming.runner import Feed, inbox_feed
@@ -21,9 +21,11 @@ DELIVERIES = 3
 
 
 def _stream_through(extract: Extract, job: Callable[[Feed, Warehouse], None]) -> Warehouse:
-    warehouse, inbox = extract.new_warehouse(), new_folder(extract.spark, "inbox")
-    for _ in replay.deliver_rows(extract.read("raw_events"), inbox, DELIVERIES):
-        job(inbox_feed(extract.spark, inbox), warehouse)
+    warehouse = extract.new_warehouse()
+    with Scratch(extract.spark) as scratch:
+        inbox = scratch.new_path()
+        for _ in replay.deliver_rows(extract.read("raw_events"), inbox, DELIVERIES):
+            job(inbox_feed(extract.spark, inbox), warehouse)
     return warehouse
 
 
