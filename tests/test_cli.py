@@ -108,6 +108,11 @@ def test_a_rebuilt_model_leaves_an_unused_folder(shop, capsys):
     assert capsys.readouterr().out.count("/marts/fct_orders/") == 1
 
 
+def test_a_rebuild_can_read_other_raw_rows(shop):
+    options = ["--raw", shop.folder / "raw_events.parquet", "--warehouse", shop.folder / "rebuilt", "--grain", "month"]
+    assert shop.column("row_count", "rebuild", *options) == [0, 0, 1, 1, 1, 1, 1]
+
+
 def test_table_loads_from_a_file(shop):
     specs = shop.folder / "loads.json"
     source = str(shop.folder / "lookup_requests.parquet")

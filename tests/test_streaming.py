@@ -1,6 +1,8 @@
 """Streams against the batch models, with deliveries out of order, crashes and restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from itertools import count
 
@@ -30,7 +32,9 @@ def deliver(spark, tmp_path):
     inbox.mkdir()
 
     def write(rows: list[tuple]):
-        pq.write_table(made_up.arrow_table(rows, RAW_COLUMNS), inbox / f"{next(numbers)}.parquet")
+        unfinished = inbox / ".unfinished"
+        pq.write_table(made_up.arrow_table(rows, RAW_COLUMNS), unfinished)
+        unfinished.rename(inbox / f"{next(numbers)}.parquet")
         return inbox_feed(spark, str(inbox), files_per_batch=1)
 
     return write
@@ -110,6 +114,25 @@ def test_landed_files_reach_a_live_table_once_through_the_raw_table(warehouse, l
     assert count_loaded_rows() == RawLoader(warehouse).table().read().count() == 3
 
 
+def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, warehouse, deliver):
+    feed = deliver(raw_rows([event("a")], NOON))
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(events.keep_staging, feed, warehouse, every="1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(raw_rows([event("a", total_amount=1)], NOON + DAY))
+            while query.isActive and events.staging_table(warehouse).table.version < 2:
+                time.sleep(0.1)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    job.result()
+    assert rows_of(read_live(warehouse, "stg_events"), "event_id", "total_amount") == [("a", 1)]
+
+
 def test_a_live_table_takes_a_batch_twice_and_settles_only_what_changed(spark, warehouse):
     def upsert(batch_id: int, *rows: tuple) -> None:
         table.upsert(frame(spark, rows, f"key string, at timestamp_ntz, {REMOVED} boolean"), batch_id)
