@@ -5,6 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# So many narrow rows make a join table of some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(stored_keys: DataFrame) -> DataFrame:
+    """Count a stored table of narrow rows, and have it broadcast if it is small. A larger one is joined by shuffle.
+
+    Adaptive execution would find out the size only after it has shuffled the other side, which may be far wider.
+    """
+    return F.broadcast(stored_keys) if stored_keys.count() <= MAX_BROADCAST_ROWS else stored_keys
+
 
 def skew_safe_join(left: DataFrame, right: DataFrame, key: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution can always split over many tasks.

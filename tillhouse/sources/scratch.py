@@ -4,7 +4,6 @@ A result that several steps read is written there once as Parquet. That cuts its
 the loss of any executor, and tells Spark its true size when it chooses how to join.
 """
 
-import tempfile
 from typing import Self
 from uuid import uuid4
 
@@ -17,15 +16,9 @@ _OWN_FOLDER = f"tillhouse-{uuid4().hex}"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may do without."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-    return context.getCheckpointDir()
+    """The folder named by ``spark.checkpoint.dir``; if that is unset, one inside ``spark.sql.warehouse.dir``."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return folder.rstrip("/") if folder else f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
