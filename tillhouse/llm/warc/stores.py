@@ -1,0 +1,12 @@
+"""Reaching one of Spark's paths from a Python task."""
+
+import re
+
+from pyarrow import fs
+
+
+def locate(qualified_path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a path with a scheme, such as file, hdfs, s3a or gs, and the path within it."""
+    scheme, authority, path = re.fullmatch(r"([\w+.-]+):(?://([^/]*))?(/.*)", qualified_path, re.DOTALL).groups()
+    system, base = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority or ''}/")
+    return system, base.rstrip("/") + path
