@@ -184,7 +184,7 @@ def _gains_from_rare_pairs(losses: DataFrame, rare_counts: DataFrame, vocabulary
     own_uses = {"target": F.col("own_uses") * F.col("is_target").cast("int"), "background": F.col("own_uses")}
 
     def gain(model: str) -> Column:
-        nats = F.log1p((F.col(model) - own_uses[model]) / F.col(f"{model}_pseudo"))
+        nats = F.col("own_uses") * F.log1p((F.col(model) - own_uses[model]) / F.col(f"{model}_pseudo"))
         return F.sum(F.rint(nats / _NAT_STEP).cast("long")).alias(f"{model}_gain")
 
     return (
