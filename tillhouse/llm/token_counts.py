@@ -51,12 +51,16 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, batch_bytes: int = B
 
 
 def cut_before_spaces(texts: pa.Array, spaces: bytes) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts wherever one of ``spaces`` begins a run of white space. Returns the pieces and each text's first."""
+    """Cut texts wherever one of ``spaces`` begins a run of white space, unless it is their last byte.
+
+    Returns the pieces, and the number of each text's first.
+    """
     data, text_offsets = Ragged.from_texts(texts)
     narrow = np.frombuffer(_WIDE_SPACE.sub(lambda space: bytes(len(space[0])), data.tobytes()), np.uint8)
     is_cut = np.zeros(len(data) + 1, bool)
     for space in spaces:
         is_cut[1:-1] |= (narrow[1:] == space) & (narrow[:-1] > ord(" "))
+    is_cut[text_offsets - 1] = False
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
     pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
