@@ -1,8 +1,8 @@
 """The learned models against simple baselines, on what happened after the data that they saw."""
 
 from collections import Counter, defaultdict
-from datetime import timedelta
-from itertools import islice
+from datetime import date, timedelta
+from itertools import islice, pairwise
 
 import numpy as np
 import pytest
@@ -68,7 +68,7 @@ def test_recommendations_hit_more_often_than_best_sellers(models):
 def test_forecast_revenue_is_closer_than_carrying_on_at_the_past_rate(models):
     orders = models["fct_orders"].select("customer_id", "ordered_at", "revenue")
     forecasts = lifetime_value_forecast(orders, TRAINING_CUTOFF.date(), HORIZON).toArrow().to_pandas()
-    forecast = forecasts.set_index("customer_id").revenue_in_horizon.drop("cust_guest")
+    forecast = forecasts.set_index("customer_id").revenue_in_horizon
     orders = orders.toArrow().to_pandas()
 
     def revenue(start, span: timedelta):
@@ -76,5 +76,17 @@ def test_forecast_revenue_is_closer_than_carrying_on_at_the_past_rate(models):
         return within.groupby("customer_id").revenue.sum().reindex(forecast.index, fill_value=0)
 
     actual, past_rate = revenue(TRAINING_CUTOFF, HORIZON), revenue(TRAINING_CUTOFF - 3 * HORIZON, 3 * HORIZON) / 3
+    assert forecast["cust_guest"] == pytest.approx(actual["cust_guest"], rel=0.25)
+    forecast, actual, past_rate = (series.drop("cust_guest") for series in (forecast, actual, past_rate))
     assert forecast.sum() == pytest.approx(actual.sum(), rel=0.25)
     assert ((forecast - actual) ** 2).mean() < min(((past_rate - actual) ** 2).mean(), actual.var(ddof=0))
+
+
+def test_one_more_order_never_makes_a_forecast_jump(spark, models):
+    orders = models["fct_orders"].select("customer_id", "ordered_at", "revenue")
+    bursts = spark.range(5, 80).selectExpr("id", "explode(sequence(1, id))")
+    bursts = bursts.selectExpr("concat('burst ', id)", "timestamp_ntz'2026-02-28 12:00'", "double(50)")
+    forecasts = lifetime_value_forecast(orders.union(bursts), date(2026, 3, 1)).where("customer_id LIKE 'burst %'")
+    expected = [row.orders_in_horizon for row in forecasts.orderBy("past_orders").collect()]
+    assert all(1 / 2 < more / fewer < 2 for fewer, more in pairwise(expected))
+    assert all(1 < more / fewer < 1.1 for fewer, more in pairwise(expected[25:]))

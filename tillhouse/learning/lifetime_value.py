@@ -3,7 +3,8 @@
 A customer orders at a steady rate until, unobserved, they leave (Schmittlein, Morrison and Colombo,
 "Counting Your Customers", 1987). Customers differ in both rates. Here each belongs to one *type* on a
 fixed grid of rates; the shares of the types are learned, and a customer's own history then tells how
-likely each type is for them. Their order value is a credibility-weighted average (Bühlmann, 1967).
+likely each type is for them. The more orders they have, the further their rate moves from the type's to
+their own, even beyond the grid. Their order value is a credibility-weighted average (Bühlmann, 1967).
 
 Time is measured in the shop's trade, so that a busy day counts for more than a quiet one. Otherwise a
 seasonal peak would pass for a lasting rise in everyone's rate. The future runs at the last year's average pace.
@@ -29,8 +30,8 @@ YEAR = timedelta(days=365)
 YEARLY_DISCOUNT = 0.1
 # The types of customers: orders per year, and the yearly rate of leaving (one over the expected stay).
 TYPES = np.array([(2.0**power, leaving) for power in range(-1, 9) for leaving in (0.1, 0.3, 1, 3, 10, 30)])
-# From this many orders on, a customer's own rate is more exact than the grid, and may lie beyond it.
-ORDERS_FOR_OWN_RATE = 40
+# Within a type, order rates follow a gamma distribution of this shape: the type's rate counts as so many orders.
+TYPE_ORDERS = 10
 FITTING_STEPS = 200
 # For fitting, histories are pooled in cells of which this many span a factor of e.
 CELLS_PER_E = 4
@@ -45,13 +46,12 @@ def lifetime_value_forecast(fct_orders: DataFrame, today: date, horizon: timedel
     """
     histories = materialize(_histories(fct_orders, today))
     years_known = F.col("years_ordering") + F.col("years_silent")
-    own_rate = F.when(F.col("past_orders") >= ORDERS_FOR_OWN_RATE, F.try_divide(F.col("past_orders") - 1, years_known))
 
     def expected(if_active: Callable[[Column], Column]) -> Column:
         return _sum_over_types(lambda kind: kind["active_weight"] * if_active(kind)) / F.col("evidence")
 
     def orders_in(years: Callable[[Column], Column]) -> Column:
-        return expected(lambda kind: F.coalesce(own_rate, kind["ordering"]) * years(kind["leaving"]))
+        return expected(lambda kind: _order_rate(kind, years_known) * years(kind["leaving"]))
 
     forecasts = (
         _with_weighed_types(histories, _type_shares(histories))
@@ -116,6 +116,11 @@ def _sum_over_types(value: Callable[[Column], Column]) -> Column:
     return F.aggregate("types", F.lit(0.0), lambda total, kind: total + value(kind))
 
 
+def _order_rate(kind: Column, years: Column) -> Column:
+    """The expected orders per year of a customer of that type, whose repeat orders took so many years."""
+    return (TYPE_ORDERS + F.col("past_orders") - 1) / (TYPE_ORDERS / kind["ordering"] + years)
+
+
 def _with_weighed_types(histories: DataFrame, shares: np.ndarray) -> DataFrame:
     """Add the array ``types``, with each type's rates and two weights that share an arbitrary factor.
 
@@ -126,11 +131,12 @@ def _with_weighed_types(histories: DataFrame, shares: np.ndarray) -> DataFrame:
     types = F.arrays_zip(*(F.lit(np.ascontiguousarray(values)).alias(name) for name, values in columns.items()))
 
     def log_chance_until_last_order(kind: Column) -> Column:
-        repeats = (F.col("past_orders") - 1) * F.log(kind["ordering"])
-        return F.log(kind["share"]) + repeats - (kind["ordering"] + kind["leaving"]) * F.col("years_ordering")
+        repeats, years = F.col("past_orders") - 1, F.col("years_ordering")
+        waiting = (TYPE_ORDERS + repeats) * F.log1p(kind["ordering"] * years / TYPE_ORDERS)
+        return F.log(kind["share"]) + repeats * F.log(kind["ordering"]) - waiting - kind["leaving"] * years
 
     def weighed(kind: Column) -> Column:
-        either = kind["ordering"] + kind["leaving"]
+        either = _order_rate(kind, F.col("years_ordering")) + kind["leaving"]
         until_last_order = F.exp(log_chance_until_last_order(kind) - F.col("peak"))
         quietly_active = F.exp(-either * F.col("years_silent"))
         left = (1 - quietly_active) * kind["leaving"] / either
