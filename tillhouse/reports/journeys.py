@@ -64,7 +64,7 @@ def conversion_funnel(stg_events: DataFrame) -> DataFrame:
 
     A crawler's session is too long to sort in one place. So each step joins the events of its type to
     the sessions that got as far as the step before, and keeps the earliest that isn't too early.
-    ``stg_events`` is read once per step.
+    Each step is stored, so that it is joined once, and ``stg_events`` is read once per step.
     """
     reached = stg_events.groupBy("session_id").agg(
         first_known("acquisition_channel", *EVENT_ORDER).alias("acquisition_channel"),
@@ -74,7 +74,8 @@ def conversion_funnel(stg_events: DataFrame) -> DataFrame:
     for step in FUNNEL[1:]:
         attempts = stg_events.where(F.col("event_type") == step).select("session_id", "event_at")
         in_order = skew_safe_join(attempts, steps[-1], "session_id").where("event_at >= reached_at")
-        steps.append(in_order.groupBy("session_id", "acquisition_channel").agg(F.min("event_at").alias("reached_at")))
+        reached = in_order.groupBy("session_id", "acquisition_channel").agg(F.min("event_at").alias("reached_at"))
+        steps.append(materialize(reached))
 
     arrivals = reduce(DataFrame.union, (rows.withColumn("place", F.lit(place)) for place, rows in enumerate(steps)))
     counts = (F.expr(f"count(reached_at) FILTER (WHERE place = {place})") for place in range(len(FUNNEL)))

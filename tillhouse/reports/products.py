@@ -60,30 +60,31 @@ def category_trends(fct_orders: DataFrame, fct_order_items: DataFrame) -> DataFr
 
 
 def product_price_history(int_order_items_flattened: DataFrame) -> DataFrame:
-    """The periods in which each product sold at one price, with the units sold and the price before.
+    """The periods in which each product sold at a price, with the units sold at it and the price that began before.
 
-    A day's price is the one on most of its fulfilled lines, and of several the highest. The windows run
-    over one row per product and day.
+    A period lasts until a day on which the product sells, but not at that price. So periods overlap where
+    two prices were charged on one day. The windows run over one row per product, day and price.
     """
-    days = (
+    sales = (
         int_order_items_flattened.where(is_fulfilment())
         .dropna(subset=["product_id", "unit_price"])
         .groupBy("product_id", day_of("event_at").alias("day"), "unit_price")
-        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"))
-        .groupBy("product_id", "day")
-        .agg(F.max(F.struct("lines", "unit_price"))["unit_price"].alias("unit_price"), F.sum("units").alias("units"))
+        .agg(F.min("event_at").alias("first_sold_at"), F.sum("quantity").alias("units"))
+    )
+    product = Window.partitionBy("product_id")
+    days_with_sales, days_at_price = (
+        F.dense_rank().over(window.orderBy("day")) for window in (product, Window.partitionBy("product_id", "unit_price"))
     )
-    in_time = Window.partitionBy("product_id").orderBy("day")
     return (
-        days.withColumn("previous_price", F.lag("unit_price").over(in_time))
-        .withColumn("changes_so_far", F.count_if(F.col("unit_price") != F.col("previous_price")).over(in_time))
-        .groupBy("product_id", "changes_so_far", "unit_price")
+        sales.withColumn("days_at_other_prices", days_with_sales - days_at_price)
+        .groupBy("product_id", "unit_price", "days_at_other_prices")
         .agg(
             F.min("day").alias("first_day"),
             F.max("day").alias("last_day"),
             F.count("*").alias("days_with_sales"),
             F.sum("units").alias("units"),
-            F.min_by("previous_price", "day").alias("previous_price"),
+            F.min("first_sold_at").alias("first_sold_at"),
         )
-        .drop("changes_so_far")
+        .withColumn("previous_price", F.lag("unit_price").over(product.orderBy("first_sold_at", "unit_price")))
+        .drop("days_at_other_prices", "first_sold_at")
     )
