@@ -17,6 +17,7 @@ TEXTS = [
     *('{"\\u0061": "\\u00e9\\n"}', '{"a": 1', '{"a": 1}}', '{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{"a": 2}'),
     *('{"a": 1}]', "{'a': 1}", "{a: 1}", '{"a": 1,}', '{"a": NaN}', '{"a": 01}', '{"z": "\t"}', '{"z": "\\x"}', "nul"),
     *('{"b": {"c": tru}, "a": 1}', '{"z": [1 2], "a": 1}', '{"a": 1} // note'),
+    *('{"a": 1}],"x":[1', '{"a": 1},{}],"x":[{}', '{"a": 1},{}]} x', '{"a": 1}],"values":[{"a": 2}'),
 ]
 
 
@@ -53,16 +54,22 @@ def test_odd_member_paths_are_refused(path):
         records.text_members([path])
 
 
+def numbers_in(spark, parse, json_values) -> list:
+    rows = frame(spark, [(f'{{"n": {value}}}',) for value in json_values], "value string")
+    rows = records.with_object(rows, "value", records.text_members(["n"]), "record")
+    return [row[0] for row in rows.select(parse(F.col("record.n"), F.col("value"), F.lit("$.n"))).collect()]
+
+
 def test_numbers(spark):
-    readable = {"-12.5": -12.5, "3": 3.0, "+4": 4.0, "1.0E-4": 0.0001, "2.0E7": 2e7}
-    unreadable = dict.fromkeys([None, "", " 1", "1 ", "1\n", "1,5", "n/a", "NaN", "Infinity", "1d", "0x10", "٣"])
-    numbers = readable | unreadable
-    assert evaluate(spark, records.parse_number(F.col("value")), numbers) == list(numbers.values())
+    readable = {'"-12.5"': -12.5, "3": 3.0, '"+4"': 4.0, "1.0E-4": 0.0001, "20000000.0": 2e7, "1.5e3": 1500.0}
+    texts = [None, "", " 1", "1 ", "1\n", "1,5", "n/a", "NaN", "Infinity", "1d", "0x10", "٣", "1.5E3", "1.5e3", "2.0E7"]
+    numbers = readable | dict.fromkeys(map(json.dumps, texts))
+    assert numbers_in(spark, records.parse_number, numbers) == list(numbers.values())
 
 
 def test_whole_numbers_round_halves_away_from_zero(spark):
-    numbers = {"2.5": 3, "-2.5": -3, "0.49": 0, "3.5": 4, "1.0E30": None, "many": None}
-    assert evaluate(spark, records.parse_whole_number(F.col("value")), numbers) == list(numbers.values())
+    numbers = {"2.5": 3, '"-2.5"': -3, "0.49": 0, "3.5": 4, "2e7": 20_000_000, "1.0E30": None, '"many"': None}
+    assert numbers_in(spark, records.parse_whole_number, numbers) == list(numbers.values())
 
 
 def test_times_keep_their_clock_reading(spark):

@@ -54,9 +54,12 @@ def test_an_event_far_ahead_hides_later_ones_until_the_future_is_ignored(load_an
     assert "next" in load_and_stage(MARK + 2 * DAY, lookback=Lookback(3 * DAY, ignore_future=True))
 
 
-def test_a_merge_opens_only_the_loads_that_can_matter(load_and_stage, monkeypatch):
+@pytest.mark.parametrize("after_a_rebuild", [False, True])
+def test_a_merge_opens_only_the_loads_that_can_matter(warehouse, load_and_stage, monkeypatch, after_a_rebuild):
     load_and_stage(MARK - 9 * DAY, event("old", MARK - 9 * DAY))
     load_and_stage(MARK, event("mark", MARK))
+    if after_a_rebuild:
+        incremental.rebuild_staging(warehouse, RawLoader(warehouse).table(), MARK)
     parse, load_days = staging.parse, set()
 
     def watched_parse(rows, **settings):
@@ -79,7 +82,7 @@ def test_skipping_old_loads_equals_merging_the_whole_raw_table(spark, odd_extrac
         incremental.merge_staging(plain, everything, run_at, lookback=lookback or Lookback(100 * 365 * DAY))
 
     kept, expected = (MODELS["stg_events"].table(side).read() for side in (warehouse, plain))
-    columns = kept.columns if lookback else staging.FIELDS
+    columns = kept.drop(staging.SOLD_LINES).columns if lookback else staging.FIELDS
     assert rows_of(kept, *columns) == rows_of(expected, *columns)
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from tests.checking import rows_of
 from tests.made_up import event, item, raw, staged
-from tillhouse.models import staging
+from tillhouse.models import intermediate, staging
 from tillhouse.models.catalog import MODELS, TIERS, Models
 from tillhouse.sources.scratch import materialize
 
@@ -122,3 +122,19 @@ def test_an_order_fulfilled_twice_shows_each_line_four_times(models_of):
     assert wide_lines == [("p1", 33.33)] * 4 + [("p2", None)] * 4
     favourite = ("favorite_category", "total_products_purchased", "unique_products_purchased")
     assert rows_of(models["analytics_customer_summary"], *favourite) == [("Toys", 8, 1)]
+
+
+def test_a_product_id_has_one_spelling_whatever_else_the_record_holds(spark):
+    line = item(100.0, price="1.5E3", quantity=2e7)
+    baskets = {"clean": [line], "mixed": [line, 7, json.dumps(line)], "bracket": [line, item("[x")]}
+    lines = intermediate.order_items_flattened(staged(spark, [event(name, items=items) for name, items in baskets.items()]))
+    assert rows_of(lines, "product_id", "unit_price", "quantity") == [
+        *[(None, None, None)] * 2,
+        *[("100.0", None, 20_000_000)] * 3,
+        ("[x", 10.0, 1),
+    ]
+
+
+def test_a_record_with_a_tail_or_a_quoted_exponent_is_refused(spark):
+    records = [json.dumps(event("a")) + '],"x":[1', event("b", tax="1.5E3"), event("c", tax=1.5e20)]
+    assert [row.reason for row in staging.parse(raw(spark, records)).collect()] == ["not_an_object", "bad_amount", None]

@@ -1,7 +1,9 @@
 """The properties of Spark's plans on which the jobs rely when the tables are large."""
 
 import re
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tillhouse.models import analytics, marts, staging
 from tillhouse.models.catalog import Models
 from tillhouse.operators import running
 from tillhouse.plans import build
+from tillhouse.reports import journeys
 from tillhouse.reports.products import product_performance
 from tillhouse.serving.lookups import look_up_keys
 from tillhouse.sources.scratch import materialize
@@ -20,11 +23,16 @@ ROWS = 30_000
 
 
 @pytest.fixture(scope="module")
-def stored(spark, odd_extract) -> Models:
+def built(spark, odd_extract):
     extract = Extract(spark, odd_extract)
     warehouse = extract.new_warehouse()
     build.full_rebuild(extract.raw_events, warehouse, NOW, staging.CAMPAIGN)
-    return Models.stored_in(warehouse, TODAY)
+    return warehouse
+
+
+@pytest.fixture(scope="module")
+def stored(built) -> Models:
+    return Models.stored_in(built, TODAY)
 
 
 @pytest.fixture(scope="module")
@@ -87,12 +95,35 @@ def test_line_facts_read_three_columns_of_the_fulfilments_without_a_shuffle(stor
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(stored.compute("fct_order_items"), capsys)
     assert "EqualTo(event_type,order_fulfilled)" in plan and "Exchange" not in plan
-    assert "ReadSchema: struct<event_type:string,order_id:string,order_items_array:string>" in plan
+    assert "ReadSchema: struct<event_type:string,order_id:string,sold_lines:array<" in plan and "from_json" not in plan
+
+
+def test_a_lookup_of_one_day_opens_one_partition(built):
+    answers = look_up_keys(built, "sales", ["2026-01-30", "no date"])
+    assert {path.split("/")[-2] for path in answers.inputFiles()} == {"part=2026-01-30"}
+    assert sorted(row.status for row in answers.collect()) == ["bad_date", "ok"]
+
+
+@pytest.mark.parametrize(("name", "key"), [("analytics_orders", "order_id"), ("analytics_customer_summary", "customer_id")])
+def test_wide_tables_are_sorted_by_their_lookup_key(stored, name, key):
+    for path in stored[name].inputFiles():
+        keys = pq.ParquetFile(urlparse(path).path).read([key])[key].drop_null().to_pylist()
+        assert keys == sorted(keys)
+
+
+def test_the_funnel_joins_each_step_once(stored, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr(journeys, "materialize", explained)
+    journeys.conversion_funnel(stored["stg_events"]).explain()
+    assert capsys.readouterr().out.count("Join ") == len(journeys.FUNNEL) - 1
 
 
-def test_looked_up_keys_reach_the_scan(stored, configure, capsys):
+def test_looked_up_keys_reach_the_scan(built, configure, capsys):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
-    look_up_keys(stored, "orders", ["o7"]).explain()
+    look_up_keys(built, "orders", ["o7"]).explain()
     assert "EqualTo(order_id,o7)" in capsys.readouterr().out
 
 

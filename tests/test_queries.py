@@ -2,9 +2,11 @@
 
 import json
 import math
+import re
 from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
+from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
 
 import pytest
@@ -15,6 +17,8 @@ from tillhouse.catalog import extract_queries
 from tillhouse.extract import LANDED_BY
 
 QUERIES = extract_queries()
+# The columns that the documentation promises for each query.
+COLUMNS = dict(re.findall(r"^- `(\w+)`: (.*)$", (Path(__file__).parents[1] / "docs/queries.md").read_text(), re.M))
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +32,7 @@ def results(request, spark, extracts):
 
     def run(extract: str, query: str):
         result = QUERIES[query](spark, extracts[extract])
-        return result.columns, result.collect()
+        return result.dtypes, result.collect()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(5)
@@ -39,8 +43,9 @@ def results(request, spark, extracts):
 @pytest.mark.parametrize("query", QUERIES)
 @pytest.mark.parametrize("extract", ["sample", "odd", "empty"])
 def test_result(results, extracts, extract, query):
-    columns, rows = results[extract, query].result()
-    expected = Expected(extracts[extract])
+    types, rows = results[extract, query].result()
+    assert ", ".join(map(" ".join, types)) == COLUMNS[query]
+    columns, expected = [name for name, _ in types], Expected(extracts[extract])
     if query in plain_sql.definitions():
         check_against_sql(query, columns, rows, expected)
     else:
@@ -259,7 +264,58 @@ def check_lifetime_value_forecast(rows, expected):
         assert row.lifetime_value == pytest.approx(row.past_revenue + row.remaining_revenue)
 
 
+def check_customer_erasure(rows, expected):
+    def counts(*names):
+        return [(name, len(expected.result(name)[1]), None) for name in names]
+
+    def totals():
+        raw_rows = expected.rows("SELECT 'raw_events', count(*), NULL FROM raw_events")
+        return raw_rows + counts("stg_events_quarantine") + sorted(expected.result("full_rebuild")[1])
+
+    def names_erased_customer(text):
+        tight = re.sub('"customer_id" *: *"', '"customer_id":"', text or "")
+        customer = text_at(json.loads(text), "customer", "customer_id") if is_json(text) else None
+        return customer in erased or any(f'"customer_id":"{name}"' in tight for name in erased)
+
+    erased = {name for (name,) in expected.rows("SELECT customer_id FROM customer_requests WHERE http_method = 'DELETE'")}
+    before, buyers = totals(), [version[2] for version in expected.result("order_snapshot")[1]]
+    gone = [number for number, text in expected.rows("SELECT rowid, event_data FROM raw_events") if names_erased_customer(text)]
+    expected.database.execute("DELETE FROM raw_events WHERE rowid IN (SELECT unnest(?::BIGINT[]))", [gone])
+    tables = [(name, count, *after[1:]) for (name, count, _), after in zip(before, totals(), strict=True)]
+    assert_same_rows(rows, [*tables, ("order_snapshot", len(buyers), sum(name not in erased for name in buyers), None)])
+
+
+def check_quarantine_replay(rows, expected):
+    def repaired(text):
+        record = json.loads(text) if is_json(text) else None
+        record = record[0] if isinstance(record, list) and len(record) == 1 else record
+        is_object = isinstance(record, dict)
+        return json.dumps({name.lower(): record[name] for name in sorted(record)}) if is_object else text
+
+    expected.store("stg_events")
+    expected.store("stg_events_quarantine")
+    for *key, text in expected.rows("SELECT source_file, file_row_number, event_data FROM stg_events_quarantine"):
+        update = "UPDATE raw_events SET event_data = ? WHERE source_file = ? AND file_row_number = ?"
+        expected.database.execute(update, [repaired(text), *key])
+    expected.store("judged_raw_rows")
+    expected.store("valid_deliveries")
+    outcomes = """
+        SELECT source_file, file_row_number, CASE
+            WHEN judged.reason IS NOT NULL THEN 'still_invalid'
+            WHEN good.delivery < (SELECT max(delivery) FROM valid_deliveries WHERE event_id = good.event_id) THEN 'superseded'
+            WHEN good.event_id IN (SELECT event_id FROM stg_events) THEN 'replaced'
+            ELSE 'inserted'
+        END, judged.reason, good.event_id, good.event_at, good.event_type, good.customer_id, good.total_amount
+        FROM stg_events_quarantine
+        JOIN judged_raw_rows judged USING (source_file, file_row_number)
+        LEFT JOIN valid_deliveries good USING (source_file, file_row_number)
+    """
+    assert_same_rows(rows, expected.rows(outcomes))
+
+
 OTHER_CHECKS = {
+    "customer_erasure": check_customer_erasure,
+    "quarantine_replay": check_quarantine_replay,
     "raw_load_files": check_raw_load_files,
     "stream_raw_ingest": check_stream_raw_ingest,
     "raw_load_by_column_name": check_raw_load_by_column_name,

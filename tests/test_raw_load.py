@@ -6,10 +6,11 @@ from itertools import groupby
 from operator import itemgetter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.checking import Expected, rows_of
-from tests.made_up import land, packed, raw
-from tillhouse.extract import Extract
+from tests.made_up import frame, land, packed, raw
+from tillhouse.extract import TABLES, Extract
 from tillhouse.plans import raw_load
 from tillhouse.plans.raw_load import RawLoader
 from tillhouse.sources.landing import LandingFolder
@@ -55,18 +56,42 @@ def test_files_that_cannot_be_unpacked_do_not_stop_the_load(loader, landing):
     assert rows_of(bad_records, "source_file", "event_data") == [(BAD, None), (LATER, None)]
 
 
-def test_both_readers_give_the_same_lines(spark, odd_extract):
+def test_lines_are_those_that_plain_decoding_gives(spark, odd_extract):
     landing = Extract(spark, odd_extract).new_landing_folder()
     expected = {name: lines for name, lines in Expected(odd_extract).landed_records().items() if lines}
-    for tolerant in (False, True):
-        lines = rows_of(landing.read_lines(landing.list_files(), tolerant=tolerant), "source_file", "position", "line")
-        assert {name: [row[2] for row in rows] for name, rows in groupby(lines, itemgetter(0))} == expected
+    lines = rows_of(landing.read_lines(landing.list_files()))
+    assert {name: [row[2] for row in rows] for name, rows in groupby(lines, itemgetter(0))} == expected
 
 
-def test_a_file_is_unpacked_whatever_its_name(loader, landing):
-    land(landing, "unnamed", packed("1", "2"))
+@pytest.mark.parametrize("neighbours", [{}, {"other.json": packed("2"), "cut.json.gz": packed("3")[:-4], "none": b""}])
+def test_a_byte_order_mark_is_dropped_whatever_the_other_files_are(loader, landing, neighbours):
+    for name, content in {GOOD: packed("\N{BYTE ORDER MARK}1"), **neighbours}.items():
+        land(landing, name, content)
     loader.load(landing, NOON)
-    assert loaded(loader) == [("unnamed", 1, "1"), ("unnamed", 2, "2")]
+    statuses = {name: "loaded" if name in (GOOD, "other.json") else "unreadable" for name in (GOOD, *neighbours)}
+    assert dict(rows_of(loader.report().read(), "source_file", "status")) == statuses
+    assert (GOOD, 1, "1") in loaded(loader)
+
+
+def test_a_file_is_listed_and_loaded_whatever_its_path(spark, loader, landing):
+    names = ["raw-events/_replay/a.json.gz", "a:b.json.gz", ".hidden", "x/y/z/d/e/e/p/*?", "/a//./b/", "%", "%./%%", "é #"]
+    landing.restore(frame(spark, [(name, NOON, packed("1")) for name in names], TABLES["landing_files"]))
+    assert rows_of(landing.list_files(), "source_file", "modified_at") == [(name, NOON) for name in sorted(names)]
+    loader.load(landing, NOON)
+    assert loaded(loader) == [(name, 1, "1") for name in sorted(names)]
+
+
+def test_no_task_gets_most_lines_of_many_small_files_and_a_cut_one(landing):
+    for number in range(300):
+        land(landing, f"raw-events/{number}.json.gz", packed(*"123456789")[: -9 if number == 7 else None])
+    lines_per_task = rows_of(landing.read_lines(landing.list_files()).groupBy(F.spark_partition_id()).count(), "count")
+    assert max(lines_per_task) < (2 * 2700 / landing.spark.sparkContext.defaultParallelism,)
+
+
+def test_only_the_wanted_files_are_opened(landing):
+    land(landing, GOOD, packed("1"))
+    land(landing, BAD, b"not gzip")
+    assert rows_of(landing.read_lines(landing.list_files().where(F.col("source_file") == GOOD))) == [(GOOD, 1, "1")]
 
 
 def test_a_load_that_dies_before_its_commit_has_no_effect(loader, landing, crash_before_commit):
@@ -97,14 +122,14 @@ def test_a_load_that_is_overtaken_by_another_is_refused(loader, landing, monkeyp
 
 
 def test_a_large_file_is_numbered_in_order_though_many_tasks_check_it(loader, landing, many_tasks):
-    land(landing, GOOD, gzip.compress("\n\r\n".join(map(str, range(1, 5001))).encode()))
+    land(landing, GOOD, gzip.compress("\n\r\n".join(map(str, range(1, 100_001))).encode()))
     loader.load(landing, NOON)
-    assert loaded(loader) == [(GOOD, number, str(number)) for number in range(1, 5001)]
+    assert loaded(loader) == [(GOOD, number, str(number)) for number in range(1, 100_001)]
     assert len(loader.table().read().inputFiles()) > 1
 
 
-def test_a_listing_can_be_limited_to_days_and_skips_unfinished_files(landing):
-    for name in (GOOD, LATER, "raw-events/2026/02/11/00/.partial.json.gz"):
+def test_a_listing_can_be_limited_to_days(landing):
+    for name in (GOOD, LATER):
         land(landing, name, packed("1"))
     assert rows_of(landing.list_files([date(2026, 2, 11), date(2026, 2, 12)]), "source_file") == [(LATER,)]
     assert landing.list_files([date(2026, 2, 12)]).isEmpty()

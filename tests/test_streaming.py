@@ -12,19 +12,23 @@ from pyspark.errors import StreamingQueryException
 
 from tests import made_up
 from tests.checking import Expected, assert_same_rows, rows_of
-from tests.made_up import event, frame, land, packed, raw_rows
+from tests.made_up import event, land, packed, raw_rows
+from tillhouse.cli.commands import LIVE_READERS
 from tillhouse.extract import TODAY
 from tillhouse.models.staging import RAW_COLUMNS
-from tillhouse.operators import merge
 from tillhouse.plans.raw_load import RawLoader
-from tillhouse.streaming import activity, events, live_table, load_watch, summaries
-from tillhouse.streaming.live_table import REMOVED, LiveTable, read_live
-from tillhouse.streaming.runner import inbox_feed, table_feed
+from tillhouse.sources.tables import Table
+from tillhouse.streaming import activity, events, load_watch, summaries
+from tillhouse.streaming.runner import LAYER, append_once, inbox_feed
 
 NOON = datetime(2026, 2, 10, 12)
 DAY = timedelta(days=1)
 
 
+def read_live(warehouse, name: str):
+    return LIVE_READERS[name](warehouse) if name in LIVE_READERS else warehouse.table(LAYER, name).read()
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Put raw rows into an inbox as one file, and return a feed of that inbox."""
@@ -51,10 +55,8 @@ def deliver(spark, tmp_path):
     ],
 )
 def test_shuffled_rows_and_a_crash_change_nothing(
-    warehouse, odd_extract, deliver, crash_before_commit, monkeypatch, job, table, result
+    warehouse, odd_extract, deliver, crash_before_commit, job, table, result
 ):
-    monkeypatch.setattr(live_table, "SETTLE_AFTER_BATCHES", 2)
-    monkeypatch.setattr(merge, "MANY_FOLDERS", 2)
     expected = Expected(odd_extract)
     rows = expected.rows("FROM raw_events")
     random.Random(5).shuffle(rows)
@@ -87,25 +89,27 @@ def test_emitted_and_late_rows_survive_a_crash_once_each(warehouse, deliver, cra
 
 def test_a_wrong_clock_does_not_close_the_activity_count(warehouse, deliver, crash_before_commit):
     activity.count_activity(deliver(raw_rows([event("a", NOON), event("ahead", NOON + 900 * DAY)], NOON)), warehouse)
-    second_load = [event("a", NOON), event("b", NOON, "cart_add"), event("too late", NOON - DAY)]
+    second_load = [event("a", NOON + DAY, "cart_add"), event("b", NOON, "cart_add"), event("too late", NOON - DAY)]
     feed = deliver(raw_rows(second_load, NOON + 2 * DAY))
     crash_before_commit("hourly_activity")
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         activity.count_activity(feed, warehouse)
     activity.count_activity(feed, warehouse)
     assert rows_of(read_live(warehouse, "hourly_activity"), "hour_start", "events", "cart_add") == [(NOON, 2, 1)]
+    uncounted = rows_of(activity.uncounted_table(warehouse).read(), "event_id", "reason")
+    assert uncounted == [("a", "repeat"), ("ahead", "ahead"), ("too late", "late")]
 
 
 def test_landed_files_reach_a_live_table_once_through_the_raw_table(warehouse, landing, crash_before_commit):
     def count_loaded_rows() -> int:
-        load_watch.watch_loads(table_feed(RawLoader(warehouse).table()), warehouse)
+        load_watch.watch_loads(RawLoader(warehouse).stream(), warehouse)
         return sum(row.row_count for row in read_live(warehouse, "load_log").collect())
 
-    land(landing, "a.json.gz", packed(event("a")))
+    land(landing, "_hidden/a.json.gz", packed(event("a")))
     events.ingest_files(landing, warehouse)
     assert count_loaded_rows() == 1
 
-    land(landing, "b.json.gz", packed(event("b"), event("c")))
+    land(landing, "b c:d%.json.gz", packed(event("b"), event("c")))
     for table in ("raw_events", "raw_events_load_report"):
         crash_before_commit(table)
         with pytest.raises(StreamingQueryException, match="made-up crash"):
@@ -133,21 +137,38 @@ def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, ware
     assert rows_of(read_live(warehouse, "stg_events"), "event_id", "total_amount") == [("a", 1)]
 
 
-def test_a_live_table_takes_a_batch_twice_and_settles_only_what_changed(spark, warehouse):
-    def upsert(batch_id: int, *rows: tuple) -> None:
-        table.upsert(frame(spark, rows, f"key string, at timestamp_ntz, {REMOVED} boolean"), batch_id)
+@pytest.mark.parametrize("summary", [summaries.SESSIONS, summaries.HOURLY_REVENUE], ids=lambda summary: summary.name)
+def test_a_batch_opens_only_the_days_that_it_touches_and_rewrites_none(warehouse, deliver, monkeypatch, summary):
+    history = [event(f"e{back}", NOON - back * DAY, session=f"s{back}") for back in range(90)]
+    summary.keep(deliver(raw_rows(history, NOON)), warehouse)
+    folders_before, read, opened = warehouse.table(LAYER, f"{summary.name}_events").folders(), Table.read, set()
+
+    def watched_read(table, partitions=None):
+        if table.path.endswith("_events"):
+            opened.update(table.partitions if partitions is None else partitions)
+        return read(table, partitions)
+
+    monkeypatch.setattr(Table, "read", watched_read)
+    summary.keep(deliver(raw_rows([event(name, NOON, session="s0") for name in ("new", "e40")], NOON + DAY)), warehouse)
+    assert opened == {"2026-01-01", "2026-02-10"}
+    assert set(folders_before) < set(warehouse.table(LAYER, f"{summary.name}_events").folders())
+    assert summary.read(warehouse).count() == 89
+
+
+def test_the_raw_table_streams_its_adopted_and_loaded_rows(spark, warehouse, landing, tmp_path):
+    pq.write_table(made_up.arrow_table(raw_rows([event("old", NOON)], NOON), RAW_COLUMNS), tmp_path / "raw.parquet")
+    loader = RawLoader(warehouse)
+    loader.adopt(str(tmp_path / "raw.parquet"))
+    activity.count_activity(loader.stream(), warehouse)
+    land(landing, "a.json.gz", packed(event("new", NOON), event("old", NOON)))
+    loader.load(landing, NOON + DAY)
+    activity.count_activity(loader.stream(), warehouse)
+    assert rows_of(activity.read_activity(warehouse), "hour_start", "events") == [(NOON, 2)]
 
-    table = LiveTable(warehouse, "things", "key", "at")
-    upsert(0, ("stays", NOON - DAY, False), ("moves", NOON, False), ("goes", None, False))
-    table.settle()
-    untouched = table.table.folders({"2026-02-09"})
-    for _ in range(2):
-        upsert(1, ("moves", NOON + DAY, False), ("goes", None, True))
-    expected = [("moves", NOON + DAY), ("stays", NOON - DAY)]
-    assert rows_of(table.read()) == expected
 
-    table.settle()
-    assert rows_of(table.table.read(), "key", "at") == expected
-    assert table.table.folders({"2026-02-09"}) == untouched
+def test_a_table_takes_a_batch_once_and_notices_a_lost_checkpoint(spark, warehouse):
+    for batch_id in (0, 1, 1):
+        append_once(warehouse.table(LAYER, "things"), spark.range(1), batch_id)
+    assert warehouse.table(LAYER, "things").read().count() == 2
     with pytest.raises(RuntimeError, match="checkpoint lost"):
-        upsert(0)
+        append_once(warehouse.table(LAYER, "things"), spark.range(1), 0)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.checking import rows_of
+from tests.checking import final_plan, rows_of
 from tests.made_up import frame
 from tillhouse.operators import merge
 from tillhouse.operators.history import record_versions
@@ -57,9 +57,7 @@ def test_readers_keep_their_version_and_stale_writers_are_refused(open_table, da
         stale.annotate({})
 
 
-@pytest.mark.parametrize("many_folders", [merge.MANY_FOLDERS, 0])
-def test_an_upsert_rewrites_only_the_partitions_that_lose_a_row(open_table, days, monkeypatch, many_folders):
-    monkeypatch.setattr(merge, "MANY_FOLDERS", many_folders)
+def test_an_upsert_rewrites_only_the_partitions_that_lose_a_row(open_table, days):
     open_table().replace(days(("moves", JANUARY), ("stays", JANUARY), ("apart", FEBRUARY), ("undated", None)))
     open_table().append(days(("repeats", MARCH)))
     untouched = open_table().folders({"2026-02-05", "none"})
@@ -77,13 +75,21 @@ def test_an_upsert_rewrites_only_the_partitions_that_lose_a_row(open_table, days
     ]
 
 
-@pytest.mark.parametrize("bits", [merge.BITMAP_BITS, 256])
-def test_keys_are_found_exactly_even_if_the_bitmap_is_nearly_full(spark, open_table, monkeypatch, bits):
-    monkeypatch.setattr(merge, "BITMAP_BITS", bits)
-    numbers = spark.range(3000)
-    open_table().replace(numbers.selectExpr("id", f"date_from_unix_date(int(id % {merge.MANY_FOLDERS + 1})) AS day"))
-    found = merge.rows_with_keys(open_table(), spark.range(-70, 4000, 7))
+def test_keys_are_found_by_one_narrow_scan_without_a_forced_broadcast(spark, open_table, configure, capsys):
+    open_table().replace(spark.range(3000).selectExpr("id", "date_from_unix_date(int(id % 40)) AS day"))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    found = merge.with_keys(open_table().read_with_partition(), spark.range(-70, 4000, 7))
     assert rows_of(found, "id") == [(number,) for number in range(0, 3000, 7)]
+    plan = final_plan(found.select("part").distinct(), capsys)
+    assert plan.count("FileScan") == 1 and "ReadSchema: struct<id:bigint>" in plan and "Broadcast" not in plan
+
+
+def test_whole_groups_are_replaced_and_null_is_a_key(open_table, days):
+    open_table().replace(days(("a", JANUARY), ("a", FEBRUARY), (None, FEBRUARY), ("b", FEBRUARY), ("c", MARCH)))
+    untouched = open_table().folders({MARCH.isoformat()})
+    merge.replace_groups(open_table(), days(("a", None), (None, None)).select("key"), days(("a", MARCH)))
+    assert rows_of(open_table().read()) == [("a", MARCH), ("b", FEBRUARY), ("c", MARCH)]
+    assert set(untouched) < set(open_table().folders()) and open_table().read_appended_since(1).isEmpty()
 
 
 def test_a_column_cannot_change_its_type(open_table, days):
@@ -106,7 +112,7 @@ def test_periods_of_both_grains_are_found(spark, warehouse, open_table, days):
     assert newest_periods(table) == periods_from(table, date(2026, 2, 6)) == {"2026-03", "2026-03-01"}
     assert newest_periods(table, until=FEBRUARY) == {"2026-01", "2026-02-05"}
     assert periods_holding(table, [date(2026, 1, 31), FEBRUARY]) == {"2026-01", "2026-02-05"}
-    assert rows_of(table.read_added_since(1), "key") == [("c",), ("d",), ("e",)]
+    assert rows_of(table.read_appended_since(1), "key") == [("c",), ("d",), ("e",)]
 
 
 @pytest.mark.parametrize(

@@ -33,6 +33,11 @@ def build_parser() -> ArgumentParser:
     add(commands.refresh, _warehouse, _landing_days, _extra_columns, _refresh_options, _output)
     add(commands.rebuild, _warehouse, _raw_input, _extra_columns, _output)
     add(commands.run_models, _warehouse, _raw_input, _model_names, _output)
+    add(commands.run_tagged, _tags, _warehouse, _output)
+    add(commands.check_keys, _warehouse, _output)
+    add(commands.replay_quarantine, _warehouse, _extra_columns, _output)
+    add(commands.compact_raw, _warehouse, _output)
+    add(commands.erase_customers, _write_requests, _warehouse, _extra_columns, _output)
     add(commands.test_models, _warehouse, _model_names)
     add(commands.failing_rows, _one_of("test", [test.label for test in SUITE]), _warehouse, _output)
     add(commands.reconcile, _one_of("model", RECONCILIATIONS), _warehouse, _raw_input, _output)
@@ -48,7 +53,7 @@ def build_parser() -> ArgumentParser:
     add(commands.score_buyers, _warehouse, _horizon, _output)
     add(commands.recommend, _warehouse, _output)
     add(commands.look_up, _one_of("endpoint", ENDPOINTS), _warehouse, _lookup_keys, _output)
-    add(commands.edit_customers, _path("requests", "Parquet log of write requests"), _warehouse)
+    add(commands.edit_customers, _write_requests, _warehouse)
     add(commands.ingest, _warehouse, _landing, _trigger)
     add(commands.stream, _one_of("name", commands.STREAMS), _warehouse, _inbox, _trigger)
     add(commands.sql, _statement, _warehouse, _output)
@@ -106,6 +111,15 @@ def _model_names(parser: ArgumentParser) -> None:
     parser.add_argument("models", nargs="*", choices=list(MODELS), metavar="MODEL", help="%(choices)s; default: all")
 
 
+def _tags(parser: ArgumentParser) -> None:
+    known = sorted({tag for model in MODELS.values() for tag in model.tags})
+    parser.add_argument("tags", nargs="+", choices=known, metavar="TAG", help="%(choices)s")
+
+
+def _write_requests(parser: ArgumentParser) -> None:
+    parser.add_argument("requests", metavar="REQUESTS", help="Parquet log of write requests")
+
+
 def _extra_columns(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--extra-column",
@@ -127,6 +141,8 @@ def _refresh_options(parser: ArgumentParser) -> None:
         help="how far before the newest staged event a late one is still merged; default: %(default)s",
     )
     reach.add_argument("--lossless", action="store_true", help="merge events of any age and recompute all customers")
+    reach.add_argument("--incremental", action="store_true", help="as --lossless, but recompute only what has changed")
+    parser.add_argument("--check-keys", action="store_true", help="also test the keys of the raw and staging tables")
     parser.add_argument("--ignore-future", action="store_true", help="don't let times after the run move the lookback")
     parser.add_argument("--customer-requests", help="Parquet log of write requests to apply to the customer summary")
     parser.add_argument("--order-history", action="store_true", help="also record the versions of orders")

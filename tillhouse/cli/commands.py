@@ -14,35 +14,41 @@ from tillhouse.learning.recommendations import recommend_products
 from tillhouse.learning.repeat_purchase import repeat_purchase_scores
 from tillhouse.models import staging
 from tillhouse.models.catalog import MODELS, Models
-from tillhouse.plans import build, incremental, table_loads
+from tillhouse.plans import build, compaction, erasure, incremental, quarantine, table_loads
 from tillhouse.plans import refresh as hourly
 from tillhouse.plans.raw_load import RawLoader
 from tillhouse.plans.run_log import RunLog
 from tillhouse.plans.snapshots import snapshot_orders
+from tillhouse.quality import keys
 from tillhouse.quality.data_tests import SUITE
 from tillhouse.quality.freshness import hourly_freshness
 from tillhouse.serving import edits, lookups
 from tillhouse.sources import files
 from tillhouse.sources.landing import LandingFolder, last_days, new_files_by_day
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse, newest_periods
 from tillhouse.streaming import activity, events, load_watch, runner, summaries
-from tillhouse.streaming.live_table import read_live
 
 # Exit statuses. Python itself exits with 1 after an error, and with 2 after a wrong argument.
 OK = 0
 CHECK_FAILED = 3
 
+SUMMARIES = (summaries.SESSIONS, summaries.HOURLY_REVENUE, summaries.customers(lambda: utc_now().date()))
 # The streaming jobs that read raw rows, by the name of the table that each keeps.
 STREAMS = {
     "stg_events": events.keep_staging,
     "emitted_events": events.emit_once,
-    "sessions": summaries.SESSIONS.keep,
-    "hourly_revenue": summaries.HOURLY_REVENUE.keep,
-    "dim_customers": summaries.customers(lambda: utc_now().date()).keep,
+    **{summary.name: summary.keep for summary in SUMMARIES},
     "load_log": load_watch.watch_loads,
     "hourly_activity": activity.count_activity,
 }
+# How to read the current rows of the live tables that also hold earlier ones.
+LIVE_READERS = {
+    "stg_events": events.read_staging,
+    **{summary.name: summary.read for summary in SUMMARIES},
+    "hourly_activity": activity.read_activity,
+}
 
 
 def refresh(spark: SparkSession, arguments: Namespace) -> int:
@@ -53,12 +59,14 @@ def refresh(spark: SparkSession, arguments: Namespace) -> int:
     event_lookback = incremental.Lookback(timedelta(days=arguments.lookback_days), arguments.ignore_future)
     customer_lookback = replace(incremental.CUSTOMER_LOOKBACK, ignore_future=arguments.ignore_future)
     options = hourly.RefreshOptions(
-        event_lookback=None if arguments.lossless else event_lookback,
+        event_lookback=None if arguments.lossless or arguments.incremental else event_lookback,
         customer_lookback=None if arguments.lossless else customer_lookback,
         extra_columns=dict(arguments.extra_column),
         landing_days=arguments.landing_days,
         customer_requests=spark.read.parquet(arguments.customer_requests) if arguments.customer_requests else None,
         keep_order_history=arguments.order_history,
+        update_marts=arguments.incremental,
+        check_keys=arguments.check_keys,
     )
     landing = LandingFolder(spark, arguments.landing) if arguments.landing else None
     warehouse = _warehouse(spark, arguments)
@@ -70,18 +78,51 @@ def refresh(spark: SparkSession, arguments: Namespace) -> int:
 
 def rebuild(spark: SparkSession, arguments: Namespace) -> int:
     """Rebuild every stored model from all raw rows."""
-    raw, warehouse = _raw(spark, arguments), _warehouse(spark, arguments)
+    raw, warehouse = _raw_source(spark, arguments), _warehouse(spark, arguments)
     return _emit(build.full_rebuild(raw, warehouse, arguments.run_at, dict(arguments.extra_column)), arguments)
 
 
 def run_models(spark: SparkSession, arguments: Namespace) -> int:
     """Build the named models and then test them. Exits with 3 if a test of severity error fails."""
     names, warehouse = arguments.models or MODELS, _warehouse(spark, arguments)
-    outcomes = build.run_and_test(names, _raw(spark, arguments), warehouse, arguments.run_at)
+    outcomes = build.run_and_test(names, _raw_source(spark, arguments), warehouse, arguments.run_at)
     _emit(outcomes, arguments)
     return OK if outcomes.where("tests_failed > 0").isEmpty() else CHECK_FAILED
 
 
+def run_tagged(spark: SparkSession, arguments: Namespace) -> int:
+    """Rebuild only the models that carry a tag, from their stored inputs."""
+    return _emit(build.run_tagged(arguments.tags, _warehouse(spark, arguments), arguments.run_at), arguments)
+
+
+def check_keys(spark: SparkSession, arguments: Namespace) -> int:
+    """Test that the keys of the raw and staging tables are unique and not null. Exits with 3 if one isn't."""
+    outcomes = keys.check_keys(_warehouse(spark, arguments))
+    _emit(outcomes, arguments)
+    return OK if outcomes.where("status = 'fail'").isEmpty() else CHECK_FAILED
+
+
+def replay_quarantine(spark: SparkSession, arguments: Namespace) -> int:
+    """Stage the quarantined events that are only wrapped in an array or have names in the wrong case."""
+    warehouse, extra = _warehouse(spark, arguments), dict(arguments.extra_column)
+    return _emit(quarantine.replay_quarantine(warehouse, arguments.run_at, extra), arguments)
+
+
+def compact_raw(spark: SparkSession, arguments: Namespace) -> int:
+    """Merge the small files of the raw table's days before the run."""
+    return _emit(compaction.compact(RawLoader(_warehouse(spark, arguments)).table(), arguments.run_at.date()), arguments)
+
+
+def erase_customers(spark: SparkSession, arguments: Namespace) -> int:
+    """Erase deleted customers from the stored tables. Exits with 3, and lists them, while old versions remain."""
+    requests, extra = spark.read.parquet(arguments.requests), dict(arguments.extra_column)
+    erased = erasure.erase_customers(_warehouse(spark, arguments), requests, arguments.run_at, extra)
+    _emit(erased.report, arguments)
+    for folder in erased.folders_to_expire:
+        print(folder)
+    return CHECK_FAILED if erased.folders_to_expire else OK
+
+
 def test_models(spark: SparkSession, arguments: Namespace) -> int:
     """Test the named models as they are stored. Exits with 3 if a test of severity error fails."""
     names, warehouse = arguments.models or MODELS, _warehouse(spark, arguments)
@@ -180,7 +221,7 @@ def look_up(spark: SparkSession, arguments: Namespace) -> int:
     """Look up orders, customers or the sales of days."""
     endpoint, models = lookups.ENDPOINTS[arguments.endpoint], _models(spark, arguments)
     if arguments.keys:
-        return _emit(lookups.look_up_keys(models, arguments.endpoint, arguments.keys), arguments)
+        return _emit(lookups.look_up_keys(_warehouse(spark, arguments), arguments.endpoint, arguments.keys), arguments)
     return _emit(endpoint.answer(spark.read.parquet(arguments.requests), models[endpoint.model_name]), arguments)
 
 
@@ -199,10 +240,7 @@ def ingest(spark: SparkSession, arguments: Namespace) -> int:
 def stream(spark: SparkSession, arguments: Namespace) -> int:
     """Keep a live table current as raw rows arrive."""
     warehouse = _warehouse(spark, arguments)
-    if arguments.inbox:
-        feed = runner.inbox_feed(spark, arguments.inbox)
-    else:
-        feed = runner.table_feed(RawLoader(warehouse).table())
+    feed = runner.inbox_feed(spark, arguments.inbox) if arguments.inbox else RawLoader(warehouse).stream()
     STREAMS[arguments.name](feed, warehouse, arguments.every)
     return OK
 
@@ -215,7 +253,8 @@ def sql(spark: SparkSession, arguments: Namespace) -> int:
     for (layer, name), table in warehouse.tables().items():
         view = f"live_{name}" if layer == runner.LAYER else name
         if view in words:
-            (read_live(warehouse, name) if layer == runner.LAYER else table.read()).createOrReplaceTempView(view)
+            has_reader = layer == runner.LAYER and name in LIVE_READERS
+            (LIVE_READERS[name](warehouse) if has_reader else table.read()).createOrReplaceTempView(view)
     for name in words & {name for name, model in MODELS.items() if not model.layer}:
         models[name].createOrReplaceTempView(name)
     return _emit(spark.sql(arguments.statement), arguments)
@@ -242,10 +281,13 @@ def _models(spark: SparkSession, arguments: Namespace) -> Models:
     return Models.stored_in(_warehouse(spark, arguments), arguments.run_at.date())
 
 
+def _raw_source(spark: SparkSession, arguments: Namespace) -> DataFrame | Table:
+    return spark.read.parquet(arguments.raw) if arguments.raw else RawLoader(_warehouse(spark, arguments)).table()
+
+
 def _raw(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    if arguments.raw:
-        return spark.read.parquet(arguments.raw)
-    return RawLoader(_warehouse(spark, arguments)).table().read()
+    source = _raw_source(spark, arguments)
+    return source.read() if isinstance(source, Table) else source
 
 
 def _emit(result: DataFrame, arguments: Namespace) -> int:

@@ -54,9 +54,6 @@ FACT_FIELDS = ORDER_FIELDS | LINE_FIELDS
 WIDE_ORDER_FIELDS = ORDER_FIELDS | CUSTOMER_FIELDS
 MODEL_FIELDS = FACT_FIELDS | CUSTOMER_FIELDS
 
-# A raw table smaller than this would leave daily partitions nearly empty.
-RAW_BYTES_FOR_DAILY_PARTITIONS = 16 << 30
-
 
 class Extract:
     """The tables in ``data_dir``, and the usual first steps from them."""
@@ -103,9 +100,8 @@ class Extract:
         return Models.from_events(materialize(self.fulfilments(columns)), TODAY)
 
     def new_warehouse(self) -> Warehouse:
-        """An empty warehouse whose partitions suit the size of the extract."""
-        is_large = files.size(self.spark, self.path("raw_events")) >= RAW_BYTES_FOR_DAILY_PARTITIONS
-        return Warehouse(self.spark, new_folder(self.spark, "warehouse"), "day" if is_large else "month")
+        """An empty warehouse, partitioned by day like a real one."""
+        return Warehouse(self.spark, new_folder(self.spark, "warehouse"), "day")
 
     def new_landing_folder(self) -> LandingFolder:
         """A new landing folder that holds the extract's archived files."""

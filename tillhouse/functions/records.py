@@ -1,8 +1,8 @@
 """Strict reading of JSON text.
 
 Spark's readers stop after the first value, so they take ``{"a": 1} junk`` for JSON. The text is
-therefore read inside an envelope, ``{"values": [TEXT], "envelope_closed": true}``, where anything
-missing or left over breaks the syntax.
+therefore read inside an envelope, ``{"SEAL": [TEXT, {"SEAL": ""}]}``. Anything missing or left over
+breaks the syntax, or moves the second seal from its place. The name is random, so no text can supply its own.
 
 The SQL below puts a parse result in a one-element array and looks at it in a lambda. That is how an
 expression can use the result several times and still parse once.
@@ -10,15 +10,17 @@ expression can use the result several times and still parse once.
 
 import re
 from collections.abc import Iterable
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import ascii_lower
+
 _STRICT = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
-_HOLDS_ONE_VALUE = "envelope.envelope_closed AND size(envelope.values) = 1"
+_SEAL = f"seal_{uuid4().hex[:12]}"
 _MEMBER_PATH = re.compile(r"[\w-]+(\.[\w-]+)*")
-# A plain decimal, or the spelling that Spark gives to very large and very small JSON numbers.
-_NUMBER = r"^(?:[+-]?\d+(?:\.\d+)?|-?\d\.\d+E-?\d+)\z"
+_DECIMAL = r"^[+-]?\d+(?:\.\d+)?\z"
 
 
 def text_members(paths: Iterable[str]) -> str:
@@ -34,17 +36,18 @@ def text_members(paths: Iterable[str]) -> str:
 
 
 def _enveloped(column: str) -> str:
-    return f"""concat('{{"values":[', `{column}`, '],"envelope_closed":true}}')"""
+    return f"""concat('{{"{_SEAL}":[', `{column}`, ',{{"{_SEAL}":""}}]}}')"""
 
 
 def _parsed_envelope(column: str, value_type: str) -> str:
     """``flagged`` is set on any error, be it bad syntax or only a member of an unexpected type."""
-    schema = f"values array<{value_type}>, envelope_closed boolean, flagged string"
+    schema = f"{_SEAL} array<{value_type}>, flagged string"
     return f"array(from_json({_enveloped(column)}, '{schema}', map({_STRICT}, 'columnNameOfCorruptRecord', 'flagged')))"
 
 
 def _is_json(column: str) -> str:
-    return f"exists({_parsed_envelope(column, 'string')}, envelope -> {_HOLDS_ONE_VALUE} AND envelope.flagged IS NULL)"
+    is_sealed = f"contains(get(envelope.{_SEAL}, 1), '{_SEAL}')"
+    return f"exists({_parsed_envelope(column, 'string')}, envelope -> {is_sealed} AND envelope.flagged IS NULL)"
 
 
 def is_json(column: str) -> Column:
@@ -55,46 +58,69 @@ def is_json(column: str) -> Column:
 def with_object(rows: DataFrame, column: str, object_type: str, name: str) -> DataFrame:
     """Add the JSON object in ``column`` as the column ``name``; null unless the text is one whole object.
 
-    A member of another JSON type than ``object_type`` expects is null and leaves the others readable.
+    ``object_type`` is a map of strings or a struct, which gains an empty field. A member of another JSON
+    type than it expects is null and leaves the others readable.
     """
-    is_whole = f"{_HOLDS_ONE_VALUE} AND (envelope.flagged IS NULL OR {_is_json(column)})"
-    value = f"transform({_parsed_envelope(column, object_type)}, envelope -> IF({is_whole}, envelope.values[0], NULL))"
+    envelope = _parsed_envelope(column, re.sub("^struct<", f"struct<{_SEAL}: string, ", object_type))
+    is_whole = f"get(envelope.{_SEAL}, 1)['{_SEAL}'] IS NOT NULL AND (envelope.flagged IS NULL OR {_is_json(column)})"
+    value = f"transform({envelope}, envelope -> IF({is_whole}, envelope.{_SEAL}[0], NULL))"
     return rows.selectExpr("*", f"explode({value}) AS `{name}`")
 
 
 def with_variant(rows: DataFrame, column: str, name: str) -> DataFrame:
     """Add the JSON value in ``column`` as the variant column ``name``; null unless the text is one whole value."""
-    is_whole = "variant_get(envelope, '$.envelope_closed') IS NOT NULL AND variant_get(envelope, '$.values[1]') IS NULL"
-    unwrapped = f"IF({is_whole}, variant_get(envelope, '$.values[0]'), NULL)"
+    is_whole = f"variant_get(envelope, '$.{_SEAL}[1].{_SEAL}') IS NOT NULL"
+    unwrapped = f"IF({is_whole}, variant_get(envelope, '$.{_SEAL}[0]'), NULL)"
     value = f"transform(array(try_parse_json({_enveloped(column)})), envelope -> {unwrapped})"
     return rows.selectExpr("*", f"explode({value}) AS `{name}`")
 
 
-def array_member_json(record_column: str, path: str, text_column: str) -> Column:
-    """The JSON text of a member that is usually an array, given the column that ``text_members`` read for it.
+def greatest_spelling(members: str, name: str) -> Column:
+    """Of a map's keys that equal the name in any ASCII case, the greatest by code point, so that lower case wins."""
+    lower = F.lit(name.lower())
+    spellings = F.filter(F.map_keys(members), lambda key: ascii_lower(key) == lower)
+    return F.when(F.map_contains_key(members, lower), lower).otherwise(F.array_max(spellings))
+
+
+def quoted_string(json_text: Column, path: Column) -> Column:
+    """The JSON text of the value at a path such as ``$.order.tax``, if that is a string; otherwise null.
+
+    ``text_members`` can't tell a string from the value that it spells. This can, but it parses the text
+    again, so use it only in a branch that few rows reach.
+    """
+    text = F.to_json(F.try_variant_get(F.try_parse_json(json_text), path, "variant"))
+    return F.get(F.filter(F.array(text), lambda text: text.startswith('"')), 0)
+
+
+def array_member_json(record: Column, path: str, text: Column) -> Column:
+    """The JSON text of a member that is usually an array, given what ``text_members`` read for it.
 
     A string was read without its quotes and could pass for an array. So the record is read again
     unless the member looks like an array and no string in the record can start with a bracket.
     """
-    record, text = f"`{record_column}`", f"`{text_column}`"
-    may_be_string = rf"""contains({record}, '"[') OR contains({record}, r'"\u005')"""
-    read_again = f"to_json(variant_get(try_parse_json({record}), '$.{path}'))"
-    return F.expr(f"IF({text} IS NULL OR (startswith({text}, '[') AND NOT ({may_be_string})), {text}, {read_again})")
+    may_be_string = ~text.startswith("[") | record.contains('"[') | record.contains(r'"\u005')
+    return F.coalesce(F.when(text.isNotNull() & may_be_string, quoted_string(record, F.lit(f"$.{path}"))), text)
 
 
 def parse_array(column: str, element_type: str) -> Column:
-    """The JSON array of objects in a column. Elements that aren't objects are null; so is a value that is no array."""
-    text, schema = f"`{column}`", f"'array<{element_type}>'"
-    only_objects = f"from_json({text}, {schema}, map({_STRICT}))"
-    with_other_elements = f"try_variant_get(try_parse_json({text}), '$', {schema})"
-    return F.expr(f"IF(startswith({text}, '['), coalesce({only_objects}, {with_other_elements}), NULL)")
+    """The JSON array of objects in a column. Elements that aren't objects are null; so is a value that is no array.
+
+    ``from_json`` gives up on an array with such an element. It is then applied to the objects one by one.
+    """
+    text = f"`{column}`"
+    only_objects = f"from_json({text}, 'array<{element_type}>', map({_STRICT}))"
+    objects = f"try_variant_get(try_parse_json({text}), '$', 'array<map<string, variant>>')"
+    parse_one = f"(element, object) -> IF(object IS NULL, NULL, from_json(element, '{element_type}'))"
+    one_by_one = f"zip_with(from_json({text}, 'array<string>'), {objects}, {parse_one})"
+    return F.expr(f"IF(startswith({text}, '['), coalesce({only_objects}, {one_by_one}), NULL)")
 
 
-def parse_number(text: Column, as_type: str = "double") -> Column:
-    """A JSON number or a decimal string such as "-12.5". Null for anything else."""
-    return F.when(F.rlike(text, F.lit(_NUMBER)), text.try_cast(as_type))
+def parse_number(text: Column, json_text: Column, path: Column, as_type: str = "double") -> Column:
+    """The ``text`` read at a path, if it is a JSON number or a decimal string such as "-12.5"; otherwise null."""
+    is_number = text.rlike(_DECIMAL) | (text.rlike(r"^-?[\d.]+[eE]") & quoted_string(json_text, path).isNull())
+    return F.when(is_number, text.try_cast(as_type))
 
 
-def parse_whole_number(text: Column) -> Column:
+def parse_whole_number(text: Column, json_text: Column, path: Column) -> Column:
     """Like ``parse_number``, rounded to a whole number with halves away from zero."""
-    return parse_number(text, "decimal(19,0)").try_cast("long")
+    return parse_number(text, json_text, path, "decimal(19,0)").try_cast("long")

@@ -42,6 +42,15 @@ def _calendar() -> dict[str, Column]:
     }
 
 
+def _gross_value() -> Column:
+    return (F.col("revenue") + F.col("tax_amount") + F.col("shipping_amount")).alias("total_order_value")
+
+
+def valued_orders(orders: DataFrame) -> DataFrame:
+    """The order facts with the gross value and calendar of ``wide_orders``, for reports that need no customer."""
+    return orders.select("*", _gross_value()).withColumns(_calendar())
+
+
 def wide_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each order fact with its customer, gross value and calendar columns.
 
@@ -55,7 +64,7 @@ def wide_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
         "revenue",
         "tax_amount",
         "shipping_amount",
-        (F.col("revenue") + F.col("tax_amount") + F.col("shipping_amount")).alias("total_order_value"),
+        _gross_value(),
         *_CUSTOMER,
         *_STANDING,
         F.col("total_orders").alias("customer_lifetime_orders"),
@@ -135,6 +144,16 @@ def _score(high: Column, medium: Column) -> Column:
     return F.when(high, "High").when(medium, "Medium").otherwise("Low")
 
 
+def _recency(today: date) -> dict[str, Column]:
+    idle_days = days_between("last_order_date", moment(today))
+    return {"days_since_last_order": idle_days, "recency_score": _score(*(idle_days <= limit for limit in RECENCY_DAYS))}
+
+
+def with_recency(summary: DataFrame, today: date) -> DataFrame:
+    """Rows of ``customer_summary`` as they stand on another day, for customers whose status and orders are the same."""
+    return summary.withColumns(_recency(today))
+
+
 def customer_summary(customers: DataFrame, orders: DataFrame, items: DataFrame, today: date) -> DataFrame:
     """Each customer with lifetime metrics, favourite category and recency, frequency and monetary scores.
 
@@ -153,7 +172,7 @@ def customer_summary(customers: DataFrame, orders: DataFrame, items: DataFrame,
         .groupBy("customer_id")
         .agg(F.min_by(F.struct("category", "units", "unique_products"), category_preference()).alias("favourite"))
     )
-    idle_days = days_between("last_order_date", moment(today))
+    idle_days, recency_score = (value.alias(name) for name, value in _recency(today).items())
     return (
         _with_full_name(customers)
         .select(*_CUSTOMER, *_STANDING)
@@ -166,13 +185,13 @@ def customer_summary(customers: DataFrame, orders: DataFrame, items: DataFrame,
             or_zero("average").alias("avg_order_value"),
             "first_order_date",
             "last_order_date",
-            idle_days.alias("days_since_last_order"),
+            idle_days,
             days_between("first_order_date", "last_order_date").alias("customer_lifetime_days"),
             *_STANDING,
             F.col("favourite.category").alias("favorite_category"),
             or_zero("favourite.units").alias("total_products_purchased"),
             or_zero("favourite.unique_products").alias("unique_products_purchased"),
-            _score(*(idle_days <= limit for limit in RECENCY_DAYS)).alias("recency_score"),
+            recency_score,
             _score(*(F.col("orders") >= limit for limit in FREQUENCY_ORDERS)).alias("frequency_score"),
             _score(*(to_cents("spent") >= limit for limit in MONETARY_SPENT)).alias("monetary_score"),
         )

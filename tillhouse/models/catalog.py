@@ -18,7 +18,7 @@ class Model:
 
     A model without a ``layer`` is never stored; it is computed wherever it is read. A stored one is
     partitioned by the period of ``time_column``, and its files are sorted by ``sort_by``. A ``stamped``
-    one can also be kept by merging, so each stored row says which run wrote it.
+    one can also be kept by merging, so each stored row says which run wrote it. ``tags`` select models for a run.
     """
 
     name: str
@@ -29,14 +29,18 @@ class Model:
     sort_by: tuple[str, ...] = ()
     dated: bool = False
     stamped: bool = False
+    tags: frozenset[str] = frozenset()
 
     def table(self, warehouse: Warehouse) -> Table:
         """The model's stored table."""
         return warehouse.table(self.layer, self.name, self.time_column, self.sort_by)
 
 
+WIDE_TABLE_TAGS = frozenset({"analytics", "bi_ready"})
+
 # The models of a tier read only earlier tiers. Staging is filled from raw rows, not from a model.
 # It is sorted by type because most of its readers want only the fulfilments, a small share of all events.
+# The wide tables are sorted by the key that they are looked up by.
 TIERS = (
     (Model("stg_events", None, (), "staging", "event_at", sort_by=("event_type",), stamped=True),),
     (
@@ -46,10 +50,20 @@ TIERS = (
     ),
     (
         Model("fct_orders", marts.fct_orders, ("stg_events",), "marts"),
-        Model("fct_order_items", marts.fct_order_items, ("int_order_items_flattened",), "marts"),
+        Model("fct_order_items", marts.fct_order_items, ("stg_events",), "marts"),
         Model("dim_customers", marts.dim_customers, ("stg_events",), "marts", dated=True, stamped=True),
     ),
-    (Model("analytics_orders", analytics.wide_orders, ("fct_orders", "dim_customers"), "analytics", "order_date"),),
+    (
+        Model(
+            "analytics_orders",
+            analytics.wide_orders,
+            ("fct_orders", "dim_customers"),
+            "analytics",
+            "order_date",
+            sort_by=("order_id",),
+            tags=WIDE_TABLE_TAGS,
+        ),
+    ),
     (
         Model(
             "analytics_order_items",
@@ -57,13 +71,17 @@ TIERS = (
             ("fct_order_items", "analytics_orders"),
             "analytics",
             "order_date",
+            sort_by=("order_id",),
+            tags=WIDE_TABLE_TAGS,
         ),
         Model(
             "analytics_customer_summary",
             analytics.customer_summary,
             ("dim_customers", "fct_orders", "fct_order_items"),
             "analytics",
+            sort_by=("customer_id",),
             dated=True,
+            tags=WIDE_TABLE_TAGS,
         ),
     ),
 )

@@ -7,15 +7,12 @@ in every task before the shuffle.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions import records
 from tillhouse.functions.clock import seconds_between
 from tillhouse.functions.measures import first_known
-from tillhouse.models.staging import EVENT_ORDER, ITEMS, PROFILE, SESSION_ORIGIN, is_fulfilment
+from tillhouse.models.staging import EVENT_ORDER, PROFILE, SESSION_ORIGIN, basket, is_fulfilment
 
 SESSION_CONTEXT = ("customer_id", "customer_country", *SESSION_ORIGIN, "order_id", "total_amount")
 
-_ITEM = records.text_members(["product.id", "product.name", "product.category", "product.price", "quantity"])
-
 
 def session_events(events: DataFrame, context: tuple[str, ...] = SESSION_CONTEXT) -> DataFrame:
     """One row per session: its span, size, conversion flag and the first known value of each context column.
@@ -52,16 +49,8 @@ def order_lines(events: DataFrame, *keep: str, keep_empty: bool = False) -> Data
     With ``keep_empty``, a row without items stays, with a null ``line_number``.
     """
     unnest = F.posexplode_outer if keep_empty else F.posexplode
-    items = events.select(*keep, unnest(records.parse_array(ITEMS, _ITEM)).alias("offset", "item"))
-    line = {
-        "line_number": F.col("offset") + 1,
-        "product_id": F.col("item.product.id"),
-        "product_name": F.col("item.product.name"),
-        "category": F.col("item.product.category"),
-        "unit_price": records.parse_number(F.col("item.product.price")),
-        "quantity": records.parse_whole_number(F.col("item.quantity")),
-    }
-    return items.withColumns(line).drop("offset", "item")
+    lines = events.select(*keep, unnest(basket()).alias("offset", "line"))
+    return lines.select(*keep, (F.col("offset") + 1).alias("line_number"), "line.*")
 
 
 def line_revenue() -> Column:

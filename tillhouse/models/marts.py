@@ -2,12 +2,12 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import moment
 from tillhouse.models import intermediate
-from tillhouse.models.staging import EVENT_ORDER, SESSION_ORIGIN, is_fulfilment
+from tillhouse.models.staging import EVENT_ORDER, SESSION_ORIGIN, SOLD_LINES, basket, is_fulfilment
 from tillhouse.operators.balance import skew_safe_join
 from tillhouse.operators.dedupe import latest_per_key
 
@@ -44,17 +44,16 @@ def current_orders(events: DataFrame) -> DataFrame:
     return latest_per_key(orders, ["order_id"], ["ordered_at", "event_id"]).drop("event_id")
 
 
-def fct_order_items(flattened_items: DataFrame) -> DataFrame:
+def fct_order_items(events: DataFrame) -> DataFrame:
     """One row per line of a fulfilment, with its revenue."""
-    return flattened_items.where(is_fulfilment()).select(
-        "order_id",
-        "product_id",
-        "product_name",
-        "category",
-        "unit_price",
-        "quantity",
-        intermediate.line_revenue().alias("line_item_revenue"),
-    )
+    sold = F.col(SOLD_LINES) if SOLD_LINES in events.columns else basket()
+    lines = events.where(is_fulfilment()).select("order_id", F.inline(sold))
+    return lines.withColumn("line_item_revenue", intermediate.line_revenue())
+
+
+def activity_status(today: date) -> Column:
+    """Active or Inactive, by a customer's ``last_order_date``."""
+    return F.when(F.col("last_order_date") >= moment(today - ACTIVE_FOR), "Active").otherwise("Inactive")
 
 
 def dim_customers(events: DataFrame, today: date) -> DataFrame:
@@ -63,10 +62,9 @@ def dim_customers(events: DataFrame, today: date) -> DataFrame:
     details = F.struct(*profiles.drop("customer_id", "last_used").columns)
     orders = F.col("total_orders")
     segment = F.when(orders > VIP_ABOVE_ORDERS, "VIP").when(orders >= LOYAL_FROM_ORDERS, "Loyal").otherwise("New")
-    status = F.when(F.col("last_order_date") >= moment(today - ACTIVE_FOR), "Active").otherwise("Inactive")
     return (
         profiles.groupBy("customer_id")
         .agg(F.max_by(details, "last_used").alias("current"))
         .select("customer_id", "current.*")
-        .withColumns({"customer_segment": segment, "customer_activity_status": status})
+        .withColumns({"customer_segment": segment, "customer_activity_status": activity_status(today)})
     )

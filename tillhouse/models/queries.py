@@ -28,7 +28,7 @@ def stg_events(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = Extract(spark, data_dir)
     warehouse = extract.new_warehouse()
     incremental.rebuild_staging(warehouse, extract.raw_events, NOW)
-    return MODELS["stg_events"].table(warehouse).read().drop("updated_at")
+    return MODELS["stg_events"].table(warehouse).read().select(*staging.FIELDS)
 
 
 def stg_events_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

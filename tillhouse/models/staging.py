@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructField, StructType, TimestampNTZType
 
 from tillhouse.functions import records
 from tillhouse.functions.clock import parse_clock_time
@@ -25,6 +25,9 @@ AMOUNTS = ("total_amount", "tax_amount", "shipping_amount")
 PROFILE = ("customer_email", "customer_first_name", "customer_last_name", "customer_country")
 SESSION_ORIGIN = ("acquisition_channel", "device_type")
 ITEMS = "order_items_array"
+# The basket of a fulfilment, which the stored table also holds parsed, since every rebuild of the facts reads it.
+SOLD_LINES = "sold_lines"
+LINE_COLUMNS = "product_id string, product_name string, category string, unit_price double, quantity bigint"
 # The shop's first day. An earlier time is staged, but comes from a wrong clock.
 EARLIEST_EVENT = datetime(2025, 1, 1)
 
@@ -57,8 +60,10 @@ CAMPAIGN: ExtraColumns = {"campaign": "session.campaign"}
 
 
 def declared_schema(extra: ExtraColumns | None = None) -> StructType:
-    """The columns of the stored staging table."""
+    """The columns of the stored staging table, with the lineage of each event's delivery."""
     types = {name: kind for name, (_, kind) in FIELDS.items()}
+    types |= {field.name: field.dataType for field in StructType.fromDDL(RAW_COLUMNS) if field.name in DELIVERY_ORDER}
+    types[SOLD_LINES] = ArrayType(StructType.fromDDL(LINE_COLUMNS))
     types |= {"updated_at": TimestampNTZType()} | dict.fromkeys(extra or (), StringType())
     return StructType([StructField(name, kind) for name, kind in types.items()])
 
@@ -75,12 +80,13 @@ def parse(raw: DataFrame, columns: Collection[str] = FIELDS, extra: ExtraColumns
     text = {name: f"record.{paths[name]}" for name in (*wanted, *AMOUNTS)}
 
     rows = records.with_object(raw, "event_data", records.text_members(paths[name] for name in text), "record")
-    typed = {name: records.parse_number(F.col(text[name])) for name in AMOUNTS}
+    record = F.col("event_data")
+    typed = {name: records.parse_number(F.col(text[name]), record, F.lit(f"$.{paths[name]}")) for name in AMOUNTS}
     typed["event_at"] = parse_clock_time(text["event_at"])
     rows = with_columns_computed_once(rows, typed)
     rows = rows.withColumns({name: F.col(text[name]) for name in wanted if name not in typed})
     if ITEMS in wanted:
-        rows = rows.withColumn(ITEMS, records.array_member_json("event_data", paths[ITEMS], ITEMS))
+        rows = rows.withColumn(ITEMS, records.array_member_json(record, paths[ITEMS], F.col(ITEMS)))
 
     faults = {
         "not_an_object": "record IS NULL",
@@ -133,6 +139,29 @@ def is_fulfilment() -> Column:
     return F.expr("event_type = 'order_fulfilled'")
 
 
+def basket() -> Column:
+    """The elements of ``ITEMS`` with the fields of ``LINE_COLUMNS``; unreadable values are null."""
+    item_type = records.text_members(["product.id", "product.name", "product.category", "product.price", "quantity"])
+
+    def line(item: Column, place: Column) -> Column:
+        product, items = item["product"], F.col(ITEMS)
+        price_path, quantity_path = (F.format_string(f"$[%d].{path}", place) for path in ("product.price", "quantity"))
+        return F.struct(
+            product["id"].alias("product_id"),
+            product["name"].alias("product_name"),
+            product["category"].alias("category"),
+            records.parse_number(product["price"], items, price_path).alias("unit_price"),
+            records.parse_whole_number(item["quantity"], items, quantity_path).alias("quantity"),
+        )
+
+    return F.transform(records.parse_array(ITEMS, item_type), line)
+
+
+def with_sold_lines(events: DataFrame) -> DataFrame:
+    """The events with ``SOLD_LINES``."""
+    return events.withColumn(SOLD_LINES, F.when(is_fulfilment(), basket()))
+
+
 def with_sale_details_only(deliveries: DataFrame) -> DataFrame:
     """Blank the profile and order columns of all but fulfilments.
 

@@ -1,4 +1,4 @@
-"""Finding and replacing the rows of a stored table by key, without shuffling or rewriting all of it."""
+"""Finding and replacing the rows of a stored table by key, without rewriting all of it."""
 
 from collections.abc import Sequence
 
@@ -8,12 +8,6 @@ from pyspark.sql import functions as F
 from tillhouse.operators.balance import skew_safe_join
 from tillhouse.sources.tables import PARTITION, Notes, Table
 
-# A table of more partitions or batches than this dwarfs one change, which is then worth extra steps.
-MANY_FOLDERS = 32
-# Keys are summed up in a bitmap of this size. As 64-bit words it has at most 4.2 million rows, however
-# many keys there are, and it rules out nine stored rows in ten for up to 28 million keys.
-BITMAP_BITS = 1 << 28
-
 
 def merged(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each change in place of the stored row with its key, or added. Columns that a side lacks are null."""
@@ -24,52 +18,45 @@ def merged(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFra
 def upsert(table: Table, changes: DataFrame, key: Sequence[str], notes: Notes | None = None) -> None:
     """Merge changes, at most one per key, into the table as one commit; new columns extend it.
 
+    A change may move its row to any partition, so the key columns of the whole table are scanned, once.
     Only partitions that hold a replaced row are rewritten, and other rows are simply added to theirs.
     ``changes`` is read several times, so it should be stored or cheap.
     """
     if not table.exists:
         table.replace(changes, notes)
         return
-    touched = partitions_replaced_by(table, changes, key, table.partitions)
+    touched = partitions_holding(table, changes.select(*key))
     table.swap(touched, merged(table.read(touched), changes, key), notes)
 
 
-def partitions_replaced_by(table: Table, changes: DataFrame, key: Sequence[str], among: set[str]) -> set[str]:
-    """Those of the partitions that must be rewritten because they hold the key of a change.
+def replace_groups(table: Table, keys: DataFrame, rows: DataFrame, notes: Notes | None = None) -> None:
+    """As one commit, remove all stored rows that have one of the distinct ``keys``, and add ``rows``."""
+    touched = partitions_holding(table, keys)
+    table.swap(touched, without_keys(table.read(touched), keys).unionByName(rows), notes)
 
-    A change may move its row to any other partition, but few do. So in a large table, the partitions of
-    the changes themselves are searched first, and the others only for the keys that weren't there.
-    """
-    if not (table.partition_by and among):
-        return among
-    keys = changes.select(*key)
-    if len(among) <= MANY_FOLDERS:
-        return _partitions_of(rows_with_keys(table, keys, among))
-    near = among & _partitions_of(table.with_partition(changes))
-    not_near = keys.join(table.read(near), list(key), "left_anti")
-    return _partitions_of(rows_with_keys(table, keys, near).union(rows_with_keys(table, not_near, among - near)))
 
+def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with one of the distinct ``keys`` in all its columns. Null agrees with null."""
+    return _filter_by_keys(rows, keys, "left_semi")
 
-def rows_with_keys(table: Table, keys: DataFrame, among: set[str] | None = None) -> DataFrame:
-    """The stored rows that agree with a row of ``keys``, which mustn't repeat often, each with its ``PARTITION``.
 
-    The keys may be too many to broadcast, and a plain join would then shuffle the whole table. A large
-    one is first thinned out, where it is read, by a bitmap of fixed size.
-    """
-    rows = table.read_with_partition(among)
-    if len(table.folders(among)) > MANY_FOLDERS:
-        rows = _possible_matches(rows, keys)
-    return skew_safe_join(rows, keys, keys.columns, "left_semi")
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``with_keys`` leaves out."""
+    return _filter_by_keys(rows, keys, "left_anti")
 
 
-def _possible_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose key hashes to the same bit as one of the keys: all matches, and a few more."""
-    position = F.pmod(F.xxhash64(*keys.columns), F.lit(BITMAP_BITS)).cast("int")
-    word, bit = F.shiftright(position, 6), F.call_function("shiftleft", F.lit(1).cast("long"), position % 64)
-    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+def partitions_holding(table: Table, keys: DataFrame) -> set[str]:
+    """The partitions in which some row has one of the keys."""
+    if not (table.partition_by and table.partitions):
+        return table.partitions
+    return partitions_of(with_keys(table.read_with_partition(), keys))
 
 
-def _partitions_of(rows: DataFrame) -> set[str]:
+def partitions_of(rows: DataFrame) -> set[str]:
+    """The values of the column ``PARTITION``."""
     return {name for (name,) in rows.select(PARTITION).distinct().collect()}
+
+
+def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    key = F.struct(*keys.columns).alias("_key")
+    return skew_safe_join(rows.select("*", key), keys.select(key), "_key", how).drop("_key")

@@ -5,7 +5,7 @@ from datetime import datetime
 from functools import partial, reduce
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.models.catalog import MODELS, TIERS, Models
@@ -15,6 +15,7 @@ from tillhouse.plans.run_log import RunLog
 from tillhouse.quality import data_tests
 from tillhouse.session import run_concurrently
 from tillhouse.sources.frames import few_rows
+from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
 # The amount whose sum serves as each stored model's control total.
@@ -33,7 +34,8 @@ MODEL_REPORT_COLUMNS = "model_name string, row_count bigint, tests_run int, test
 def store_model(warehouse: Warehouse, name: str, rows: DataFrame, run_at: datetime) -> None:
     """Replace a model's table with these rows."""
     model = MODELS[name]
-    model.table(warehouse).replace(incremental.stamped(rows, run_at) if model.stamped else rows)
+    rows = incremental.stamped(rows, run_at) if model.stamped else rows
+    model.table(warehouse).replace(rows, {"run_at": run_at.isoformat()})
 
 
 def build_models(
@@ -41,7 +43,7 @@ def build_models(
     names: Collection[str],
     run_at: datetime,
     log: RunLog,
-    raw: DataFrame | None = None,
+    raw: DataFrame | Table | None = None,
     extra: ExtraColumns | None = None,
 ) -> None:
     """Replace the tables of the named models, each after those it reads. ``raw`` and ``extra`` are for staging."""
@@ -59,7 +61,7 @@ def build_models(
 
 
 def full_rebuild(
-    raw: DataFrame, warehouse: Warehouse, run_at: datetime, extra: ExtraColumns | None = None
+    raw: DataFrame | Table, warehouse: Warehouse, run_at: datetime, extra: ExtraColumns | None = None
 ) -> DataFrame:
     """Rebuild every stored model from all raw rows, whatever the warehouse held. Returns ``control_totals``."""
     with RunLog(warehouse, "full_rebuild", run_at) as log:
@@ -70,16 +72,44 @@ def full_rebuild(
 def control_totals(warehouse: Warehouse, also: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Store and return each stored model's row count and control total. Tables in ``also`` are only counted."""
     tables = {**(also or {}), **{name: MODELS[name].table(warehouse).read() for name in CONTROL_AMOUNTS}}
-    totals = [
-        rows.agg(F.lit(name), F.count("*"), F.sum(CONTROL_AMOUNTS.get(name, F.lit(None))))
-        for name, rows in tables.items()
-    ]
     report = warehouse.table("logs", "control_totals")
-    report.replace(reduce(DataFrame.union, totals).toDF("table_name", "row_count", "amount_sum"))
+    report.replace(reduce(DataFrame.union, (control_total(name, rows) for name, rows in tables.items())))
     return report.read()
 
 
-def run_and_test(names: Collection[str], raw: DataFrame, warehouse: Warehouse, run_at: datetime) -> DataFrame:
+def control_total(name: str, rows: DataFrame, *more: Column) -> DataFrame:
+    """One row with the table's name, row count, the sum of its control amount if it has one, and more aggregates."""
+    amount_sum = F.sum(CONTROL_AMOUNTS.get(name, F.lit(None))).alias("amount_sum")
+    return rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), amount_sum, *more)
+
+
+def run_tagged(tags: Collection[str], warehouse: Warehouse, run_at: datetime) -> DataFrame:
+    """Rebuild the models that carry any of the tags from their stored inputs, which stay as they are.
+
+    Returns each stored model's control totals, the day it was ``built_on``, and how many of its rows show
+    an active and a recent customer, where it has such a column.
+    """
+    with RunLog(warehouse, "run_tagged", run_at) as log:
+        build_models(warehouse, [name for name, model in MODELS.items() if model.tags & set(tags)], run_at, log)
+
+    def overview(name: str) -> DataFrame:
+        table = MODELS[name].table(warehouse)
+
+        def rows_with(column: str, value: str) -> Column:
+            return F.count_if(F.col(column) == value) if column in table.schema.names else F.lit(None).cast("long")
+
+        return control_total(
+            name,
+            table.read(),
+            F.lit(table.notes.get("run_at")).cast("date").alias("built_on"),
+            rows_with("customer_activity_status", "Active").alias("active_rows"),
+            rows_with("recency_score", "High").alias("recent_rows"),
+        )
+
+    return reduce(DataFrame.union, map(overview, CONTROL_AMOUNTS))
+
+
+def run_and_test(names: Collection[str], raw: DataFrame | Table, warehouse: Warehouse, run_at: datetime) -> DataFrame:
     """Build the named models, then run their data tests. Stores and returns one report row per model.
 
     Other models that they read are taken as stored, and built only if they have no table yet.

@@ -11,12 +11,14 @@ from tillhouse.functions.clock import EPOCH, day_of, moment
 from tillhouse.models import marts, staging
 from tillhouse.models.catalog import MODELS
 from tillhouse.operators.balance import fill_cores, skew_safe_join
-from tillhouse.operators.merge import upsert
+from tillhouse.operators.dedupe import latest_per_key
+from tillhouse.operators.merge import merged, partitions_of, upsert
+from tillhouse.plans import touches
 from tillhouse.session import run_concurrently
-from tillhouse.sources.schemas import enforce
+from tillhouse.sources.schemas import SchemaMismatch, enforce
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.tables import Notes, Table
-from tillhouse.sources.warehouse import Warehouse, newest_periods, periods_from, periods_holding
+from tillhouse.sources.tables import PARTITION, Notes, Table
+from tillhouse.sources.warehouse import Warehouse, newest_periods, periods_holding
 
 
 @dataclass(frozen=True)
@@ -55,20 +57,26 @@ def quarantine_table(warehouse: Warehouse) -> Table:
 
 def staged_events(valid: DataFrame, run_at: datetime, extra: staging.ExtraColumns | None = None) -> DataFrame:
     """The rows that valid deliveries put into the staging table, checked against its declared schema."""
-    return enforce(stamped(staging.latest_versions(valid), run_at), staging.declared_schema(extra))
+    events = staging.with_sold_lines(latest_per_key(valid, ["event_id"], staging.DELIVERY_ORDER))
+    return enforce(stamped(events, run_at), staging.declared_schema(extra))
 
 
 def rebuild_staging(
-    warehouse: Warehouse, raw: DataFrame, run_at: datetime, extra: staging.ExtraColumns | None = None
+    warehouse: Warehouse, raw: DataFrame | Table, run_at: datetime, extra: staging.ExtraColumns | None = None
 ) -> None:
-    """Replace the staging table and its quarantine. The JSON is parsed once for both."""
+    """Replace the staging table and its quarantine. The JSON is parsed once for both.
+
+    If ``raw`` is the stored raw table, ``stage_raw_table`` later goes on from here.
+    """
+    deliveries = _parsed(raw.read(), extra) if isinstance(raw, Table) else staging.parse(raw, extra=extra)
     with Scratch(warehouse.spark) as scratch:
-        deliveries = scratch.keep(staging.parse(raw, extra=extra))
-        events = staged_events(staging.valid(deliveries), run_at, extra)
+        deliveries = scratch.keep(deliveries)
+        valid = staging.valid(deliveries)
+        notes = _progress(raw, valid, {}, run_at) if isinstance(raw, Table) else {"run_at": run_at.isoformat()}
         run_concurrently(
             warehouse.spark,
             [
-                lambda: MODELS["stg_events"].table(warehouse).replace(events),
+                lambda: MODELS["stg_events"].table(warehouse).replace(staged_events(valid, run_at, extra), notes),
                 lambda: quarantine_table(warehouse).replace(staging.invalid(deliveries)),
             ],
         )
@@ -87,7 +95,7 @@ def merge_staging(
     Events and corrections dated before the lookback are ignored. Columns named in ``extra`` are added
     to the stored table, and are null on the rows that it already holds.
     """
-    table = MODELS["stg_events"].table(warehouse)
+    table = _table_to_merge_into(warehouse)
     cutoff = lookback.cutoff(table, "event_at", run_at) if table.exists else None
     _merge_events(table, staged_events(_after(valid, cutoff), run_at, extra))
 
@@ -109,38 +117,68 @@ def stage_raw_table(
     Without a ``lookback``, the new loads are merged whatever their event times. The table then always
     equals a rebuilt one, at the price of rewriting older partitions.
     """
-    table = MODELS["stg_events"].table(warehouse)
+    table = _table_to_merge_into(warehouse)
     seen = table.notes.get("raw_version", 0)
     # A merge moves the mark, so repeating it isn't harmless: it could bring back a superseded delivery.
-    if table.notes.get("run_at") == run_at.isoformat() and not raw.partitions_added_to_since(seen):
+    if table.notes.get("run_at") == run_at.isoformat() and not raw.partitions_appended_to_since(seen):
         return False
+    if not table.exists:
+        rebuild_staging(warehouse, raw, run_at, extra)
+        return True
 
-    new = raw.read_added_since(seen)
-    newest = dict(table.notes.get("newest_event_by_load_day", {}))
-    cutoff = lookback.cutoff(table, "event_at", run_at) if lookback and table.exists else None
-    deliveries = _parsed(new, extra)
-    if seen:
-        earlier = raw.at_version(seen)
-        again = _reaching_past(earlier, newest, cutoff) if cutoff else _overtaking(earlier, new)
-        deliveries = deliveries.union(_parsed(again, extra).where(F.isnull("reason")))
+    newest = table.notes.get("newest_event_by_load_day", {})
+    cutoff = lookback.cutoff(table, "event_at", run_at) if lookback else None
+    deliveries = _parsed(raw.read_appended_since(seen), extra)
+    if seen and cutoff:
+        deliveries = deliveries.union(_parsed(_reaching_past(raw, newest, cutoff), extra).where(F.isnull("reason")))
 
     with Scratch(warehouse.spark) as scratch:
         deliveries = scratch.keep(deliveries)
         valid = staging.valid(deliveries)
-        load_days, _ = run_concurrently(
+        notes, _ = run_concurrently(
             warehouse.spark,
             [
-                valid.groupBy(day_of("loaded_at")).agg(F.max("event_at")).collect,
+                lambda: _progress(raw, valid, newest, run_at),
                 lambda: _quarantine(warehouse, staging.invalid(deliveries), seen),
             ],
         )
-        for day, time in load_days:
-            newest[day.isoformat()] = max(time.isoformat(), newest.get(day.isoformat(), ""))
-        notes = {"run_at": run_at.isoformat(), "raw_version": raw.version, "newest_event_by_load_day": newest}
-        _merge_events(table, staged_events(_after(valid, cutoff), run_at, extra), notes)
+        events = staged_events(_after(valid, cutoff), run_at, extra)
+        if lookback:
+            _merge_events(table, events, notes)
+        else:
+            merge_later_deliveries(warehouse, events, run_at, notes)
     return True
 
 
+def merge_later_deliveries(warehouse: Warehouse, events: DataFrame, run_at: datetime, notes: Notes | None = None) -> None:
+    """Merge those of the ``staged_events`` that are later deliveries than their stored rows, and log what they touch."""
+    table, order = _table_to_merge_into(warehouse), F.struct(*staging.DELIVERY_ORDER)
+    with Scratch(warehouse.spark) as scratch:
+        events = scratch.keep(events)
+        stored = table.read_with_partition().select("event_id", order.alias("stored"), PARTITION, *touches.COLUMNS)
+        rivals = scratch.keep(stored.join(events.select("event_id", order.alias("offered")), "event_id"))
+        winners = events.join(rivals.where("stored >= offered"), "event_id", "left_anti")
+        losers = rivals.where("stored < offered")
+        versions = winners.select(*touches.COLUMNS).union(losers.select(*touches.COLUMNS))
+        logged, touched = touches.record(warehouse, table, versions, run_at), partitions_of(losers)
+        table.swap(touched, merged(table.read(touched), winners, ["event_id"]), {**(notes or {}), **logged})
+
+
+def _table_to_merge_into(warehouse: Warehouse) -> Table:
+    table = MODELS["stg_events"].table(warehouse)
+    if table.exists and (missing := set(staging.declared_schema().names) - set(table.schema.names)):
+        raise SchemaMismatch(f"The staging table lacks {sorted(missing)}; rebuild it once")
+    return table
+
+
+def _progress(raw: Table, valid: DataFrame, newest_before: Mapping[str, str], run_at: datetime) -> Notes:
+    """What staging notes once it has seen these deliveries of the raw table."""
+    newest = dict(newest_before)
+    for day, time in valid.groupBy(day_of("loaded_at")).agg(F.max("event_at")).collect():
+        newest[day.isoformat()] = max(time.isoformat(), newest.get(day.isoformat(), ""))
+    return {"run_at": run_at.isoformat(), "raw_version": raw.version, "newest_event_by_load_day": newest}
+
+
 def _after(events: DataFrame, cutoff: datetime | None) -> DataFrame:
     return events.where(F.col("event_at") > moment(cutoff)) if cutoff else events
 
@@ -155,12 +193,6 @@ def _reaching_past(raw: Table, newest_event_by_load_day: Mapping[str, str], cuto
     return raw.read(periods_holding(raw, days)).where(day_of("loaded_at").isin(days))
 
 
-def _overtaking(raw: Table, new_rows: DataFrame) -> DataFrame:
-    """The rows that count as later deliveries than some of the new ones. There are none if load times only rise."""
-    earliest = new_rows.agg(F.min("loaded_at")).first()[0] or datetime.max
-    return raw.read(periods_from(raw, earliest)).where(F.col("loaded_at") >= moment(earliest))
-
-
 def _quarantine(warehouse: Warehouse, invalid: DataFrame, seen_raw_version: int) -> None:
     """A merge that stopped after this step has seen the same version when it is repeated, and so replaces its rows."""
     table, partition = quarantine_table(warehouse), f"after-{seen_raw_version:09d}"
@@ -184,12 +216,13 @@ def merge_customers(
     cutoff goes unnoticed until its customer orders again. ``customer_drift`` shows how much that matters.
     Without a table or without a ``lookback``, everyone is recomputed.
     """
-    table = MODELS["dim_customers"].table(warehouse)
+    table, notes = MODELS["dim_customers"].table(warehouse), {"run_at": run_at.isoformat()}
     if not (table.exists and lookback):
-        table.replace(stamped(marts.dim_customers(events, run_at.date()), run_at))
+        table.replace(stamped(marts.dim_customers(events, run_at.date()), run_at), notes)
         return
     fulfilments = events.where(staging.is_fulfilment())
     recent = _after(fulfilments, lookback.cutoff(table, "last_order_date", run_at))
     affected = skew_safe_join(fulfilments, recent.select("customer_id").distinct(), "customer_id", "left_semi")
     with Scratch(warehouse.spark) as scratch:
-        upsert(table, scratch.keep(stamped(marts.dim_customers(affected, run_at.date()), run_at)), ["customer_id"])
+        recomputed = scratch.keep(stamped(marts.dim_customers(affected, run_at.date()), run_at))
+        upsert(table, recomputed, ["customer_id"], notes)

@@ -21,14 +21,19 @@ from tillhouse.functions.clock import day_of, moment
 from tillhouse.models import staging
 from tillhouse.models.catalog import MODELS
 from tillhouse.plans import build, incremental, table_loads
+from tillhouse.plans.erasure import erase_customers
+from tillhouse.plans.mart_updates import order_overview, update_marts
+from tillhouse.plans.quarantine import replay_quarantine
 from tillhouse.plans.raw_load import RawLoader
 from tillhouse.plans.refresh import refresh
+from tillhouse.plans.run_log import RunLog
 from tillhouse.plans.snapshots import snapshot_orders, snapshot_table
 from tillhouse.plans.table_loads import DayDedupe, FromDate, FullRefresh, LoadSpec
 from tillhouse.session import run_concurrently
 from tillhouse.sources.landing import LandingFolder, new_files_by_day
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.tables import Table
+from tillhouse.sources.warehouse import Warehouse, period_until
 
 EVENT_COLUMNS = ("event_id", "session_id", "event_at", "event_type", "customer_id", "order_id", "total_amount")
 ORDER_COLUMNS = (
@@ -60,7 +65,71 @@ def model_run_and_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.run_and_test(MODELS, extract.raw_events, extract.new_warehouse(), NOW)
 
 
-def _landing_and_warehouse(extract: Extract, *, refreshed: bool = False) -> tuple[LandingFolder, Warehouse]:
+def model_run_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all tables, and two weeks later only those tagged bi_ready; one row per table with its age and totals."""
+    extract = Extract(spark, data_dir)
+    warehouse = extract.new_warehouse()
+    _build_all(warehouse, extract.raw_events)
+    return build.run_tagged(["bi_ready"], warehouse, LANDED_BY)
+
+
+def _build_all(warehouse: Warehouse, raw: DataFrame | Table) -> None:
+    with RunLog(warehouse, "full_rebuild", NOW) as log:
+        build.build_models(warehouse, MODELS, NOW, log, raw)
+
+
+def fct_orders_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep all tables equal to a rebuild over three monthly runs, recomputing only what changed; the final orders."""
+    extract = Extract(spark, data_dir)
+    warehouse, unseen = extract.new_warehouse(), extract.raw_events
+    raw = RawLoader(warehouse).table()
+    for run_at in MONTHLY_RUNS:
+        raw.append(unseen.where(is_loaded_by(run_at)), partition=period_until(date.max))
+        unseen = unseen.where(~is_loaded_by(run_at))
+        with RunLog(warehouse, "update", run_at) as log:
+            incremental.stage_raw_table(warehouse, raw, run_at, lookback=None)
+            update_marts(warehouse, run_at, log)
+    return order_overview(warehouse).select(
+        "order_id",
+        *ORDER_COLUMNS,
+        "customer_email",
+        "customer_segment",
+        "customer_activity_status",
+        "customer_lifetime_orders",
+        "customer_lifetime_value",
+        "days_since_previous_order",
+        "touched_at",
+        "days_since_last_order",
+        "favorite_category",
+        "item_rows",
+        "item_revenue",
+    )
+
+
+def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a warehouse, then erase the customers who asked for it; one row per table with its rows before and after."""
+    extract = Extract(spark, data_dir)
+    warehouse = extract.new_warehouse()
+    run_concurrently(
+        spark,
+        [
+            lambda: RawLoader(warehouse).table().append(extract.raw_events, partition=period_until(date.max)),
+            lambda: _build_all(warehouse, extract.raw_events),
+            lambda: _replay_snapshots(extract, warehouse, any_change=False),
+        ],
+    )
+    return erase_customers(warehouse, extract.read("customer_requests"), NOW).report
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the raw table, then repair and merge what was quarantined; one row per such row with what became of it."""
+    extract = Extract(spark, data_dir)
+    warehouse = extract.new_warehouse()
+    incremental.rebuild_staging(warehouse, extract.raw_events, NOW)
+    return replay_quarantine(warehouse, NOW)
+
+
+def landing_and_warehouse(extract: Extract, *, refreshed: bool = False) -> tuple[LandingFolder, Warehouse]:
     """The landed files, and a warehouse with the raw table from before they landed, optionally ``refreshed``."""
     warehouse = extract.new_warehouse()
 
@@ -75,13 +144,13 @@ def _landing_and_warehouse(extract: Extract, *, refreshed: bool = False) -> tupl
 
 def hourly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the hourly job on the raw table, and again once the files have landed; the final control totals."""
-    landing, warehouse = _landing_and_warehouse(Extract(spark, data_dir), refreshed=True)
+    landing, warehouse = landing_and_warehouse(Extract(spark, data_dir), refreshed=True)
     return refresh(landing, warehouse, LANDED_BY).totals
 
 
 def hourly_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly job with its second run stopped and restarted twice; the final customer summary."""
-    landing, warehouse = _landing_and_warehouse(Extract(spark, data_dir), refreshed=True)
+    landing, warehouse = landing_and_warehouse(Extract(spark, data_dir), refreshed=True)
     for stage in ("raw_load", "staging", None):
         refresh(landing, warehouse, LANDED_BY, stop_after=stage)
     summary = MODELS["analytics_customer_summary"].table(warehouse).read()
@@ -119,7 +188,7 @@ def raw_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_onto_raw_table(extract: Extract) -> RawLoader:
-    landing, warehouse = _landing_and_warehouse(extract)
+    landing, warehouse = landing_and_warehouse(extract)
     loader = RawLoader(warehouse)
     loader.load(landing, LANDED_BY)
     return loader
@@ -183,7 +252,7 @@ def stg_events_new_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stg_events_lossless(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the raw table, then merge the landed files without a lookback, so that no late event is lost."""
-    landing, warehouse = _landing_and_warehouse(Extract(spark, data_dir))
+    landing, warehouse = landing_and_warehouse(Extract(spark, data_dir))
     loader = RawLoader(warehouse)
     incremental.stage_raw_table(warehouse, loader.table(), NOW, lookback=None)
     loader.load(landing, LANDED_BY)
@@ -205,8 +274,8 @@ def dim_customers_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_customer_merges(extract.new_warehouse(), fulfilments)
 
 
-def _replay_snapshots(extract: Extract, *, any_change: bool) -> DataFrame:
-    warehouse = extract.new_warehouse()
+def _replay_snapshots(extract: Extract, warehouse: Warehouse | None = None, *, any_change: bool) -> DataFrame:
+    warehouse = warehouse or extract.new_warehouse()
     deliveries = staging.with_sale_details_only(extract.deliveries(ORDER_FIELDS))
     for run_at, events in events_of_monthly_runs(deliveries).items():
         snapshot_orders(warehouse, events, run_at, any_change=any_change)

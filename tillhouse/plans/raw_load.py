@@ -1,21 +1,17 @@
 """Loading landed files into a raw table, each whole and once."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions import records
 from tillhouse.functions.clock import EPOCH, moment
 from tillhouse.functions.measures import or_zero
-from tillhouse.functions.text import ascii_lower
 from tillhouse.models.staging import RAW_COLUMNS
 from tillhouse.operators.balance import skew_safe_join
 from tillhouse.operators.dedupe import latest_per_key
@@ -28,12 +24,14 @@ from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import PARTITION, ConcurrentWrite, Table
 from tillhouse.sources.warehouse import Warehouse, period_until
 
-LEDGER_COLUMNS = f"{FILE_COLUMNS}, rows_parsed bigint, rows_loaded bigint, errors_seen bigint, first_error_row bigint"
+LEDGER_COLUMNS = (
+    f"{FILE_COLUMNS}, rows_parsed bigint, rows_loaded bigint, errors_seen bigint, first_error_row bigint, "
+    "is_unreadable boolean"
+)
 SKIPPED_COLUMNS = f"{RAW_COLUMNS}, is_json boolean"
 # Every load reads the whole ledger and adds a part to it. This many parts are folded into one.
 MAX_LEDGER_PARTS = 24
-
-logger = logging.getLogger(__name__)
+_LOAD = "load-"
 
 
 class LoadSummary(NamedTuple):
@@ -49,11 +47,12 @@ class RawLoader:
     """Fills the table ``raw/<name>`` with one row per record, with its file, row number and load time.
 
     A record is stored whole as ``event_data``, or, if ``columns`` are given, spread over those columns
-    by ``match_columns``. A file that is cut off, or has any record that isn't JSON, is skipped whole.
+    by ``match_columns``. A file that can't be unpacked, or has any record that isn't JSON, is skipped whole.
 
     Loads are numbered. A ledger of the files that each load read spares later loads a scan of the
     table. It is written before the table, and counts only once the table's commit carries the load's
-    number: a load that dies halfway has no effect, and the next one takes its number and its place.
+    number. A load's rows appear all at once in a folder of their own, where streams can follow them. If it
+    dies before that, the next load takes its number and its place; if after, the next one commits it.
     """
 
     warehouse: Warehouse
@@ -77,6 +76,21 @@ class RawLoader:
         """What the latest load did with each file that it was offered."""
         return self.warehouse.table("logs", f"{self.name}_load_report")
 
+    def stream(self) -> DataFrame:
+        """The raw rows as a stream of whole loads, after any adopted rows. Expired folders are no longer part of it."""
+        table, reader = self.table(), self.warehouse.spark.readStream.schema(RAW_COLUMNS)
+        reader = reader.option("recursiveFileLookup", True)
+        loads = reader.parquet(files.literal(table.write_folder(_LOAD)) + "*")
+        if "adopted" not in table.notes:
+            return loads
+        # A stream takes a single file only as a pattern.
+        folder, _, name = files.literal(table.notes["adopted"]).rpartition("/")
+        return loads.union(reader.parquet(f"{folder}/{{{name}}}"))
+
+    def due_files(self, landing: LandingFolder) -> DataFrame:
+        """The part of the folder's listing that a load would read."""
+        return _against_ledger(landing.list_files(), self.ledger()).where("is_due").drop("is_due", "known")
+
     def adopt(self, parquet_path: str) -> None:
         """Start the table from raw rows that were loaded elsewhere. They aren't copied; their files count as loaded."""
         table, schema = self.table(), StructType.fromDDL(RAW_COLUMNS)
@@ -90,7 +104,8 @@ class RawLoader:
         _, (last_load,) = run_concurrently(
             spark, [lambda: self._store_for_load("ledger", 1, counts), raw.agg(F.max("loaded_at")).first]
         )
-        table.adopt(parquet_path, schema, period_until(last_load or EPOCH), {"loads": 1})
+        notes = {"loads": 1, "adopted": files.qualified(spark, parquet_path)}
+        table.adopt(parquet_path, schema, period_until(last_load or EPOCH), notes)
 
     def load(self, landing: LandingFolder, loaded_at: datetime, offered: DataFrame | None = None) -> LoadSummary:
         """Load the files that the table lacks, and write the ``report``.
@@ -99,6 +114,7 @@ class RawLoader:
         again, whatever it holds now. A skipped or empty file is read again once it has changed.
         """
         table = self.table()
+        self._commit_written_load(table)
         with Scratch(self.warehouse.spark) as scratch:
             found = scratch.keep(_against_ledger(landing.list_files() if offered is None else offered, self.ledger()))
             due = found.where("is_due").drop("is_due", "known")
@@ -107,7 +123,8 @@ class RawLoader:
             if table.exists and due.isEmpty():
                 self.report().replace(_report(not_due))
                 return LoadSummary(0, 0, 0)
-            outcomes, summary = self._commit_load(table, due, _checked_lines(landing, due, scratch), loaded_at)
+            lines = scratch.keep(landing.read_lines(due).withColumn("is_json", records.is_json("line")))
+            outcomes, summary = self._commit_load(table, due, lines, loaded_at)
             self.report().replace(_report(not_due.unionByName(outcomes, allowMissingColumns=True)))
             return summary
 
@@ -120,7 +137,7 @@ class RawLoader:
         self._fold_ledger()
         number = table.notes.get("loads", 0) + 1
         outcomes = self._store_for_load("ledger", number, _outcomes(due, lines))
-        rows = _numbered_records(lines, outcomes, loaded_at)
+        rows = _raw_rows(lines, outcomes, loaded_at)
         skipped = rows.where("is_skipped").drop("is_skipped")
         summary, _ = run_concurrently(
             self.warehouse.spark, [lambda: _summary(outcomes), lambda: self._store_for_load("skipped", number, skipped)]
@@ -128,11 +145,22 @@ class RawLoader:
         if summary.rows_loaded or not table.exists:
             accepted = rows.where("NOT is_skipped").drop("is_json", "is_skipped")
             accepted = match_columns(accepted, self.columns) if self.columns else accepted
-            table.append(accepted, {"loads": number}, partition=self.warehouse.period_of(loaded_at))
+            draft = table.write_folder()
+            accepted.write.parquet(f"{draft}/{PARTITION}={self.warehouse.period_of(loaded_at)}")
+            files.move(table.spark, draft, table.write_folder(f"{_LOAD}{number:09d}"))
+            self._commit_written_load(table, accepted.schema)
         else:
             table.annotate({"loads": number})
         return outcomes, summary
 
+    def _commit_written_load(self, table: Table, schema: StructType | None = None) -> None:
+        """Add the next load to the table, if its rows are in place."""
+        number = table.notes.get("loads", 0) + 1
+        folder = table.write_folder(f"{_LOAD}{number:09d}")
+        if files.exists(table.spark, folder):
+            schema = schema or table.spark.read.parquet(files.literal(folder)).drop(PARTITION).schema
+            table.swap_written((), folder, schema, {"loads": number})
+
     def _side_table(self, suffix: str) -> Table:
         """A table with one partition per load, named by the load's number."""
         return self.warehouse.table("raw", f"{self.name}_{suffix}")
@@ -169,47 +197,32 @@ def _against_ledger(offered: DataFrame, ledger: DataFrame) -> DataFrame:
     return found.withColumn("is_due", is_due).hint("rebalance", "source_file")
 
 
-def _checked_lines(landing: LandingFolder, due_files: DataFrame, scratch: Scratch) -> DataFrame:
-    """The stored lines of the files, each with whether it ``is_json``. A file that is cut off ends in a bad line."""
-
-    def store(lines: DataFrame) -> DataFrame:
-        return scratch.keep(lines.withColumn("is_json", records.is_json("line")))
-
-    try:
-        return store(landing.read_lines(due_files))
-    except (Py4JJavaError, PySparkException) as error:
-        if "FAILED_READ_FILE" not in str(error):
-            raise
-        logger.warning("A landed file can't be unpacked; reading the files again, more slowly")
-        return store(landing.read_lines(due_files, tolerant=True))
-
-
 def _outcomes(due_files: DataFrame, lines: DataFrame) -> DataFrame:
-    """The ledger rows of the files, and the position of each one's first record."""
+    """The ledger rows of the files. The null line that ends an unreadable one counts as a bad record."""
     is_bad = ~F.col("is_json")
     counts = lines.groupBy("source_file").agg(
         F.count("*").alias("records"),
         F.count_if(is_bad).alias("errors"),
-        F.min("position").alias("first_position"),
-        F.min(F.when(is_bad, F.col("position"))).alias("first_error"),
+        F.min(F.when(is_bad, F.col("file_row_number"))).alias("first_error_row"),
+        F.bool_or(F.isnull("line")).alias("is_unreadable"),
     )
     return due_files.join(counts, "source_file", "left").selectExpr(
         *due_files.columns,
         "coalesce(records, 0) AS rows_parsed",
         "IF(errors = 0, records, 0) AS rows_loaded",
         "coalesce(errors, 0) AS errors_seen",
-        "first_error - first_position + 1 AS first_error_row",
-        "first_position",
+        "first_error_row",
+        "is_unreadable IS TRUE AS is_unreadable",
     )
 
 
-def _numbered_records(lines: DataFrame, outcomes: DataFrame, loaded_at: datetime) -> DataFrame:
+def _raw_rows(lines: DataFrame, outcomes: DataFrame, loaded_at: datetime) -> DataFrame:
     """The lines as raw rows, with whether their file ``is_skipped``."""
     with_outcome = skew_safe_join(lines, outcomes, "source_file").withColumn("loaded_at", moment(loaded_at))
     return with_outcome.selectExpr(
         "line AS event_data",
         "source_file",
-        "position - first_position + 1 AS file_row_number",
+        "file_row_number",
         "loaded_at",
         "is_json",
         "errors_seen > 0 AS is_skipped",
@@ -226,7 +239,8 @@ def _report(outcomes: DataFrame) -> DataFrame:
     """Ledger rows as the report shows them. A file that ``was_loaded`` earlier adds nothing to this load's counts."""
     return outcomes.selectExpr(
         "source_file",
-        "IF(was_loaded, 'already_loaded', IF(errors_seen > 0, 'load_failed', 'loaded')) AS status",
+        """CASE WHEN was_loaded THEN 'already_loaded' WHEN is_unreadable THEN 'unreadable'
+                WHEN errors_seen > 0 THEN 'load_failed' ELSE 'loaded' END AS status""",
         "IF(was_loaded, 0, rows_parsed) AS rows_parsed",
         "IF(was_loaded, 0, rows_loaded) AS rows_loaded",
         "IF(was_loaded, 0, errors_seen) AS errors_seen",
@@ -239,12 +253,6 @@ def match_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Of several spellings in one record, the greatest by code point is taken, so lower case wins.
     """
-
-    def member(column: str) -> Column:
-        name = F.lit(column.lower())
-        spellings = F.filter(F.map_entries("members"), lambda entry: ascii_lower(entry["key"]) == name)
-        usual = F.when(F.map_contains_key("members", name), F.element_at("members", name))
-        return usual.otherwise(F.array_max(spellings)["value"]).alias(column)
-
     parsed = records.with_object(rows, "event_data", "map<string, string>", "members")
-    return parsed.select(*rows.drop("event_data").columns, *map(member, columns))
+    members = (F.col("members")[records.greatest_spelling("members", name)].alias(name) for name in columns)
+    return parsed.select(*rows.drop("event_data").columns, *members)

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from tillhouse.models import staging
 from tillhouse.models.catalog import MODELS, Models
 from tillhouse.plans import build, incremental
+from tillhouse.plans.mart_updates import update_marts
 from tillhouse.plans.raw_load import RawLoader
 from tillhouse.plans.run_log import RunLog
 from tillhouse.plans.snapshots import snapshot_orders
+from tillhouse.quality.keys import check_keys
 from tillhouse.serving import edits
 from tillhouse.session import run_concurrently
 from tillhouse.sources.landing import LandingFolder, last_days
@@ -28,7 +30,8 @@ class RefreshOptions:
 
     A lookback of None keeps that table exactly as a rebuild would have it. ``landing_days`` limits the
     search for files to that many day folders, up to the run's own. ``customer_requests`` is the log of
-    customer edits, to be applied again to each rebuilt customer summary.
+    customer edits, to be applied again to each rebuilt customer summary. With ``update_marts``, customers,
+    facts and wide tables are recomputed only where staging changed, which needs a merge without lookback.
     """
 
     event_lookback: incremental.Lookback | None = incremental.EVENT_LOOKBACK
@@ -37,6 +40,12 @@ class RefreshOptions:
     landing_days: int | None = None
     customer_requests: DataFrame | None = None
     keep_order_history: bool = False
+    update_marts: bool = False
+    check_keys: bool = False
+
+    def __post_init__(self):
+        if self.update_marts and (self.event_lookback or self.customer_requests is not None):
+            raise ValueError("Marts can be updated in place only without a lookback and without customer edits")
 
 
 @dataclass(frozen=True)
@@ -101,11 +110,15 @@ class _Run:
         return {"merged": incremental.stage_raw_table(self.warehouse, raw, self.run_at, lookback=lookback, extra=extra)}
 
     def merge_customers(self) -> None:
+        if self.options.update_marts:
+            return
         events = self._stored_models()["stg_events"]
         incremental.merge_customers(self.warehouse, events, self.run_at, lookback=self.options.customer_lookback)
 
     def rebuild_marts(self) -> None:
-        if self.options.customer_requests is None:
+        if self.options.update_marts:
+            update_marts(self.warehouse, self.run_at, self.log)
+        elif self.options.customer_requests is None:
             build.build_models(self.warehouse, REBUILT_MODELS, self.run_at, self.log)
         else:
             build.build_models(self.warehouse, REBUILT_MODELS - {edits.SUMMARY}, self.run_at, self.log)
@@ -122,6 +135,10 @@ class _Run:
                 lambda: build.control_totals(self.warehouse, also={loader.name: loader.table().read()}),
             ],
         )
+        if self.options.check_keys:
+            with self.log.step("key_checks"):
+                if not check_keys(self.warehouse).where("status = 'fail'").isEmpty():
+                    self.log.status = "failed_tests"
         return totals
 
     def _rebuild_edited_summary(self) -> None:

@@ -1,5 +1,10 @@
 """Cohorts, value and buying habits of customers."""
 
+from collections.abc import Mapping
+from datetime import date
+from functools import reduce
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -133,20 +138,24 @@ def customer_profile_changes(stg_events: DataFrame) -> DataFrame:
     )
 
 
-def segment_migration(customers_before: DataFrame, customers_after: DataFrame) -> DataFrame:
-    """How many customers moved between segments and statuses from one state of the dimension to a later one.
+def segment_migration(customers_by_date: Mapping[date, DataFrame]) -> DataFrame:
+    """How many customers moved between segments and statuses from each state of the dimension to the next.
 
-    Both are null on the side that lacks the customer.
+    ``run_date`` is the date of the later state. Segment and status are null on the side that lacks the customer.
     """
 
-    def standing(customers: DataFrame, side: str) -> DataFrame:
-        chosen = customers.select("customer_id", "customer_segment", "customer_activity_status", "total_spent")
+    def standing(day: date, side: str) -> DataFrame:
+        columns = ("customer_id", "customer_segment", "customer_activity_status", "total_spent")
+        chosen = customers_by_date[day].select(*columns)
         return chosen.toDF("customer_id", f"segment_{side}", f"status_{side}", f"spent_{side}")
 
+    moves = (
+        standing(earlier, "before").join(standing(day, "after"), "customer_id", "full").withColumn("run_date", F.lit(day))
+        for earlier, day in pairwise(sorted(customers_by_date))
+    )
     change = or_zero(F.sum("spent_after")) - or_zero(F.sum("spent_before"))
     return (
-        standing(customers_before, "before")
-        .join(standing(customers_after, "after"), "customer_id", "full")
-        .groupBy("segment_before", "status_before", "segment_after", "status_after")
+        reduce(DataFrame.union, moves)
+        .groupBy("run_date", "segment_before", "status_before", "segment_after", "status_after")
         .agg(F.count("*").alias("customers"), change.alias("change_in_spend"))
     )

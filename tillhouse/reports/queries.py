@@ -7,14 +7,13 @@ from tillhouse.extract import (
     FACT_FIELDS,
     LINE_FIELDS,
     MODEL_FIELDS,
-    MONTHLY_RUNS,
     ORDER_FIELDS,
     TODAY,
     WIDE_ORDER_FIELDS,
     Extract,
     events_of_monthly_runs,
 )
-from tillhouse.models import intermediate, marts, staging
+from tillhouse.models import analytics, intermediate, marts, staging
 from tillhouse.plans.queries import order_snapshot_any_change
 from tillhouse.reports import attribution, baskets, customers, estimates, finance, identity, journeys, products, sales
 from tillhouse.sources.scratch import materialize
@@ -49,7 +48,7 @@ def _fulfilled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's revenue, orders, average order value and top channel."""
-    return sales.daily_sales(_wide_orders(spark, data_dir))
+    return sales.daily_sales(analytics.valued_orders(Extract(spark, data_dir).models(ORDER_FIELDS)["fct_orders"]))
 
 
 def daily_sales_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,12 +119,12 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products bought together, with support, confidence and lift."""
-    return baskets.basket_pairs(marts.fct_order_items(_fulfilled_lines(spark, data_dir)))
+    return baskets.basket_pairs(marts.fct_order_items(Extract(spark, data_dir).fulfilments(LINE_FIELDS)))
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sets of products that are often bought together."""
-    return baskets.frequent_product_sets(marts.fct_order_items(_fulfilled_lines(spark, data_dir)))
+    return baskets.frequent_product_sets(marts.fct_order_items(Extract(spark, data_dir).fulfilments(LINE_FIELDS)))
 
 
 def customer_category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,10 +163,10 @@ def customer_profile_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How customers moved between segments and activity statuses during the extract's last month."""
+    """How customers moved between segments and activity statuses from each monthly run to the next."""
     seen = events_of_monthly_runs(Extract(spark, data_dir).deliveries(CUSTOMER_FIELDS), staging.is_fulfilment())
-    before, after = (marts.dim_customers(seen[run_at], run_at.date()) for run_at in MONTHLY_RUNS[-2:])
-    return customers.segment_migration(before, after)
+    states = {run_at.date(): marts.dim_customers(events, run_at.date()) for run_at, events in seen.items()}
+    return customers.segment_migration(states)
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

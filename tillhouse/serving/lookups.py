@@ -1,17 +1,20 @@
 """Answers to read requests: (request_id, endpoint, lookup_key), where a request may be logged twice."""
 
 from collections.abc import Callable, Sequence
+from contextlib import suppress
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import parse_day
-from tillhouse.models.catalog import Models
+from tillhouse.models.catalog import MODELS
 from tillhouse.operators.balance import skew_safe_join
 from tillhouse.operators.dedupe import latest_per_key
 from tillhouse.reports.sales import daily_sales
 from tillhouse.sources.frames import few_rows
+from tillhouse.sources.warehouse import Warehouse, periods_holding
 
 ORDER_ANSWER = ("customer_id", "order_date", "total_order_value", "acquisition_channel")
 CUSTOMER_ANSWER = (
@@ -71,11 +74,24 @@ ENDPOINTS = {
 }
 
 
-def look_up_keys(models: Models, endpoint: str, keys: Sequence[str]) -> DataFrame:
-    """The answers for a few keys, numbered from 1. The keys become a filter on the scan of the model."""
+def look_up_keys(warehouse: Warehouse, endpoint: str, keys: Sequence[str]) -> DataFrame:
+    """The answers for a few keys, numbered from 1.
+
+    Only the partitions of the asked days are opened. Other keys become a filter on the scan, which skips
+    nearly all of each file, since the files are sorted by them.
+    """
     model_name, key, answer = ENDPOINTS[endpoint]
-    rows = models[model_name]
+    table = MODELS[model_name].table(warehouse)
+    rows = table.read(periods_holding(table, _real_days(keys)) if key == MODELS[model_name].time_column else None)
     asked = [{"request_id": number, "endpoint": endpoint, "lookup_key": text} for number, text in enumerate(keys, 1)]
     requests = few_rows(rows.sparkSession, asked, "request_id bigint, endpoint string, lookup_key string")
     typed_keys = [F.lit(text).try_cast(rows.schema[key].dataType) for text in keys]
     return answer(requests, rows.where(F.col(key).isin(typed_keys)))
+
+
+def _real_days(texts: Sequence[str]) -> list[date]:
+    days = []
+    for text in texts:
+        with suppress(ValueError):
+            days.append(date.fromisoformat(text))
+    return days

@@ -5,9 +5,6 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-# A ``maxFileAge`` for file streams, which by default ignore a file that is a week older than the newest.
-ANY_AGE = "36500d"
-
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -32,12 +29,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def resolve(spark: SparkSession, path: str) -> tuple[str, str]:
-    """The address of the path's file system, and its absolute path there."""
-    system, location = _locate(spark, path)
-    return system.getUri().toString(), system.makeQualified(location).toUri().getPath()
-
-
 def literal(path: str) -> str:
     """The path with glob characters escaped, for Spark's readers."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -1,40 +1,49 @@
 """The landing folder: gzip files of JSON lines under ``raw-events/YYYY/MM/DD/HH/``.
 
-As everywhere in Spark, names that start with a dot or an underscore mark unfinished files and are
-not seen. A file is identified by ``source_file``, its path relative to the landing folder.
+A file is identified by ``source_file``, its path relative to the landing folder, whatever its name.
+
+Executors list and unpack the files themselves. Spark's own readers would gather the whole tree in the
+application, pass over names that start with a dot or an underscore, and fail on one damaged file.
 """
 
+import codecs
 import gzip
 import os
-import uuid
+import re
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
-from itertools import batched
+from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillhouse.functions.clock import EPOCH, elapsed_seconds, moment, parse_day, utc_instant, utc_reading
+from tillhouse.functions.clock import EPOCH, elapsed_seconds, moment, parse_day, utc_reading
+from tillhouse.functions.columns import ColumnOrName
 from tillhouse.functions.measures import or_zero
-from tillhouse.sources import files
-from tillhouse.sources.frames import no_rows
+from tillhouse.sources import executors, files
+from tillhouse.sources.frames import few_rows
 
 DATED_FOLDER = "raw-events"
 FILE_COLUMNS = "source_file string, size_bytes bigint, modified_at timestamp_ntz"
-LINE_COLUMNS = "source_file string, line string, position bigint"
-# One task must unpack a gzip file, however large. Its lines are then dealt out in runs of this many.
-LINES_PER_RUN = 256
+# One task must unpack a gzip file, however large. Its lines are then dealt out in runs of about this size.
+RUN_BYTES = 128 << 10
 
-_BLANK = " \t"
+_BATCH_BYTES = 8 << 20
 _DAY_FOLDER = rf"{DATED_FOLDER}/(\d{{4}}/\d\d/\d\d)/"
-_BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
-# A step of a relative path that is empty, hidden or leads upwards.
-_UNUSABLE_STEP = r"(^|/)([._/]|\z)"
+# One task walks down to the day folders, which are then dealt out.
+_DAY_FOLDER_DEPTH = 4
+_ENTRIES = pa.schema({"path": pa.string(), "size_bytes": pa.int64(), "millis": pa.int64()})
+_RUNS = pa.schema({"source_file": pa.string(), "lines_before": pa.int64(), "lines": pa.list_(pa.binary())})
+# No folder can be named "" or ".". Such a step is stored with a percent sign before it, as are those that look so.
+_UNSTORABLE_STEP = r"(?=%*\.?(?:/|\z))"
+_STEP_START = "(?<![^/])"
+
+type _Batches = Iterator[pa.RecordBatch]
 
 
 @dataclass(frozen=True)
@@ -47,121 +56,155 @@ class LandingFolder:
     def list_files(self, days: Sequence[date] | None = None) -> DataFrame:
         """Path, compressed size and UTC modification time of each file, without opening any.
 
-        ``days`` limits the listing to those days' folders, which spares a frequent job the whole tree.
+        ``days`` limits the listing to those days' folders.
         """
-        folders = [self.root] if days is None else [f"{self.root}/{DATED_FOLDER}/{day:%Y/%m/%d}" for day in days]
-        present = [files.literal(folder) for folder in folders if files.exists(self.spark, folder)]
-        if not present:
-            return no_rows(self.spark, StructType.fromDDL(FILE_COLUMNS))
-        return self._describe(self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present))
+        folders = [""] if days is None else [f"{DATED_FOLDER}/{day:%Y/%m/%d}" for day in set(days)]
+        columns = "path string, size_bytes bigint, millis bigint"
+        entries = few_rows(self.spark, ({"path": folder} for folder in folders), columns)
+        entries = self._map(entries, partial(_list, 1 if days else _DAY_FOLDER_DEPTH), columns)
+        entries = self._map(self._dealt_out(entries, "path"), partial(_list, None), columns)
+        return _describe(entries.withColumn("modified", F.timestamp_millis("millis")))
 
     def watch(self, files_per_batch: int) -> DataFrame:
-        """``list_files`` as a stream, which names each file once, however old it is when it arrives."""
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_COLUMNS)
-        reader = reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=files.ANY_AGE)
-        return self._describe(reader.load(files.literal(self.root)))
-
-    def read_lines(self, wanted: DataFrame, *, tolerant: bool = False) -> DataFrame:
-        """The non-blank lines of the files in a part of the listing, with invalid bytes replaced by U+FFFD.
-
-        Only the day folders, or other folders, that hold wanted files are listed, and files older than
-        all wanted ones stay closed. ``position`` rises by one from line to line within a file: gzip
-        can't be split, so one task reads a file in order, and does the same if it is retried.
-
-        Spark's own reader fails on a file that is cut off or isn't gzip. The slower ``tolerant`` one ends
-        such a file with a null line. It is also used if any name lacks the ending .gz, which Spark goes by.
+        """``list_files`` as a stream. It misses hidden names, and files far older than the newest."""
+        columns = "path string, modificationTime timestamp, length bigint, content binary"
+        reader = self.spark.readStream.format("binaryFile").schema(columns).option("recursiveFileLookup", True)
+        found = reader.option("maxFilesPerTrigger", files_per_batch).load(files.literal(self.root))
+        path = F.substr("path", F.lit(len(self._qualified_root()) + 2))
+        return _describe(found.select(path, "length", "modificationTime").toDF("path", "size_bytes", "modified"))
+
+    def read_lines(self, wanted: DataFrame) -> DataFrame:
+        """Each non-blank ``line`` of the files in a part of the listing, with its ``file_row_number``.
+
+        No other file is opened. A byte order mark is dropped, and invalid bytes become U+FFFD. A file that
+        is cut off, isn't gzip or can't be opened ends with a null line.
         """
-        folder = F.regexp_extract("source_file", f"^({_DAY_FOLDER}|.*/)", 1)
-        is_named_gz = F.col("source_file").endswith(".gz")
-        folders, oldest, all_gz = wanted.agg(F.collect_set(folder), F.min("modified_at"), F.every(is_named_gz)).first()
-        if not folders:
-            return no_rows(self.spark, StructType.fromDDL(LINE_COLUMNS))
-
-        def scan(file_format: str, content: str) -> DataFrame:
-            paths = [files.literal(f"{self.root}/{folder}") for folder in sorted(folders)]
-            return (
-                self.spark.read.load(paths, file_format, recursiveFileLookup=True)
-                .where(F.col("_metadata.file_modification_time") >= utc_instant(moment(oldest)))
-                .select(self._relative_path().alias("source_file"), content)
+        paths = wanted.select("source_file", _stored_path("source_file").alias("path"))
+        columns = "source_file string, lines_before bigint, lines array<binary>"
+        runs = self._map(self._dealt_out(paths, "path"), _unpack, columns)
+        return (
+            self._dealt_out(runs, "source_file", "lines_before")
+            .select("source_file", "lines_before", F.posexplode("lines").alias("place", "line"))
+            .select(
+                "source_file",
+                (F.col("lines_before") + F.col("place") + 1).alias("file_row_number"),
+                F.make_valid_utf8(F.col("line").cast("string")).alias("line"),
             )
-
-        if all_gz and not tolerant:
-            lines = _numbered_lines(scan("text", "value"))
-        else:
-            lines = _unpacked_lines(scan("binaryFile", "content"))
-        wanted_lines = lines.join(wanted.select("source_file"), "source_file", "left_semi")
-        return wanted_lines.repartition(F.expr(f"position DIV {LINES_PER_RUN}"))
+        )
 
     def restore(self, archive: DataFrame) -> None:
         """Write archived files (source_file, modified_at, gzip_bytes) into the folder, from the executors.
 
-        Modification times are restored on mounted file systems; other stores stamp their own.
+        Modification times are restored on mounted file systems; other stores stamp their own. A path that
+        leads upwards is refused.
         """
-        address, root = files.resolve(self.spark, self.root)
-        address = address.replace("s3a://", "s3://")
-
-        # Nested, so that it is sent by value to executors that don't have this package.
-        def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, base = fs.FileSystem.from_uri(address)
-            for batch in batches:
-                for name, seconds, content in zip(*batch.columns, strict=True):
-                    path = f"{base.rstrip('/')}{root}/{name.as_py()}"
-                    folder = path.rpartition("/")[0]
-                    draft = f"{folder}/.{uuid.uuid4().hex}"
-                    system.create_dir(folder)
-                    with system.open_output_stream(draft) as stream:
-                        stream.write(content.as_buffer())
-                    if isinstance(system, fs.LocalFileSystem):
-                        os.utime(draft, (seconds.as_py(), seconds.as_py()))
-                    system.move(draft, path)
-                yield batch.select(["source_file"])
-
         name = F.col("source_file")
         refusal = F.raise_error(F.concat(F.lit("Not a usable landing path: "), name))
-        archive.select(
-            F.when(name.rlike(_UNUSABLE_STEP), refusal).otherwise(name).alias("source_file"),
+        restored = archive.select(
+            F.when(name.rlike(rf"{_STEP_START}\.\.(/|\z)"), refusal).otherwise(_stored_path(name)).alias("path"),
             elapsed_seconds(moment(EPOCH), "modified_at").alias("seconds"),
             "gzip_bytes",
-        ).mapInArrow(write_files, "source_file string").write.format("noop").mode("append").save()
-
-    def _describe(self, found: DataFrame) -> DataFrame:
-        return found.select(
-            self._relative_path().alias("source_file"),
-            F.col("length").alias("size_bytes"),
-            utc_reading("modificationTime").alias("modified_at"),
         )
-
-    def _relative_path(self) -> Column:
-        encoded = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", "")
-        absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-        root = files.resolve(self.spark, self.root)[1].rstrip("/")
-        return F.substr(absolute, F.lit(len(root) + 2))
-
-
-def _numbered_lines(text: DataFrame) -> DataFrame:
-    return text.where(F.btrim("value", F.lit(_BLANK)) != "").select(
-        "source_file", F.make_valid_utf8("value").alias("line"), F.monotonically_increasing_id().alias("position")
-    )
-
-
-def _unpacked_lines(archives: DataFrame) -> DataFrame:
-    # Nested, so that they are sent by value to executors that don't have this package.
-    def lines_of(content: pa.Buffer) -> Iterator[str | None]:
-        try:
-            with gzip.open(pa.BufferReader(content), "rt", encoding="utf-8", errors="replace") as text:
-                yield from (line.removesuffix("\n") for line in text if line.strip(f"{_BLANK}\n"))
-        except (OSError, EOFError, zlib.error):
-            yield None
-
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema({"source_file": pa.string(), "line": pa.string(), "position": pa.int64()})
-        for batch in batches:
-            for name, content in zip(*batch.columns, strict=True):
-                for run in batched(enumerate(lines_of(content.as_buffer())), LINES_PER_RUN):
-                    positions, lines = zip(*run, strict=True)
-                    yield pa.record_batch([[name.as_py()] * len(run), lines, positions], schema=schema)
-
-    return archives.mapInArrow(unpack, LINE_COLUMNS)
+        self._map(restored, _write, "path string").write.format("noop").mode("append").save()
+
+    def _qualified_root(self) -> str:
+        return files.qualified(self.spark, self.root).rstrip("/")
+
+    def _map(self, rows: DataFrame, work: Callable[[str, _Batches], _Batches], columns: str) -> DataFrame:
+        executors.send_package(self.spark)
+        return rows.mapInArrow(partial(work, self._qualified_root()), columns)
+
+    def _dealt_out(self, rows: DataFrame, *key: str) -> DataFrame:
+        """A row here stands for much work, so adaptive execution must not merge partitions for being small."""
+        return rows.repartition(self.spark.sparkContext.defaultParallelism, *key)
+
+
+def _stored_path(source_file: ColumnOrName) -> Column:
+    return F.regexp_replace(source_file, _STEP_START + _UNSTORABLE_STEP, "%")
+
+
+def _describe(entries: DataFrame) -> DataFrame:
+    source_file = F.regexp_replace("path", f"{_STEP_START}%{_UNSTORABLE_STEP}", "")
+    return entries.select(source_file.alias("source_file"), "size_bytes", utc_reading("modified").alias("modified_at"))
+
+
+def _list(levels: int | None, root: str, batches: _Batches) -> _Batches:
+    """Replace each folder, an entry without a size, by what lies in it, so many levels down or all the way."""
+    system, base = executors.locate(root)
+
+    def expand(entries: pa.RecordBatch, level: int) -> _Batches:
+        if level == levels:
+            yield entries
+            return
+        yield entries.filter(entries["size_bytes"].is_valid())
+        for folder in entries["path"].filter(entries["size_bytes"].is_null()).to_pylist():
+            inside = system.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=True))
+            found = [(each.path[len(base) + 1 :], each.size, (each.mtime_ns or 0) // 10**6) for each in inside]
+            yield from expand(pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_ENTRIES))), level + 1)
+
+    return _in_larger_batches(found for batch in batches for found in expand(batch, 0))
+
+
+def _unpack(root: str, batches: _Batches) -> _Batches:
+    system, base = executors.locate(root)
+
+    def numbered_runs(source_file: str, path: str) -> _Batches:
+        lines_before = 0
+        for lines in _runs_of_lines(system, f"{base}/{path}"):
+            run = pa.ListArray.from_arrays([0, len(lines)], lines)
+            yield pa.record_batch([[source_file], [lines_before], run], schema=_RUNS)
+            lines_before += len(lines)
+
+    return _in_larger_batches(run for batch in batches for file in batch.to_pylist() for run in numbered_runs(**file))
+
+
+def _runs_of_lines(system: fs.FileSystem, path: str) -> Iterator[pa.Array]:
+    """Other errors than these may pass, such as a lost connection. They fail the task, which Spark then retries."""
+    try:
+        with system.open_input_stream(path, compression=None) as stream, gzip.open(stream) as content:
+            unfinished = [content.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8).replace(b"\r", b"\n")]
+            if content.mtime is None:
+                raise EOFError("The file has no gzip header")
+            while block := content.read(RUN_BYTES):
+                whole_lines, line_end, rest = block.replace(b"\r", b"\n").rpartition(b"\n")
+                if line_end:
+                    yield _filled_lines(b"".join([*unfinished, whole_lines]))
+                    unfinished = []
+                unfinished.append(rest)
+            if any(unfinished):
+                yield _filled_lines(b"".join(unfinished))
+    except (gzip.BadGzipFile, EOFError, zlib.error, FileNotFoundError, PermissionError):
+        yield pa.nulls(1, pa.binary())
+
+
+def _filled_lines(text: bytes) -> pa.Array:
+    lines = pc.split_pattern(pa.array([text]), b"\n").flatten()
+    return lines.filter(pc.match_substring_regex(lines, "[^ \t]"))
+
+
+def _write(root: str, batches: _Batches) -> _Batches:
+    system, base = executors.locate(root)
+    for batch in batches:
+        for name, seconds, content in zip(*batch.columns, strict=True):
+            path = f"{base}/{name.as_py()}"
+            system.create_dir(path.rpartition("/")[0])
+            with system.open_output_stream(path, compression=None) as stream:
+                stream.write(content.as_buffer())
+            if isinstance(system, fs.LocalFileSystem):
+                os.utime(path, (seconds.as_py(), seconds.as_py()))
+        yield batch.select(["path"])
+
+
+def _in_larger_batches(batches: Iterable[pa.RecordBatch]) -> _Batches:
+    held, size = [], 0
+    for batch in filter(len, batches):
+        held.append(batch)
+        size += batch.nbytes
+        if size >= _BATCH_BYTES:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
 
 
 def last_days(now: datetime, count: int | None) -> list[date] | None:

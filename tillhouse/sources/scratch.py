@@ -4,6 +4,7 @@ A result that several steps read is written there once as Parquet. That cuts its
 the loss of any executor, and tells Spark its true size when it chooses how to join.
 """
 
+from collections.abc import Iterable
 from typing import Self
 from uuid import uuid4
 
@@ -16,9 +17,14 @@ _OWN_FOLDER = f"tillhouse-{uuid4().hex}"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; if that is unset, one inside ``spark.sql.warehouse.dir``."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return folder.rstrip("/") if folder else f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
+    """The folder named by ``spark.checkpoint.dir``. A single-machine session may use its warehouse folder instead."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -31,6 +37,17 @@ def remove_own_folders(spark: SparkSession) -> None:
     files.remove_tree(spark, f"{shared_folder(spark)}/{_OWN_FOLDER}")
 
 
+def remove_if_own(spark: SparkSession, folders: Iterable[str]) -> list[str]:
+    """Remove those of the folders that lie in a ``new_folder`` of this process. Returns the others, which stay."""
+    own, others = f"{shared_folder(spark)}/{_OWN_FOLDER}/", []
+    for folder in folders:
+        if folder.startswith(own) and ".." not in folder.removeprefix(own).split("/"):
+            files.remove_tree(spark, folder)
+        else:
+            others.append(folder)
+    return others
+
+
 class Scratch:
     """A new folder for intermediate results. In a ``with`` block, it is removed at the end."""
 

@@ -15,6 +15,7 @@ import json
 from bisect import bisect_left
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import chain, pairwise
 from typing import Any
 from uuid import uuid4
 
@@ -57,19 +58,12 @@ class Table:
     so that a restart can tell exactly what the table already holds.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: str | None = None,
-        sort_by: Sequence[str] = (),
-        version: int | None = None,
-    ):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, sort_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
         self.sort_by = sort_by
-        self.version = self._newest_version() if version is None else version
+        self.version = self._newest_version()
         self._commit = self._read_commit(self.version)
 
     @property
@@ -94,22 +88,10 @@ class Table:
         """The names of the partitions."""
         return set(self._commit.folders.values())
 
-    @property
-    def commit_folder(self) -> str:
-        """Where a file named by its number appears for each new version."""
-        return f"{self.path}/commits"
-
-    def at_version(self, version: int) -> "Table":
-        """The table as of another version."""
-        return Table(self.spark, self.path, self.partition_by, self.sort_by, version)
-
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The Parquet folders that hold the table, or the given partitions of it."""
-        return [
-            f"{self.path}/data/{folder}" if folder.startswith(f"{_WRITE}=") else folder
-            for folder, partition in self._commit.folders.items()
-            if partitions is None or partition in partitions
-        ]
+        chosen = (folder for folder, name in self._commit.folders.items() if partitions is None or name in partitions)
+        return list(map(self._full_path, chosen))
 
     def unused_folders(self) -> list[str]:
         """The folders that only earlier versions, failed writes or writes still in progress use."""
@@ -120,21 +102,20 @@ class Table:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all."""
-        return self._read(self.folders(partitions), self.schema)
+        return self._read(self.folders(partitions), self.schema, recursiveFileLookup=True)
 
     def read_with_partition(self, partitions: Collection[str] | None = None) -> DataFrame:
         """``read`` with the name of each row's partition in the column ``PARTITION``."""
         schema = self.schema.add(_WRITE, "string").add(PARTITION, "string")
         return self._read(self.folders(partitions), schema, basePath=f"{self.path}/data").drop(_WRITE)
 
-    def partitions_added_to_since(self, version: int) -> set[str]:
-        """The partitions to which rows were written after an earlier version."""
-        earlier = self._read_commit(version).folders
-        return {partition for folder, partition in self._commit.folders.items() if folder not in earlier}
+    def partitions_appended_to_since(self, version: int) -> set[str]:
+        """The partitions of the rows that ``read_appended_since`` returns."""
+        return set(self._appended_since(version).values())
 
-    def read_added_since(self, version: int) -> DataFrame:
-        """The rows written after an earlier version. In a table that is only appended to, these are the new rows."""
-        return self._read(sorted(set(self.folders()) - set(self.at_version(version).folders())), self.schema)
+    def read_appended_since(self, version: int) -> DataFrame:
+        """The rows that were appended after a version, or all rows after version 0. Rewritten rows aren't new."""
+        return self._read(map(self._full_path, self._appended_since(version)), self.schema, recursiveFileLookup=True)
 
     def with_partition(self, rows: DataFrame) -> DataFrame:
         """Add the column ``PARTITION``, with the partition that each row would be written to."""
@@ -142,7 +123,7 @@ class Table:
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make the rows the whole table. Earlier rows, columns and notes are gone."""
-        self._publish(rows.schema, self._write(rows), notes or {})
+        self._publish(rows.schema, self._folders_in(self._write(rows)), notes or {})
 
     def append(self, rows: DataFrame, notes: Notes | None = None, *, partition: str | None = None) -> None:
         """Add rows to their partitions, or all to the one named, which needs no shuffle."""
@@ -152,9 +133,19 @@ class Table:
         self, dropped: Collection[str], rows: DataFrame, notes: Notes | None = None, *, partition: str | None = None
     ) -> None:
         """As one change, drop some partitions and ``append`` the rows. New columns extend the table."""
-        schema = widened(self.schema, rows.schema) if self.exists else rows.schema
-        kept = {folder: name for folder, name in self._commit.folders.items() if name not in dropped}
-        self._publish(schema, kept | self._write(rows, partition), {**self.notes, **(notes or {})})
+        self.swap_written(dropped, self._write(rows, partition), rows.schema, notes)
+
+    def write_folder(self, name: str | None = None) -> str:
+        """Where a write of this name, or of a new one, has its partitions' folders."""
+        return f"{self.path}/data/{_WRITE}={name or uuid4().hex}"
+
+    def swap_written(
+        self, dropped: Collection[str], folder: str, schema: StructType, notes: Notes | None = None
+    ) -> None:
+        """``swap`` for rows that lie in a ``write_folder`` already."""
+        schema = widened(self.schema, schema) if self.exists else schema
+        kept = {stored: name for stored, name in self._commit.folders.items() if name not in dropped}
+        self._publish(schema, kept | self._folders_in(folder), {**self.notes, **(notes or {})})
 
     def annotate(self, notes: Notes) -> None:
         """Publish notes without changing any row."""
@@ -164,22 +155,36 @@ class Table:
         """Make existing Parquet data the table's only partition, without copying it. It must stay there, unchanged."""
         self._publish(schema, {files.qualified(self.spark, parquet_path): partition}, notes or {})
 
-    def _read(self, folders: Iterable[str], schema: StructType, **options: str) -> DataFrame:
+    def _read(self, folders: Iterable[str], schema: StructType, **options: str | bool) -> DataFrame:
         paths = [files.literal(folder) for folder in folders]
         if not paths:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).options(**options).parquet(*paths)
 
-    def _write(self, rows: DataFrame, partition: str | None = None) -> dict[str, str]:
-        write = f"{_WRITE}={uuid4().hex}"
-        folder = f"{self.path}/data/{write}"
+    def _appended_since(self, version: int) -> dict[str, str]:
+        if not version:
+            return self._commit.folders
+        states = (self._read_commit(number).folders for number in range(version, self.version + 1))
+        appends = (after.items() - before.items() for before, after in pairwise(states) if before.keys() <= after.keys())
+        return dict(sorted(chain.from_iterable(appends)))
+
+    def _full_path(self, folder: str) -> str:
+        return f"{self.path}/data/{folder}" if folder.startswith(f"{_WRITE}=") else folder
+
+    def _write(self, rows: DataFrame, partition: str | None = None) -> str:
+        folder = self.write_folder()
         if partition or not self.partition_by:
+            rows = rows.orderBy(*self.sort_by) if self.sort_by else rows
             rows.write.parquet(f"{folder}/{PARTITION}={partition or DEFAULT_PARTITION}")
         else:
             # Rebalancing spreads a large partition over many tasks and gives a small one a single file.
             balanced = self.with_partition(rows).hint("rebalance", PARTITION)
             balanced.sortWithinPartitions(PARTITION, *self.sort_by).write.partitionBy(PARTITION).parquet(folder)
-        return {f"{write}/{name}": name.removeprefix(f"{PARTITION}=") for name in self._partition_folders(folder)}
+        return folder
+
+    def _folders_in(self, write_folder: str) -> dict[str, str]:
+        write = write_folder.rpartition("/")[2]
+        return {f"{write}/{name}": name.removeprefix(f"{PARTITION}=") for name in self._partition_folders(write_folder)}
 
     def _partition_folders(self, write_folder: str) -> list[str]:
         return [name for name in files.child_names(self.spark, write_folder) if name.startswith(f"{PARTITION}=")]
@@ -194,7 +199,7 @@ class Table:
         self._commit = commit
 
     def _commit_path(self, version: int) -> str:
-        return f"{self.commit_folder}/{version:09d}.json"
+        return f"{self.path}/commits/{version:09d}.json"
 
     def _read_commit(self, version: int) -> _Commit:
         return _Commit(**json.loads(files.read_text(self.spark, self._commit_path(version)))) if version else _Commit()

@@ -4,6 +4,7 @@ Spark hands no filter on a ``timestamp_ntz`` column to Parquet, so a job that wa
 must choose their partitions itself. The functions at the end of this module do that.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -65,7 +66,14 @@ def periods_from(table: Table, day: date) -> set[str]:
 
 def periods_holding(table: Table, days: Collection[date]) -> set[str]:
     """The table's partitions that may hold any of these days."""
-    return {name for name, (first, last) in _spans(table).items() if any(first <= _iso(day) <= last for day in days)}
+    wanted = sorted(map(_iso, days))
+    spans = _spans(table).items()
+    return {name for name, (first, last) in spans if bisect_left(wanted, first) < bisect_right(wanted, last)}
+
+
+def single_days(table: Table) -> set[str]:
+    """The table's partitions that hold exactly the day that they are named after."""
+    return {name for name, (first, last) in _spans(table).items() if first == last}
 
 
 def newest_periods(table: Table, until: date = date.max) -> set[str]:

@@ -1,58 +1,80 @@
 """A live count of the shop's traffic per hour, on Spark's own watermarked state.
 
-The other summaries accept corrections of any age and must keep every event for that. This one only
-counts what arrives within the lookback, so its state stays the size of three days' events.
+The other summaries accept corrections of any age and must keep every event for that. This one counts
+an event as it is first delivered, so it only has to remember ids, and only for a limited time.
 """
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import utc_instant, utc_reading
+from tillhouse.functions.clock import hour_start, utc_instant
 from tillhouse.models import staging
+from tillhouse.models.staging import DELIVERY_ORDER, RAW_KEY
+from tillhouse.operators.dedupe import earliest_per_key
 from tillhouse.plans.incremental import EVENT_LOOKBACK
 from tillhouse.reports.journeys import FUNNEL
+from tillhouse.session import run_concurrently
+from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.live_table import LiveTable
-from tillhouse.streaming.runner import Feed, run_stream
+from tillhouse.streaming.runner import LAYER, append_once, run_stream
 
-# Loads may overtake each other by this much before the watermark drops any of their timely events.
-LOAD_DISORDER = timedelta(hours=6)
+# Twice as long as corrections are known to take. An id that returns after that counts again.
+REMEMBER_IDS_FOR = timedelta(days=180)
 
 
-def activity_table(warehouse: Warehouse) -> LiveTable:
+def read_activity(warehouse: Warehouse) -> DataFrame:
     """One row per hour: its ``events``, and how many there were of each type in the funnel."""
-    return LiveTable(warehouse, "hourly_activity", "hour_start")
+    counts = _counts_table(warehouse).read()
+    return counts.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in ("events", *FUNNEL)))
 
 
-def hourly_activity(raw: DataFrame) -> DataFrame:
-    """The counts, for a stream or a batch of raw rows.
+def uncounted_table(warehouse: Warehouse) -> Table:
+    """The valid deliveries that weren't counted, with the ``reason``: ahead, late or repeat."""
+    return warehouse.table(LAYER, "hourly_activity_uncounted")
 
-    A delivery counts if it was loaded at or after its event, and less than the lookback after it. That
-    also keeps a wrong clock from pushing the watermark ahead. Plain repeats count once; a correction
-    of the time or type counts as another event.
+
+def count_activity(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
+    """Count each event's first timely delivery: one loaded at or after the event, and less than the lookback after it.
+
+    Every other valid delivery goes to the ``uncounted_table``. The watermark follows the load time, so
+    a wrong clock in an event can't move it.
     """
-    delay = F.col("loaded_at") - F.col("event_at")
-    is_timely = (delay >= F.lit(timedelta(0))) & (delay < F.lit(EVENT_LOOKBACK.span))
-    return (
-        staging.valid(staging.parse(raw, ["event_type"]))
-        .where(is_timely)
-        .select("event_id", "event_type", "event_at", utc_instant("event_at").alias("instant"))
-        .withWatermark("instant", f"{(EVENT_LOOKBACK.span + LOAD_DISORDER).total_seconds():.0f} seconds")
-        .dropDuplicates()
-        .groupBy(F.window("instant", "1 hour"))
-        .agg(F.count("*").alias("events"), *(F.count_if(F.col("event_type") == step).alias(step) for step in FUNNEL))
-        .select(utc_reading("window.start").alias("hour_start"), "events", *FUNNEL)
+    # The state only says which ids are new, since Spark would pick any one of an id's deliveries in a batch.
+    new_ids = (
+        staging.valid(staging.parse(raw, ()))
+        .where(_untimeliness().isNull())
+        .select("event_id", utc_instant("loaded_at").alias("instant"))
+        .withWatermark("instant", f"{REMEMBER_IDS_FOR.days} days")
+        .dropDuplicatesWithinWatermark(["event_id"])
+        .select(F.col("event_id").alias("new_id"))
     )
+    rows = staging.valid(staging.parse(raw, ["event_type"])).unionByName(new_ids, allowMissingColumns=True)
+    run_stream("hourly_activity", rows, warehouse, partial(_count_batch, warehouse), every)
 
 
-def count_activity(raw: Feed, warehouse: Warehouse, every: str | None = None) -> None:
-    """Update ``activity_table`` with the hours that each batch changes. The raw rows must be the stream itself."""
-    if raw.rows_of:
-        raise ValueError("Spark keeps state only for the rows of a stream itself, so this job needs an inbox")
+def _counts_table(warehouse: Warehouse) -> Table:
+    return warehouse.table(LAYER, "hourly_activity")
+
+
+def _untimeliness() -> Column:
+    delay = F.col("loaded_at") - F.col("event_at")
+    return F.when(delay < F.lit(timedelta(0)), "ahead").when(delay >= F.lit(EVENT_LOOKBACK.span), "late")
 
-    def apply(changed_hours: DataFrame, batch_id: int) -> None:
-        activity_table(warehouse).upsert(changed_hours, batch_id)
 
-    run_stream("hourly_activity", Feed(hourly_activity(raw.stream)), warehouse, apply, every)
+def _count_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    with Scratch(warehouse.spark) as scratch:
+        batch = scratch.keep(batch)
+        deliveries, new_ids = batch.where(F.isnull("new_id")).drop("new_id"), batch.select("new_id").dropna()
+        firsts = earliest_per_key(deliveries.where(_untimeliness().isNull()), ["event_id"], DELIVERY_ORDER)
+        counted = firsts.join(new_ids.toDF("event_id"), "event_id", "left_semi")
+        counts = counted.groupBy(hour_start("event_at").alias("hour_start")).agg(
+            F.count("*").alias("events"), *(F.count_if(F.col("event_type") == step).alias(step) for step in FUNNEL)
+        )
+        uncounted = deliveries.join(counted, list(RAW_KEY), "left_anti")
+        uncounted = uncounted.withColumn("reason", F.coalesce(_untimeliness(), F.lit("repeat")))
+        outputs = ((_counts_table(warehouse), counts), (uncounted_table(warehouse), uncounted))
+        run_concurrently(warehouse.spark, [partial(append_once, *output, batch_id) for output in outputs])

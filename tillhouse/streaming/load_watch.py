@@ -8,7 +8,7 @@ from tillhouse.quality.freshness import with_load_gaps
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.runner import LAYER, Feed, append_once, batch_notes, has_batch, run_stream
+from tillhouse.streaming.runner import LAYER, append_once, batch_notes, has_batch, run_stream
 
 
 def load_log_table(warehouse: Warehouse) -> Table:
@@ -16,7 +16,7 @@ def load_log_table(warehouse: Warehouse) -> Table:
     return warehouse.table(LAYER, "load_log")
 
 
-def watch_loads(raw: Feed, warehouse: Warehouse, every: str | None = None) -> None:
+def watch_loads(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
     """Update ``load_log_table`` after each batch. A load, and even a file, may be spread over batches.
 
     Row counts are kept per file, and the periods that a batch adds to are recounted from them. The
@@ -29,7 +29,7 @@ def watch_loads(raw: Feed, warehouse: Warehouse, every: str | None = None) -> No
             return
         append_once(file_counts, batch.groupBy("loaded_at", "source_file").agg(F.count("*").alias("rows")), batch_id)
         loads = (
-            file_counts.read(file_counts.partitions_added_to_since(file_counts.version - 1))
+            file_counts.read(file_counts.partitions_appended_to_since(file_counts.version - 1))
             .groupBy("loaded_at")
             .agg(F.sum("rows").alias("row_count"), F.count_distinct("source_file").alias("file_count"))
         )

@@ -15,22 +15,26 @@ from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.scratch import Scratch, new_folder
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import activity, events, load_watch, replay, summaries
-from tillhouse.streaming.runner import Feed, inbox_feed
+from tillhouse.streaming.runner import inbox_feed
 
 DELIVERIES = 3
 
 
-def _stream_through(extract: Extract, job: Callable[[Feed, Warehouse], None]) -> Warehouse:
+def _stream_through(extract: Extract, job: Callable[[DataFrame, Warehouse], None]) -> Warehouse:
+    # Adaptive execution can't merge the partitions of a stream's state, so there should be one per core.
+    session = extract.spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", session.sparkContext.defaultParallelism)
+    session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
     warehouse = extract.new_warehouse()
     with Scratch(extract.spark) as scratch:
         inbox = scratch.new_path()
         for _ in replay.deliver_rows(extract.read("raw_events"), inbox, DELIVERIES):
-            job(inbox_feed(extract.spark, inbox), warehouse)
+            job(inbox_feed(session, inbox), warehouse)
     return warehouse
 
 
 def _summary(extract: Extract, summary: summaries.LiveSummary) -> DataFrame:
-    return summary.table(_stream_through(extract, summary.keep)).read()
+    return summary.read(_stream_through(extract, summary.keep))
 
 
 def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +49,7 @@ def stream_raw_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_stg_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table, kept at each event's latest valid delivery."""
-    staged = events.staging_table(_stream_through(Extract(spark, data_dir), events.keep_staging)).read()
+    staged = events.read_staging(_stream_through(Extract(spark, data_dir), events.keep_staging))
     shown = ("event_id", "session_id", "event_at", "event_type", "customer_id", "order_id", *staging.AMOUNTS)
     return staged.select(*shown)
 
@@ -78,9 +82,5 @@ def stream_freshness_watch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The timely events of each hour by funnel step, counted with bounded state."""
-    # Adaptive execution can't merge the partitions of a stream's state, so there should be one per core.
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
-    session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", False)
-    return activity.activity_table(_stream_through(Extract(session, data_dir), activity.count_activity)).read()
+    """The events of each hour by funnel step, each counted once, at its first timely delivery."""
+    return activity.read_activity(_stream_through(Extract(spark, data_dir), activity.count_activity))

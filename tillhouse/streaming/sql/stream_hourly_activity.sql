@@ -1,7 +1,8 @@
 WITH timely AS (
-    SELECT DISTINCT event_id, event_type, event_at
+    SELECT event_id, event_type, event_at
     FROM valid_deliveries
     WHERE event_at <= loaded_at AND event_at > loaded_at - INTERVAL 72 HOUR
+    QUALIFY delivery = min(delivery) OVER (PARTITION BY event_id)
 )
 SELECT
     date_trunc('hour', event_at) AS hour_start,

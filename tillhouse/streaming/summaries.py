@@ -1,8 +1,12 @@
 """Summaries of events that stay exact while late events and corrections arrive.
 
 A streaming aggregate can only add. Here a correction must also take back what its event contributed
-before, and a minimum or a distinct count can't be undone. So each summary keeps its events' current
-versions, and recomputes the groups that a batch touches with the same function as the batch model.
+before, and a minimum or a distinct count can't be undone. So the groups that a batch touches are
+recomputed from their events, with the same function as the batch model.
+
+Spark's state store holds each event's current version, and every *place*, a group and a day, that any
+of its versions had. A batch therefore knows which groups its events enter and leave without reading
+anything. It appends what each of those places now holds, and opens only the days of those groups.
 """
 
 from collections.abc import Callable
@@ -13,66 +17,85 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import hour_start
+from tillhouse.functions.clock import day_of, hour_start
 from tillhouse.models import intermediate, marts, staging
-from tillhouse.models.staging import SESSION_ORIGIN
+from tillhouse.models.staging import DELIVERY_ORDER, SESSION_ORIGIN
+from tillhouse.operators.balance import skew_safe_join
+from tillhouse.operators.dedupe import latest_per_key
+from tillhouse.session import run_concurrently
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.events import upsert_versions
-from tillhouse.streaming.live_table import REMOVED, LiveTable
-from tillhouse.streaming.runner import Feed, run_stream
+from tillhouse.sources.warehouse import Warehouse, periods_holding
+from tillhouse.streaming.runner import LAYER, append_once, run_stream
 
 
 @dataclass(frozen=True)
 class LiveSummary:
-    """The table ``live/<name>``, with one row per ``key``.
+    """The table ``live/<name>``, to which each batch appends the new row of every ``key`` that it touches.
 
     ``group_of`` gives an event's key, or null if it counts nowhere. ``summarise`` turns the events of
-    some groups into their rows; it sees the key, each event's id, time and type, and ``columns``.
+    some groups into their rows; it sees the key, each event's id, time and type, and ``columns``. Unless
+    each group lies ``within_one_day``, a narrow table of the groups' days is kept, and searched by each batch.
     """
 
     name: str
     key: str
-    time_column: str
     group_of: Callable[[], Column]
     columns: tuple[str, ...]
     summarise: Callable[[DataFrame], DataFrame]
+    within_one_day: bool = False
 
-    def table(self, warehouse: Warehouse) -> LiveTable:
-        """The summary."""
-        return LiveTable(warehouse, self.name, self.key, self.time_column)
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The current row of each group that has events."""
+        latest = latest_per_key(warehouse.table(LAYER, self.name).read(), [self.key], ["batch_id"])
+        return latest.where("has_events").drop("has_events", "batch_id")
 
-    def keep(self, raw: Feed, warehouse: Warehouse, every: str | None = None) -> None:
+    def keep(self, raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
         """Update the summary after each batch of raw rows."""
-        run_stream(self.name, raw, warehouse, partial(self._apply, warehouse), every)
-
-    def _apply(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-        events = LiveTable(warehouse, f"{self.name}_events", "event_id", "event_at")
-        upsert_versions(events, self._deliveries(batch), batch, batch_id)
-
-        # Taken from the stored events, so that a stop between the two tables loses nothing.
-        entered, left = events.changes_of(batch_id).select(self.key), events.replaced_by(batch_id).select(self.key)
-        with Scratch(warehouse.spark) as scratch:
-            touched = scratch.keep(entered.union(left).dropna().distinct())
-            rows = self.summarise(events.read(matching=touched)).withColumn(REMOVED, F.lit(False))
-            self.table(warehouse).upsert(touched.join(rows, self.key, "left").fillna({REMOVED: True}), batch_id)
+        run_stream(self.name, self._changed_events(raw), warehouse, partial(self._apply, warehouse), every)
 
-    def _deliveries(self, raw: DataFrame) -> DataFrame:
+    def _changed_events(self, raw: DataFrame) -> DataFrame:
         """A delivery that counts nowhere can still replace one that did, but needs no details for that."""
-        details, group = ("event_type", *self.columns), self.group_of()
-        return staging.valid(staging.parse(raw, details)).select(
-            *staging.EVENT_ORDER,
-            *staging.DELIVERY_ORDER,
-            group.alias(self.key),
-            *(F.when(F.isnotnull(group), F.col(name)).alias(name) for name in details),
+        counts = self.group_of().isNotNull()
+        place = F.struct(self.group_of().alias(self.key), day_of("event_at").alias("day"))
+        version = F.struct(place.alias("place"), F.struct("event_at", "event_type", *self.columns).alias("details"))
+        deliveries = staging.valid(staging.parse(raw, ("event_type", *self.columns)))
+        return deliveries.groupBy("event_id").agg(
+            F.max_by(F.when(counts, version), F.struct(*DELIVERY_ORDER)).alias("current"),
+            F.collect_set(F.when(counts, place)).alias("places"),
         )
 
+    def _apply(self, warehouse: Warehouse, changed_events: DataFrame, batch_id: int) -> None:
+        events = warehouse.table(LAYER, f"{self.name}_events", "day", sort_by=[self.key])
+        batch = F.lit(batch_id).cast("long").alias("batch_id")
+        details = F.when(F.col("place") == F.col("current.place"), F.col("current.details")).alias("details")
+        changes = changed_events.select("event_id", "current", F.explode("places").alias("place"))
+        with Scratch(warehouse.spark) as scratch:
+            changes = scratch.keep(changes.select("place.*", "event_id", details, batch))
+            touched = changes.select(self.key).distinct()
+            days, _ = run_concurrently(
+                warehouse.spark,
+                [partial(self._days, warehouse, changes, batch_id), partial(append_once, events, changes, batch_id)],
+            )
+            stored = skew_safe_join(events.read(periods_holding(events, days)), touched, self.key, "left_semi")
+            current = latest_per_key(stored, ["event_id", self.key, "day"], ["batch_id"]).dropna(subset="details")
+            rows = self.summarise(current.select(self.key, "event_id", "details.*"))
+            rows = touched.join(rows.withColumn("has_events", F.lit(True)), self.key, "left")
+            append_once(warehouse.table(LAYER, self.name), rows.select("*", batch), batch_id)
+
+    def _days(self, warehouse: Warehouse, changes: DataFrame, batch_id: int) -> list[date]:
+        """The days on which the touched groups may have events."""
+        places = changes.select(self.key, "day").distinct()
+        if not self.within_one_day:
+            known = warehouse.table(LAYER, f"{self.name}_days")
+            append_once(known, places, batch_id)
+            places = skew_safe_join(known.read(), changes.select(self.key).distinct(), self.key, "left_semi")
+        return [day for (day,) in places.select("day").distinct().collect()]
+
 
 # Each session's span, size, conversion flag, channel and device. Sessions never time out.
 SESSIONS = LiveSummary(
     name="sessions",
     key="session_id",
-    time_column="session_start",
     group_of=lambda: F.col("session_id"),
     columns=SESSION_ORIGIN,
     summarise=lambda events: intermediate.session_events(events, SESSION_ORIGIN),
@@ -82,7 +105,6 @@ SESSIONS = LiveSummary(
 HOURLY_REVENUE = LiveSummary(
     name="hourly_revenue",
     key="hour_start",
-    time_column="hour_start",
     group_of=lambda: F.when(staging.is_fulfilment(), hour_start("event_at")),
     columns=("customer_id", "total_amount"),
     summarise=lambda events: events.groupBy("hour_start").agg(
@@ -90,6 +112,7 @@ HOURLY_REVENUE = LiveSummary(
         F.count_distinct("customer_id").alias("customers"),
         F.sum("total_amount").alias("revenue"),
     ),
+    within_one_day=True,
 )
 
 
@@ -98,7 +121,6 @@ def customers(today: Callable[[], date]) -> LiveSummary:
     return LiveSummary(
         name="dim_customers",
         key="customer_id",
-        time_column="last_order_date",
         group_of=lambda: F.when(staging.is_fulfilment(), F.col("customer_id")),
         columns=(*staging.PROFILE, "order_id", "total_amount"),
         summarise=lambda events: marts.dim_customers(events, today()),
