@@ -1,22 +1,16 @@
 """Running Arrow functions in Spark tasks, on slices of bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import tillhouse
 from tillhouse.llm.ragged import even_runs
-from tillhouse.sources import files
-from tillhouse.sources.scratch import new_folder
+from tillhouse.sources.executors import send_package
 
 type Columns = Sequence[pa.Array | np.ndarray]
 
@@ -25,8 +19,6 @@ SMALL_SLICE_BYTES = 1 << 20
 # For functions that gain from meeting the same word many times in a slice.
 LARGE_SLICE_BYTES = 8 << 20
 
-_contexts_with_package = WeakSet()
-
 
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: StructType | str
@@ -38,7 +30,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (pa.record_batch(list(columns), schema=arrow_schema) for columns in function(batches))
 
-    _send_package(rows.sparkSession)
+    send_package(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -74,21 +66,3 @@ def map_column(
         return [*batch.drop_columns(column).columns, *function(batch[column])]
 
     return map_slices(rows, run, schema, slice_bytes, column)
-
-
-def _send_package(spark: SparkSession) -> None:
-    """Let executors import Tillhouse without having it installed."""
-    if spark.sparkContext in _contexts_with_package:
-        return
-    package = Path(tillhouse.__file__).parent
-    # A package that was itself imported from an archive has come with --py-files.
-    if package.is_dir():
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-            for module in package.rglob("*.py"):
-                archive.write(module, module.relative_to(package.parent))
-        folder = new_folder(spark, "package")
-        path = f"{folder}/{folder.rpartition('/')[2]}.zip"
-        files.create_bytes(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(files.qualified(spark, path))
-    _contexts_with_package.add(spark.sparkContext)

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.tasks import LARGE_SLICE_BYTES, Columns, map_batches
-from tillhouse.llm.warc import salvage, stores
+from tillhouse.llm.warc import salvage
 from tillhouse.operators.balance import skew_safe_join
-from tillhouse.sources import files
+from tillhouse.sources import executors, files
 
 # The record type of a row that stands for quarantined bytes.
 GAP = "gap"
@@ -79,7 +79,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 def _read_listed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     rows, held = [], 0
     for archive in (path for batch in batches for path in batch["path"].to_pylist()):
-        system, path = stores.locate(archive)
+        system, path = executors.locate(archive)
         with system.open_input_file(path) as file:
             for found in salvage.scan(file):
                 row = {"archive": archive, "start": found.start, "end": found.end, **_describe(found)}

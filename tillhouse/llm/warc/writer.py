@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.tasks import Columns, map_batches
-from tillhouse.llm.warc import stores
 from tillhouse.llm.warc.salvage import BLANK_LINE
 from tillhouse.operators.balance import broadcast_if_small
-from tillhouse.sources import files
+from tillhouse.sources import executors, files
 from tillhouse.sources.scratch import materialize
 
 ARCHIVE_BYTES = 1 << 30
@@ -77,7 +76,7 @@ def _write_drafts(folder: str, date: str, archive_bytes: int, batches: Iterator[
     members = (_page_member(page.as_py(), date) for batch in batches for page in batch.to_struct_array())
     for first in members:
         name, records = f"{uuid4().hex}.warc.gz", 0
-        system, path = stores.locate(f"{folder}/{name}")
+        system, path = executors.locate(f"{folder}/{name}")
         with system.open_output_stream(_draft_of(path), compression=None, buffer_size=1 << 20) as stream:
             size = stream.write(_info_member(name, date))
             for member in chain([first], members):
@@ -90,7 +89,7 @@ def _write_drafts(folder: str, date: str, archive_bytes: int, batches: Iterator[
 
 def _publish(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
-        for system, path in map(stores.locate, batch["archive"].to_pylist()):
+        for system, path in map(executors.locate, batch["archive"].to_pylist()):
             # An earlier attempt at this task may have got this far.
             if system.get_file_info(path).type == fs.FileType.NotFound:
                 system.move(_draft_of(path), path)
