@@ -90,3 +90,11 @@ def test_one_more_order_never_makes_a_forecast_jump(spark, models):
     expected = [row.orders_in_horizon for row in forecasts.orderBy("past_orders").collect()]
     assert all(1 / 2 < more / fewer < 2 for fewer, more in pairwise(expected))
     assert all(1 < more / fewer < 1.1 for fewer, more in pairwise(expected[25:]))
+
+
+def test_a_customer_far_beyond_the_grid_of_rates_is_forecast_near_their_own(spark):
+    every_minute = spark.range(365 * 24 * 60).selectExpr(
+        "'guest' AS customer_id", "timestamp_ntz'2025-03-01' + id * INTERVAL 1 MINUTE AS ordered_at", "1d AS revenue"
+    )
+    forecast = lifetime_value_forecast(every_minute, date(2026, 3, 1), timedelta(days=1)).first()
+    assert forecast.orders_in_horizon == pytest.approx(24 * 60, rel=0.1)

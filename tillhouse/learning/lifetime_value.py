@@ -79,7 +79,7 @@ def lifetime_value_forecast(fct_orders: DataFrame, today: date, horizon: timedel
 def _histories(orders: DataFrame, today: date) -> DataFrame:
     """An order dated before the shop opened counts, but doesn't stretch its customer's history back."""
     past = orders.where(F.col("ordered_at") < moment(today)).withColumn("day", day_of("ordered_at"))
-    first, last = F.max("years_ago"), F.min("years_ago")
+    first, last = F.max("years_since_middle"), F.min("years_since_end")
     return (
         past.join(F.broadcast(_trade_calendar(past, today)), "day", "left")
         .groupBy("customer_id")
@@ -96,8 +96,9 @@ def _histories(orders: DataFrame, today: date) -> DataFrame:
 
 
 def _trade_calendar(past_orders: DataFrame, today: date) -> DataFrame:
-    """For each ``day`` with orders: how many years' worth of orders the shop has had since its middle.
+    """For each ``day`` with orders: how many years' worth of orders the shop has had since its middle and end.
 
+    A silence counts only from the day's end, as half a day would be a long one for a customer like the guest.
     There is at most one row for each day from the shop's opening until today.
     """
     days = past_orders.where(F.col("ordered_at") >= moment(EARLIEST_EVENT)).groupBy("day").count()
@@ -106,10 +107,14 @@ def _trade_calendar(past_orders: DataFrame, today: date) -> DataFrame:
     last_year = sum(orders for day, orders in orders_on.items() if day >= today - span)
     orders_per_year = max(last_year, 1) * (YEAR / span)
     rows = [
-        {"day": day, "years_ago": (orders_since - orders_on[day] / 2) / orders_per_year}
+        {
+            "day": day,
+            "years_since_middle": (orders_since - orders_on[day] / 2) / orders_per_year,
+            "years_since_end": (orders_since - orders_on[day]) / orders_per_year,
+        }
         for day, orders_since in zip(orders_on, accumulate(orders_on.values()), strict=True)
     ]
-    return few_rows(past_orders.sparkSession, rows, "day date, years_ago double")
+    return few_rows(past_orders.sparkSession, rows, "day date, years_since_middle double, years_since_end double")
 
 
 def _sum_over_types(value: Callable[[Column], Column]) -> Column:
