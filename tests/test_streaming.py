@@ -128,7 +128,7 @@ def test_a_stream_with_an_interval_keeps_running_until_it_is_stopped(spark, ware
         try:
             query.processAllAvailable()
             deliver(raw_rows([event("a", total_amount=1)], NOON + DAY))
-            while query.isActive and events.staging_table(warehouse).table.version < 2:
+            while query.isActive and events.staging_table(warehouse).version < 2:
                 time.sleep(0.1)
             query.processAllAvailable()
         finally:
