@@ -59,7 +59,7 @@ def test_there_must_be_a_shard(spark):
         assigned(frame(spark, [], COLUMNS), 0)
 
 
-def test_each_shard_of_a_corpus_is_one_file_in_slot_order(spark, corpus, corpus_in_duckdb, tmp_path):
+def test_each_shard_of_a_corpus_is_written_in_slot_order(spark, corpus, corpus_in_duckdb, tmp_path, many_tasks):
     shards = queries.document_shards(spark, corpus)
     assert_even_and_gapless(shards.collect(), queries.SHARDS)
     sizes = corpus_in_duckdb.sql("SELECT doc_id, strlen(text) + 8 FROM documents ORDER BY 1").fetchall()
@@ -67,6 +67,6 @@ def test_each_shard_of_a_corpus_is_one_file_in_slot_order(spark, corpus, corpus_
 
     write_shards(shards, str(tmp_path / "shards"))
     for shard in range(queries.SHARDS):
-        (file,) = (tmp_path / "shards" / f"shard={shard}").glob("*.parquet")
-        slots = pq.read_table(file)["slot"].to_pylist()
-        assert slots == list(range(len(slots)))
+        files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
+        slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+        assert slots and slots == list(range(len(slots)))

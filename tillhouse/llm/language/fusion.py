@@ -17,11 +17,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from tillhouse.functions.columns import with_columns_computed_once
 from tillhouse.llm.documents import whole_text, without
 from tillhouse.llm.language.clues import document_clues
 from tillhouse.llm.language.text_model import UNDETERMINED, TextModel
+from tillhouse.llm.literals import array_literal
 from tillhouse.llm.ragged import Ragged
 from tillhouse.llm.tasks import Columns, map_column
 from tillhouse.operators.balance import skew_safe_join
@@ -79,7 +81,7 @@ def identify(clues: DataFrame, model: TextModel, min_confidence: float = MIN_CON
 
     corpus_prior, declaration_chances = _corpus_estimates(rows, len(languages))
     rows = _with_prior(skew_safe_join(rows, _votes_by_host(rows, len(languages)), "host"), corpus_prior, languages)
-    declaration = F.array(*(F.lit(row) for row in declaration_chances.tolist()))[F.col("declared")]
+    declaration = array_literal(declaration_chances.tolist(), ArrayType(DoubleType()))[F.col("declared")]
     rows = with_columns_computed_once(rows, {"odds": _product(_product(F.col("vote"), F.col("prior")), declaration)})
 
     def likeliest(odds: str) -> Column:

@@ -1,0 +1,13 @@
+"""Putting small fitted tables into a plan."""
+
+import json
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
+
+
+def array_literal(values: Sequence, element_type: DataType) -> Column:
+    """An array of constants, sent to the JVM in one call instead of one per element."""
+    return F.from_json(F.lit(json.dumps(values)), ArrayType(element_type))

@@ -6,7 +6,6 @@ are subdivided with a new sample, and neighbouring ranges are packed into shards
 one row per range reach the application, and no task sorts more than a few ranges.
 """
 
-import json
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,8 +13,9 @@ from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, IntegerType, LongType
+from pyspark.sql.types import BooleanType, IntegerType, LongType
 
+from tillhouse.llm.literals import array_literal
 from tillhouse.sources.scratch import materialize
 
 RANGES_PER_SHARD = 64
@@ -67,16 +67,16 @@ def assign_shards(
     place_in_range = F.row_number().over(Window.partitionBy("range").orderBy("place")) - 1
     record = (
         F.col("record")
-        .withField("shard", _constants(shard_of_range, IntegerType())[F.col("range")])
-        .withField("slot", _constants(first_slots, LongType())[F.col("range")] + F.col("place_in_range"))
+        .withField("shard", array_literal(shard_of_range, IntegerType())[F.col("range")])
+        .withField("slot", array_literal(first_slots, LongType())[F.col("range")] + F.col("place_in_range"))
     )
     numbered = _with_range(rows, splitters).withColumn("place_in_range", place_in_range)
     return numbered.select(record.alias("record")).select("record.*")
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write the result of ``assign_shards`` to a new folder, as one Parquet file per shard in slot order."""
-    assigned.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write the result of ``assign_shards`` as a folder per shard, whose files by name hold its slots in order."""
+    assigned.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def _even_ranges(rows: DataFrame, wanted: int) -> tuple[list[dict], list[_Range]]:
@@ -88,7 +88,7 @@ def _even_ranges(rows: DataFrame, wanted: int) -> tuple[list[dict], list[_Range]
         is_overfull = [each.size > 2 * range_bytes + (largest or 0) for each in ranges]
         if not any(is_overfull):
             return splitters, ranges
-        crowded = _with_range(rows, splitters).where(_constants(is_overfull, BooleanType())[F.col("range")])
+        crowded = _with_range(rows, splitters).where(array_literal(is_overfull, BooleanType())[F.col("range")])
         added = _sampled_quantiles(crowded, range_bytes, attempt)
         splitters = [each for number in range(len(ranges)) for each in added[number] + splitters[number : number + 1]]
         measured = _with_range(rows, splitters).groupBy("range").agg(F.sum("size"), F.count("*"))
@@ -119,8 +119,8 @@ def _sampled_quantiles(rows: DataFrame, range_bytes: float, attempt: int) -> dic
 
 def _with_range(rows: DataFrame, splitters: Sequence[dict]) -> DataFrame:
     """Add ``range``, the number of splitters at or before the row, by binary search."""
-    ordered = _constants(splitters, rows.schema["place"].dataType)
-    strides = _constants([1 << bit for bit in reversed(range(len(splitters).bit_length()))], IntegerType())
+    ordered = array_literal(splitters, rows.schema["place"].dataType)
+    strides = array_literal([1 << bit for bit in reversed(range(len(splitters).bit_length()))], IntegerType())
 
     def advance(passed: Column, stride: Column) -> Column:
         return F.when(F.get(ordered, passed + stride - 1) <= F.col("place"), passed + stride).otherwise(passed)
@@ -138,8 +138,3 @@ def _pack(ranges: Sequence[_Range], shards: int) -> tuple[list[int], list[int]]:
         first_slots.append(used_slots[shard])
         used_slots[shard] += each.records
     return shard_of_range, first_slots
-
-
-def _constants(values: Sequence, element_type: DataType) -> Column:
-    """An array literal, sent to the JVM in one call instead of one per element."""
-    return F.from_json(F.lit(json.dumps(values)), ArrayType(element_type))
