@@ -24,6 +24,7 @@ def test_plain_words_ignore_case_punctuation_and_unicode_form():
     first, second, other = plain_words(pa.array(["Café—“ÜBER” 12, ﬁn", "café über\xa012 fin.", "cafe über"])).lists()
     assert first.tolist() == second.tolist() and len(first) == 4
     assert other[0] != first[0] and other[1] == first[1]
+    assert plain_words(pa.array(["漢字。abc漢"])).lengths.tolist() == [4]
 
 
 def test_lists_can_be_summed_taken_and_interleaved():

@@ -10,8 +10,9 @@ size keeps those from ever becoming rows. The larger the benchmark, the more it
 """
 
 import operator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.columns import with_columns_computed_once
 from tillhouse.llm.documents import DOCUMENT_KEY, document_key, keyed_texts, same_document, whole_text, without
 from tillhouse.llm.ragged import Ragged
-from tillhouse.llm.tasks import Columns, map_slices
+from tillhouse.llm.tasks import Columns, even_slices, map_batches
 from tillhouse.llm.words import ODD_MULTIPLIER, plain_words
 from tillhouse.sources.scratch import materialize
 
@@ -32,6 +33,7 @@ from tillhouse.sources.scratch import materialize
 MAX_TABLE_POWER = 28
 TABLE_BITS_PER_SEED = 256
 _PROBE_SHIFTS = (0, 32)
+_SEEDS_PER_RUN = 50_000
 
 
 def _ones(mask: str) -> list[int]:
@@ -125,31 +127,40 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, overlap: Overl
 
 def _seeds(texts: DataFrame, overlap: Overlap, table: Broadcast | None) -> DataFrame:
     """Replace each text by its seeds, or those that pass the table, with their positions and the words around."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in even_slices(batches):
+            words, keys = plain_words(batch["text"]), batch.drop_columns("text")
+            for seeds, rows, starts in _seed_runs(words, overlap.masks, table and table.value):
+                place = (starts - words.offsets[rows], words.lengths[rows], _contexts(words, rows, starts, overlap))
+                yield [*keys.take(rows).columns, seeds, *place]
+
     found = StructType.fromDDL("seed long, position long, n_words long, context array<long>")
-    return map_slices(texts, partial(_seeds_of_slice, overlap, table), StructType([*texts.drop("text").schema, *found]))
+    return map_batches(texts, run, StructType([*texts.drop("text").schema, *found]))
 
 
-def _seeds_of_slice(overlap: Overlap, table: Broadcast | None, batch: pa.RecordBatch) -> Columns:
-    words, found = plain_words(batch["text"]), []
-    for number, mask in enumerate(overlap.masks):
+def _seed_runs(words: Ragged, masks: Sequence[str], table: np.ndarray | None) -> Iterator[tuple[np.ndarray, ...]]:
+    """Seeds with the numbers of their texts and first words, in runs of bounded length however long a text is."""
+    for number, mask in enumerate(masks):
         count = max(len(words.values) - len(mask) + 1, 0)
-        seeds = np.full(count, number, np.uint64)
+        hashes = np.full(count, number, np.uint64)
         for place in _ones(mask):
-            seeds *= ODD_MULTIPLIER
-            seeds += words.values[place : place + count]
-        seeds = seeds.view(np.int64)
-        starts = np.arange(count) if table is None else _passing(table.value, seeds)
-        rows = np.searchsorted(words.offsets, starts, side="right") - 1
-        fits = starts + len(mask) <= words.offsets[rows + 1]
-        found.append((rows[fits], starts[fits], seeds[starts[fits]]))
-    rows, starts, seeds = map(np.concatenate, zip(*found, strict=True))
-
+            hashes *= ODD_MULTIPLIER
+            hashes += words.values[place : place + count]
+        seeds = hashes.view(np.int64)
+        passed = np.arange(count) if table is None else _passing(table, seeds)
+        for starts in np.array_split(passed, len(passed) // _SEEDS_PER_RUN + 1):
+            rows = np.searchsorted(words.offsets, starts, side="right") - 1
+            fits = starts + len(mask) <= words.offsets[rows + 1]
+            yield seeds[starts[fits]], rows[fits], starts[fits]
+
+
+def _contexts(words: Ragged, rows: np.ndarray, starts: np.ndarray, overlap: Overlap) -> pa.ListArray:
+    """The words of all windows that hold each seed, with null beyond the ends of its text."""
     around = starts[:, None] + np.arange(-overlap.lead, overlap.window)
     is_outside = (around < words.offsets[rows, None]) | (around >= words.offsets[rows + 1, None])
-    context = pa.array(words.values.view(np.int64).take(around.ravel(), mode="clip"), mask=is_outside.ravel())
-    contexts = pa.ListArray.from_arrays(np.arange(len(starts) + 1, dtype=np.int32) * around.shape[1], context)
-    keys = batch.drop_columns("text").take(rows).columns
-    return [*keys, seeds, starts - words.offsets[rows], words.lengths[rows], contexts]
+    values = pa.array(words.values.view(np.int64).take(around.ravel(), mode="clip"), mask=is_outside.ravel())
+    return pa.ListArray.from_arrays(np.arange(len(starts) + 1, dtype=np.int32) * around.shape[1], values)
 
 
 def _bit_table(seeds: DataFrame) -> Broadcast:

@@ -34,22 +34,24 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
+def even_slices(
+    batches: Iterable[pa.RecordBatch], slice_size: int = SMALL_SLICE_BYTES, sized_by: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices that hold about equally many bytes, or list elements, of the column ``sized_by``."""
+    for batch in batches:
+        length = pc.list_value_length if pa.types.is_list(batch[sized_by].type) else pc.binary_length
+        yield from (batch[rows] for rows in even_runs(length(batch[sized_by]).fill_null(0).to_numpy(), slice_size))
+
+
 def map_slices(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], Columns],
     schema: StructType | str,
-    slice_bytes: int = SMALL_SLICE_BYTES,
+    slice_size: int = SMALL_SLICE_BYTES,
     sized_by: str = "text",
 ) -> DataFrame:
-    """Apply a function to slices that hold about equally many bytes, or elements, of the column ``sized_by``."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            length = pc.list_value_length if pa.types.is_list(batch[sized_by].type) else pc.binary_length
-            sizes = length(batch[sized_by]).fill_null(0).to_numpy()
-            yield from (function(batch[rows]) for rows in even_runs(sizes, slice_bytes))
-
-    return map_batches(rows, run, schema)
+    """Apply a function to each of the rows' ``even_slices``."""
+    return map_batches(rows, lambda batches: map(function, even_slices(batches, slice_size, sized_by)), schema)
 
 
 def map_column(
@@ -57,7 +59,7 @@ def map_column(
     column: str,
     function: Callable[[pa.Array], Columns],
     results: str,
-    slice_bytes: int = SMALL_SLICE_BYTES,
+    slice_size: int = SMALL_SLICE_BYTES,
 ) -> DataFrame:
     """Replace a column by the ``results``, a DDL column list, that a function computes from slices of it."""
     schema = StructType([*rows.drop(column).schema, *StructType.fromDDL(results)])
@@ -65,4 +67,4 @@ def map_column(
     def run(batch: pa.RecordBatch) -> Columns:
         return [*batch.drop_columns(column).columns, *function(batch[column])]
 
-    return map_slices(rows, run, schema, slice_bytes, column)
+    return map_slices(rows, run, schema, slice_size, column)

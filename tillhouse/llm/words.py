@@ -33,9 +33,12 @@ def spaced_words(texts: pa.Array) -> Ragged:
 
 
 def plain_words(texts: pa.Array) -> Ragged:
-    """Of each text, the runs of letters and digits, regardless of case and Unicode form."""
-    folded = pc.utf8_lower(pc.utf8_normalize(texts, "NFKD"))
-    return _hash_runs(pc.replace_substring_regex(folded, _WIDE_PUNCTUATION, " "), _IS_ALPHANUMERIC)
+    """Of each text, the runs of letters and digits, regardless of case and Unicode form.
+
+    Chinese and Japanese are written without spaces, so each of their ideographs is a word.
+    """
+    folded = pc.replace_substring_regex(pc.utf8_lower(pc.utf8_normalize(texts, "NFKD")), _WIDE_PUNCTUATION, " ")
+    return _hash_runs(pc.replace_substring_regex(folded, r"\p{Han}", r" \0 "), _IS_ALPHANUMERIC)
 
 
 def padded(texts: pa.Array, before: str, after: str) -> pa.Array:
