@@ -7,11 +7,12 @@ WITH split AS (
         len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols
     FROM documents
 ), windows AS (
-    SELECT doc_id, start, words[start + 1:start + 5] AS five
-    FROM (SELECT doc_id, words, unnest(range(len(words) - 4)) AS start FROM split)
-    QUALIFY count(*) OVER (PARTITION BY doc_id, five) > 1
+    SELECT doc_id, start, list(word) OVER (PARTITION BY doc_id ORDER BY start ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING) five
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS start FROM split)
 ), repeats AS (
-    SELECT doc_id, count(DISTINCT start + step) AS covered FROM windows, range(5) AS steps (step) GROUP BY doc_id
+    SELECT doc_id, count(DISTINCT start + step) AS covered
+    FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, five) > 1), range(5) AS steps (step)
+    GROUP BY doc_id
 )
 SELECT
     doc_id,
