@@ -12,8 +12,9 @@ from tests.checking import in_order, rows_of
 from tests.llm.made_up import ODD_TEXTS, documents, keyed_documents, prose
 from tillhouse import plain_sql
 from tillhouse.llm import queries
-from tillhouse.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_groups
+from tillhouse.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_groups, links
 from tillhouse.llm.near_duplicates.sketches import sketch
+from tillhouse.operators import balance
 
 
 def groups_from_all_pairs(texts: list[str | None], size: int) -> list[tuple]:
@@ -54,12 +55,34 @@ def tangled_texts() -> list[str | None]:
     return texts
 
 
-@pytest.mark.parametrize("block_weight", [8_000, 1 << 19])
-def test_groups_are_those_of_all_pairs(spark, tangled_texts, block_weight):
-    groups = duplicate_groups(documents(spark, tangled_texts), block_weight=block_weight)
+@pytest.mark.parametrize("as_if_large", [False, True])
+def test_groups_are_those_of_all_pairs(spark, tangled_texts, monkeypatch, configure, as_if_large):
+    if as_if_large:
+        monkeypatch.setattr(links, "MAX_BLOCK_WEIGHT", 2000)
+        monkeypatch.setattr(links, "LONG_LIST", 5)
+        monkeypatch.setattr(balance, "MAX_BROADCAST_ROWS", 0)
+        configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    groups = duplicate_groups(documents(spark, tangled_texts))
     assert rows_of(groups, "doc_id", "n_shingles", "component_id", "kept") == groups_from_all_pairs(tangled_texts, 5)
 
 
+def test_two_versions_of_a_text_and_pages_with_one_template_need_no_pairs(spark, monkeypatch):
+    chance, in_blocks, left_to_pair = random.Random(17), links._in_blocks, []
+    first, template = prose(chance, 200), prose(chance, 170)
+    second = first[:170] + prose(chance, 30)
+    lists = [version + prose(chance, 1) for version, copies in ((first, 1500), (second, 1000)) for _ in range(copies)]
+    lists += [template + prose(chance, 30) for _ in range(2000)]
+
+    def watched_blocks(members, similarity):
+        left_to_pair.append(members.select("label").distinct().count())
+        return in_blocks(members, similarity)
+
+    monkeypatch.setattr(links, "_in_blocks", watched_blocks)
+    groups = rows_of(duplicate_groups(documents(spark, map(" ".join, lists))), "doc_id", "component_id")
+    assert [group for _, group in groups] == [0] * 1500 + [1500] * 1000 + list(range(2500, 4500))
+    assert left_to_pair[0] <= 2
+
+
 def test_one_row_of_each_group_stays_despite_null_and_repeated_ids(spark):
     rows = [(1, "same"), (1, "same"), (2, "SAME"), (None, "same"), (2, "other"), (None, "third"), (None, "Third")]
     table = keyed_documents(spark, [*rows, (5, None), (6, None)])

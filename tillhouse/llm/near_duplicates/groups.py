@@ -5,37 +5,30 @@
    match threshold can have no partner, which settles most of a corpus.
 3. The others order their shared tokens by the length of their lists. Two that reach the threshold must
    meet under one of their first, rarest tokens, the *prefix*. The long lists are never read.
-4. Each is compared with the most typical document of its prefix lists, its *hub*. That connects a group
-   of close copies, however large, with one comparison per document.
+4. Each is compared with the most typical documents of its prefix lists, the *hubs*. That connects a group
+   of close copies, however large, with a few comparisons per document.
 5. Lists that still hold unconnected documents are cut into tiles, where collisions are counted for just
    those pairs, and the full sets of those above the threshold are compared.
 
 Rows are called *nodes* and go by a serial number, since ids may be null or repeated.
 """
 
-from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import DOCUMENT_KEY, keyed_texts, only, same_document, without
-from tillhouse.llm.near_duplicates import tiles
+from tillhouse.llm.near_duplicates.links import links_to_hubs, remaining_links
 from tillhouse.llm.near_duplicates.sketches import SKETCH_COLUMNS, Similarity, shingle_sets, sketch
-from tillhouse.llm.tasks import map_column, map_slices
+from tillhouse.llm.tasks import map_column
 from tillhouse.operators.balance import broadcast_if_small, skew_safe_join
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.dedupe import earliest_per_key
 from tillhouse.sources.scratch import Scratch, materialize
 
-# A block of a posting list holds about so many shingles and tokens, at eight bytes each.
-BLOCK_WEIGHT = 1 << 19
-_MEMBERS_PER_SLICE = 2_000
 
-
-def duplicate_groups(
-    documents: DataFrame, similarity: Similarity = Similarity(), block_weight: int = BLOCK_WEIGHT
-) -> DataFrame:
+def duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per row: ``DOCUMENT_KEY``, ``n_shingles``, ``component_id`` and whether it is the one ``kept`` of its group.
 
     A group is all that links connect, directly or not, and its id is its smallest ``doc_id``. Words are
@@ -53,9 +46,9 @@ def duplicate_groups(
         originals = sketches.join(broadcast_if_small(copy_links.select("node")), "node", "left_anti")
         suspects = scratch.keep(_suspects(originals, similarity, scratch))
         suspects = scratch.keep(_with_shingles(suspects, documents, similarity))
-        hub_links = scratch.keep(_links_to_hubs(suspects, similarity))
-        other_links = _remaining_links(suspects, hub_links, similarity, block_weight)
-        return materialize(_verdicts(sketches, component_roots(copy_links.union(hub_links).union(other_links))))
+        hub_links = scratch.keep(links_to_hubs(suspects, similarity, scratch))
+        links = copy_links.union(hub_links.drop("hub")).union(remaining_links(suspects, hub_links, similarity, scratch))
+        return materialize(_verdicts(sketches, component_roots(links)))
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -103,77 +96,6 @@ def _with_shingles(suspects: DataFrame, documents: DataFrame, similarity: Simila
     )
 
 
-def _prefix_token(similarity: Similarity) -> Column:
-    return F.explode(F.slice("tokens", 1, F.size("tokens") - similarity.min_matches + 1)).alias("token")
-
-
-def _links_to_hubs(suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    postings = suspects.select("node", "typical", _prefix_token(similarity))
-    leaders = postings.groupBy("token").agg(F.max(F.struct("typical", "node")).alias("leader"))
-    hubs = (
-        skew_safe_join(postings.drop("typical"), leaders, "token")
-        .groupBy("node")
-        .agg(F.max("leader")["node"].alias("other"))
-        .where(F.col("node") != F.col("other"))
-    )
-    theirs = suspects.select(F.col("node").alias("other"), F.struct("tokens", "shingles", "n_shingles").alias("hub"))
-    shared = F.size(F.array_intersect("shingles", "hub.shingles")).cast("long")
-    return (
-        skew_safe_join(hubs.join(suspects, "node"), theirs, "other")
-        .where(F.size(F.array_intersect("tokens", "hub.tokens")) >= similarity.min_matches)
-        .where(similarity.is_reached(shared, F.col("n_shingles"), F.col("hub.n_shingles")))
-        .select("node", "other")
-    )
-
-
-def _remaining_links(suspects: DataFrame, hub_links: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
-    """The links between nodes that don't have the same hub."""
-    postings = suspects.join(hub_links, "node", "left").select(
-        "node",
-        F.coalesce("other", "node").alias("label"),
-        (F.col("n_shingles") + similarity.coordinates).alias("weight"),
-        _prefix_token(similarity),
-    )
-
-    def in_tiles(rows: DataFrame, fields: tuple[str, ...], work: Callable, columns: str) -> DataFrame:
-        members = F.collect_list(F.struct("node", "label", *fields)).alias("members")
-        gathered = skew_safe_join(rows, suspects, "node").groupBy(*tiles.TILE).agg(members)
-        return map_slices(gathered, partial(work, similarity), columns, _MEMBERS_PER_SLICE, sized_by="members")
-
-    tiled = _tiled(postings, block_weight)
-    candidates = in_tiles(tiled, ("block", "n_shingles", "tokens"), tiles.count_collisions, tiles.CANDIDATE_COLUMNS)
-    return in_tiles(candidates, ("partners", "shingles"), tiles.confirm_links, tiles.LINK_COLUMNS)
-
-
-def _tiled(postings: DataFrame, block_weight: int) -> DataFrame:
-    """Deal the lists with several labels into blocks, and copy each posting into the tiles of its block.
-
-    The heaviest label of a list gets the last blocks, which are paired only with those of the other labels.
-    """
-    lists = (
-        postings.groupBy("token", "label")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("token")
-        .agg(F.max(F.struct("weight", "label")).alias("main"), F.sum("weight").alias("total"))
-        .where(F.col("total") > F.col("main.weight"))
-        .select(
-            "token",
-            F.col("main.label").alias("main_label"),
-            F.ceil(F.col("main.weight") / block_weight).alias("main_blocks"),
-            F.ceil((F.col("total") - F.col("main.weight")) / block_weight).alias("other_blocks"),
-        )
-    )
-    is_main, mains, others = F.col("label") == F.col("main_label"), F.col("main_blocks"), F.col("other_blocks")
-    block = F.when(is_main, others + F.pmod(F.xxhash64("node"), mains)).otherwise(F.pmod(F.xxhash64("node"), others))
-    partner_blocks = F.sequence(F.lit(0), F.when(is_main, others).otherwise(others + mains) - 1)
-    return (
-        skew_safe_join(postings, lists, "token")
-        .select("token", "node", "label", block.alias("block"), F.explode(partner_blocks).alias("partner_block"))
-        .withColumn("first_block", F.least("block", "partner_block"))
-        .withColumn("second_block", F.greatest("block", "partner_block"))
-    )
-
-
 def _verdicts(sketches: DataFrame, roots: DataFrame) -> DataFrame:
     nodes = sketches.join(roots, "node", "left").select(
         *DOCUMENT_KEY,

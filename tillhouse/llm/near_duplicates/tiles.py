@@ -1,97 +1,86 @@
-"""The work inside one *tile*: two blocks of a posting list, small enough for one task.
+"""The inverted join inside one *tile*: two blocks of documents, small enough for one task.
 
-A tile arrives as a list of members. Members with one ``label`` are known to be connected already, so
-they are never compared with each other.
+After Li, Lu and Lu, "Efficient Merging and Filtering Algorithms for Approximate String Searches" (2008).
+The members are posted under their tokens. For each one of the first block, the short lists of its
+prefix are merged. The long lists are skipped, and only probed for the members that the merge found.
+
+Members with one ``label`` are known to be connected, so they are never compared, and every new link
+joins two labels. A tile thus returns fewer links than it has members.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from tillhouse.llm.near_duplicates.sketches import VALUE_BITS, Similarity
-from tillhouse.llm.ragged import Ragged, ranges
+from tillhouse.llm.ragged import Ragged, offsets_of, ranges
 from tillhouse.llm.tasks import Columns
 
-TILE = ("token", "first_block", "second_block")
-CANDIDATE_COLUMNS = "token long, first_block long, second_block long, node long, label long, partners array<long>"
-LINK_COLUMNS = "node long, other long"
-
-
-def count_collisions(similarity: Similarity, tiles: pa.RecordBatch) -> Columns:
-    """The members whose signatures agree with another's in ``min_matches`` coordinates, and with whose.
-
-    Only the lists of a signature's prefix bring documents together. The longer lists of its other tokens
-    are skipped; their collisions are counted by looking at the signatures of the pairs that have met.
-    A pair meets in every prefix list that it shares, and all but the first of those skip it.
-    """
-    members = tiles["members"].flatten()
-    nodes, labels, blocks, sizes = (members.field(name).to_numpy() for name in ("node", "label", "block", "n_shingles"))
-    signatures, prefixes = _by_coordinate(Ragged.from_arrow(members.field("tokens")), similarity)
-    tokens, first_blocks, second_blocks = (tiles[name].to_numpy() for name in TILE)
-
-    partners, is_involved = [()] * len(nodes), np.zeros(len(nodes), bool)
-    for tile, rows in enumerate(_member_rows(tiles)):
-        earlier = slice(tokens[tile] >> VALUE_BITS)
-        seconds = rows[blocks[rows] == second_blocks[tile]]
-        for row in rows[blocks[rows] == first_blocks[tile]]:
-            others = seconds[seconds > row] if first_blocks[tile] == second_blocks[tile] else seconds
-            could_fit = similarity.is_reached(np.minimum(sizes[others], sizes[row]), sizes[others], sizes[row])
-            others = others[could_fit & (labels[others] != labels[row])]
-            others = others[~(prefixes[others, earlier] == prefixes[row, earlier]).any(axis=1)]
-            others = others[(signatures[others] == signatures[row]).sum(axis=1) >= similarity.min_matches]
-            if len(others):
-                partners[row] = nodes[others]
-                is_involved[others] = is_involved[row] = True
-    rows = np.flatnonzero(is_involved)
-    keys = tiles.select(TILE).take(tiles["members"].value_parent_indices().take(rows)).columns
-    return [*keys, nodes[rows], labels[rows], Ragged.from_lists([partners[row] for row in rows], np.int64).to_arrow()]
-
-
-def confirm_links(similarity: Similarity, tiles: pa.RecordBatch) -> Columns:
-    """Compare the full sets of members and their partners. Returns just enough links to connect what is similar."""
-    members = tiles["members"].flatten()
-    nodes, labels = (members.field(name).to_numpy() for name in ("node", "label"))
-    partners, shingles = (Ragged.from_arrow(members.field(name)) for name in ("partners", "shingles"))
-    links = []
-    for rows in _member_rows(tiles):
-        rows = rows[np.argsort(nodes[rows])]
-        links += _spanning_links(similarity, nodes[rows], labels[rows], partners.take(rows), shingles.take(rows))
+MEMBER_FIELDS = ("node", "label", "in_first_block", "in_second_block", "tokens", "shingles")
+
+
+def links_in_tiles(similarity: Similarity, tiles: pa.RecordBatch) -> Columns:
+    """Two columns of nodes that are linked, for tiles given as lists of ``members``."""
+    links = [link for tile in tiles["members"] for link in _spanning_links(similarity, tile.values)]
     return list(np.array(links, np.int64).reshape(-1, 2).T)
 
 
-def _spanning_links(
-    similarity: Similarity, nodes: np.ndarray, labels: np.ndarray, partners: Ragged, shingles: Ragged
-) -> Iterator[tuple[int, int]]:
-    distinct, numbers = np.unique(shingles.values, return_inverse=True)
-    sets, sizes, is_ours = Ragged(numbers, shingles.offsets), shingles.lengths, np.zeros(len(distinct), bool)
-    for row, (partner_nodes, ours) in enumerate(zip(partners.lists(), sets.lists(), strict=True)):
-        others = np.searchsorted(nodes, partner_nodes)
-        others = others[labels[others] != labels[row]]
-        if not len(others):
+def _spanning_links(similarity: Similarity, members: pa.StructArray) -> Iterator[tuple[int, int]]:
+    nodes, labels, is_first, is_second = (np.array(members.field(name)) for name in MEMBER_FIELDS[:4])
+    tokens = Ragged.from_arrow(members.field("tokens"))
+    postings, sets = _Postings(similarity, tokens), _Sets(similarity, Ragged.from_arrow(members.field("shingles")))
+    for row, own_tokens in enumerate(tokens.lists()):
+        if not is_first[row]:
             continue
-        is_ours[ours] = True
-        theirs = sets.take(others)
-        shared = Ragged(is_ours[theirs.values], theirs.offsets).sums(np.int64)
-        is_ours[ours] = False
-        for other in others[similarity.is_reached(shared, sizes[others], sizes[row])]:
-            if labels[other] != labels[row]:
-                labels[labels == labels[other]] = labels[row]
-                yield nodes[row], nodes[other]
-
-
-def _member_rows(tiles: pa.RecordBatch) -> Iterator[np.ndarray]:
-    offsets = tiles["members"].offsets.to_numpy()
-    return (np.arange(start, end) for start, end in pairwise(offsets - offsets[0]))
-
-
-def _by_coordinate(tokens: Ragged, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """A row of all tokens and a row of the prefix tokens for each member. An empty cell equals no other row's."""
-    owners, coordinates = tokens.owners, tokens.values >> VALUE_BITS
-    signatures = np.repeat(-1 - np.arange(len(tokens.lengths))[:, None], similarity.coordinates, axis=1)
-    prefixes = signatures.copy()
-    signatures[owners, coordinates] = tokens.values
-    first = ranges(tokens.offsets[:-1], tokens.lengths - similarity.min_matches + 1)
-    prefixes[owners[first], coordinates[first]] = tokens.values[first]
-    return signatures, prefixes
+        # Where a block meets itself, this leaves each pair to its first member.
+        is_second[row] = False
+        is_open = is_second & (labels != labels[row]) & sets.could_be_similar(row)
+        if is_open.any():
+            for other in sets.similar(row, postings.matching(own_tokens, is_open)):
+                if labels[other] != labels[row]:
+                    labels[labels == labels[other]] = labels[row]
+                    yield nodes[row], nodes[other]
+
+
+class _Postings:
+    """The members under each token, and each member's token at each coordinate."""
+
+    def __init__(self, similarity: Similarity, tokens: Ragged):
+        order, owners = np.argsort(tokens.values), tokens.owners
+        self._tokens, self._members = tokens.values[order], owners[order]
+        self._signatures = np.full((len(tokens.lengths), similarity.coordinates), -1)
+        self._signatures[owners, tokens.values >> VALUE_BITS] = tokens.values
+        self._min_matches = similarity.min_matches
+
+    def matching(self, rarest_first: np.ndarray, is_wanted: np.ndarray) -> np.ndarray:
+        """The wanted members that collide with these tokens often enough."""
+        prefix, skipped = np.split(rarest_first, [len(rarest_first) - self._min_matches + 1])
+        starts, ends = (np.searchsorted(self._tokens, prefix, side) for side in ("left", "right"))
+        collisions = np.bincount(self._members[ranges(starts, ends - starts)], minlength=len(is_wanted))
+        met = np.flatnonzero(is_wanted & (collisions > 0))
+        more = (self._signatures[met[:, None], skipped >> VALUE_BITS] == skipped).sum(axis=1)
+        return met[collisions[met] + more >= self._min_matches]
+
+
+class _Sets:
+    """The members' full sets: their sizes, and those of their shingles that another member has too."""
+
+    def __init__(self, similarity: Similarity, shingles: Ragged):
+        _, numbers, uses = np.unique(shingles.values, return_inverse=True, return_counts=True)
+        is_shared = uses[numbers] > 1
+        self._shared = Ragged(numbers[is_shared], offsets_of(is_shared)[shingles.offsets])
+        self._sizes, self._shared_sizes = shingles.lengths, self._shared.lengths
+        self._marked_by = np.full(len(uses), -1, np.int32)
+        self._is_reached = similarity.is_reached
+
+    def could_be_similar(self, row: int) -> np.ndarray:
+        """Whether each member would be similar to this one if the two had in common all that they can."""
+        return self._is_reached(np.minimum(self._shared_sizes, self._shared_sizes[row]), self._sizes, self._sizes[row])
+
+    def similar(self, row: int, others: np.ndarray) -> np.ndarray:
+        """Those of the others that are similar to this member."""
+        self._marked_by[self._shared.take(np.array([row])).values] = row
+        theirs = self._shared.take(others)
+        common = Ragged(self._marked_by[theirs.values] == row, theirs.offsets).sums(np.int64)
+        return others[self._is_reached(common, self._sizes[others], self._sizes[row])]
