@@ -16,7 +16,8 @@ PATH_COLUMNS = ("tree_id", "branch_rank", "position", "text")
 
 
 def walked_paths(messages: list[tuple], paths_per_tree: int | None) -> list[tuple]:
-    by_id, answered, branches = {row[:2]: row for row in messages}, {(row[0], row[2]) for row in messages}, defaultdict(list)
+    by_id, answered = {row[:2]: row for row in messages}, {(row[0], row[2]) for row in messages}
+    branches = defaultdict(list)
     for tree, leaf in by_id.keys() - answered:
         path = [by_id[tree, leaf]]
         while (tree, path[0][2]) in by_id:
@@ -48,7 +49,7 @@ def test_cycles_have_no_path_and_a_repeated_id_counts_once(spark):
     messages = [(*link, "user", "lost", 9.0) for link in cycles] + [(1, 6, None, None, None, float("nan"))]
     messages += [(1, 7, 6, "assistant", text, score) for text, score in [("good", 2.0), ("good", 2.0), ("poor", 1.0)]]
     paths = chat.best_paths(frame(spark, messages, MESSAGES), 5)
-    assert rows_of(paths, "leaf_id", "branch_score", "role", "text") == [(7, 2.0, "", ""), (7, 2.0, "assistant", "good")]
+    assert rows_of(paths, "leaf_id", "branch_score", "role", "text") == [(7, 2, "", ""), (7, 2, "assistant", "good")]
     (conversation,) = chat.format_paths(paths, train_on_turn_end=True).collect()
     assert conversation.formatted == "<|im_start|>\n<|im_end|>\n<|im_start|>assistant\ngood<|im_end|>\n"
     assert [conversation.formatted[start:end] for start, end in conversation.loss_spans] == ["good<|im_end|>"]

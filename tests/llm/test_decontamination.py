@@ -66,7 +66,8 @@ def test_masks_that_could_miss_a_leak_are_refused():
 def test_a_corpus_is_contaminated_where_it_holds_an_item(spark, corpus, corpus_in_duckdb):
     plain = r"trim(regexp_replace(lower(text), '[^\pL\pN]+', ' ', 'g')) AS plain"
     holding = corpus_in_duckdb.sql(
-        f"SELECT DISTINCT doc_id FROM (SELECT doc_id, {plain} FROM documents) docs, (SELECT {plain} FROM benchmark) items "
-        "WHERE contains(docs.plain, items.plain) ORDER BY 1"
+        f"SELECT DISTINCT doc_id FROM (SELECT doc_id, {plain} FROM documents) docs, "
+        f"(SELECT {plain} FROM benchmark) items WHERE contains(docs.plain, items.plain) ORDER BY 1"
     ).fetchall()
-    assert holding and rows_of(queries.benchmark_contamination(spark, corpus).where("contaminated"), "doc_id") == holding
+    found = queries.benchmark_contamination(spark, corpus).where("contaminated")
+    assert holding and rows_of(found, "doc_id") == holding

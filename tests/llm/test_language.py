@@ -62,7 +62,7 @@ def test_a_declaration_that_every_page_makes_counts_for_nothing(spark, toy_model
 
 def test_clues_are_read_from_markup_and_address(spark):
     pages = [
-        (1, "HTTPS://u:p@Shop.Example.test.:80/x", "<HTML data-lang=xx Lang='de-AT'><script>a<b</script>zug&amp;<p>oui"),
+        (1, "HTTPS://u:p@Shop.Example.test.:80", "<HTML data-lang=xx Lang='de-AT'><script>a<b</script>zug&amp;<p>oui"),
         (2, "//a.test?x", '<meta content="fr" http-equiv="Content-Language"><nav>menu</nav>oui<!-- unclosed'),
         (3, "no address", None),
     ]

@@ -86,9 +86,9 @@ def test_odd_pages_come_back_with_their_payloads(spark, tmp_path):
     assert sum(archive.records for archive in archives) == len(pages) and len(archives) > 2
 
     records = materialize(warc.read_archives(spark, folder))
-    resolved = warc.resolve_revisits(records)
+    resolved, revisits = warc.resolve_revisits(records), {7: ("revisit", 3), None: ("revisit", 3)}
     assert rows_of(resolved, "page_id", "payload", "payload_digest", "record_type", "refers_to") == in_order(
-        (page_id, payload, sha256(payload).hexdigest(), *(("revisit", 3) if page_id in (7, None) else ("response", None)))
+        (page_id, payload, sha256(payload).hexdigest(), *revisits.get(page_id, ("response", None)))
         for page_id, _, html in pages
         for payload in [(html or "").encode()]
     )

@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from functools import lru_cache
 from uuid import uuid4
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles

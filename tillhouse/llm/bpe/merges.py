@@ -7,7 +7,7 @@ import numpy as np
 
 from tillhouse.llm.ragged import Ragged, find, interleave, offsets_of
 
-# Merging many words in step takes as many rounds as the longest has symbols. Longer words use a heap.
+# Merging many words in step takes as many passes as the longest has symbols. Longer words use a heap.
 LONGEST_WORD_IN_STEP = 64
 
 
@@ -30,7 +30,7 @@ class Merges:
         return interleave(is_short, short, Ragged.from_lists(long, np.int32))
 
     def _merge_in_step(self, words: Ragged) -> Ragged:
-        """Each round makes one merge in every word that has one left, and sets the others aside."""
+        """Each pass makes one merge in every word that has one left, and sets the others aside."""
         symbols, owners = words.values, words.owners
         ranks = self._ranks_after(np.arange(len(symbols)), symbols, owners)
         done_symbols, done_owners = [symbols[:0]], [owners[:0]]

@@ -37,7 +37,7 @@ def compile_transducer(entries: Iterable[tuple[bytes, Sequence[int]]]) -> bytes:
         return states.setdefault(tuple(arcs), len(states))
 
     state_for(sorted((word + bytes([_END]), tuple(ids)) for word, ids in entries), 0, 0)
-    arcs = [(state << 8 | byte, output, target) for leaving, state in states.items() for byte, output, target in leaving]
+    arcs = [(state << 8 | byte, ids, target) for leaving, state in states.items() for byte, ids, target in leaving]
     content = pa.BufferOutputStream()
     with pa.ipc.new_file(content, _ARCS) as writer:
         writer.write_batch(pa.RecordBatch.from_struct_array(pa.array(arcs, pa.struct(_ARCS))))

@@ -118,7 +118,7 @@ def _text_votes(model: TextModel, texts: pa.Array) -> Columns:
 
 
 def _corpus_estimates(rows: DataFrame, languages: int) -> tuple[np.ndarray, np.ndarray]:
-    """``P(language)``, and ``P(declared | language)`` with row 0 for no declaration and row ``n`` for language ``n``."""
+    """``P(language)``, and ``P(declared | language)`` with a row for no declaration and then one per language."""
     votes = np.zeros((languages, languages))
     for declared, summed in rows.groupBy("declared").agg(_summed("vote", languages)).collect():
         votes[declared] = summed
