@@ -1,9 +1,11 @@
 """From raw documents to token ids: language, quality, near duplicates, benchmark leaks, encoding.
 
 Each stage takes the documents that the one before has kept. ``sf_dir`` is the corpus's folder, as
-described in ``tillhouse.llm.corpus``.
+described in ``tillhouse.llm.corpus``. As a job: ``spark-submit corpus_pipeline.py CORPUS OUTPUT``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,8 @@ from tillhouse.llm import bpe, decontamination, language, near_duplicates, quali
 from tillhouse.llm.corpus import read_table, spread
 from tillhouse.llm.queries import WORD_TOKENIZER
 from tillhouse.llm.tokenizer_files import tokenizer_path
-from tillhouse.sources.scratch import Scratch, materialize
+from tillhouse.session import build_session
+from tillhouse.sources.scratch import Scratch, materialize, remove_own_folders
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = scratch.keep(stage(spark, docs, sf_dir))
         return materialize(last_stage(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Write the result of ``run``, and remove the intermediate results."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    arguments = parser.parse_args()
+    spark = build_session("tillhouse corpus pipeline")
+    try:
+        run(spark, arguments.corpus).write.parquet(arguments.output)
+    finally:
+        remove_own_folders(spark)
+
+
+if __name__ == "__main__":
+    main()
