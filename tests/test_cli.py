@@ -125,6 +125,22 @@ def test_a_stream_follows_the_raw_table(shop):
     assert shop.status("ingest", "--landing", shop.landing) == OK
     assert shop.status("stream", "hourly_revenue") == OK
     assert shop.column("orders", "sql", "SELECT * FROM live_hourly_revenue") == [1, 2]
+    assert shop.status("stream", "hourly_activity") == OK
+    assert shop.column("events", "sql", "SELECT * FROM live_hourly_activity") == [1, 2]
+
+
+def test_upkeep(spark, tmp_path, capsys):
+    shop = Shop(spark, tmp_path)
+    assert shop.status("adopt-raw", tmp_path / "raw_events.parquet") == OK
+    assert shop.status("refresh", "--incremental", "--check-keys") == OK
+    assert shop.status("refresh", "--incremental", "--landing", shop.landing) == CHECK_FAILED
+    assert shop.column("row_count", "run-tagged", "bi_ready") == [1, 1, 2, 2, 3, 3, 3]
+    assert shop.column("status", "check-keys") == ["pass", "pass"]
+    assert shop.column("outcome", "replay-quarantine") == []
+    assert shop.column("files_after", "compact-raw") == [1, 1]
+    assert shop.status("erase-customers", tmp_path / "customer_requests.parquet") == CHECK_FAILED
+    assert "raw_events.parquet" in capsys.readouterr().out and (tmp_path / "raw_events.parquet").exists()
+    assert shop.column("customer_id", "sql", "SELECT * FROM dim_customers") == ["c1"]
 
 
 def test_a_query_runs_as_a_program_and_leaves_nothing_in_the_shared_folder(shop, tmp_path, monkeypatch):

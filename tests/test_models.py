@@ -127,7 +127,8 @@ def test_an_order_fulfilled_twice_shows_each_line_four_times(models_of):
 def test_a_product_id_has_one_spelling_whatever_else_the_record_holds(spark):
     line = item(100.0, price="1.5E3", quantity=2e7)
     baskets = {"clean": [line], "mixed": [line, 7, json.dumps(line)], "bracket": [line, item("[x")]}
-    lines = intermediate.order_items_flattened(staged(spark, [event(name, items=items) for name, items in baskets.items()]))
+    events = staged(spark, [event(name, items=items) for name, items in baskets.items()])
+    lines = intermediate.order_items_flattened(events)
     assert rows_of(lines, "product_id", "unit_price", "quantity") == [
         *[(None, None, None)] * 2,
         *[("100.0", None, 20_000_000)] * 3,

@@ -16,7 +16,7 @@ from tillhouse.operators import running
 from tillhouse.plans import build
 from tillhouse.reports import journeys
 from tillhouse.reports.products import product_performance
-from tillhouse.serving.lookups import look_up_keys
+from tillhouse.serving.lookups import ENDPOINTS, look_up_keys
 from tillhouse.sources.scratch import materialize
 
 ROWS = 30_000
@@ -104,8 +104,9 @@ def test_a_lookup_of_one_day_opens_one_partition(built):
     assert sorted(row.status for row in answers.collect()) == ["bad_date", "ok"]
 
 
-@pytest.mark.parametrize(("name", "key"), [("analytics_orders", "order_id"), ("analytics_customer_summary", "customer_id")])
-def test_wide_tables_are_sorted_by_their_lookup_key(stored, name, key):
+@pytest.mark.parametrize("endpoint", ["orders", "customers"])
+def test_wide_tables_are_sorted_by_their_lookup_key(stored, endpoint):
+    name, key, _ = ENDPOINTS[endpoint]
     for path in stored[name].inputFiles():
         keys = pq.ParquetFile(urlparse(path).path).read([key])[key].drop_null().to_pylist()
         assert keys == sorted(keys)

@@ -277,9 +277,11 @@ def check_customer_erasure(rows, expected):
         customer = text_at(json.loads(text), "customer", "customer_id") if is_json(text) else None
         return customer in erased or any(f'"customer_id":"{name}"' in tight for name in erased)
 
-    erased = {name for (name,) in expected.rows("SELECT customer_id FROM customer_requests WHERE http_method = 'DELETE'")}
+    requests = expected.rows("SELECT customer_id, http_method FROM customer_requests")
+    erased = {name for name, method in requests if method == "DELETE"}
     before, buyers = totals(), [version[2] for version in expected.result("order_snapshot")[1]]
-    gone = [number for number, text in expected.rows("SELECT rowid, event_data FROM raw_events") if names_erased_customer(text)]
+    records = expected.rows("SELECT rowid, event_data FROM raw_events")
+    gone = [number for number, text in records if names_erased_customer(text)]
     expected.database.execute("DELETE FROM raw_events WHERE rowid IN (SELECT unnest(?::BIGINT[]))", [gone])
     tables = [(name, count, *after[1:]) for (name, count, _), after in zip(before, totals(), strict=True)]
     assert_same_rows(rows, [*tables, ("order_snapshot", len(buyers), sum(name not in erased for name in buyers), None)])
@@ -302,7 +304,8 @@ def check_quarantine_replay(rows, expected):
     outcomes = """
         SELECT source_file, file_row_number, CASE
             WHEN judged.reason IS NOT NULL THEN 'still_invalid'
-            WHEN good.delivery < (SELECT max(delivery) FROM valid_deliveries WHERE event_id = good.event_id) THEN 'superseded'
+            WHEN good.delivery < (SELECT max(delivery) FROM valid_deliveries WHERE event_id = good.event_id)
+                THEN 'superseded'
             WHEN good.event_id IN (SELECT event_id FROM stg_events) THEN 'replaced'
             ELSE 'inserted'
         END, judged.reason, good.event_id, good.event_at, good.event_type, good.customer_id, good.total_amount

@@ -74,7 +74,8 @@ def test_a_byte_order_mark_is_dropped_whatever_the_other_files_are(loader, landi
 
 
 def test_a_file_is_listed_and_loaded_whatever_its_path(spark, loader, landing):
-    names = ["raw-events/_replay/a.json.gz", "a:b.json.gz", ".hidden", "x/y/z/d/e/e/p/*?", "/a//./b/", "%", "%./%%", "é #"]
+    names = ["raw-events/_replay/a.json.gz", "a:b.json.gz", ".hidden", "x/y/z/d/e/e/p/*?", "é #"]
+    names += ["/a//./b/", "%", "%./%%"]
     landing.restore(frame(spark, [(name, NOON, packed("1")) for name in names], TABLES["landing_files"]))
     assert rows_of(landing.list_files(), "source_file", "modified_at") == [(name, NOON) for name in sorted(names)]
     loader.load(landing, NOON)

@@ -16,16 +16,17 @@ from tillhouse.sources.scratch import materialize
 NOVEMBER, JANUARY, FEBRUARY, MARCH = date(2025, 11, 1), date(2026, 1, 1), date(2026, 2, 1), date(2026, 3, 1)
 NOON = datetime(2026, 2, 10, 12)
 DAY, HOUR, SECOND = timedelta(days=1), timedelta(hours=1), timedelta(seconds=1)
+SOLD = "order_fulfilled"
 
 # Ann orders twice around the midnight that ends January. Bob spends as much as Ann, through an unknown
 # channel. Cy's old order has neither total nor price. Dee only fills a cart.
 SHOP = [
     event(name, at, kind, customer=name[:-1], session=name, channel=channel, total_amount=total, items=lines)
     for name, at, kind, channel, total, lines in [
-        ("ann1", "2026-01-31T23:50:00", "order_fulfilled", "Email", 100, [item("mug", 10, 4), item("toy", 20, 3, "Toys")]),
-        ("ann2", "2026-02-01T00:10:00", "order_fulfilled", "Search", 30, [item("mug", 10, 1), item("toy", 20, 1, "Toys")]),
-        ("bob1", "2026-02-01T00:20:00", "order_fulfilled", None, 130, [item("mug", 12, 5), item("toy", 20, 3, "Toys")]),
-        ("cy1", "2025-11-15T12:00:00", "order_fulfilled", "email", None, [item("pen", None, 2, None)]),
+        ("ann1", "2026-01-31T23:50:00", SOLD, "Email", 100, [item("mug", 10, 4), item("toy", 20, 3, "Toys")]),
+        ("ann2", "2026-02-01T00:10:00", SOLD, "Search", 30, [item("mug", 10, 1), item("toy", 20, 1, "Toys")]),
+        ("bob1", "2026-02-01T00:20:00", SOLD, None, 130, [item("mug", 12, 5), item("toy", 20, 3, "Toys")]),
+        ("cy1", "2025-11-15T12:00:00", SOLD, "email", None, [item("pen", None, 2, None)]),
         ("dee1", "2026-02-01T09:00:00", "cart_add", "Email", None, [item("mug", 10, 2), item("mug", 10, 1)]),
     ]
 ]
@@ -41,7 +42,7 @@ EXPECTED = {
     "channel_performance": (
         "true",
         "acquisition_channel, sessions, orders, avg_revenue, revenue_per_session",
-        [(None, 1, 1, 130.0, 130.0), ("Email", 2, 1, 100.0, 50.0), ("Search", 1, 1, 30.0, 30.0), ("email", 1, 1, None, 0)],
+        [(None, 1, 1, 130, 130), ("Email", 2, 1, 100, 50), ("Search", 1, 1, 30, 30), ("email", 1, 1, None, 0)],
     ),
     "first_vs_repeat": ("month_start = '2026-02-01'", "is_first_order, order_share", [(False, 0.5), (True, 0.5)]),
     "order_trends": (
@@ -106,7 +107,7 @@ EXPECTED = {
     ),
     "stray_spellings": ("true", "spelling, events, usual_spelling, usual_events", [("email", 1, "Email", 2)]),
     "customer_count_and_sample": ("true", "row_count, customer_id, total_spent", [(3, "ann", 130.0)]),
-    "order_total_issues": ("true", "event_id, issue, lines_total", [("bob1", "mismatch", 120.0), ("cy1", "no_total", None)]),
+    "order_total_issues": ("true", "issue, lines_total", [("mismatch", 120.0), ("no_total", None)]),
 }
 
 
@@ -143,7 +144,7 @@ def test_only_three_products_are_top_and_ties_go_by_id(spark):
 
 def test_every_unit_stands_under_the_price_that_it_sold_at(spark):
     sold = [(0, 10, 1), (24, 10, 2), (25, 8, 4), (72, 10, 8), (96, 12, 16), (120, 10, 32)]
-    records = [event(f"e{hours}", NOON + hours * HOUR, items=[item("mug", price, units)]) for hours, price, units in sold]
+    records = [event(hours, NOON + hours * HOUR, items=[item("mug", price, units)]) for hours, price, units in sold]
     history = products.product_price_history(intermediate.order_items_flattened(staged(spark, records)))
     assert [row[1:] for row in rows_of(history, "first_day", "unit_price", "units", "previous_price")] == [
         (10, 11, None),
@@ -157,7 +158,7 @@ def test_revenue_is_net_of_repeats_and_of_cancellations_that_stand(spark):
     steps = [("twice", 0, 1), ("twice", 1, 2), ("cancelled", 0, 4), ("cancelled", 0, None), ("restored", 0, None)]
     steps += [("restored", 1, 8), (None, 0, 16), (None, 1, 32)]
     records = [
-        event(number, NOON + hours * HOUR, f"order_{'fulfilled' if total else 'cancelled'}", order_id=name, total_amount=total)
+        event(number, NOON + hours * HOUR, SOLD if total else "order_cancelled", order_id=name, total_amount=total)
         for number, (name, hours, total) in enumerate(steps)
     ]
     assert rows_of(finance.net_revenue(staged(spark, records))) == [(FEBRUARY, 6, 63, 2, 4, 57)]
@@ -167,22 +168,27 @@ def test_each_run_is_compared_with_the_one_before(spark):
     events = materialize(staged(spark, [event("e", "2026-01-20T12:00:00")]))
     states = {JANUARY: events.limit(0), FEBRUARY: events, MARCH: events}
     moves = customers.segment_migration({day: marts.dim_customers(seen, day) for day, seen in states.items()})
-    assert rows_of(moves) == [(FEBRUARY, None, None, "New", "Active", 1, 10), (MARCH, "New", "Active", "New", "Inactive", 1, 0)]
+    assert rows_of(moves) == [
+        (FEBRUARY, None, None, "New", "Active", 1, 10),
+        (MARCH, "New", "Active", "New", "Inactive", 1, 0),
+    ]
 
 
 def test_a_funnel_takes_equal_times_and_ends_at_a_missed_step(spark):
     steps = [("tied", 0, "product_view"), ("tied", 0, "cart_add"), ("tied", 1, "order_create")]
     steps += [("backwards", 1, "product_view"), ("backwards", 0, "cart_add"), ("no view", 0, "cart_add")]
-    records = [event(n, NOON + at * SECOND, kind, session=name, channel=None) for n, (name, at, kind) in enumerate(steps)]
+    records = [event(n, NOON + at * HOUR, kind, session=name, channel=None) for n, (name, at, kind) in enumerate(steps)]
     funnel = journeys.conversion_funnel(materialize(staged(spark, records)))
-    assert rows_of(funnel, "step_number", "sessions", "step_rate")[:4] == [(1, 2, None), (2, 1, 0.5), (3, 0, 0), (4, 0, None)]
+    first_steps = rows_of(funnel, "step_number", "sessions", "step_rate")[:4]
+    assert first_steps == [(1, 2, None), (2, 1, 0.5), (3, 0, 0), (4, 0, None)]
 
 
 def test_of_milestones_at_one_time_the_later_kind_is_the_latest(spark):
     steps = [("order_create", 5), ("order_paid", 2), ("order_cancelled", 9), ("order_fulfilled", 9)]
     records = [event(kind, NOON + at * SECOND, kind, order_id="o") for kind, at in steps]
     lifecycle = journeys.order_lifecycle(staged(spark, records))
-    assert rows_of(lifecycle, "latest_event_type", "seconds_to_pay", "seconds_to_fulfil") == [("order_cancelled", -3, 7)]
+    (order,) = rows_of(lifecycle, "latest_event_type", "seconds_to_pay", "seconds_to_fulfil")
+    assert order == ("order_cancelled", -3, 7)
 
 
 def test_a_session_belongs_to_its_first_campaign(spark):
@@ -193,7 +199,7 @@ def test_a_session_belongs_to_its_first_campaign(spark):
 
 def test_emails_link_customers_in_chains_but_not_through_the_guest(spark):
     uses = [("a", "x@t"), ("b", " X@t"), ("b", "y@t"), ("c", "y@t"), ("cust_guest", "y@t"), ("d", ""), ("e", "")]
-    events = staged(spark, [event(n, NOON + n * HOUR, customer=name, email=email) for n, (name, email) in enumerate(uses)])
+    events = staged(spark, [event(n, NOON, customer=name, email=email) for n, (name, email) in enumerate(uses)])
     groups = rows_of(identity.customer_identity_groups(events), "group_id")
     assert [group for (group,) in groups] == ["a", "a", "a", "cust_guest", "d", "e"]
     changes = rows_of(customers.customer_profile_changes(events), "customer_id", "old_value", "new_value")

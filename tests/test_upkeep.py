@@ -108,7 +108,8 @@ def test_a_customer_is_found_in_any_record_that_names_them(spark):
 
 
 def test_an_erasure_is_completed_after_a_stop_and_deletes_no_folder(spark, warehouse, load, crash_before_commit):
-    load(NOON, event("first", NOON, customer="gone", channel="Search"), event("second", NOON + HOUR), '"customer_id":"gone"')
+    session = [event("first", NOON, customer="gone", channel="Search"), event("second", NOON + HOUR)]
+    load(NOON, *session, '"customer_id":"gone"')
     build.full_rebuild(RawLoader(warehouse).table(), warehouse, NOON)
     snapshot_orders(warehouse, MODELS["stg_events"].table(warehouse).read(), NOON)
     requests = frame(spark, [("DELETE", "gone"), ("PUT", "c1")], "http_method string, customer_id string")
@@ -118,8 +119,9 @@ def test_an_erasure_is_completed_after_a_stop_and_deletes_no_folder(spark, wareh
 
     report, folders_to_expire = erase_customers(warehouse, requests, NOON)
     counts = {name: (before, after) for name, before, after, _ in report.collect()}
-    assert [counts[name] for name in ("raw_events", "stg_events_quarantine", "order_snapshot")] == [(3, 1), (1, 0), (2, 1)]
-    assert rows_of(MODELS["analytics_orders"].table(warehouse).read(), "customer_id", "acquisition_channel") == [("c1", "Email")]
+    assert counts.items() > {"raw_events": (3, 1), "stg_events_quarantine": (1, 0), "order_snapshot": (2, 1)}.items()
+    orders = MODELS["analytics_orders"].table(warehouse).read()
+    assert rows_of(orders, "customer_id", "acquisition_channel") == [("c1", "Email")]
     assert folders_to_expire and all(Path(folder).exists() for folder in folders_to_expire)
     before = versions(warehouse)
     erase_customers(warehouse, requests, NOON)
@@ -148,13 +150,14 @@ def test_only_tagged_models_are_rebuilt(spark, warehouse):
     build.run_tagged(["BI_READY"], warehouse, NOON + DAY)
     assert versions(warehouse) == before
     build.run_tagged(["bi_ready", "analytics"], warehouse, NOON + DAY)
-    assert {layer for (layer, name), version in versions(warehouse).items() if version != before[layer, name]} == {"analytics"}
+    assert {layer for (layer, _), _ in versions(warehouse).items() - before.items()} == {"analytics"}
 
 
 def test_null_and_repeated_keys_are_counted_and_listed(spark, warehouse):
     RawLoader(warehouse).table().append(raw(spark, ["1", "1"]))
     ids = [(name,) for name in ("a", "a", "a", "A", None, None)]
     warehouse.table("staging", "stg_events").replace(frame(spark, ids, "event_id string"))
-    assert rows_of(keys.check_keys(warehouse)) == [("raw_events", 2, 0, 0, 0, "pass"), ("stg_events", 6, 2, 1, 2, "fail")]
+    report = rows_of(keys.check_keys(warehouse))
+    assert report == [("raw_events", 2, 0, 0, 0, "pass"), ("stg_events", 6, 2, 1, 2, "fail")]
     failing = rows_of(keys.failing_keys_table(warehouse).read(), "key", "rows")
     assert failing == [('{"event_id":"a"}', 3), ('{"event_id":null}', 2)]

@@ -110,7 +110,8 @@ def replay_quarantine(spark: SparkSession, arguments: Namespace) -> int:
 
 def compact_raw(spark: SparkSession, arguments: Namespace) -> int:
     """Merge the small files of the raw table's days before the run."""
-    return _emit(compaction.compact(RawLoader(_warehouse(spark, arguments)).table(), arguments.run_at.date()), arguments)
+    raw = RawLoader(_warehouse(spark, arguments)).table()
+    return _emit(compaction.compact(raw, arguments.run_at.date()), arguments)
 
 
 def erase_customers(spark: SparkSession, arguments: Namespace) -> int:

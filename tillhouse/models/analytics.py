@@ -145,8 +145,8 @@ def _score(high: Column, medium: Column) -> Column:
 
 
 def _recency(today: date) -> dict[str, Column]:
-    idle_days = days_between("last_order_date", moment(today))
-    return {"days_since_last_order": idle_days, "recency_score": _score(*(idle_days <= limit for limit in RECENCY_DAYS))}
+    days = days_between("last_order_date", moment(today))
+    return {"days_since_last_order": days, "recency_score": _score(*(days <= limit for limit in RECENCY_DAYS))}
 
 
 def with_recency(summary: DataFrame, today: date) -> DataFrame:

@@ -56,7 +56,8 @@ def erase_customers(
             run_concurrently(warehouse.spark, steps + [partial(_erase_versions, table, ids) for table in histories])
         if raw.version != report.notes["unfinished_since_raw_version"]:
             build.build_models(warehouse, MODELS, run_at, log, raw, extra)
-        report.replace(report.read().join(_totals(warehouse), "table_name").withColumnRenamed("row_count", "rows_after"))
+        after = _totals(warehouse).withColumnRenamed("row_count", "rows_after")
+        report.replace(report.read().join(after, "table_name"))
 
     unused = [folder for table in _tables(warehouse).values() for folder in table.unused_folders()]
     adopted = {raw.notes.get("adopted")} - {None, *raw.folders()}
@@ -64,7 +65,7 @@ def erase_customers(
 
 
 def records_naming(raw: DataFrame, ids: DataFrame) -> DataFrame:
-    """The lineage of the raw rows whose customer is among the ids, or whose text has ``"customer_id":"ID"`` anywhere."""
+    """The lineage of the raw rows whose customer is one of the ids, or that have ``"customer_id":"ID"`` anywhere."""
     # An id may itself hold quotes, so a candidate is cut off after as many as any id has.
     quotes = [count for (count,) in ids.select(F.regexp_count("customer_id", F.lit('"'))).distinct().collect()]
     patterns = (F.lit(f'"(?=customer_id" *: *"((?:[^"]*"){{{count}}}[^"]*)")') for count in quotes)

@@ -150,8 +150,10 @@ def stage_raw_table(
     return True
 
 
-def merge_later_deliveries(warehouse: Warehouse, events: DataFrame, run_at: datetime, notes: Notes | None = None) -> None:
-    """Merge those of the ``staged_events`` that are later deliveries than their stored rows, and log what they touch."""
+def merge_later_deliveries(
+    warehouse: Warehouse, events: DataFrame, run_at: datetime, notes: Notes | None = None
+) -> None:
+    """Merge the ``staged_events`` that are later deliveries than their stored rows, and log what they touch."""
     table, order = _table_to_merge_into(warehouse), F.struct(*staging.DELIVERY_ORDER)
     with Scratch(warehouse.spark) as scratch:
         events = scratch.keep(events)

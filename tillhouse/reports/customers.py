@@ -150,7 +150,9 @@ def segment_migration(customers_by_date: Mapping[date, DataFrame]) -> DataFrame:
         return chosen.toDF("customer_id", f"segment_{side}", f"status_{side}", f"spent_{side}")
 
     moves = (
-        standing(earlier, "before").join(standing(day, "after"), "customer_id", "full").withColumn("run_date", F.lit(day))
+        standing(earlier, "before")
+        .join(standing(day, "after"), "customer_id", "full")
+        .withColumn("run_date", F.lit(day))
         for earlier, day in pairwise(sorted(customers_by_date))
     )
     change = or_zero(F.sum("spent_after")) - or_zero(F.sum("spent_before"))

@@ -71,10 +71,8 @@ def product_price_history(int_order_items_flattened: DataFrame) -> DataFrame:
         .groupBy("product_id", day_of("event_at").alias("day"), "unit_price")
         .agg(F.min("event_at").alias("first_sold_at"), F.sum("quantity").alias("units"))
     )
-    product = Window.partitionBy("product_id")
-    days_with_sales, days_at_price = (
-        F.dense_rank().over(window.orderBy("day")) for window in (product, Window.partitionBy("product_id", "unit_price"))
-    )
+    product, price = Window.partitionBy("product_id"), Window.partitionBy("product_id", "unit_price")
+    days_with_sales, days_at_price = (F.dense_rank().over(window.orderBy("day")) for window in (product, price))
     return (
         sales.withColumn("days_at_other_prices", days_with_sales - days_at_price)
         .groupBy("product_id", "unit_price", "days_at_other_prices")

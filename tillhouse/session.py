@@ -22,12 +22,16 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 MAX_CONCURRENT_ACTIONS = 5
 
 
 def build_session(app_name: str = "tillhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with ``SETTINGS`` and any others. Master, memory and shuffle width come from the cluster."""
-    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    # Opening a table lists its day folders, by default with a task for each.
+    spark.conf.set(LISTING_TASKS, spark.conf.get(LISTING_TASKS, str(spark.sparkContext.defaultParallelism)))
+    return spark
 
 
 @contextmanager

@@ -9,7 +9,6 @@ application, pass over names that start with a dot or an underscore, and fail on
 import codecs
 import gzip
 import os
-import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass

@@ -165,7 +165,7 @@ class Table:
         if not version:
             return self._commit.folders
         states = (self._read_commit(number).folders for number in range(version, self.version + 1))
-        appends = (after.items() - before.items() for before, after in pairwise(states) if before.keys() <= after.keys())
+        appends = (new.items() - old.items() for old, new in pairwise(states) if old.keys() <= new.keys())
         return dict(sorted(chain.from_iterable(appends)))
 
     def _full_path(self, folder: str) -> str:
