@@ -37,7 +37,10 @@ def test_statistics_worked_out_by_hand(spark):
     long = " ".join(map(str, range(100_000))) + " 0 1 2 3 4 5"
     verdicts = quality.judge(documents(spark, ["a a a a a a B\n \nÉ<1\nÉ<1\nÉ<1 ", long]), DecisionList())
     short, long = sorted(verdicts.collect())
-    assert [short[name] for name in quality.STATISTICS] == [10, 16, 3, 1, 6, 4, 3, 7, 4, 6]
+    assert short.asDict().items() >= {
+        **{"n_words": 10, "n_distinct_words": 3, "n_doubled_words": 7, "n_repeat_words": 6},
+        **{"word_chars": 16, "n_capitals": 4, "n_non_letters": 6, "n_symbols": 3, "n_lines": 4, "n_dup_lines": 1},
+    }.items()
     assert (short.base_failed, long.base_failed, long.n_repeat_words) == (True, False, 12)
 
 

@@ -8,10 +8,10 @@ Sets of examples are integers with one bit per example.
 
 import math
 import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import compress, pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -65,14 +65,12 @@ def learn(
     A rule is taken only if its precision on the examples that it didn't grow on, smoothed by one
     error and one success, reaches ``min_precision``. With too few examples the list is thus empty.
     """
-    covers = {
-        condition: _as_set(map(condition.holds_for, values))
-        for feature, values in features.items()
-        for threshold in _thresholds(values, is_bad)
-        for condition in (Condition(feature, comparison, threshold) for comparison in _COMPARISONS)
-    }
-    bad, held_out = _as_set(is_bad), _as_set(number % 3 == 2 for number in range(len(is_bad)))
-    remaining, rules = (1 << len(is_bad)) - 1, []
+    covers = {}
+    for feature, values in features.items():
+        covers.update(_conditions(feature, values, _thresholds(values, is_bad)))
+    numbers = range(len(is_bad))
+    bad, held_out = _as_set(compress(numbers, is_bad)), _as_set(numbers[2::3])
+    remaining, rules = _as_set(numbers), []
 
     def covered(rule: Rule) -> int:
         return reduce(operator.and_, map(covers.get, rule), remaining)
@@ -118,8 +116,19 @@ def _thresholds(values: Sequence[float], is_bad: Sequence[bool]) -> list[float]:
     return [float(f"{border:.4g}") for border in borders[:: len(borders) // THRESHOLDS_PER_FEATURE + 1]]
 
 
-def _as_set(flags: Iterable[bool]) -> int:
-    return int("0" + "".join(map("01".__getitem__, flags)), 2)
+def _conditions(feature: str, values: Sequence[float], thresholds: Sequence[float]) -> Iterator[tuple[Condition, int]]:
+    """Both comparisons with each of the rising thresholds, and the examples for which they hold."""
+    falling = sorted(range(len(values)), key=values.__getitem__, reverse=True)
+    everything, at_most = _as_set(falling), 0
+    for threshold in thresholds:
+        while falling and values[falling[-1]] <= threshold:
+            at_most |= 1 << falling.pop()
+        yield Condition(feature, ">", threshold), everything ^ at_most
+        yield Condition(feature, "<=", threshold), at_most
+
+
+def _as_set(numbers: Iterable[int]) -> int:
+    return sum(1 << number for number in numbers)
 
 
 def _describe(rule: Rule) -> str:

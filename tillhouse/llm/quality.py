@@ -3,37 +3,19 @@
 Two fixed rules come first: too few words, and too much repetition. The others are a decision list
 learned from labelled documents. All statistics are computed inside a document's row, so applying the
 rules shuffles nothing and runs no Python.
-
-Words are the runs between ASCII white space, which is what ``\\s`` means in Spark's patterns.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import with_columns_computed_once
 from tillhouse.llm import decision_lists
 from tillhouse.llm.decision_lists import DecisionList
-from tillhouse.llm.documents import whole_text
+from tillhouse.llm.text_statistics import with_statistics
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-REPEAT_WINDOW = 5
 MAX_EXAMPLES = 20_000
 
-STATISTICS = (
-    "n_words",
-    "word_chars",
-    "n_symbols",
-    "n_dup_lines",
-    "n_repeat_words",
-    "n_lines",
-    "n_distinct_words",
-    "n_doubled_words",
-    "n_capitals",
-    "n_non_letters",
-)
 # What rules may be about, besides the number of words: one statistic divided by another.
 RATIOS = {
     "symbols_per_word": ("n_symbols", "n_words"),
@@ -65,7 +47,7 @@ def learn_rules(documents: DataFrame, labels: DataFrame, max_examples: int = MAX
         .limit(max_examples)
     )
     examples = (
-        _with_statistics(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
+        with_statistics(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
         .where(~_fails_fixed_rules())
         .select("doc_id", "is_bad", *(value.alias(name) for name, value in _features().items()))
         .distinct()
@@ -78,22 +60,17 @@ def learn_rules(documents: DataFrame, labels: DataFrame, max_examples: int = MAX
 
 
 def judge(documents: DataFrame, rules: DecisionList) -> DataFrame:
-    """Per row: ``doc_id``, the ``STATISTICS``, ``base_failed``, ``kept`` and the ``learned_reason``, if any.
-
-    ``word_chars`` counts the code points in words, and ``n_symbols`` those of ``#*$%&|<>``. ``n_lines``
-    counts the lines with a word, and ``n_dup_lines`` those equal to an earlier one. ``n_repeat_words``
-    counts the words inside any run of five that the text has twice, and ``n_doubled_words`` those
-    equal to the word before.
+    """Per row: ``doc_id``, the ``text_statistics``, ``base_failed``, ``kept`` and the ``learned_reason``, if any.
 
     A null, empty or blank text has statistics of 0 and fails the fixed rules. A long text is read whole.
     Null ids and repeated rows are judged like any others, and an empty table gives an empty one.
     """
-    return _with_verdict(_with_statistics(documents.select("doc_id", "text")), rules)
+    return _with_verdict(with_statistics(documents.select("doc_id", "text")), rules)
 
 
 def keep_good(documents: DataFrame, rules: DecisionList) -> DataFrame:
     """The documents that ``judge`` keeps, with all their columns."""
-    judged = _with_verdict(_with_statistics(documents.select(F.struct("*").alias("document"), "text")), rules)
+    judged = _with_verdict(with_statistics(documents.select(F.struct("*").alias("document"), "text")), rules)
     return judged.where("kept").select("document.*")
 
 
@@ -111,65 +88,3 @@ def _with_verdict(statistics: DataFrame, rules: DecisionList) -> DataFrame:
     failed, reason = _fails_fixed_rules(), rules.reason(_features())
     verdict = {"base_failed": failed, "kept": ~failed & reason.isNull(), "learned_reason": reason}
     return statistics.withColumns(verdict)
-
-
-def _with_statistics(rows: DataFrame) -> DataFrame:
-    """Replace ``text`` by the ``STATISTICS``."""
-    carried = rows.drop("text").columns
-    text, words, lines = F.col("text"), F.col("words"), F.col("lines")
-    rows = with_columns_computed_once(
-        rows.withColumn("text", whole_text()),
-        {
-            "words": F.array_remove(F.split(text, r"\s"), ""),
-            "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")),
-        },
-    )
-    n_symbols, n_capitals, n_non_letters = (
-        F.regexp_count(text, F.lit(pattern)) for pattern in ("[#*$%&|<>]", r"\p{Lu}", r"[^\p{L}\p{M}\s]")
-    )
-    statistics = {
-        "n_words": F.size(words),
-        "word_chars": F.length(F.array_join(words, "")),
-        "n_symbols": n_symbols,
-        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _repeat_words(words),
-        "n_lines": F.size(lines),
-        "n_distinct_words": F.size(F.array_distinct(words)),
-        "n_doubled_words": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
-        "n_capitals": n_capitals,
-        "n_non_letters": n_non_letters,
-    }
-    rows = with_columns_computed_once(rows, {name: statistics[name].cast("long") for name in STATISTICS})
-    return rows.select(*carried, *STATISTICS)
-
-
-def _repeat_words(words: Column) -> Column:
-    """The number of words in windows that occur more than once. Only texts that have such a window are sorted."""
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
-    windows = F.transform(
-        first_words, lambda word, start: F.concat_ws(" ", word, *(words[start + n] for n in range(1, REPEAT_WINDOW)))
-    )
-
-    def count_in(windows: Column) -> Column:
-        numbered = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        starts = _let(F.sort_array(numbered), _starts_of_repeats)
-        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(_let(starts, _covered_words))
-
-    return _let(windows, count_in)
-
-
-def _starts_of_repeats(ordered: Column) -> Column:
-    def has_twin(entry: Column, place: Column) -> Column:
-        return entry["window"].isin(F.get(ordered, place - 1)["window"], F.get(ordered, place + 1)["window"])
-
-    return F.sort_array(F.filter(ordered, has_twin)["start"])
-
-
-def _covered_words(starts: Column) -> Column:
-    new_words = F.transform(starts, lambda start, n: F.least(start - F.get(starts, n - 1), F.lit(REPEAT_WINDOW)))
-    return F.aggregate(new_words, F.lit(0), lambda total, added: total + added)
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often it is used."""
-    return F.transform(F.array(value), use)[0]
