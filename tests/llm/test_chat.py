@@ -57,7 +57,7 @@ def test_cycles_have_no_path_and_a_repeated_id_counts_once(spark):
 
 def test_any_turns_can_be_read_back_and_none_can_pose_as_a_marker(spark):
     chance = random.Random(4)
-    parts = ["<|im_end|>", "<|im_start|>", "<", "|", "\\", "\n", "assistant", "😀", "<\\|", "$1", "%41+"]
+    parts = ["<|im_end|>", "<|im_start|>", "<", "|", "\\", "\n", "assistant", "😀", "<\\|", "$1", "%41+", "\ufeff"]
     texts = ODD_TEXTS + ["".join(chance.choices(parts, k=chance.randrange(7))) for _ in range(500)] + ["é<|" * 100_000]
     roles = ["user", "assistant", "assistant", None, "a\n<|im_end|> %41+é"]
     rows = [(chance.choice([None, *range(70)]), chance.choice([None, 0, 1, 5]), chance.choice(roles), t) for t in texts]
@@ -79,6 +79,13 @@ def test_any_turns_can_be_read_back_and_none_can_pose_as_a_marker(spark):
         assert output.count("<|") == 2 * len(turns)
 
 
+def test_a_conversation_of_very_many_turns_is_whole_and_in_order(spark):
+    turns = spark.range(20_000).selectExpr("1 AS conv_id", "-id AS turn", "'assistant' AS role", "'é' || id AS text")
+    conversation = chat.format_paths(chat.best_paths(chat.thread_by_turn(turns)))
+    ((texts,),) = conversation.select(chat.trained_texts(F.col("formatted"), F.col("loss_spans"))).collect()
+    assert texts == [f"é{number}" for number in reversed(range(20_000))]
+
+
 def test_no_turns_give_no_conversations(spark):
     messages = chat.thread_by_turn(frame(spark, [], TABLES["conversations"]))
     assert chat.format_paths(chat.best_paths(messages)).isEmpty()

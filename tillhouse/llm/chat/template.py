@@ -6,11 +6,13 @@ undone. Other backslashes stay as they are. Roles are percent-encoded.
 """
 
 import re
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import whole_text
+from tillhouse.llm.expressions import let
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>"
@@ -66,9 +68,14 @@ def parse_turns(formatted: Column) -> Column:
 
 def trained_texts(formatted: Column, loss_spans: Column) -> Column:
     """The text under each loss span, as it was before formatting."""
-    return F.transform(
-        loss_spans, lambda span: _unescape(formatted.substr(span["start"] + 1, span["end"] - span["start"]))
-    )
+
+    # In UTF-8, each span would have to be searched from the conversation's start.
+    def text_under(utf32: Column, span: Column) -> Column:
+        with_line_end = utf32.substr(4 * span["start"] - 3, 4 * (span["end"] - span["start"] + 1))
+        # Without the line end before it, a text's leading byte order mark would be lost in decoding.
+        return _unescape(F.substr(F.decode(with_line_end, "UTF-32"), F.lit(2)))
+
+    return let(F.encode(formatted, "UTF-32"), lambda utf32: F.transform(loss_spans, partial(text_under, utf32)))
 
 
 def _escape(text: Column) -> Column:

@@ -1,7 +1,7 @@
-"""Putting small fitted tables into a plan."""
+"""Column expressions that Spark's Python API lacks."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,3 +11,8 @@ from pyspark.sql.types import ArrayType, DataType
 def array_literal(values: Sequence, element_type: DataType) -> Column:
     """An array of constants, sent to the JVM in one call instead of one per element."""
     return F.from_json(F.lit(json.dumps(values)), ArrayType(element_type))
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]

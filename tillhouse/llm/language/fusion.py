@@ -21,9 +21,9 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from tillhouse.functions.columns import with_columns_computed_once
 from tillhouse.llm.documents import whole_text, without
+from tillhouse.llm.expressions import array_literal
 from tillhouse.llm.language.clues import document_clues
 from tillhouse.llm.language.text_model import UNDETERMINED, TextModel
-from tillhouse.llm.literals import array_literal
 from tillhouse.llm.ragged import Ragged
 from tillhouse.llm.tasks import Columns, map_column
 from tillhouse.operators.balance import skew_safe_join

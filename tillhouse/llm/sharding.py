@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType
 
-from tillhouse.llm.literals import array_literal
+from tillhouse.llm.expressions import array_literal
 from tillhouse.sources.scratch import materialize
 
 RANGES_PER_SHARD = 64

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import with_columns_computed_once
 from tillhouse.llm.documents import whole_text
+from tillhouse.llm.expressions import let
 
 REPEAT_WINDOW = 5
 
@@ -61,9 +62,9 @@ def _repeat_words(words: Column, word_hashes: Column) -> Column:
         suspects = _with_twins(packed, lambda entry: F.shiftright(entry, 32))
         spelled = F.transform(suspects, lambda entry: window(entry.bitwiseAND(2**32 - 1).cast("int")))
         starts = F.sort_array(_with_twins(spelled, lambda entry: entry["words"])["start"])
-        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(_let(starts, _covered_words))
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(let(starts, _covered_words))
 
-    return _let(_window_hashes(word_hashes), count)
+    return let(_window_hashes(word_hashes), count)
 
 
 def _window_hashes(hashes: Column, width: int = 1) -> Column:
@@ -71,7 +72,7 @@ def _window_hashes(hashes: Column, width: int = 1) -> Column:
     step = min(width, REPEAT_WINDOW - width)
     if not step:
         return hashes
-    widened = _let(hashes, lambda each: F.zip_with(each, _after(each, step), lambda a, b: F.xxhash64(a, b)))
+    widened = let(hashes, lambda each: F.zip_with(each, _after(each, step), lambda a, b: F.xxhash64(a, b)))
     return _window_hashes(widened, width + step)
 
 
@@ -84,7 +85,7 @@ def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
 
         return F.filter(ordered, has_twin)
 
-    return _let(F.sort_array(entries), in_order)
+    return let(F.sort_array(entries), in_order)
 
 
 def _covered_words(starts: Column) -> Column:
@@ -94,8 +95,3 @@ def _covered_words(starts: Column) -> Column:
 
 def _after(values: Column, skipped: int) -> Column:
     return F.slice(values, skipped + 1, F.size(values))
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often it is used."""
-    return F.transform(F.array(value), use)[0]
