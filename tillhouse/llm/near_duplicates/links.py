@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.near_duplicates.sketches import Similarity
-from tillhouse.llm.near_duplicates.tiles import MEMBER_FIELDS, links_in_tiles
-from tillhouse.llm.tasks import map_slices
+from tillhouse.llm.near_duplicates.tiles import links_in_tile
+from tillhouse.llm.tasks import map_groups
 from tillhouse.operators.balance import broadcast_if_small, skew_safe_join
 from tillhouse.sources.scratch import Scratch
 
@@ -23,7 +23,6 @@ LONG_LIST = 100
 MIN_BLOCK_WEIGHT = 1 << 12
 MAX_BLOCK_WEIGHT = 1 << 20
 _TILES_PER_TASK = 2
-_MEMBERS_PER_SLICE = 2_000
 
 
 def links_to_hubs(suspects: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
@@ -64,20 +63,15 @@ def remaining_links(suspects: DataFrame, hub_links: DataFrame, similarity: Simil
     pooled = scratch.keep(_pools(suspects, hub_links, similarity))
     suspects = suspects.join(broadcast_if_small(pooled.select("node")), "node", "left_semi")
     members = scratch.keep(_without_loners(pooled, suspects, similarity))
-    places = ("pool", F.least("block", "partner").alias("first"), F.greatest("block", "partner").alias("second"))
-    tiles = (
+    tile = ("pool", "first_block", "second_block")
+    copies = (
         _in_blocks(members, similarity)
         .join(suspects.select("node", "tokens", "shingles"), "node")
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
-        .withColumn("in_first_block", F.col("block") <= F.col("partner"))
-        .withColumn("in_second_block", F.col("block") >= F.col("partner"))
-        .select(*places, F.struct(*MEMBER_FIELDS).alias("member"))
-        .repartition(_tasks(members), "pool", "first", "second")
-        .groupBy("pool", "first", "second")
-        .agg(F.collect_list("member").alias("members"))
+        .withColumns({"first_block": F.least("block", "partner"), "second_block": F.greatest("block", "partner")})
     )
-    work = partial(links_in_tiles, similarity)
-    return map_slices(tiles, work, "node long, other long", _MEMBERS_PER_SLICE, sized_by="members")
+    tiles = copies.repartition(_tasks(members), *tile).groupBy(*tile)
+    return map_groups(tiles, partial(links_in_tile, similarity), "node long, other long")
 
 
 def _prefix_token(similarity: Similarity) -> Column:

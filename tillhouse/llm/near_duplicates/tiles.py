@@ -17,19 +17,17 @@ from tillhouse.llm.near_duplicates.sketches import VALUE_BITS, Similarity
 from tillhouse.llm.ragged import Ragged, offsets_of, ranges
 from tillhouse.llm.tasks import Columns
 
-MEMBER_FIELDS = ("node", "label", "in_first_block", "in_second_block", "tokens", "shingles")
 
+def links_in_tile(similarity: Similarity, members: pa.RecordBatch) -> Columns:
+    """Two columns of nodes that are linked."""
+    return list(np.array(list(_spanning_links(similarity, members)), np.int64).reshape(-1, 2).T)
 
-def links_in_tiles(similarity: Similarity, tiles: pa.RecordBatch) -> Columns:
-    """Two columns of nodes that are linked, for tiles given as lists of ``members``."""
-    links = [link for tile in tiles["members"] for link in _spanning_links(similarity, tile.values)]
-    return list(np.array(links, np.int64).reshape(-1, 2).T)
 
-
-def _spanning_links(similarity: Similarity, members: pa.StructArray) -> Iterator[tuple[int, int]]:
-    nodes, labels, is_first, is_second = (np.array(members.field(name)) for name in MEMBER_FIELDS[:4])
-    tokens = Ragged.from_arrow(members.field("tokens"))
-    postings, sets = _Postings(similarity, tokens), _Sets(similarity, Ragged.from_arrow(members.field("shingles")))
+def _spanning_links(similarity: Similarity, members: pa.RecordBatch) -> Iterator[tuple[int, int]]:
+    nodes, labels, blocks = (np.array(members[name]) for name in ("node", "label", "block"))
+    is_first, is_second = (blocks == members[name].to_numpy() for name in ("first_block", "second_block"))
+    tokens = Ragged.from_arrow(members["tokens"])
+    postings, sets = _Postings(similarity, tokens), _Sets(similarity, Ragged.from_arrow(members["shingles"]))
     for row, own_tokens in enumerate(tokens.lists()):
         if not is_first[row]:
             continue

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -34,6 +34,17 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
+def map_groups(groups: GroupedData, function: Callable[[pa.RecordBatch], Columns], columns: str) -> DataFrame:
+    """``applyInArrow`` for a function of this package that returns columns. The groups must be of bounded size."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def run(group: pa.Table) -> pa.Table:
+        return pa.table(list(function(pa.concat_batches(group.to_batches()))), schema=arrow_schema)
+
+    send_package(groups.session)
+    return groups.applyInArrow(run, columns)
+
+
 def even_slices(
     batches: Iterable[pa.RecordBatch], slice_size: int = SMALL_SLICE_BYTES, sized_by: str = "text"
 ) -> Iterator[pa.RecordBatch]:
