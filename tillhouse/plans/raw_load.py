@@ -111,22 +111,28 @@ class RawLoader:
         """Load the files that the table lacks, and write the ``report``.
 
         ``offered`` is a part of the folder's listing, by default all of it. A loaded path is never read
-        again, whatever it holds now. A skipped or empty file is read again once it has changed.
+        again, whatever it holds now. A skipped or empty file is read again once it has changed. The files
+        of a stopped load that this one commits count as its own.
         """
         table = self.table()
-        self._commit_written_load(table)
+        resumed = self._commit_written_load(table)
         with Scratch(self.warehouse.spark) as scratch:
             found = scratch.keep(_against_ledger(landing.list_files() if offered is None else offered, self.ledger()))
             due = found.where("is_due").drop("is_due", "known")
             # A file that isn't due was either loaded before, or is still as empty or as bad as when it was read.
             not_due = found.where("NOT is_due").selectExpr("known.*", "known.rows_loaded > 0 AS was_loaded")
+            earlier = LoadSummary(0, 0, 0)
+            if resumed:
+                finished = self._side_table("ledger").read({f"{table.notes['loads']:09d}"})
+                not_due = not_due.join(finished, "source_file", "left_anti")
+                not_due, earlier = not_due.unionByName(finished, allowMissingColumns=True), _summary(finished)
             if table.exists and due.isEmpty():
                 self.report().replace(_report(not_due))
-                return LoadSummary(0, 0, 0)
+                return earlier
             lines = scratch.keep(landing.read_lines(due).withColumn("is_json", records.is_json("line")))
             outcomes, summary = self._commit_load(table, due, lines, loaded_at)
             self.report().replace(_report(not_due.unionByName(outcomes, allowMissingColumns=True)))
-            return summary
+            return LoadSummary(*map(sum, zip(earlier, summary, strict=True)))
 
     def _commit_load(
         self, table: Table, due: DataFrame, lines: DataFrame, loaded_at: datetime
@@ -153,13 +159,15 @@ class RawLoader:
             table.annotate({"loads": number})
         return outcomes, summary
 
-    def _commit_written_load(self, table: Table, schema: StructType | None = None) -> None:
-        """Add the next load to the table, if its rows are in place."""
+    def _commit_written_load(self, table: Table, schema: StructType | None = None) -> bool:
+        """Add the next load to the table. False if its rows aren't in place."""
         number = table.notes.get("loads", 0) + 1
         folder = table.write_folder(f"{_LOAD}{number:09d}")
-        if files.exists(table.spark, folder):
-            schema = schema or table.spark.read.parquet(files.literal(folder)).drop(PARTITION).schema
-            table.swap_written((), folder, schema, {"loads": number})
+        if not files.exists(table.spark, folder):
+            return False
+        schema = schema or table.spark.read.parquet(files.literal(folder)).drop(PARTITION).schema
+        table.swap_written((), folder, schema, {"loads": number})
+        return True
 
     def _side_table(self, suffix: str) -> Table:
         """A table with one partition per load, named by the load's number."""
