@@ -7,6 +7,7 @@ from tillhouse.extract import (
     FACT_FIELDS,
     LINE_FIELDS,
     MODEL_FIELDS,
+    MONTHLY_RUNS,
     ORDER_FIELDS,
     TODAY,
     WIDE_ORDER_FIELDS,
