@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -19,6 +19,8 @@ SMALL_SLICE_BYTES = 1 << 20
 # For functions that gain from meeting the same word many times in a slice.
 LARGE_SLICE_BYTES = 8 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: StructType | str
@@ -28,9 +30,13 @@ def map_batches(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(list(columns), schema=arrow_schema) for columns in function(batches))
+        # A worker lives on between tasks, and only this pool lets it hand back what it has freed.
+        pa.set_memory_pool(pool := pa.system_memory_pool())
+        for columns in function(batches):
+            yield pa.record_batch(list(columns), schema=arrow_schema)
+        pool.release_unused()
 
-    send_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
@@ -41,7 +47,7 @@ def map_groups(groups: GroupedData, function: Callable[[pa.RecordBatch], Columns
     def run(group: pa.Table) -> pa.Table:
         return pa.table(list(function(pa.concat_batches(group.to_batches()))), schema=arrow_schema)
 
-    send_package(groups.session)
+    _prepare(groups.session)
     return groups.applyInArrow(run, columns)
 
 
@@ -79,3 +85,9 @@ def map_column(
         return [*batch.drop_columns(column).columns, *function(batch[column])]
 
     return map_slices(rows, run, schema, slice_size, column)
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session says otherwise, keep batches within one slice. The JVM holds several copies off its heap."""
+    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, str(LARGE_SLICE_BYTES * 15 // 16)))
+    send_package(spark)
