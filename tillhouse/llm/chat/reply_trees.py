@@ -49,18 +49,20 @@ def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame
     other, a null role or text is empty, and an empty table gives an empty one.
     """
     messages = messages.select(
+        F.monotonically_increasing_id().alias("row"),
         _node("message_id").alias("node"),
         F.when(F.col("parent_id").isNotNull(), _node("parent_id")).alias("parent"),
         whole_text("role").alias("role"),
         whole_text().alias("text"),
         F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score"),
     )
-    messages = materialize(latest_per_key(messages, ["node"], ["score", "parent", "role", "text"]))
-    levels = _ancestor_levels(messages)
-    parents = messages.select(F.col("parent").alias("node")).distinct()
+    messages = materialize(messages.withColumn("content", F.xxhash64("role", "text")))
+    nodes = materialize(latest_per_key(messages.drop("role", "text"), ["node"], ["score", "parent", "content"]))
+    levels = _ancestor_levels(nodes)
+    parents = nodes.select(F.col("parent").alias("node")).distinct()
     leaves = levels[-1].where(F.col("ancestor").isNull()).join(parents, "node", "left_anti")
     steps = _unfold(_best_branches(leaves, paths_per_tree), levels[:-1])
-    return steps.join(messages, "node").select("branch.*", "position", "role", "text")
+    return steps.join(nodes, "node").join(messages, "row").select("branch.*", "position", "role", "text")
 
 
 def _node(message_id: str) -> Column:
