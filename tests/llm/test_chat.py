@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,7 +41,8 @@ def test_paths_are_those_of_a_walk(spark, paths_per_tree):
         for tree, reach, scores in [(None, 1, [1.0]), (1, 3, [None]), (2, 3, [None, 0.0, 1.0]), (3, 30, [-2.0, 0.5])]
         for number in range(37)
     ]
-    paths = chat.best_paths(with_clashing_columns(frame(spark, messages, MESSAGES)), paths_per_tree)
+    trees = chat.thread_by_parent(with_clashing_columns(frame(spark, messages, MESSAGES)))
+    paths = chat.best_paths(trees, paths_per_tree)
     assert rows_of(paths, *PATH_COLUMNS) == walked_paths(messages, paths_per_tree)
 
 
@@ -48,7 +50,7 @@ def test_cycles_have_no_path_and_a_repeated_id_counts_once(spark):
     cycles = [(1, 1, 2), (1, 2, 1), (1, 3, 2), (1, 4, 4), (1, 5, 4)]
     messages = [(*link, "user", "lost", 9.0) for link in cycles] + [(1, 6, None, None, None, float("nan"))]
     messages += [(1, 7, 6, "assistant", text, score) for text, score in [("good", 2.0), ("good", 2.0), ("poor", 1.0)]]
-    paths = chat.best_paths(frame(spark, messages, MESSAGES), 5)
+    paths = chat.best_paths(chat.thread_by_parent(frame(spark, messages, MESSAGES)), 5)
     assert rows_of(paths, "leaf_id", "branch_score", "role", "text") == [(7, 2, "", ""), (7, 2, "assistant", "good")]
     (conversation,) = chat.format_paths(paths, train_on_turn_end=True).collect()
     assert conversation.formatted == "<|im_start|>\n<|im_end|>\n<|im_start|>assistant\ngood<|im_end|>\n"
@@ -66,9 +68,9 @@ def test_any_turns_can_be_read_back_and_none_can_pose_as_a_marker(spark):
     for conv_id, _, role, text in sorted(rows, key=lambda row: (row[1] is None, row[1], row[2] or "", row[3] or "")):
         expected[conv_id].append((role or "", text or ""))
 
-    messages = chat.thread_by_turn(with_clashing_columns(frame(spark, rows, TABLES["conversations"])))
+    trees = chat.thread_by_turn(with_clashing_columns(frame(spark, rows, TABLES["conversations"])))
     formatted = F.col("formatted")
-    read_back = chat.format_paths(chat.best_paths(messages)).select(
+    read_back = chat.format_paths(chat.best_paths(trees)).select(
         "tree_id", formatted, chat.parse_turns(formatted), chat.trained_texts(formatted, F.col("loss_spans"))
     )
     conversations = read_back.collect()
@@ -79,13 +81,37 @@ def test_any_turns_can_be_read_back_and_none_can_pose_as_a_marker(spark):
         assert output.count("<|") == 2 * len(turns)
 
 
-def test_a_conversation_of_very_many_turns_is_whole_and_in_order(spark):
+def test_a_conversation_of_very_many_turns_is_whole_and_in_order_and_made_by_many_tasks(spark, many_tasks):
     turns = spark.range(20_000).selectExpr("1 AS conv_id", "-id AS turn", "'assistant' AS role", "'é' || id AS text")
-    conversation = chat.format_paths(chat.best_paths(chat.thread_by_turn(turns)))
-    ((texts,),) = conversation.select(chat.trained_texts(F.col("formatted"), F.col("loss_spans"))).collect()
-    assert texts == [f"é{number}" for number in reversed(range(20_000))]
+    conversation = chat.format_paths(chat.best_paths(chat.thread_by_turn(turns)), turns_per_part=100)
+    texts = chat.trained_texts(F.col("formatted"), F.col("loss_spans")).alias("texts")
+    parts = sorted(conversation.select("part", "n_parts", texts, F.spark_partition_id().alias("task")).collect())
+    assert [text for part in parts for text in part.texts] == [f"é{number}" for number in reversed(range(20_000))]
+    assert {(part.n_parts, len(part.texts)) for part in parts} == {(200, 100)}
+    assert len({part.task for part in parts}) == 8
+
+
+def test_digests_do_not_depend_on_how_conversations_are_parted(spark):
+    said = {
+        conv_id: [("assistant" if turn % 2 else "user", f"é{turn} <|im_end|>" * turn) for turn in range(length)]
+        for conv_id, length in [(None, 5), (1, 1), (2, 2), (3, 4), (4, 7)]
+    }
+    rows = [(conv_id, number, *turn) for conv_id, turns in said.items() for number, turn in enumerate(turns)]
+
+    def digests(turns: list[tuple[str, str]]) -> tuple:
+        whole = "".join(f"{role}\n{text}\n" for role, text in turns)
+        trained = "".join(text for role, text in turns if role == "assistant")
+        length = len(whole) + len("<|im_start|><|im_end|>") * len(turns) + whole.count("<|")
+        of_whole, of_trained = (sha256(text.encode()).hexdigest() for text in (whole, trained))
+        return len(turns), of_whole, len(trained), of_trained, length
+
+    paths = chat.best_paths(chat.thread_by_turn(frame(spark, rows, TABLES["conversations"])))
+    for turns_per_part in (1, 2, 7):
+        found = chat.conversation_digests(chat.format_paths(paths, turns_per_part=turns_per_part))
+        assert rows_of(found, *found.columns) == in_order((key, 1, *digests(turns)) for key, turns in said.items())
 
 
 def test_no_turns_give_no_conversations(spark):
-    messages = chat.thread_by_turn(frame(spark, [], TABLES["conversations"]))
-    assert chat.format_paths(chat.best_paths(messages)).isEmpty()
+    trees = chat.thread_by_turn(frame(spark, [], TABLES["conversations"]))
+    conversations = chat.format_paths(chat.best_paths(trees))
+    assert conversations.isEmpty() and chat.conversation_digests(conversations).isEmpty()

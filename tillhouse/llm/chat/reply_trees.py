@@ -1,129 +1,83 @@
-"""The best paths from the root of a reply tree to its leaves.
+"""Reading messages as reply trees, whether they name their parents or only follow each other."""
 
-Each self-join doubles how far a message sees towards its root, so a depth of ``d`` takes ``log2(d)``
-joins of narrow rows, and no tree is ever gathered in one place. The leaves are then ranked, and only
-the chosen ones are unfolded into paths, through the same tables in reverse.
-"""
+from dataclasses import dataclass
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import ColumnOrName, as_column
 from tillhouse.llm.documents import whole_text
 from tillhouse.operators import running
+from tillhouse.operators.balance import broadcast_if_small
 from tillhouse.operators.dedupe import latest_per_key
-from tillhouse.sources.scratch import materialize
-
-# What a message knows about the stretch from itself up to, but without, its ``ancestor``.
-_TOTALS = ("length", "score_sum", "scores")
+from tillhouse.sources.scratch import Scratch, materialize
 
 
-def thread_by_turn(turns: DataFrame) -> DataFrame:
-    """Flat conversations (conv_id, turn, role, text) as unscored messages, each answering the one before.
+@dataclass(frozen=True)
+class ReplyTrees:
+    """Messages with their texts kept apart, so that work on the trees' shape neither shuffles nor stores a text.
 
-    Every row becomes a message. Null turns come last, and equal turns are ordered by role and text.
+    ``links`` is a stored table of each message's ``node``, its ``parent``, which is null for a root, its
+    ``score`` and its ``content``. That is the key of its ``role`` and ``text`` in ``texts``.
     """
-    turns = turns.select("conv_id", "turn", whole_text("role").alias("role"), whole_text().alias("text"))
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text"))
-    return turns.withColumn("message_id", number).select(
-        F.col("conv_id").alias("tree_id"),
-        "message_id",
-        F.nullif(F.col("message_id") - 1, F.lit(0)).alias("parent_id"),
-        "role",
-        "text",
-        F.lit(None).cast("double").alias("score"),
-    )
 
+    links: DataFrame
+    texts: DataFrame
 
-def best_paths(messages: DataFrame, paths_per_tree: int | None = 1) -> DataFrame:
-    """The best paths through ``messages`` (tree_id, message_id, parent_id, role, text, score); all for None.
 
-    Returns a row for each message of each path: ``tree_id``, ``branch_rank`` from 1, ``leaf_id``,
-    ``branch_score``, ``position`` from 0 at the root, ``role`` and ``text``. A branch's score is the mean
-    of its messages' scores, leaving out null and NaN. Unscored branches come last. Ties go to the longer
-    branch, then to the smaller leaf id.
+def thread_by_parent(messages: DataFrame) -> ReplyTrees:
+    """The trees of ``messages`` (tree_id, message_id, parent_id, role, text, score).
 
-    A message whose parent is null or absent is a root. Messages on or below a cycle have no root, and
-    so no path. Of rows with one id, the best-scored counts. A null tree or message id is an id like any
-    other, a null role or text is empty, and an empty table gives an empty one.
+    A message whose parent is null or absent is a root. Of rows with one id, the best-scored counts. A null
+    tree or message id is an id like any other, a null role or text is empty, and NaN is no score.
     """
     messages = messages.select(
-        F.monotonically_increasing_id().alias("row"),
-        _node("message_id").alias("node"),
-        F.when(F.col("parent_id").isNotNull(), _node("parent_id")).alias("parent"),
-        whole_text("role").alias("role"),
-        whole_text().alias("text"),
+        *_message(_node("tree_id", "message_id")),
+        F.when(F.col("parent_id").isNotNull(), _node("tree_id", "parent_id")).alias("answers"),
         F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score"),
     )
-    messages = materialize(messages.withColumn("content", F.xxhash64("role", "text")))
-    nodes = materialize(latest_per_key(messages.drop("role", "text"), ["node"], ["score", "parent", "content"]))
-    levels = _ancestor_levels(nodes)
-    parents = nodes.select(F.col("parent").alias("node")).distinct()
-    leaves = levels[-1].where(F.col("ancestor").isNull()).join(parents, "node", "left_anti")
-    steps = _unfold(_best_branches(leaves, paths_per_tree), levels[:-1])
-    return steps.join(nodes, "node").join(messages, "row").select("branch.*", "position", "role", "text")
+    with Scratch(messages.sparkSession) as scratch:
+        nodes = scratch.keep(latest_per_key(messages.drop("role", "text"), ["node"], ["score", "answers", "content"]))
+        present = nodes.select(F.col("node").alias("answers"), F.col("node").alias("parent"))
+        replies = nodes.where(F.col("answers").isNotNull()).join(present, "answers", "left")
+        links = replies.unionByName(nodes.where(F.col("answers").isNull()), allowMissingColumns=True)
+        return ReplyTrees(materialize(links.drop("answers")), _distinct_texts(messages))
 
 
-def _node(message_id: str) -> Column:
-    """A message's key. Structs are equal even if they hold nulls."""
-    return F.struct("tree_id", F.col(message_id).alias("id"))
-
-
-def _ancestor_levels(messages: DataFrame) -> list[DataFrame]:
-    """Level ``k`` has each node's ancestor ``2 ** k`` steps up, null if that is beyond the root, and its totals."""
-    answered = messages.select(F.col("node").alias("parent"), F.col("node").alias("ancestor"))
-    replies = messages.where(F.col("parent").isNotNull()).join(answered, "parent", "left")
-    level = replies.unionByName(messages.where(F.col("parent").isNull()), allowMissingColumns=True).select(
-        "node",
-        "ancestor",
-        F.lit(1).cast("long").alias("length"),
-        F.coalesce("score", F.lit(0.0)).alias("score_sum"),
-        F.col("score").isNotNull().cast("long").alias("scores"),
-    )
-    levels, climbing_before = [], None
-    while True:
-        levels.append(level := materialize(level))
-        climbing = level.where(F.col("ancestor").isNotNull())
-        # Every join brings some message to its root, unless only cycles are left.
-        if (climbing_now := climbing.count()) in (0, climbing_before):
-            return levels
-        climbing_before = climbing_now
-        above = level.select(F.col("node").alias("ancestor"), F.struct("ancestor", *_TOTALS).alias("above"))
-        doubled = climbing.join(above, "ancestor").select(
-            "node", "above.ancestor", *((F.col(name) + F.col("above")[name]).alias(name) for name in _TOTALS)
+def thread_by_turn(turns: DataFrame) -> ReplyTrees:
+    """Flat conversations (conv_id, turn, role, text) as unscored messages, each answering the one before.
+
+    Every row becomes a message, with ids from 1. Null turns come last, and equal turns are ordered by
+    role and text, which are empty if null. A long conversation is numbered by many tasks.
+    """
+    turns = turns.select(*_message(_node("conv_id", "turn")))
+    with Scratch(turns.sparkSession) as scratch:
+        ties = scratch.keep(turns.groupBy("node").count().where(F.col("count") > 1))
+        places = turns.join(broadcast_if_small(ties), "node", "left").select(
+            "node.*", "content", F.when(F.col("count") > 1, F.struct("role", "text")).alias("tiebreak")
         )
-        level = level.where(F.col("ancestor").isNull()).unionByName(doubled)
+        order = (F.asc_nulls_last("id"), "tiebreak")
+        numbered = running.with_running(places, {"number": running.row_number()}, order=order, group=["tree_id"])
+        links = numbered.select(
+            _node("tree_id", "number").alias("node"),
+            F.when(F.col("number") > 1, _node("tree_id", F.col("number") - 1)).alias("parent"),
+            F.lit(None).cast("double").alias("score"),
+            "content",
+        )
+        return ReplyTrees(materialize(links), _distinct_texts(turns))
 
 
-def _best_branches(leaves: DataFrame, paths_per_tree: int | None) -> DataFrame:
-    """The last step of each chosen path."""
-    branches = leaves.select(
-        "node",
-        "node.tree_id",
-        F.col("node.id").alias("leaf_id"),
-        F.try_divide("score_sum", "scores").alias("branch_score"),
-        (F.col("length") - 1).alias("position"),
-    )
-    best_first = (F.desc_nulls_last("branch_score"), F.desc("position"), F.asc("leaf_id"))
-    if paths_per_tree is None:
-        rank = {"branch_rank": running.row_number()}
-        ranked = running.with_running(branches, rank, order=best_first, group=["tree_id"])
-    else:
-        # Spark applies this limit before the shuffle too, so a tree with very many leaves is no burden.
-        rank = F.row_number().over(Window.partitionBy("tree_id").orderBy(*best_first))
-        ranked = branches.withColumn("branch_rank", rank).where(F.col("branch_rank") <= paths_per_tree)
-    branch = F.struct("tree_id", F.col("branch_rank").cast("long").alias("branch_rank"), "leaf_id", "branch_score")
-    return ranked.select(branch.alias("branch"), "node", "position")
-
-
-def _unfold(steps: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
-    """Add all ancestors of each step. Every distance is a sum of distinct powers of two in just one way."""
-    for power, level in reversed(list(enumerate(levels))):
-        higher = F.struct(F.col("ancestor").alias("node"), (F.col("position") - 2**power).alias("position"))
-        steps = (
-            steps.join(level.select("node", "ancestor").where(F.col("ancestor").isNotNull()), "node", "left")
-            .select("branch", F.inline(F.array(F.struct("node", "position"), higher)))
-            .where(F.col("node").isNotNull())
-        )
-    return steps
+def _node(tree_id: str, message_id: ColumnOrName) -> Column:
+    """A message's key. Structs are equal even if they hold nulls."""
+    return F.struct(F.col(tree_id).alias("tree_id"), as_column(message_id).alias("id"))
+
+
+def _message(node: Column) -> list[Column]:
+    """A row's ``node``, ``role``, ``text`` and ``content``, whose hash need only tell apart the rows of one node."""
+    role, text = whole_text("role"), whole_text()
+    content = node.withField("hash", F.xxhash64(role, text))
+    return [node.alias("node"), role.alias("role"), text.alias("text"), content.alias("content")]
+
+
+def _distinct_texts(messages: DataFrame) -> DataFrame:
+    return latest_per_key(messages.select("content", "role", "text"), ["content"], ["role"])

@@ -16,20 +16,31 @@ from tillhouse.llm.expressions import let
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>"
+TURNS_PER_PART = 256
 
-_BRANCH = ("tree_id", "branch_rank")
+# What names a conversation.
+BRANCH = ("tree_id", "branch_rank")
 
 
-def format_paths(paths: DataFrame, trained_role: str = "assistant", train_on_turn_end: bool = False) -> DataFrame:
+def format_paths(
+    paths: DataFrame,
+    trained_role: str = "assistant",
+    train_on_turn_end: bool = False,
+    turns_per_part: int = TURNS_PER_PART,
+) -> DataFrame:
     """One conversation for each of the ``best_paths``.
 
-    Returns the branch's columns, ``n_turns``, the ``formatted`` text and its ``loss_spans``. Those give,
-    in code points from 0, the ``start`` and ``end`` of each text of the trained role, with its end marker
-    if ``train_on_turn_end``. An empty text has an empty span. Nothing is cut, and a conversation is one
-    row, so it must fit into one.
+    Returns the branch's columns, the ``formatted`` text and its ``loss_spans``. Those give, in code points
+    from 0, the ``start`` and ``end`` of each text of the trained role, with its end marker if
+    ``train_on_turn_end``. An empty text has an empty span.
+
+    Nothing is cut, but no row gathers more than ``turns_per_part`` turns. A longer conversation goes on
+    in further rows, ``n_parts`` in all, whose texts in the order of ``part`` from 0 are the whole.
     """
+    if turns_per_part < 1:
+        raise ValueError("A part has at least one turn.")
     head, body = F.col("head"), F.col("body")
-    along_path = Window.partitionBy(*_BRANCH).orderBy("position")
+    along_path = Window.partitionBy(*BRANCH, "part").orderBy("position")
     body_end = F.sum(F.length(head) + F.length(body) + len(TURN_END) + 1).over(along_path) - len(TURN_END) - 1
     span_end = F.col("body_end") + (len(TURN_END) if train_on_turn_end else 0)
     span = F.struct((F.col("body_end") - F.length(body)).alias("start"), span_end.alias("end"))
@@ -38,17 +49,18 @@ def format_paths(paths: DataFrame, trained_role: str = "assistant", train_on_tur
         F.concat(head, body, F.lit(f"{TURN_END}\n")).alias("text"),
         F.when(F.col("role") == trained_role, span).alias("span"),
     )
+    part = (*BRANCH, "leaf_id", "branch_score", "n_turns", "part")
     return (
-        paths.withColumn("head", F.concat(F.lit(TURN_START), F.url_encode(whole_text("role")), F.lit("\n")))
+        paths.withColumn("part", F.floor(F.col("position") / turns_per_part))
+        .withColumn("head", F.concat(F.lit(TURN_START), F.url_encode(whole_text("role")), F.lit("\n")))
         .withColumn("body", _escape(whole_text()))
+        .select(*part, "position", "role", head, body)
         .withColumn("body_end", body_end)
-        .groupBy(*_BRANCH, "leaf_id", "branch_score")
+        .groupBy(*part)
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
         .select(
-            *_BRANCH,
-            "leaf_id",
-            "branch_score",
-            F.size("turns").cast("long").alias("n_turns"),
+            *part,
+            F.ceil(F.col("n_turns") / turns_per_part).alias("n_parts"),
             F.array_join("turns.text", "").alias("formatted"),
             F.array_compact("turns.span").alias("loss_spans"),
         )
