@@ -3,6 +3,8 @@
 import base64
 import gzip
 import random
+import tracemalloc
+import zlib
 from datetime import datetime
 from hashlib import sha1, sha256
 from itertools import accumulate, pairwise
@@ -76,6 +78,40 @@ def test_an_archive_packed_as_one_member_is_searched_inside():
     assert blocks == [record(9, b"nested"), b"later"] and gap.problem == "no_record_start"
 
 
+def test_a_large_member_is_never_held_whole(monkeypatch):
+    monkeypatch.setattr(salvage, "WINDOW_BYTES", 100_000)
+    chance = random.Random(6)
+    blocks = [chance.randbytes(chance.randrange(30_000)).hex().encode() for _ in range(400)]
+    archive = pa.BufferReader(gzip.compress(b"".join(map(record, range(400), blocks)), 1))
+    tracemalloc.start()
+    try:
+        assert all(found.block == block for found, block in zip(salvage.scan(archive), blocks, strict=True))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < sum(map(len, blocks)) / 2
+
+
+@pytest.mark.parametrize("level", [0, 6])
+def test_the_records_before_a_break_in_one_member_are_saved_once(level):
+    chance = random.Random(7)
+    blocks = [chance.randbytes(200).hex().encode() for _ in range(40)]
+    member = gzip.compress(b"".join(map(record, range(40), blocks)), level)
+    first_half = member[: len(member) // 2]
+    readable = zlib.decompressobj(wbits=31).decompress(first_half)
+    whole = [block for number, block in enumerate(blocks) if record(number, block) in readable]
+    found, gaps = scanned(first_half + gzip.compress(record(99, b"later")))
+    assert len(whole) >= 19 and found == [*whole, b"later"] and gaps
+
+
+def test_a_failed_member_gives_up_only_records_with_a_digest_and_marks_them():
+    unproven = record(2, b"unproven").replace(b"WARC-Block-Digest", b"X-Other")
+    member = gzip.compress(record(1, b"proven") + unproven + record(3, random.Random(8).randbytes(300)))[:-100]
+    saved, gap = salvage.scan(pa.BufferReader(member))
+    assert (saved.block, saved.problem) == (b"proven", "truncated_member")
+    assert gap == (0, len(member), "truncated_member")
+
+
 def test_odd_pages_come_back_with_their_payloads(spark, tmp_path):
     shared, short, long = "é" * 50, "x" * 99, "WARC/1.1\r\n\r\n" * 500_000
     pages = [(7, "http://a.test/", shared), (3, "http://a.test/a b\r\nX: y", shared), (None, None, shared)]

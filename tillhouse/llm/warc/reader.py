@@ -43,7 +43,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     ``problem`` with bytes that were skipped. Damage never fails the job, and an empty file or folder
     gives no rows.
 
-    One task streams through each archive, and holds one gzip member at a time.
+    Where a member of several records fails, those before the damage are kept if their block digests are
+    right. They too name the ``problem``, since no checksum has covered their headers.
+
+    One task streams through each archive, and holds a few records at a time however the archive is packed.
     """
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(files.literal(path))
     archives = listed.select("path").where(F.col("path").rlike(r"\.warc(\.gz)?$"))

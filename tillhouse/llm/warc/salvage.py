@@ -3,13 +3,19 @@
 A record stands in the file either plainly or in a gzip member. Where neither passes its checks, the
 scan goes on at the next gzip signature or version line, and all bytes up to the next intact record
 become one gap. Records and gaps together cover every byte of the file.
+
+A whole archive may be packed as one member. It is read a few megabytes at a time, and if it breaks off,
+the records before the break are kept where their block digests vouch for them.
 """
 
 import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
+from itertools import chain, islice, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,9 +24,11 @@ BLANK_LINE = b"\r\n\r\n"
 WINDOW_BYTES = 4 << 20
 MAX_HEADER_BYTES = 16 << 20
 # Spark can't hold a longer value.
-MAX_MEMBER_BYTES = (1 << 31) - 16
+MAX_BLOCK_BYTES = (1 << 31) - 16
 
 _GZIP_SIGNATURE = b"\x1f\x8b\x08"
+_GZIP_WINDOW_BITS = 31
+_MEMBER_START = re.compile(_GZIP_SIGNATURE)
 _VERSION_LINE = re.compile(rb"WARC/\d\.\d\d?\r\n")
 _RECORD_START = re.compile(_GZIP_SIGNATURE + b"|" + _VERSION_LINE.pattern)
 _HEADER_END = re.compile(BLANK_LINE)
@@ -30,12 +38,16 @@ _LONGEST_MARK_BYTES = 16
 
 
 class Record(NamedTuple):
-    """An intact record with its fields, named in lower case. The offsets are those of its member, if it has one."""
+    """An intact record with its fields, named in lower case. The offsets are those of its member, if it has one.
+
+    One that was saved from a failed member has that member's ``problem``, and the offsets of the gap around it.
+    """
 
     start: int
     end: int
     fields: dict[str, str]
     block: bytes
+    problem: str | None = None
 
 
 class Gap(NamedTuple):
@@ -53,8 +65,8 @@ class _Damage(Exception):
 class _Window:
     """Reading a file at any offset, with a few megabytes of it in memory."""
 
-    def __init__(self, file: pa.NativeFile):
-        self._file, self.size = file, file.size()
+    def __init__(self, file: "pa.NativeFile | _Member"):
+        self._file, self.size, self.is_unpacked = file, file.size(), isinstance(file, _Member)
         self._start, self._content = 0, b""
 
     def read(self, start: int, length: int) -> bytes:
@@ -73,43 +85,92 @@ class _Window:
         return None
 
 
-def scan(file: pa.NativeFile, inside_member: bool = False) -> Iterator[Record | Gap]:
+class _Member:
+    """What a gzip member unpacks to before it ends or fails, as a file that can be read at any offset.
+
+    One pass checks the member, and leaves a mark with the inflater's state every few megabytes. Only its
+    head is kept; other reads unpack again from the mark before them.
+    """
+
+    def __init__(self, source: _Window, start: int, limit: int):
+        self._source, self._limit = source, limit
+        self._marks = [(0, start, zlib.decompressobj(_GZIP_WINDOW_BITS))]
+        self._head, self._size, self.end = bytearray(), 0, start
+        inflater = zlib.decompressobj(_GZIP_WINDOW_BITS)
+        try:
+            for position, content in self._inflate(inflater, start):
+                if self._size < WINDOW_BYTES:
+                    self._head += content
+                self._size, self.end = self._size + len(content), position
+                if self._size - self._marks[-1][0] >= WINDOW_BYTES and not inflater.eof:
+                    self._marks.append((self._size, position, inflater.copy()))
+            self.problem = None if inflater.eof else "truncated_member"
+        except zlib.error:
+            self.problem = "corrupt_member"
+
+    def size(self) -> int:
+        return self._size
+
+    def read_at(self, length: int, start: int) -> bytes:
+        if start + length <= len(self._head):
+            return bytes(self._head[start : start + length])
+        offset, position, inflater = self._marks[bisect_right(self._marks, start, key=itemgetter(0)) - 1]
+        steps, content = self._inflate(inflater.copy(), position), bytearray()
+        while offset + len(content) < start + length:
+            content += next(steps)[1]
+        return bytes(content[start - offset : start - offset + length])
+
+    def _inflate(self, inflater, position: int) -> Iterator[tuple[int, bytes]]:
+        """The content step by step, with how far the packed bytes have been read."""
+        while not inflater.eof and (packed := self._source.read(position, min(_STEP_BYTES, self._limit - position))):
+            content = inflater.decompress(packed)
+            position += len(packed) - len(inflater.unused_data)
+            yield position, content
+
+
+def scan(file: pa.NativeFile | _Member) -> Iterator[Record | Gap]:
     """The records and gaps of an archive, in order."""
     source, position, gap = _Window(file), 0, None
     while position < source.size:
-        is_member = not inside_member and source.read(position, len(_GZIP_SIGNATURE)) == _GZIP_SIGNATURE
+        is_member = not source.is_unpacked and source.read(position, len(_GZIP_SIGNATURE)) == _GZIP_SIGNATURE
         try:
-            found = _read_member(source, position) if is_member else [_read_record(source, position)]
+            first, others = _read_member(source, position) if is_member else (_read_record(source, position), ())
         except _Damage as damage:
             gap = gap or Gap(position, source.size, str(damage))
             position = source.find(_RECORD_START, position + 1, source.size) or source.size
             continue
         if gap:
-            yield gap._replace(end=position)
-        yield from found
-        position, gap = found[0].end, None
+            yield from _with_survivors(source, gap._replace(end=position))
+        yield first
+        yield from others
+        position, gap = first.end, None
     if gap:
-        yield gap
-
-
-def _read_member(source: _Window, start: int) -> list[Record | Gap]:
-    """What a gzip member holds: usually one record, but a whole archive may be packed as one member."""
-    inflater, content, end = zlib.decompressobj(wbits=31), bytearray(), start
-    while not inflater.eof:
-        packed = source.read(end, _STEP_BYTES)
-        if not packed:
-            raise _Damage("truncated_member")
-        try:
-            content += inflater.decompress(packed)
-        except zlib.error:
-            raise _Damage("corrupt_member") from None
-        if len(content) > MAX_MEMBER_BYTES:
-            raise _Damage("oversized_member")
-        end += len(packed) - len(inflater.unused_data)
-    found = [each._replace(start=start, end=end) for each in scan(pa.BufferReader(content), inside_member=True)]
-    if not any(isinstance(each, Record) for each in found):
-        raise _Damage(found[0].problem if found else "empty_member")
-    return found
+        yield from _with_survivors(source, gap)
+
+
+def _read_member(source: _Window, start: int) -> tuple[Record | Gap, Iterable[Record | Gap]]:
+    """The first thing that a gzip member holds, and the others. Usually there is just one record."""
+    member = _Member(source, start, source.size)
+    if member.problem:
+        raise _Damage(member.problem)
+    found = (each._replace(start=start, end=member.end) for each in scan(member))
+    # No gap follows another, so a member with any record has one among these.
+    leading = list(islice(found, 2))
+    if not any(isinstance(each, Record) for each in leading):
+        raise _Damage(leading[0].problem if leading else "empty_member")
+    return leading[0], chain(leading[1:], found)
+
+
+def _with_survivors(source: _Window, gap: Gap) -> Iterator[Record | Gap]:
+    """The records with a right digest that the gap's members hold before their last piece, and then the gap."""
+    start = None if source.is_unpacked else source.find(_MEMBER_START, gap.start, gap.end)
+    while start is not None and start < gap.end:
+        member = _Member(source, start, gap.end)
+        for found, _ in pairwise(scan(member)):
+            if isinstance(found, Record) and _stated_digest(found.fields):
+                yield found._replace(start=gap.start, end=gap.end, problem=member.problem)
+        start = source.find(_MEMBER_START, start + 1, gap.end)
+    yield gap
 
 
 def _read_record(source: _Window, start: int) -> Record:
@@ -125,8 +186,10 @@ def _read_record(source: _Window, start: int) -> Record:
         raise _Damage("truncated_record")
     if source.read(block_start + length, len(BLANK_LINE)) != BLANK_LINE:
         raise _Damage("wrong_length")
+    if length > MAX_BLOCK_BYTES:
+        raise _Damage("oversized_record")
     block = source.read(block_start, length)
-    if not _has_digest(block, fields.get("warc-block-digest", "")):
+    if (digest := _stated_digest(fields)) and not _has_digest(block, *digest):
         raise _Damage("wrong_digest")
     return Record(start, end, fields, block)
 
@@ -145,10 +208,13 @@ def _parse_fields(header: str) -> dict[str, str]:
     return fields
 
 
-def _has_digest(block: bytes, labelled: str) -> bool:
-    """Whether the digest, in hexadecimal or base 32, is right. One that is absent or of an unknown kind passes."""
-    algorithm, _, stated = labelled.lower().replace("-", "").partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
-        return True
+def _stated_digest(fields: dict[str, str]) -> tuple[str, str] | None:
+    """The block digest's algorithm and value, unless it is absent or of an unknown kind."""
+    algorithm, _, stated = fields.get("warc-block-digest", "").lower().replace("-", "").partition(":")
+    return (algorithm, stated) if algorithm in ("md5", "sha1", "sha256", "sha512") else None
+
+
+def _has_digest(block: bytes, algorithm: str, stated: str) -> bool:
+    """Whether the digest, in hexadecimal or base 32, is right."""
     digest = hashlib.new(algorithm, block).digest()
     return stated == digest.hex() or stated.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")
