@@ -10,7 +10,7 @@ from tillhouse.catalog import REPORTS
 from tillhouse.models import intermediate, marts, staging
 from tillhouse.models.catalog import MODELS, Models
 from tillhouse.quality import audits
-from tillhouse.reports import baskets, customers, finance, identity, journeys, products, sales
+from tillhouse.reports import baskets, customers, estimates, finance, identity, journeys, products, sales
 from tillhouse.sources.scratch import materialize
 
 NOVEMBER, JANUARY, FEBRUARY, MARCH = date(2025, 11, 1), date(2026, 1, 1), date(2026, 2, 1), date(2026, 3, 1)
@@ -228,3 +228,39 @@ def test_raw_profiles_take_only_whole_objects(spark):
         ("a", "b", "string", 1),
         ("a", "c", "object", 1),
     ]
+
+
+def test_a_restatement_compares_only_with_the_run_directly_before(spark):
+    first, second, third = (datetime(2026, month, 1) for month in (1, 2, 3))
+    # November's order vanishes for one run and returns with another amount. January gains a late one without any.
+    versions = [
+        (datetime(2025, 11, 30, 23, 59), 10.0, first, second),
+        (datetime(2025, 11, 30, 23, 59), 12.0, third, None),
+        (datetime(2026, 1, 5), 7.0, second, None),
+        (datetime(2026, 1, 6), None, third, None),
+        (second, None, third, None),
+    ]
+    columns = "ordered_at timestamp_ntz, revenue double, valid_from timestamp_ntz, valid_to timestamp_ntz"
+    assert rows_of(finance.revenue_restatement(frame(spark, versions, columns), [third, first, second])) == [
+        (JANUARY, NOVEMBER, 1, 10, None, None),
+        (FEBRUARY, JANUARY, 1, 7, None, None),
+        (MARCH, NOVEMBER, 1, 12, None, None),
+        (MARCH, JANUARY, 2, 7, 1, 7),
+        (MARCH, FEBRUARY, 1, 0, None, None),
+    ]
+
+
+def test_a_customer_is_active_until_the_last_day_of_each_span(spark):
+    visits = [(0, "", "a"), (0, "", "b"), (0, "", "b"), (6, "ann", "c"), (7, "Ann", "c"), (29, "bob", "d")]
+    rows = [(NOON + days * DAY, customer, session) for days, customer, session in [*visits, (30, "bob", "e")]]
+    events = frame(spark, rows, "event_at timestamp_ntz, customer_id string, session_id string")
+    found = {(day - NOON.date()).days: counts for day, *counts in estimates.approx_active_customers(events).collect()}
+    assert found == {0: [2, 1, 1, 1], 6: [1, 1, 2, 2], 7: [1, 1, 2, 3], 29: [1, 1, 1, 4], 30: [1, 1, 1, 3]}
+
+
+def test_quantiles_are_values_of_their_group_and_skip_nulls(spark):
+    rows = [(FEBRUARY, None, value) for value in (-5.0, 1.0, 1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0, 8.0, 900.0, None)]
+    rows += [(MARCH - DAY, "Email", 4.0), (MARCH, "Email", None)]
+    orders = frame(spark, rows, "order_date date, acquisition_channel string, total_order_value double")
+    expected = [(FEBRUARY, None, 11, 4.0, 8.0, 900.0), (FEBRUARY, "Email", 1, 4.0, 4.0, 4.0)]
+    assert_same_rows(estimates.approx_order_value_quantiles(orders).collect(), expected)
