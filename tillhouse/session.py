@@ -11,6 +11,8 @@ SETTINGS = {
     # Joins rely on adaptive execution to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A small change may touch hundreds of days. At the default of 1 MB, one task would write all their files in turn.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Stream state stays off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
