@@ -1,6 +1,7 @@
 """Encoding and decoding against the tokenizers library, and the transducer against a dictionary."""
 
 import random
+from collections import Counter
 from hashlib import sha256
 
 import pyarrow as pa
@@ -45,6 +46,12 @@ def test_odd_texts_get_the_library_ids_whatever_the_lexicon_holds(spark, path, l
     assert [text for _, _, text in decoded] == library.decode_batch(expected, skip_special_tokens=False)
 
 
+def test_word_counts_are_exact_however_thinly_a_word_is_spread(spark):
+    texts = [f"everywhere  only{number}\n{'twice twice' * (number % 2)}" for number in range(16)]
+    counted = bpe.word_counts(documents(spark, [*texts, None, "", "x" * 65]).repartition(16, "doc_id"))
+    assert dict(counted.collect()) == Counter(word for text in texts for word in text.split())
+
+
 def test_readable_decoding_gives_the_normalised_words(spark, path):
     rows = keyed_documents(spark, [(None, "Zoë's  CAFÉ,\n漢字 😀")] * 2)
     decoded = bpe.decode(bpe.encode(rows, bpe.compile_lexicon(rows, path)), path, readable=True)

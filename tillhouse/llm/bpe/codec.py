@@ -38,18 +38,22 @@ class Lexicon:
     file_name: str
 
 
+def word_counts(documents: DataFrame) -> DataFrame:
+    """Each ``word`` that is short enough for a lexicon, and its ``uses`` in all documents. A null text has none."""
+    texts = documents.select(whole_text().alias("text"))
+    counts = map_slices(texts, _count_words, "word string, uses long", LARGE_SLICE_BYTES)
+    return counts.groupBy("word").agg(F.sum("uses").alias("uses"))
+
+
 def compile_lexicon(documents: DataFrame, tokenizer_path: str, max_words: int = LEXICON_WORDS) -> Lexicon:
-    """Compile the ``max_words`` most frequent words of all documents, and send the file to the executors.
+    """Compile the ``max_words`` most frequent of the ``word_counts``, and send the file to the executors.
 
-    A word that a slice of text has only once isn't counted for that slice. That keeps the long tail of
-    rare words out of the shuffle. Without words the lexicon is empty, and everything is merged.
+    Ties go to the first word by code point. Without words the lexicon is empty, and everything is merged.
     """
     spark = documents.sparkSession
     tokenizer = TokenizerFile.read(spark, tokenizer_path)
     vocabulary = vocabulary_of(tokenizer)
-    texts = documents.select(whole_text().alias("text"))
-    counts = map_slices(texts, _recurring_words, "word string, uses long", LARGE_SLICE_BYTES)
-    frequent = counts.groupBy("word").agg(F.sum("uses").alias("uses")).orderBy(F.desc("uses"), "word").limit(max_words)
+    frequent = word_counts(documents).orderBy(F.desc("uses"), "word").limit(max_words)
     words = frequent.toArrow()["word"].combine_chunks()
     ids = vocabulary.encode_words(words).to_arrow()
 
@@ -89,9 +93,10 @@ def decode(rows: DataFrame, tokenizer_path: str, readable: bool = False) -> Data
     return map_column(rows, "ids", decode_slice, "ids array<int>, decoded string")
 
 
-def _recurring_words(batch: pa.RecordBatch) -> Columns:
+def _count_words(batch: pa.RecordBatch) -> Columns:
     words, uses = pc.value_counts(pc.ascii_split_whitespace(batch["text"]).flatten()).flatten()
-    is_wanted = (uses.to_numpy() > 1) & (pc.binary_length(words).to_numpy() <= LONGEST_LEXICON_WORD_BYTES)
+    lengths = pc.binary_length(words).to_numpy()
+    is_wanted = (lengths > 0) & (lengths <= LONGEST_LEXICON_WORD_BYTES)
     return words.filter(is_wanted), uses.filter(is_wanted)
 
 
