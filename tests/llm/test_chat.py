@@ -34,7 +34,7 @@ def walked_paths(messages: list[tuple], paths_per_tree: int | None) -> list[tupl
 
 
 @pytest.mark.parametrize("paths_per_tree", [2, None])
-def test_paths_are_those_of_a_walk(spark, paths_per_tree):
+def test_paths_are_those_of_a_walk(spark, monkeypatch, paths_per_tree):
     chance = random.Random(3)
     messages = [
         (tree, number, chance.randint(number - reach, number - 1), "user", f"{tree}/{number}", chance.choice(scores))
@@ -43,7 +43,11 @@ def test_paths_are_those_of_a_walk(spark, paths_per_tree):
     ]
     trees = chat.thread_by_parent(with_clashing_columns(frame(spark, messages, MESSAGES)))
     paths = chat.best_paths(trees, paths_per_tree)
-    assert rows_of(paths, *PATH_COLUMNS) == walked_paths(messages, paths_per_tree)
+    assert rows_of(paths.messages(), *PATH_COLUMNS) == walked_paths(messages, paths_per_tree)
+    # Some trees count as large at one limit or the other, among them that without an id.
+    for limit in (70, 100):
+        monkeypatch.setattr(chat.paths, "LARGE_TREE_ROWS", limit)
+        assert rows_of(paths.in_parts(4), *PATH_COLUMNS) == walked_paths(messages, paths_per_tree)
 
 
 def test_cycles_have_no_path_and_a_repeated_id_counts_once(spark):
@@ -51,7 +55,8 @@ def test_cycles_have_no_path_and_a_repeated_id_counts_once(spark):
     messages = [(*link, "user", "lost", 9.0) for link in cycles] + [(1, 6, None, None, None, float("nan"))]
     messages += [(1, 7, 6, "assistant", text, score) for text, score in [("good", 2.0), ("good", 2.0), ("poor", 1.0)]]
     paths = chat.best_paths(chat.thread_by_parent(frame(spark, messages, MESSAGES)), 5)
-    assert rows_of(paths, "leaf_id", "branch_score", "role", "text") == [(7, 2, "", ""), (7, 2, "assistant", "good")]
+    found = rows_of(paths.messages(), "leaf_id", "branch_score", "role", "text")
+    assert found == [(7, 2, "", ""), (7, 2, "assistant", "good")]
     (conversation,) = chat.format_paths(paths, train_on_turn_end=True).collect()
     assert conversation.formatted == "<|im_start|>\n<|im_end|>\n<|im_start|>assistant\ngood<|im_end|>\n"
     assert [conversation.formatted[start:end] for start, end in conversation.loss_spans] == ["good<|im_end|>"]
@@ -91,6 +96,14 @@ def test_a_conversation_of_very_many_turns_is_whole_and_in_order_and_made_by_man
     assert len({part.task for part in parts}) == 8
 
 
+def test_very_many_copies_of_a_row_are_all_numbered_and_by_many_tasks(spark):
+    turns = spark.range(30_002).selectExpr("1 AS conv_id", "ceil(id / 30000) AS turn", "'user' AS role", "'hi' AS text")
+    links = chat.thread_by_turn(turns).links
+    numbered = sorted(map(tuple, links.select("node.id", "content.id").collect()))
+    assert numbered == list(enumerate([0, *[1] * 30_000, 2], 1))
+    assert max(count for _, count in links.groupBy("_metadata.file_name").count().collect()) < 20_000
+
+
 def test_digests_do_not_depend_on_how_conversations_are_parted(spark):
     said = {
         conv_id: [("assistant" if turn % 2 else "user", f"é{turn} <|im_end|>" * turn) for turn in range(length)]

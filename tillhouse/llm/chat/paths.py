@@ -1,40 +1,91 @@
 """The best paths from the root of a reply tree to its leaves.
 
 Each self-join doubles how far a message sees towards its root, so a depth of ``d`` takes ``log2(d)``
-joins of narrow rows, and no tree is ever gathered in one place. The leaves are then ranked, and only
-the chosen ones are unfolded into paths, through the same tables in reverse. The texts join them last.
+joins of narrow rows. A tree takes part only in the joins that its own depth needs. The leaves are then
+ranked, and the chosen ones are unfolded into paths, through the same tables in reverse. The texts come last.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.chat.reply_trees import ReplyTrees
 from tillhouse.operators import running
+from tillhouse.operators.balance import broadcast_if_small, skew_safe_join
+from tillhouse.operators.dedupe import latest_per_key
 from tillhouse.sources.scratch import Scratch, materialize
 
+# A tree with more texts and steps than this is spread over many tasks.
+LARGE_TREE_ROWS = 10_000
+
 # What a message knows about the stretch from itself up to, but without, its ``ancestor``.
 _TOTALS = ("length", "score_sum", "scores")
 
 
-def best_paths(trees: ReplyTrees, paths_per_tree: int | None = 1) -> DataFrame:
+@dataclass(frozen=True)
+class Paths:
+    """Chosen paths, with the ``texts`` of their ``ReplyTrees`` still kept apart.
+
+    ``steps`` is a stored table with a row for each message of each path: ``tree_id``, ``branch_rank`` from 1,
+    ``leaf_id``, ``branch_score``, the path's ``n_turns``, ``position`` from 0 at the root, and ``content``.
+    """
+
+    steps: DataFrame
+    texts: DataFrame
+
+    def messages(self) -> DataFrame:
+        """The steps, with ``role`` and ``text`` in place of ``content``."""
+        texts = latest_per_key(self.texts.drop("tree_id"), ["content"], ["role"])
+        return skew_safe_join(self.steps, texts, "content").drop("content")
+
+    def in_parts(self, turns_per_part: int) -> DataFrame:
+        """The ``messages`` with their ``part`` of the path from 0, partitioned by ``tree_id`` and ``lane``.
+
+        An ordinary tree has one lane, so the only shuffle of its texts takes them both to their steps and to
+        their neighbours. A large tree's texts meet their steps first, and each of its parts is a lane.
+        """
+        steps = self.steps.withColumn("part", F.floor(F.col("position") / turns_per_part))
+        ordinary, large = _by_tree_size(steps, self.texts)
+        lanes = (
+            large.messages()
+            .withColumn("lane", F.struct("branch_rank", "part"))
+            .unionByName(ordinary.steps, allowMissingColumns=True)
+            .unionByName(ordinary.texts, allowMissingColumns=True)
+            .repartition("tree_id", "lane")
+        )
+        # A join would shuffle again, by all of its keys.
+        same_content = Window.partitionBy("tree_id", "lane", "content")
+        said = {name: F.coalesce(name, F.first(name, ignorenulls=True).over(same_content)) for name in ("role", "text")}
+        return lanes.withColumns(said).where(F.col("position").isNotNull()).drop("content")
+
+
+def best_paths(trees: ReplyTrees, paths_per_tree: int | None = 1) -> Paths:
     """The best paths through each tree; all of them for None.
 
-    Returns a row for each message of each path: ``tree_id``, ``branch_rank`` from 1, ``leaf_id``,
-    ``branch_score``, the path's ``n_turns``, ``position`` from 0 at the root, ``role`` and ``text``. A branch's
-    score is the mean of its messages' scores. Unscored branches come last. Ties go to the longer branch,
-    then to the smaller leaf id.
+    A branch's score is the mean of its messages' scores. Unscored branches come last. Ties go to the
+    longer branch, then to the smaller leaf id.
 
     Messages on or below a cycle have no root, and so no path. No trees give an empty table.
     """
     links = trees.links
     with Scratch(links.sparkSession) as scratch:
         rooted, levels = _climb_to_roots(links, scratch)
-        leaves = rooted.join(links.select(F.col("parent").alias("node")).distinct(), "node", "left_anti")
-        steps = _unfold(_best_branches(leaves, paths_per_tree), levels)
-        steps = materialize(steps.join(links, "node").select("branch.*", "position", "content"))
-    return steps.join(trees.texts, "content").drop("content")
+        steps = _unfold(scratch.keep(_best_branches(_leaves(rooted, links), paths_per_tree)), levels)
+        return Paths(materialize(steps.join(links, "node").select("branch.*", "position", "content")), trees.texts)
+
+
+def _by_tree_size(steps: DataFrame, texts: DataFrame) -> tuple[Paths, Paths]:
+    """The paths of the ordinary trees, and those of the large ones."""
+    sizes = steps.select("tree_id").union(texts.select("tree_id")).groupBy(F.col("tree_id").alias("large_id")).count()
+    large = broadcast_if_small(materialize(sizes.where(F.col("count") > LARGE_TREE_ROWS)))
+    is_large = F.col("tree_id").eqNullSafe(F.col("large_id"))
+
+    def joined(how: str) -> Paths:
+        return Paths(steps.join(large, is_large, how), texts.join(large, is_large, how))
+
+    return joined("left_anti"), joined("left_semi")
 
 
 def _climb_to_roots(links: DataFrame, scratch: Scratch) -> tuple[DataFrame, list[DataFrame]]:
@@ -48,20 +99,28 @@ def _climb_to_roots(links: DataFrame, scratch: Scratch) -> tuple[DataFrame, list
     )
     has_arrived = F.col("ancestor").isNull()
     rooted, climbing = level.where(has_arrived), level.where(~has_arrived)
-    levels, climbing_before = [], None
+    within_reach, levels, climbing_before = level, [], None
     # Every join brings some message to its root, unless only cycles are left.
     while (climbing_now := climbing.count()) not in (0, climbing_before):
         levels.append(climbing)
         climbing_before = climbing_now
-        above = rooted.unionByName(climbing).select(
-            F.col("node").alias("ancestor"), F.struct("ancestor", *_TOTALS).alias("above")
-        )
+        above = within_reach.select(F.col("node").alias("ancestor"), F.struct("*").alias("above"))
         totals = ((F.col(name) + F.col("above")[name]).alias(name) for name in _TOTALS)
-        level = scratch.keep(climbing.join(above, "ancestor").select("node", "above.ancestor", *totals))
+        arrived_by = F.when(F.isnull("above.ancestor"), F.col("above")).alias("arrived_by")
+        climbed = scratch.keep(climbing.join(above, "ancestor").select("node", "above.ancestor", *totals, arrived_by))
+        level = climbed.drop("arrived_by")
         rooted, climbing = rooted.unionByName(level.where(has_arrived)), level.where(~has_arrived)
+        # Of the nodes that arrived earlier, only those that this join has used can be an ancestor in the next.
+        within_reach = level.unionByName(climbed.where(has_arrived).select("arrived_by.*").distinct())
     return rooted, levels
 
 
+def _leaves(rooted: DataFrame, links: DataFrame) -> DataFrame:
+    """The nodes that nothing answers. Spark would repeat an anti join for each level that ``rooted`` is made of."""
+    answered = links.select("parent").distinct()
+    return rooted.join(answered, F.col("node") == F.col("parent"), "left").where(F.col("parent").isNull())
+
+
 def _best_branches(leaves: DataFrame, paths_per_tree: int | None) -> DataFrame:
     """The last step of each chosen path."""
     branches = leaves.select(
@@ -84,13 +143,18 @@ def _best_branches(leaves: DataFrame, paths_per_tree: int | None) -> DataFrame:
     return ranked.select(branch.alias("branch"), "node", (F.col("n_turns") - 1).alias("position"))
 
 
-def _unfold(steps: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
-    """Add all ancestors of each step. Every distance is a sum of distinct powers of two in just one way."""
+def _unfold(last_steps: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
+    """Add all ancestors of each step. Every distance is a sum of distinct powers of two in just one way.
+
+    A path enters at the highest power that fits into it, so short ones skip the joins of long ones.
+    """
+    steps = last_steps.where(F.lit(False))
     for power, level in reversed(list(enumerate(levels))):
         higher = F.struct(F.col("ancestor").alias("node"), (F.col("position") - 2**power).alias("position"))
         steps = (
-            steps.join(level.select("node", "ancestor").where(F.col("ancestor").isNotNull()), "node", "left")
+            steps.union(last_steps.where(F.shiftright("position", power) == 1))
+            .join(level.select("node", "ancestor").where(F.col("ancestor").isNotNull()), "node", "left")
             .select("branch", F.inline(F.array(F.struct("node", "position"), higher)))
             .where(F.col("node").isNotNull())
         )
-    return steps
+    return steps.union(last_steps.where(F.col("position") == 0))

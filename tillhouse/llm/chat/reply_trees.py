@@ -12,13 +12,17 @@ from tillhouse.operators.balance import broadcast_if_small
 from tillhouse.operators.dedupe import latest_per_key
 from tillhouse.sources.scratch import Scratch, materialize
 
+# So many copies of one row are numbered at a time.
+_COPIES_PER_RUN = 1024
+
 
 @dataclass(frozen=True)
 class ReplyTrees:
     """Messages with their texts kept apart, so that work on the trees' shape neither shuffles nor stores a text.
 
     ``links`` is a stored table of each message's ``node``, its ``parent``, which is null for a root, its
-    ``score`` and its ``content``. That is the key of its ``role`` and ``text`` in ``texts``.
+    ``score`` and its ``content``. That finds its ``tree_id``, ``role`` and ``text`` in ``texts``, whose
+    rows may repeat.
     """
 
     links: DataFrame
@@ -41,30 +45,43 @@ def thread_by_parent(messages: DataFrame) -> ReplyTrees:
         present = nodes.select(F.col("node").alias("answers"), F.col("node").alias("parent"))
         replies = nodes.where(F.col("answers").isNotNull()).join(present, "answers", "left")
         links = replies.unionByName(nodes.where(F.col("answers").isNull()), allowMissingColumns=True)
-        return ReplyTrees(materialize(links.drop("answers")), _distinct_texts(messages))
+        return ReplyTrees(materialize(links.drop("answers")), _texts(messages))
 
 
 def thread_by_turn(turns: DataFrame) -> ReplyTrees:
     """Flat conversations (conv_id, turn, role, text) as unscored messages, each answering the one before.
 
     Every row becomes a message, with ids from 1. Null turns come last, and equal turns are ordered by
-    role and text, which are empty if null. A long conversation is numbered by many tasks.
+    role and text, which are empty if null. A long conversation is numbered by many tasks, and the copies of
+    a row are counted before they are shuffled.
     """
     turns = turns.select(*_message(_node("conv_id", "turn")))
     with Scratch(turns.sparkSession) as scratch:
-        ties = scratch.keep(turns.groupBy("node").count().where(F.col("count") > 1))
-        places = turns.join(broadcast_if_small(ties), "node", "left").select(
-            "node.*", "content", F.when(F.col("count") > 1, F.struct("role", "text")).alias("tiebreak")
-        )
+        ties = broadcast_if_small(scratch.keep(turns.groupBy("node").count().where(F.col("count") > 1).drop("count")))
+        alone = turns.join(ties, "node", "left_anti").select("content", F.lit(1).alias("count"))
+        tied = turns.join(ties, "node", "left_semi").groupBy("content", F.struct("role", "text").alias("tiebreak"))
+        places = alone.unionByName(tied.count(), allowMissingColumns=True).select("content.*", "tiebreak", "count")
         order = (F.asc_nulls_last("id"), "tiebreak")
-        numbered = running.with_running(places, {"number": running.row_number()}, order=order, group=["tree_id"])
-        links = numbered.select(
+        numbered = running.with_running(places, {"last": running.total("count")}, order=order, group=["tree_id"])
+        links = _each_copy(numbered.drop("tiebreak")).select(
             _node("tree_id", "number").alias("node"),
             F.when(F.col("number") > 1, _node("tree_id", F.col("number") - 1)).alias("parent"),
             F.lit(None).cast("double").alias("score"),
-            "content",
+            F.struct("tree_id", "id", "hash").alias("content"),
         )
-        return ReplyTrees(materialize(links), _distinct_texts(turns))
+        return ReplyTrees(materialize(links), _texts(turns))
+
+
+def _each_copy(rows: DataFrame) -> DataFrame:
+    """Repeat each row ``count`` times, with a ``number`` that runs up to its ``last``."""
+    count, last, start = F.col("count"), F.col("last"), F.col("start")
+    copies = (
+        rows.where(count > 1)
+        .withColumn("start", F.explode(F.sequence(last - count + 1, last, F.lit(_COPIES_PER_RUN))))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "tree_id", start)
+        .withColumn("number", F.explode(F.sequence(start, F.least(start + _COPIES_PER_RUN - 1, last))))
+    )
+    return rows.where(count == 1).withColumn("number", last).unionByName(copies.drop("start"))
 
 
 def _node(tree_id: str, message_id: ColumnOrName) -> Column:
@@ -79,5 +96,5 @@ def _message(node: Column) -> list[Column]:
     return [node.alias("node"), role.alias("role"), text.alias("text"), content.alias("content")]
 
 
-def _distinct_texts(messages: DataFrame) -> DataFrame:
-    return latest_per_key(messages.select("content", "role", "text"), ["content"], ["role"])
+def _texts(messages: DataFrame) -> DataFrame:
+    return messages.select("node.tree_id", "content", "role", "text")

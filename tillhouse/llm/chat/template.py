@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.documents import whole_text
+from tillhouse.llm.chat.paths import Paths
 from tillhouse.llm.expressions import let
 
 TURN_START = "<|im_start|>"
@@ -23,7 +23,7 @@ BRANCH = ("tree_id", "branch_rank")
 
 
 def format_paths(
-    paths: DataFrame,
+    paths: Paths,
     trained_role: str = "assistant",
     train_on_turn_end: bool = False,
     turns_per_part: int = TURNS_PER_PART,
@@ -40,7 +40,7 @@ def format_paths(
     if turns_per_part < 1:
         raise ValueError("A part has at least one turn.")
     head, body = F.col("head"), F.col("body")
-    along_path = Window.partitionBy(*BRANCH, "part").orderBy("position")
+    along_path = Window.partitionBy(*BRANCH, "lane", "part").orderBy("position")
     body_end = F.sum(F.length(head) + F.length(body) + len(TURN_END) + 1).over(along_path) - len(TURN_END) - 1
     span_end = F.col("body_end") + (len(TURN_END) if train_on_turn_end else 0)
     span = F.struct((F.col("body_end") - F.length(body)).alias("start"), span_end.alias("end"))
@@ -51,12 +51,12 @@ def format_paths(
     )
     part = (*BRANCH, "leaf_id", "branch_score", "n_turns", "part")
     return (
-        paths.withColumn("part", F.floor(F.col("position") / turns_per_part))
-        .withColumn("head", F.concat(F.lit(TURN_START), F.url_encode(whole_text("role")), F.lit("\n")))
-        .withColumn("body", _escape(whole_text()))
-        .select(*part, "position", "role", head, body)
+        paths.in_parts(turns_per_part)
+        .withColumn("head", F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n")))
+        .withColumn("body", _escape(F.col("text")))
+        .select(*part, "lane", "position", "role", head, body)
         .withColumn("body_end", body_end)
-        .groupBy(*part)
+        .groupBy(*part, "lane")
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
         .select(
             *part,
