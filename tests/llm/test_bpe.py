@@ -52,6 +52,12 @@ def test_word_counts_are_exact_however_thinly_a_word_is_spread(spark):
     assert dict(counted.collect()) == Counter(word for text in texts for word in text.split())
 
 
+@pytest.mark.parametrize(("max_words", "expected"), [(0, ""), (2, "a"), (3, "abc"), (9, "abcd")])
+def test_the_most_frequent_words_are_chosen_and_ties_stay_together(spark, max_words, expected):
+    words = bpe.frequent_words(documents(spark, ["a b c d", "a b c", "a"]), max_words)
+    assert sorted(words.to_pylist()) == list(expected)
+
+
 def test_readable_decoding_gives_the_normalised_words(spark, path):
     rows = keyed_documents(spark, [(None, "Zoë's  CAFÉ,\n漢字 😀")] * 2)
     decoded = bpe.decode(bpe.encode(rows, bpe.compile_lexicon(rows, path)), path, readable=True)

@@ -22,7 +22,7 @@ from tillhouse.llm.ragged import Ragged, interleave
 from tillhouse.llm.tasks import LARGE_SLICE_BYTES, Columns, map_column, map_slices
 from tillhouse.llm.tokenizer_files import TokenizerFile
 from tillhouse.sources import files
-from tillhouse.sources.scratch import new_folder
+from tillhouse.sources.scratch import Scratch, new_folder
 
 LEXICON_WORDS = 100_000
 LONGEST_LEXICON_WORD_BYTES = 64
@@ -45,16 +45,27 @@ def word_counts(documents: DataFrame) -> DataFrame:
     return counts.groupBy("word").agg(F.sum("uses").alias("uses"))
 
 
+def frequent_words(documents: DataFrame, max_words: int) -> pa.Array:
+    """The most frequent of the ``word_counts``, ``max_words`` at most. Tied words are taken or left together.
+
+    A histogram gives the count to exceed. A plain limit would send ``max_words`` of every partition to one task.
+    """
+    with Scratch(documents.sparkSession) as scratch:
+        counts = scratch.keep(word_counts(documents))
+        histogram = counts.groupBy("uses").count().orderBy(F.desc("uses")).limit(max_words + 1).toArrow()
+        too_rare = histogram["uses"].to_numpy()[histogram["count"].to_numpy().cumsum() > max_words]
+        return counts.where(F.col("uses") > int(too_rare.max(initial=0))).toArrow()["word"].combine_chunks()
+
+
 def compile_lexicon(documents: DataFrame, tokenizer_path: str, max_words: int = LEXICON_WORDS) -> Lexicon:
-    """Compile the ``max_words`` most frequent of the ``word_counts``, and send the file to the executors.
+    """Compile the ``frequent_words`` of all documents, and send the file to the executors.
 
-    Ties go to the first word by code point. Without words the lexicon is empty, and everything is merged.
+    Without words the lexicon is empty, and everything is merged.
     """
     spark = documents.sparkSession
     tokenizer = TokenizerFile.read(spark, tokenizer_path)
     vocabulary = vocabulary_of(tokenizer)
-    frequent = word_counts(documents).orderBy(F.desc("uses"), "word").limit(max_words)
-    words = frequent.toArrow()["word"].combine_chunks()
+    words = frequent_words(documents, max_words)
     ids = vocabulary.encode_words(words).to_arrow()
 
     file_name = f"lexicon-{uuid4().hex}.arrow"
