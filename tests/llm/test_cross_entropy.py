@@ -55,6 +55,31 @@ def test_scores_are_those_of_plain_models_whichever_pairs_are_broadcast(spark, p
     assert all(row.score == pytest.approx(row.target_entropy - row.background_entropy) for row in scores)
 
 
+def test_a_word_used_twice_counts_in_a_target_of_millions(spark):
+    texts = ["a " * 2_000_001, "rare word", "rare word", "rare word", "other thing", "other thing"]
+    target, background = plain_entropies(texts, [number < 3 for number in range(len(texts))], 20)
+
+    scores = sorted(cross_entropy_difference(documents(spark, texts), F.col("doc_id") < 3, 20).collect())
+    assert [row.target_entropy for row in scores] == pytest.approx(target, abs=1e-5)
+    assert [row.background_entropy for row in scores] == pytest.approx(background, abs=1e-5)
+
+
+@pytest.mark.parametrize(("head_words", "pair_rarity"), [(0, 1), (40, 1000), (40, PAIR_RARITY)])
+def test_scores_are_those_of_plain_models_whichever_words_are_broadcast(spark, configure, head_words, pair_rarity):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    chance = random.Random(16)
+    words = prose(chance, 900)
+    weights = [1 / rank for rank in range(1, 901)]
+    texts = [" ".join(chance.choices(words, weights, k=length)) for length in range(151)]
+    texts += ["elsewhere " * 500, *texts[-6:], *ODD_TEXTS * 2]
+    target, background = plain_entropies(texts, [number % 3 == 0 for number in range(len(texts))], 20)
+
+    rows = documents(spark, texts).repartition(3)
+    scores = sorted(cross_entropy_difference(rows, F.col("doc_id") % 3 == 0, 20, pair_rarity, head_words).collect())
+    assert [row.target_entropy for row in scores] == pytest.approx(target, abs=1e-5)
+    assert [row.background_entropy for row in scores] == pytest.approx(background, abs=1e-5)
+
+
 def test_without_a_target_each_row_has_only_its_background_entropy(spark):
     rows = keyed_documents(spark, [(None, "a b"), (None, "a b"), (1, None)])
     scores = cross_entropy_difference(rows, F.lit(None).cast("boolean"))

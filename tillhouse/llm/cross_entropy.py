@@ -9,20 +9,21 @@ The background's strength is scaled up by how much larger it is, so that both ar
 document's own pairs are taken out of the counts that score it, or each model would simply recognise
 the documents it was counted from.
 
-Pairs are counted over all documents into a table that grows with them. The few pairs that make up a
-noticeable share of the corpus are broadcast and scored where the text is read. All others meet their
-counts in a join, which thus has no hot key.
+The vocabulary is every word that the target has twice. It and the pairs, which are counted over all
+documents, are tables that grow with them. The most frequent words and pairs are broadcast and scored
+where the text is read. All others meet their counts in joins, which thus have no hot key.
 """
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,16 +34,18 @@ from tillhouse.llm.words import spaced_words
 from tillhouse.sources.scratch import materialize
 
 SMOOTHING_STRENGTH = 1000.0
-# A word is in the vocabulary if the target has it twice, and once in so many words. No more words than that can be.
-WORD_RARITY = 1_000_000
+# At most so many words of the vocabulary, its head, are broadcast. The others, its tail, are joined.
+HEAD_WORDS = 1_000_000
 # A pair is broadcast if the corpus has it twice, and once in so many pairs. No more pairs than that can be.
 PAIR_RARITY = 2_000_000
 
 _MODELS = ("target", "background")
 # Ids 0 and 1 stand for any other word and for the edge of a document. A pair is two ids side by side.
 _UNKNOWN, _EDGE, _FIRST_WORD = 0, 1, 2
-_ID_BITS = (WORD_RARITY + _FIRST_WORD).bit_length()
-_ID_MASK, _PAIR_MASK = 2**_ID_BITS - 1, 4**_ID_BITS - 1
+_ID_BITS = 32
+_ID_MASK = 2**_ID_BITS - 1
+# The tail is numbered in so many groups side by side.
+_TAIL_GROUPS = 4096
 # Losses are added up as whole multiples of this many nats, so that their order plays no part.
 _NAT_STEP = 2.0**-20
 _SLICE_BYTES = LARGE_SLICE_BYTES // 2
@@ -50,40 +53,71 @@ _SLICE_BYTES = LARGE_SLICE_BYTES // 2
 
 @dataclass(frozen=True)
 class _Vocabulary:
-    """The sorted hashes of the words, and the uses of each id with a column for each model."""
+    """A part of the vocabulary, with the ``size`` and each model's ``totals`` of the whole.
+
+    ``ids`` and ``uses``, which has a column for each model, have a *place* for the unknown word, one for
+    the edge, and then one for each of the sorted ``hashes``. In the head, a word's id is its place.
+    """
 
     hashes: np.ndarray
+    ids: np.ndarray
     uses: np.ndarray
+    size: int
+    totals: np.ndarray
     target_strength: float
 
     @property
     def strengths(self) -> np.ndarray:
-        totals = self.uses.sum(axis=0).clip(min=1)
+        totals = self.totals.clip(min=1)
         return self.target_strength * totals / totals[0]
 
-    @property
-    def pseudo_counts(self) -> np.ndarray:
-        """``strength * P(word)`` for each id and model, with one use added to every id."""
-        return self.strengths * (self.uses + 1) / (self.uses + 1).sum(axis=0)
+    def pseudo_counts[T: (np.ndarray, Column)](self, uses: T, model: int) -> T:
+        """``strength * P(word)`` for words with these uses in a model, with one use added to every word."""
+        return (uses + 1) * float(self.strengths[model] / (self.totals[model] + self.size))
+
+    def covering(self, batch: pa.RecordBatch) -> Self:
+        """This part, and the ``tail_words`` that the batch's texts bring along."""
+        if "tail_words" not in batch.schema.names:
+            return self
+        tail = batch["tail_words"].flatten()
+        hashes, firsts = np.unique(tail.field("key").to_numpy(), return_index=True)
+        ids, *uses = (tail.field(name).to_numpy()[firsts] for name in ("word", *_MODELS))
+        before = np.searchsorted(self.hashes, hashes)
+        return replace(
+            self,
+            hashes=np.insert(self.hashes, before, hashes),
+            ids=np.insert(self.ids, before + _FIRST_WORD, ids),
+            uses=np.insert(self.uses, before + _FIRST_WORD, np.column_stack(uses), axis=0),
+        )
+
+    def places(self, texts: pa.Array) -> Ragged:
+        """Of each text, the places of its words and of its end."""
+        words = spaced_words(texts)
+        distinct = pa.array(words.values.view(np.int64)).dictionary_encode()
+        found = find(self.hashes, distinct.dictionary.to_numpy())
+        places = np.where(found < 0, _UNKNOWN, found + _FIRST_WORD)[distinct.indices.to_numpy()]
+        return Ragged(np.insert(places, words.offsets[1:], _EDGE), offsets_of(words.lengths + 1))
 
     def pairs(self, texts: pa.Array) -> Ragged:
         """Of each text, every word and its end, paired with what comes before."""
-        words = spaced_words(texts)
-        distinct = pa.array(words.values.view(np.int64)).dictionary_encode()
-        places = find(self.hashes, distinct.dictionary.to_numpy())
-        ids = np.where(places < 0, _UNKNOWN, places + _FIRST_WORD)[distinct.indices.to_numpy()]
-        ids = np.insert(ids, words.offsets[1:], _EDGE)
-        return Ragged(np.roll(ids, 1) << _ID_BITS | ids, offsets_of(words.lengths + 1))
+        places = self.places(texts)
+        ids = self.ids[places.values]
+        return Ragged(np.roll(ids, 1) << _ID_BITS | ids, places.offsets)
 
 
 def cross_entropy_difference(
-    documents: DataFrame, is_target: Column, strength: float = SMOOTHING_STRENGTH, pair_rarity: int = PAIR_RARITY
+    documents: DataFrame,
+    is_target: Column,
+    strength: float = SMOOTHING_STRENGTH,
+    pair_rarity: int = PAIR_RARITY,
+    head_words: int = HEAD_WORDS,
 ) -> DataFrame:
     """Score every document against a model of those for which ``is_target`` holds. Lower is more like the target.
 
     Returns per row ``doc_id``, ``n_words``, the ``target_entropy`` and ``background_entropy`` in bits per
     token, and the ``score``, their difference. The tokens are the words between white space, with A to Z
     in lower case, and the document's end. For a target from elsewhere, add its documents to the table.
+    ``pair_rarity`` and ``head_words`` decide what is broadcast and what is joined, not what is counted.
 
     A null or empty text has only its end to score. A null ``is_target`` is false, and without any target
     document the target entropy and the score are null. Null ids and repeated rows are counted and scored
@@ -92,22 +126,26 @@ def cross_entropy_difference(
     context = documents.sparkSession.sparkContext
     is_target = F.coalesce(is_target, F.lit(False))
     texts = documents.select("doc_id", is_target.alias("is_target"), whole_text().alias("text"))
-    vocabulary = context.broadcast(_shared_vocabulary(texts, strength))
-    pair_counts = _recurring(_counts(texts, lambda texts: vocabulary.value.pairs(texts)))
-    is_common = F.col("background") * float(pair_rarity) >= float(vocabulary.value.uses[:, 1].sum())
+    word_counts = materialize(_counts(texts, lambda batch: spaced_words(batch["text"])))
+    head, tail = _shared_vocabulary(texts, word_counts, strength, head_words)
+    if tail is not None:
+        texts = _with_tail_words(texts, word_counts, tail, head_words)
+    vocabulary = context.broadcast(head)
+    pair_counts = _recurring(_counts(texts, lambda batch: vocabulary.value.covering(batch).pairs(batch["text"])))
+    is_common = F.col("background") * float(pair_rarity) >= float(head.totals[1])
     common_pairs = context.broadcast(_collect(pair_counts.where(is_common)))
 
     columns = "n_words long, target_loss double, background_loss double, pairs array<long>, own_uses array<int>"
-    schema = StructType([*texts.drop("text").schema, *StructType.fromDDL(columns)])
+    schema = StructType([*texts.select("doc_id", "is_target").schema, *StructType.fromDDL(columns)])
     losses = map_slices(texts, partial(_losses_without_rare_pairs, vocabulary, common_pairs), schema, _SLICE_BYTES)
     losses = materialize(losses.withColumn("row", F.monotonically_increasing_id()))
-    gains = _gains_from_rare_pairs(losses, pair_counts.where(~is_common), vocabulary.value)
+    gains = _gains_from_rare_pairs(losses, pair_counts.where(~is_common), head, tail)
 
     def entropy(model: str) -> Column:
         nats = F.col(f"{model}_loss") - F.coalesce(f"{model}_gain", F.lit(0)) * _NAT_STEP
         return nats / math.log(2) / (F.col("n_words") + 1)
 
-    target = F.when(F.lit(bool(vocabulary.value.uses[_EDGE, 0])), entropy("target"))
+    target = F.when(F.lit(bool(head.uses[_EDGE, 0])), entropy("target"))
     return losses.join(gains, "row", "left").select(
         "doc_id",
         "n_words",
@@ -117,19 +155,68 @@ def cross_entropy_difference(
     )
 
 
-def _shared_vocabulary(texts: DataFrame, strength: float) -> _Vocabulary:
-    counts = materialize(_counts(texts, spaced_words))
-    all_uses = np.array([total or 0 for total in counts.agg(*map(F.sum, _MODELS)).first()])
-    hashes, uses = _collect(counts.where(F.col("target") >= max(2, math.ceil(all_uses[0] / WORD_RARITY))))
-    edges = texts.agg(F.count_if("is_target"), F.count("*")).first()
-    return _Vocabulary(hashes, np.vstack([all_uses - uses.sum(axis=0), tuple(edges), uses]), strength)
+def _shared_vocabulary(
+    texts: DataFrame, word_counts: DataFrame, strength: float, head_words: int
+) -> tuple[_Vocabulary, DataFrame | None]:
+    """The head, and the counts of the tail with each one's id as ``word``; None if the head has all words."""
+    is_known = F.col("target") >= 2
+    unknown_uses = (F.sum(F.when(~is_known, F.col(model))) for model in _MODELS)
+    sums = word_counts.agg(F.count_if(is_known), *map(F.sum, _MODELS), *unknown_uses).first()
+    n_words, (all_uses, unknown) = sums[0], np.array([total or 0 for total in sums[1:]]).reshape(2, -1)
+    edges = np.array(texts.agg(F.count_if("is_target"), F.count("*")).first())
+
+    words = word_counts.where(is_known)
+    in_head = _is_among_most_used(words, head_words)
+    hashes, uses = _collect(words.where(in_head))
+    uses = np.vstack([unknown, edges, uses])
+    head = _Vocabulary(hashes, np.arange(len(uses)), uses, n_words + _FIRST_WORD, all_uses + edges, strength)
+    return head, _numbered(words.where(~in_head), len(uses)) if len(hashes) < n_words else None
+
+
+def _is_among_most_used(word_counts: DataFrame, limit: int) -> Column:
+    """Holds for at most ``limit`` words. Of n uses in all, the histogram has fewer than sqrt(2n) rows."""
+    histogram = word_counts.groupBy("background").count().toArrow().sort_by([("background", "descending")])
+    beyond = histogram["background"].to_numpy()[histogram["count"].to_numpy().cumsum() > limit]
+    return F.col("background") > int(beyond.max(initial=0))
+
+
+def _numbered(words: DataFrame, first_id: int) -> DataFrame:
+    """Add ``word``, an id of its own for each. Hashes fill the groups evenly, so few ids go unused."""
+    group = F.pmod("key", F.lit(_TAIL_GROUPS))
+    rank = F.row_number().over(Window.partitionBy(group).orderBy("key")).cast("long") - 1
+    word = first_id + rank * _TAIL_GROUPS + group
+    overflow = F.raise_error(f"The vocabulary has more words than {_ID_BITS} bits can number.")
+    return materialize(words.withColumn("word", F.when(word <= _ID_MASK, word).otherwise(overflow)))
+
+
+def _with_tail_words(texts: DataFrame, word_counts: DataFrame, tail: DataFrame, head_words: int) -> DataFrame:
+    """Add ``tail_words``, the rows of ``tail`` that each text uses. Texts that share a ``text_key`` share the list."""
+    # The corpus's most used words are in the head or unknown, so they needn't be asked for.
+    frequent, _ = _collect(word_counts.where(_is_among_most_used(word_counts, head_words)))
+    frequent = texts.sparkSession.sparkContext.broadcast(frequent)
+
+    def other_words(batch: pa.RecordBatch) -> Columns:
+        words = spaced_words(batch["text"])
+        distinct = pa.array(words.values.view(np.int64)).dictionary_encode()
+        hashes, numbers = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()
+        asked = np.unique((words.owners << _ID_BITS | numbers)[(find(frequent.value, hashes) < 0)[numbers]])
+        return batch["text_key"].take(asked >> _ID_BITS), hashes[asked & _ID_MASK]
+
+    keyed = texts.withColumn("text_key", F.xxhash64("doc_id", "text"))
+    found = (
+        map_slices(keyed.select("text_key", "text"), other_words, "text_key long, key long", _SLICE_BYTES)
+        .join(tail, "key")
+        .groupBy("text_key")
+        .agg(F.collect_set(F.struct(*tail.columns)).alias("tail_words"))
+    )
+    return materialize(keyed.join(found, "text_key", "left").drop("text_key"))
 
 
-def _counts(texts: DataFrame, keys_of: Callable[[pa.Array], Ragged]) -> DataFrame:
+def _counts(texts: DataFrame, keys_of: Callable[[pa.RecordBatch], Ragged]) -> DataFrame:
     """How often the target and the background have each ``key``."""
 
     def count_slice(batch: pa.RecordBatch) -> Columns:
-        keys = keys_of(batch["text"])
+        keys = keys_of(batch)
         values = keys.values.view(np.int64)
         in_target = np.repeat(batch["is_target"].to_numpy(zero_copy_only=False), keys.lengths)
         distinct, uses = np.unique(values, return_counts=True)
@@ -153,44 +240,57 @@ def _collect(bounded_counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 def _losses_without_rare_pairs(vocabulary: Broadcast, common_pairs: Broadcast, batch: pa.RecordBatch) -> Columns:
     """Each document's losses as if no other document had its rare pairs, and those pairs with its uses of them."""
-    words, (common, common_counts) = vocabulary.value, common_pairs.value
-    pairs = words.pairs(batch["text"])
+    words, (common, common_counts) = vocabulary.value.covering(batch), common_pairs.value
+    tokens = words.places(batch["text"])
     rows = np.arange(len(batch) + 1)
     is_counted_in = np.column_stack([batch["is_target"].to_numpy(zero_copy_only=False), np.ones(len(batch), bool)])
 
-    keys, own_uses = np.unique(pairs.owners << 2 * _ID_BITS | pairs.values, return_counts=True)
-    owners, previous = keys >> 2 * _ID_BITS, keys >> _ID_BITS & _ID_MASK
-    same_previous = Ragged(own_uses, np.flatnonzero(np.diff(keys >> _ID_BITS, prepend=-1, append=-1)))
+    shape = (len(batch), len(words.ids), len(words.ids))
+    keys = np.ravel_multi_index((tokens.owners, np.roll(tokens.values, 1), tokens.values), shape)
+    keys, own_uses = np.unique(keys, return_counts=True)
+    owners, previous, current = np.unravel_index(keys, shape)
+    pairs = words.ids[previous] << _ID_BITS | words.ids[current]
+    same_previous = Ragged(own_uses, np.flatnonzero(np.diff(keys - current, prepend=-1, append=-1)))
     own_previous_uses = np.repeat(same_previous.sums(np.int64), same_previous.lengths)
-    places = find(common, keys & _PAIR_MASK)
+    places = find(common, pairs)
     is_rare = places < 0
 
     losses = []
     for model in range(len(_MODELS)):
         is_counted = is_counted_in[owners, model]
-        above = words.pseudo_counts[keys & _ID_MASK, model]
+        above = words.pseudo_counts(words.uses[current, model], model)
         above[~is_rare] += common_counts[places[~is_rare], model] - (own_uses * is_counted)[~is_rare]
         below = words.uses[previous, model] - own_previous_uses * is_counted + words.strengths[model]
         losses.append(np.bincount(owners, own_uses * np.log(below / above), len(batch)))
     rare_offsets = np.searchsorted(owners[is_rare], rows)
-    rare = (Ragged(values[is_rare], rare_offsets).to_arrow() for values in (keys & _PAIR_MASK, own_uses.astype("i4")))
-    return [*batch.drop_columns("text").columns, pairs.lengths - 1, *losses, *rare]
+    rare = (Ragged(values[is_rare], rare_offsets).to_arrow() for values in (pairs, own_uses.astype("i4")))
+    return [batch["doc_id"], batch["is_target"], tokens.lengths - 1, *losses, *rare]
 
 
-def _gains_from_rare_pairs(losses: DataFrame, rare_counts: DataFrame, vocabulary: _Vocabulary) -> DataFrame:
+def _gains_from_rare_pairs(
+    losses: DataFrame, rare_counts: DataFrame, head: _Vocabulary, tail: DataFrame | None
+) -> DataFrame:
     """By how many ``_NAT_STEP`` each row's losses fall because other documents have its rare pairs."""
-    pseudo_counts = {f"{model}_pseudo": vocabulary.pseudo_counts[:, number] for number, model in enumerate(_MODELS)}
-    words = losses.sparkSession.createDataFrame(pa.table({"word": np.arange(len(vocabulary.uses)), **pseudo_counts}))
+    head_uses = {f"{model}_head": head.uses[:, number] for number, model in enumerate(_MODELS)}
+    words = losses.sparkSession.createDataFrame(pa.table({"word": head.ids, **head_uses}))
+    last_word, parts = F.col("key").bitwiseAND(_ID_MASK), ["head"]
+    if tail is not None:
+        tail_uses = tail.select("word", *(F.col(model).alias(f"{model}_tail") for model in _MODELS))
+        ends_in_tail = last_word >= len(head.ids)
+        joined = rare_counts.where(ends_in_tail).join(tail_uses, last_word == F.col("word")).drop("word")
+        rare_counts = rare_counts.where(~ends_in_tail).unionByName(joined, allowMissingColumns=True)
+        parts.append("tail")
     own_uses = {"target": F.col("own_uses") * F.col("is_target").cast("int"), "background": F.col("own_uses")}
 
     def gain(model: str) -> Column:
-        nats = F.col("own_uses") * F.log1p((F.col(model) - own_uses[model]) / F.col(f"{model}_pseudo"))
+        pseudo_count = head.pseudo_counts(F.coalesce(*(f"{model}_{part}" for part in parts)), _MODELS.index(model))
+        nats = F.col("own_uses") * F.log1p((F.col(model) - own_uses[model]) / pseudo_count)
         return F.sum(F.rint(nats / _NAT_STEP).cast("long")).alias(f"{model}_gain")
 
     return (
         losses.select("row", "is_target", F.inline(F.arrays_zip("pairs", "own_uses")).alias("key", "own_uses"))
         .join(rare_counts, "key")
-        .join(F.broadcast(words), F.col("key").bitwiseAND(_ID_MASK) == F.col("word"))
+        .join(F.broadcast(words), last_word == F.col("word"), "left")
         .groupBy("row")
         .agg(*map(gain, _MODELS))
     )
