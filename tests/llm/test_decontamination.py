@@ -45,7 +45,15 @@ def test_a_reworded_passage_is_located_at_the_end_of_a_long_text(spark):
     text = " ".join(prose(chance, 200_000)) + "\n" + ", ".join([*item[5:20], "other", *item[21:35]]).upper() + "!"
     items = benchmark(spark, [(8, " ".join(item)), (9, " ".join(item)), (10, None)])
     overlaps = find_overlaps(documents(spark, [text]), items)
-    assert rows_of(overlaps, "item_id", "start_word", "end_word", "item_start_word") == [(8, 200_000, 200_030, 5)]
+    expected = [(8, 200_000, 200_030, 5), (9, 200_000, 200_030, 5)]
+    assert rows_of(overlaps, "item_id", "start_word", "end_word", "item_start_word") == expected
+
+
+def test_a_shared_passage_counts_for_every_item_that_has_it(spark):
+    passage = prose(random.Random(17), 60)
+    items = benchmark(spark, [(number, " ".join(["question"] * number + passage)) for number in range(3)])
+    found = contamination(documents(spark, [" ".join(passage[20:40])]), items)
+    assert rows_of(found, "n_items", "longest_overlap") == [(3, 20)]
 
 
 def test_each_row_is_dropped_for_its_own_text(spark):

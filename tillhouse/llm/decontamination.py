@@ -73,7 +73,7 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
     Returns, for each alignment of a document with an item, ``DOCUMENT_KEY``, ``item_id``, the document's
     ``start_word`` and ``end_word``, counted from 0, and the ``item_start_word``. Case, punctuation and
-    Unicode form play no part. A passage that several items share is reported for the first of them.
+    Unicode form play no part. A passage that several items share is compared once, and reported for each.
 
     An item too short for a window must be repeated whole. One that is shorter than every mask, null or
     empty proves nothing and matches nothing. Null ids are ids like any others, repeated rows count
@@ -81,15 +81,15 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, overlap: Overlap =
     """
     items = benchmark.select("item_id", whole_text().alias("text"))
     item_seeds = materialize(
-        _seeds(items, overlap, table=None)
-        .groupBy("seed", F.col("context").alias("item_context"))
-        .agg(F.min(F.struct("item_id", "position")).alias("item"), F.min("n_words").alias("item_words"))
+        _seeds(items, overlap, table=None).toDF("item_id", "seed", "item_position", "item_words", "item_context")
     )
-    hits = _seeds(keyed_texts(documents), overlap, _bit_table(item_seeds)).join(item_seeds, "seed")
+    passages = materialize(item_seeds.groupBy("seed", "item_context").agg(F.min("item_words").alias("item_words")))
+    hits = _seeds(keyed_texts(documents), overlap, _bit_table(passages)).join(passages, "seed")
     confirmed = _with_matched_words(hits, overlap).where(F.col("matched") != 0)
     matched, context_start = F.col("matched"), F.col("position") - overlap.lead
     return (
-        confirmed.groupBy(*DOCUMENT_KEY, "item.item_id", (F.col("position") - F.col("item.position")).alias("shift"))
+        confirmed.join(item_seeds, ["seed", "item_context"])
+        .groupBy(*DOCUMENT_KEY, "item_id", (F.col("position") - F.col("item_position")).alias("shift"))
         .agg(
             F.min(context_start + F.bit_count(matched.bitwiseXOR(matched - 1)) - 1).alias("start_word"),
             F.max(context_start + F.length(F.bin(matched))).alias("end_word"),
