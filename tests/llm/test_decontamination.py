@@ -1,6 +1,7 @@
 """Benchmark leaks against a comparison of all alignments. The benchmark items are made up."""
 
 import random
+from itertools import combinations
 
 import pytest
 
@@ -16,9 +17,10 @@ def benchmark(spark, items):
 
 
 def leaks(words: list[str], item: list[str]) -> bool:
+    needed = [1, 1, 2, 3, 4, 5, 5, 5, 6, 7, 8, 9, 10, 11][min(len(item), 13)]
     for shift in range(-len(item), len(words)):
         equal = [0 <= place + shift < len(words) and words[place + shift] == word for place, word in enumerate(item)]
-        if len(item) >= 7 and any(sum(equal[start : start + 13]) >= min(11, len(item)) for start in range(len(item))):
+        if any(sum(equal[start : start + 13]) >= needed for start in range(len(item))):
             return True
     return False
 
@@ -56,6 +58,25 @@ def test_a_shared_passage_counts_for_every_item_that_has_it(spark):
     assert rows_of(found, "n_items", "longest_overlap") == [(3, 20)]
 
 
+def test_short_items_are_found_wherever_their_words_are_replaced(spark):
+    items = [[f"item{length}word{place}" for place in range(length)] for length in range(1, 13)]
+    texts, expected = [], []
+    for item, allowed in zip(items, [0, 0, 0, 0, 0, 1, 2, 2, 2, 2, 2, 2], strict=True):
+        for count in range(allowed + 2):
+            for replaced in combinations(item, count):
+                texts.append(" ".join("other" if word in replaced else word for word in item))
+                expected.append(int(count <= allowed))
+    found = contamination(documents(spark, texts), benchmark(spark, enumerate(map(" ".join, items))))
+    assert rows_of(found, "doc_id", "n_items") == list(enumerate(expected))
+
+
+def test_items_without_words_are_reported(spark):
+    items = benchmark(spark, [(1, None), (2, "?!"), (3, "word")])
+    with pytest.warns(UserWarning, match="2 benchmark items have no words"):
+        find_overlaps(documents(spark, ["text"]), items)
+    assert rows_of(decontamination.unchecked_items(items)) == [(1,), (2,)]
+
+
 def test_each_row_is_dropped_for_its_own_text(spark):
     item = " ".join(prose(random.Random(14), 20))
     clean = [(1, "clean"), (None, "clean"), (None, "clean"), *enumerate(ODD_TEXTS, 2)]

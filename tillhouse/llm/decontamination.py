@@ -3,14 +3,15 @@
 A *spaced seed* hashes the words under the ones of a mask and ignores those under its zeros. The masks
 are chosen so that any window with few enough substitutions leaves some seed intact (Kucherov, Noé and
 Roytberg, "Multiseed Lossless Filtration", 2005). The seeds of documents and benchmark are joined, and
-the words around each hit are compared.
+the words around each hit are compared. Items shorter than a window have masks of their own.
 
 A corpus has several seeds per word, and nearly none of them is in the benchmark. A bit table of bounded
 size keeps those from ever becoming rows. The larger the benchmark, the more it lets through to the join.
 """
 
 import operator
-from collections.abc import Iterator, Sequence
+import warnings
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -25,7 +26,7 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.columns import with_columns_computed_once
 from tillhouse.llm.documents import DOCUMENT_KEY, document_key, keyed_texts, same_document, whole_text, without
 from tillhouse.llm.ragged import Ragged
-from tillhouse.llm.tasks import Columns, even_slices, map_batches
+from tillhouse.llm.tasks import Columns, even_slices, map_batches, map_column
 from tillhouse.llm.words import ODD_MULTIPLIER, plain_words
 from tillhouse.sources.scratch import materialize
 
@@ -34,6 +35,11 @@ MAX_TABLE_POWER = 28
 TABLE_BITS_PER_SEED = 256
 _PROBE_SHIFTS = (0, 32)
 _SEEDS_PER_RUN = 50_000
+# Substitutions must leave so many words of a short item, or what is left would match by chance.
+_MIN_INTACT_WORDS = 5
+
+# Each mask, with the lengths of the items that it serves. An item longer than a window counts as a window.
+type _Masks = dict[str, list[int]]
 
 
 def _ones(mask: str) -> list[int]:
@@ -67,6 +73,23 @@ class Overlap:
         """How many words before a seed a window that holds it can start."""
         return self.window - min(map(len, self.masks))
 
+    def needed(self, n_words: int) -> int:
+        """How many words of a window must equal those of an item of this length."""
+        intact = min(n_words, _MIN_INTACT_WORDS, self.window - self.max_substitutions)
+        return max(min(n_words, self.window) - self.max_substitutions, intact)
+
+    def masks_for(self, n_words: int) -> tuple[str, ...]:
+        """Masks of which one stays intact in any leak of an item of this length.
+
+        For a short item, they are all the ways in which substitutions can fall on its first words.
+        """
+        if n_words >= self.window:
+            return self.masks
+        allowed = n_words - self.needed(n_words)
+        places = range(min(n_words, _MIN_INTACT_WORDS + allowed) if allowed else n_words)
+        shapes = ("".join("0" if place in gaps else "1" for place in places) for gaps in combinations(places, allowed))
+        return tuple(sorted({shape.strip("0") for shape in shapes if shape}))
+
 
 def find_overlaps(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """Where documents repeat the items of ``benchmark`` (item_id, text).
@@ -75,16 +98,17 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, overlap: Overlap =
     ``start_word`` and ``end_word``, counted from 0, and the ``item_start_word``. Case, punctuation and
     Unicode form play no part. A passage that several items share is compared once, and reported for each.
 
-    An item too short for a window must be repeated whole. One that is shorter than every mask, null or
-    empty proves nothing and matches nothing. Null ids are ids like any others, repeated rows count
-    once, and an empty table on either side gives no rows.
+    An item too short for a window is compared whole. It may have as many substitutions, as long as five
+    of its words are left; one of five words or fewer must be repeated exactly. A warning counts the
+    ``unchecked_items``. Null ids are ids like any others, repeated rows count once, and an empty table on
+    either side gives no rows.
     """
-    items = benchmark.select("item_id", whole_text().alias("text"))
+    items, masks = benchmark.select("item_id", whole_text().alias("text")), _masks_in_use(benchmark, overlap)
     item_seeds = materialize(
-        _seeds(items, overlap, table=None).toDF("item_id", "seed", "item_position", "item_words", "item_context")
+        _seeds(items, overlap, masks, table=None).toDF("item_id", "seed", "item_position", "item_words", "item_context")
     )
     passages = materialize(item_seeds.groupBy("seed", "item_context").agg(F.min("item_words").alias("item_words")))
-    hits = _seeds(keyed_texts(documents), overlap, _bit_table(passages)).join(passages, "seed")
+    hits = _seeds(keyed_texts(documents), overlap, masks, _bit_table(passages)).join(passages, "seed")
     confirmed = _with_matched_words(hits, overlap).where(F.col("matched") != 0)
     matched, context_start = F.col("matched"), F.col("position") - overlap.lead
     return (
@@ -125,13 +149,35 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, overlap: Overl
     return without(documents, find_overlaps(documents, benchmark, overlap))
 
 
-def _seeds(texts: DataFrame, overlap: Overlap, table: Broadcast | None) -> DataFrame:
+def unchecked_items(benchmark: DataFrame) -> DataFrame:
+    """The ``item_id`` of each item that can't be looked for, because it has no words."""
+    return _item_lengths(benchmark).where(F.col("n_words") == 0).select("item_id")
+
+
+def _item_lengths(benchmark: DataFrame) -> DataFrame:
+    items = benchmark.select("item_id", whole_text().alias("text"))
+    return map_column(items, "text", lambda texts: [plain_words(texts).lengths], "n_words long")
+
+
+def _masks_in_use(benchmark: DataFrame, overlap: Overlap) -> _Masks:
+    """Each mask costs a pass over the corpus's words, so only those that some item needs are used."""
+    lengths = dict(_item_lengths(benchmark).groupBy(F.least("n_words", F.lit(overlap.window))).count().collect())
+    if 0 in lengths:
+        warnings.warn(f"{lengths[0]} benchmark items have no words to look for; see unchecked_items.", stacklevel=3)
+    masks = {}
+    for length in sorted(lengths):
+        for mask in overlap.masks_for(length):
+            masks.setdefault(mask, []).append(length)
+    return masks
+
+
+def _seeds(texts: DataFrame, overlap: Overlap, masks: _Masks, table: Broadcast | None) -> DataFrame:
     """Replace each text by its seeds, or those that pass the table, with their positions and the words around."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in even_slices(batches):
             words, keys = plain_words(batch["text"]), batch.drop_columns("text")
-            for seeds, rows, starts in _seed_runs(words, overlap.masks, table and table.value):
+            for seeds, rows, starts in _seed_runs(words, masks, overlap.window, table and table.value):
                 place = (starts - words.offsets[rows], words.lengths[rows], _contexts(words, rows, starts, overlap))
                 yield [*keys.take(rows).columns, seeds, *place]
 
@@ -139,9 +185,13 @@ def _seeds(texts: DataFrame, overlap: Overlap, table: Broadcast | None) -> DataF
     return map_batches(texts, run, StructType([*texts.drop("text").schema, *found]))
 
 
-def _seed_runs(words: Ragged, masks: Sequence[str], table: np.ndarray | None) -> Iterator[tuple[np.ndarray, ...]]:
-    """Seeds with the numbers of their texts and first words, in runs of bounded length however long a text is."""
-    for number, mask in enumerate(masks):
+def _seed_runs(words: Ragged, masks: _Masks, window: int, table: np.ndarray | None) -> Iterator[tuple[np.ndarray, ...]]:
+    """Seeds with the numbers of their texts and first words, in runs of bounded length however long a text is.
+
+    Without a table the texts are items, and each gets only the masks for its length.
+    """
+    for number, (mask, item_lengths) in enumerate(masks.items()):
+        is_served = np.isin(words.lengths.clip(max=window), item_lengths) | (table is not None)
         count = max(len(words.values) - len(mask) + 1, 0)
         hashes = np.full(count, number, np.uint64)
         for place in _ones(mask):
@@ -151,7 +201,7 @@ def _seed_runs(words: Ragged, masks: Sequence[str], table: np.ndarray | None) ->
         passed = np.arange(count) if table is None else _passing(table, seeds)
         for starts in np.array_split(passed, len(passed) // _SEEDS_PER_RUN + 1):
             rows = np.searchsorted(words.offsets, starts, side="right") - 1
-            fits = starts + len(mask) <= words.offsets[rows + 1]
+            fits = (starts + len(mask) <= words.offsets[rows + 1]) & is_served[rows]
             yield seeds[starts[fits]], rows[fits], starts[fits]
 
 
@@ -195,7 +245,8 @@ def _with_matched_words(hits: DataFrame, overlap: Overlap) -> DataFrame:
         F.shiftleft(F.coalesce(ours[place] == theirs[place], F.lit(False)).cast("long"), place)
         for place in range(overlap.lead + overlap.window)
     )
-    needed = F.least(F.lit(overlap.window - overlap.max_substitutions), F.col("item_words"))
+    needed_by_length = F.lit([overlap.needed(length) for length in range(overlap.window + 1)])
+    needed = needed_by_length[F.least("item_words", F.lit(overlap.window)).cast("int")]
 
     def confirmed(start: int) -> Column:
         inside = F.col("equal").bitwiseAND((2**overlap.window - 1) << start)
