@@ -1,5 +1,6 @@
 """Streams against the batch models, with deliveries out of order, crashes and restarts."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -19,7 +20,7 @@ from tillhouse.models.staging import RAW_COLUMNS
 from tillhouse.plans.raw_load import RawLoader
 from tillhouse.sources.tables import Table
 from tillhouse.streaming import activity, events, load_watch, summaries
-from tillhouse.streaming.runner import LAYER, append_once, inbox_feed
+from tillhouse.streaming.runner import LAYER, append_once, follow_inbox, inbox_feed, run_stream
 
 NOON = datetime(2026, 2, 10, 12)
 DAY = timedelta(days=1)
@@ -71,6 +72,24 @@ def test_shuffled_rows_and_a_crash_change_nothing(
     assert_same_rows(read_live(warehouse, table).select(columns).collect(), expected_rows)
 
 
+def test_a_backfill_with_old_file_dates_is_applied_once_at_the_next_start(spark, warehouse, deliver, tmp_path):
+    inbox, seen = tmp_path / "inbox", []
+
+    def job(feed, warehouse, every=None):
+        run_stream("rows", feed, warehouse, lambda batch, _: seen.extend(rows_of(batch, "loaded_at")))
+
+    job(deliver(raw_rows([event("recent")], NOON)), warehouse)
+    deliver(raw_rows([event("backfill")], NOON - 30 * DAY))
+    month_ago = time.time() - (30 * DAY).total_seconds()
+    os.utime(inbox / "1.parquet", (month_ago, month_ago))
+    job(inbox_feed(spark, str(inbox), recent_only=True), warehouse)
+    assert seen == [(NOON,)]
+
+    for every in ("1 second", None):
+        follow_inbox(job, str(inbox), warehouse, every)
+        assert seen == [(NOON,), (NOON - 30 * DAY,)]
+
+
 def test_emitted_and_late_rows_survive_a_crash_once_each(warehouse, deliver, crash_before_commit):
     events.emit_once(deliver(raw_rows([event("first", NOON), event("backlog", NOON - 9 * DAY)], NOON)), warehouse)
     at_limit, inside = event("at limit", NOON - 3 * DAY), event("inside", NOON - 2 * DAY)

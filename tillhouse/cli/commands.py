@@ -240,9 +240,11 @@ def ingest(spark: SparkSession, arguments: Namespace) -> int:
 
 def stream(spark: SparkSession, arguments: Namespace) -> int:
     """Keep a live table current as raw rows arrive."""
-    warehouse = _warehouse(spark, arguments)
-    feed = runner.inbox_feed(spark, arguments.inbox) if arguments.inbox else RawLoader(warehouse).stream()
-    STREAMS[arguments.name](feed, warehouse, arguments.every)
+    warehouse, job = _warehouse(spark, arguments), STREAMS[arguments.name]
+    if arguments.inbox:
+        runner.follow_inbox(job, arguments.inbox, warehouse, arguments.every)
+    else:
+        job(RawLoader(warehouse).stream(), warehouse, arguments.every)
     return OK
 
 
