@@ -48,6 +48,14 @@ def test_without_a_lookback_nothing_is_lost(load_and_stage):
     assert load_and_stage(MARK + DAY, *late, lookback=None) == {"mark": 10, "old": 1, "late": 10}
 
 
+def test_new_rows_are_found_in_a_rewritten_partition(spark, warehouse, load_and_stage):
+    load_and_stage(MARK, event("first", MARK), event("refused", session=None), lookback=None)
+    table = RawLoader(warehouse).table()
+    table.swap(table.partitions, table.read().union(raw(spark, [event("second", MARK)], MARK - timedelta(hours=1))))
+    assert load_and_stage(MARK, lookback=None) == {"first": 10, "second": 10}
+    assert incremental.quarantine_table(warehouse).read().count() == 1
+
+
 def test_an_event_far_ahead_hides_later_ones_until_the_future_is_ignored(load_and_stage):
     load_and_stage(MARK, event("mark", MARK), event("ahead", MARK + 3650 * DAY))
     assert "next" not in load_and_stage(MARK + DAY, event("next", MARK + DAY))

@@ -89,7 +89,7 @@ def test_whole_groups_are_replaced_and_null_is_a_key(open_table, days):
     untouched = open_table().folders({MARCH.isoformat()})
     merge.replace_groups(open_table(), days(("a", None), (None, None)).select("key"), days(("a", MARCH)))
     assert rows_of(open_table().read()) == [("a", MARCH), ("b", FEBRUARY), ("c", MARCH)]
-    assert set(untouched) < set(open_table().folders()) and open_table().read_appended_since(1).isEmpty()
+    assert set(untouched) < set(open_table().folders())
 
 
 def test_a_column_cannot_change_its_type(open_table, days):
@@ -112,7 +112,7 @@ def test_periods_of_both_grains_are_found(spark, warehouse, open_table, days):
     assert newest_periods(table) == periods_from(table, date(2026, 2, 6)) == {"2026-03", "2026-03-01"}
     assert newest_periods(table, until=FEBRUARY) == {"2026-01", "2026-02-05"}
     assert periods_holding(table, [date(2026, 1, 31), FEBRUARY]) == {"2026-01", "2026-02-05"}
-    assert rows_of(table.read_appended_since(1), "key") == [("c",), ("d",), ("e",)]
+    assert rows_of(table.read(table.partitions - by_month.partitions), "key") == [("c",), ("d",), ("e",)]
 
 
 @pytest.mark.parametrize(

@@ -13,7 +13,7 @@ from tests.checking import assert_same_rows, rows_of
 from tests.made_up import event, frame, item, raw
 from tillhouse.models import staging
 from tillhouse.models.catalog import MODELS, Models
-from tillhouse.plans import build, compaction, incremental
+from tillhouse.plans import build, compaction, incremental, raw_progress
 from tillhouse.plans.erasure import erase_customers, records_naming
 from tillhouse.plans.mart_updates import MARTS, update_marts
 from tillhouse.plans.quarantine import replay_quarantine
@@ -134,12 +134,15 @@ def test_compaction_rewrites_closed_days_once_and_is_no_new_load(spark, warehous
     for loaded_at in (NOON, NOON + HOUR, NOON + 2 * HOUR, NOON + DAY, NOON + DAY + HOUR):
         table.append(raw(spark, ["é", None], loaded_at))
     rows, loaded_version = rows_of(table.read()), table.version
+    first_seen = MODELS["stg_events"].table(warehouse).notes
+    all_seen = raw_progress.record(warehouse, table, table.read())
 
     report = compaction.compact(table, (NOON + DAY).date())
     shown = rows_of(report, "load_date", "loads", "compacted", "files_before", "files_after")
     assert [row[1:] for row in shown] == [(1, True, 1, 1), (3, True, 3, 1), (2, False, 2, 2)]
     assert rows_of(table.read()) == rows
-    assert table.read_appended_since(loaded_version).isEmpty() and table.read_appended_since(1).count() == 10
+    assert raw_progress.new_rows(warehouse, table, all_seen).isEmpty()
+    assert raw_progress.new_rows(warehouse, table, first_seen).count() == 10
     compaction.compact(table, (NOON + DAY).date())
     assert table.version == loaded_version + 1
 

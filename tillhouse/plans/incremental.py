@@ -13,7 +13,7 @@ from tillhouse.models.catalog import MODELS
 from tillhouse.operators.balance import fill_cores, skew_safe_join
 from tillhouse.operators.dedupe import latest_per_key
 from tillhouse.operators.merge import merged, partitions_of, upsert
-from tillhouse.plans import touches
+from tillhouse.plans import raw_progress, touches
 from tillhouse.session import run_concurrently
 from tillhouse.sources.schemas import SchemaMismatch, enforce
 from tillhouse.sources.scratch import Scratch
@@ -72,7 +72,10 @@ def rebuild_staging(
     with Scratch(warehouse.spark) as scratch:
         deliveries = scratch.keep(deliveries)
         valid = staging.valid(deliveries)
-        notes = _progress(raw, valid, {}, run_at) if isinstance(raw, Table) else {"run_at": run_at.isoformat()}
+        notes = {"run_at": run_at.isoformat()}
+        if isinstance(raw, Table):
+            new = raw_progress.new_rows(warehouse, raw, MODELS["stg_events"].table(warehouse).notes)
+            notes = {**_progress(valid, {}, run_at), **raw_progress.record(warehouse, raw, new)}
         run_concurrently(
             warehouse.spark,
             [
@@ -110,17 +113,17 @@ def stage_raw_table(
 ) -> bool:
     """``merge_staging`` of the whole stored raw table, with quarantine. False if this run has done it before.
 
-    Most of the raw table is never opened. The staging table's notes say which version of it has been
-    seen, and the newest event time of each load day. So a run parses only the new loads and the days
-    that reach into the lookback.
+    Most of the raw table is never opened. ``raw_progress`` knows which of its files have been seen, and
+    the staging table's notes the newest event time of each load day. So a run parses only the new loads
+    and the days that reach into the lookback.
 
     Without a ``lookback``, the new loads are merged whatever their event times. The table then always
     equals a rebuilt one, at the price of rewriting older partitions.
     """
     table = _table_to_merge_into(warehouse)
-    seen = table.notes.get("raw_version", 0)
+    seen, new = raw_progress.seen_version(table.notes), raw_progress.new_rows(warehouse, raw, table.notes)
     # A merge moves the mark, so repeating it isn't harmless: it could bring back a superseded delivery.
-    if table.notes.get("run_at") == run_at.isoformat() and not raw.partitions_appended_to_since(seen):
+    if table.notes.get("run_at") == run_at.isoformat() and new.isEmpty():
         return False
     if not table.exists:
         rebuild_staging(warehouse, raw, run_at, extra)
@@ -128,21 +131,22 @@ def stage_raw_table(
 
     newest = table.notes.get("newest_event_by_load_day", {})
     cutoff = lookback.cutoff(table, "event_at", run_at) if lookback else None
-    deliveries = _parsed(raw.read_appended_since(seen), extra)
+    deliveries = _parsed(new, extra)
     if seen and cutoff:
         deliveries = deliveries.union(_parsed(_reaching_past(raw, newest, cutoff), extra).where(F.isnull("reason")))
 
     with Scratch(warehouse.spark) as scratch:
         deliveries = scratch.keep(deliveries)
         valid = staging.valid(deliveries)
-        notes, _ = run_concurrently(
+        progress, recorded, _ = run_concurrently(
             warehouse.spark,
             [
-                lambda: _progress(raw, valid, newest, run_at),
+                lambda: _progress(valid, newest, run_at),
+                lambda: raw_progress.record(warehouse, raw, new),
                 lambda: _quarantine(warehouse, staging.invalid(deliveries), seen),
             ],
         )
-        events = staged_events(_after(valid, cutoff), run_at, extra)
+        events, notes = staged_events(_after(valid, cutoff), run_at, extra), {**progress, **recorded}
         if lookback:
             _merge_events(table, events, notes)
         else:
@@ -173,12 +177,12 @@ def _table_to_merge_into(warehouse: Warehouse) -> Table:
     return table
 
 
-def _progress(raw: Table, valid: DataFrame, newest_before: Mapping[str, str], run_at: datetime) -> Notes:
+def _progress(valid: DataFrame, newest_before: Mapping[str, str], run_at: datetime) -> Notes:
     """What staging notes once it has seen these deliveries of the raw table."""
     newest = dict(newest_before)
     for day, time in valid.groupBy(day_of("loaded_at")).agg(F.max("event_at")).collect():
         newest[day.isoformat()] = max(time.isoformat(), newest.get(day.isoformat(), ""))
-    return {"run_at": run_at.isoformat(), "raw_version": raw.version, "newest_event_by_load_day": newest}
+    return {"run_at": run_at.isoformat(), "newest_event_by_load_day": newest}
 
 
 def _after(events: DataFrame, cutoff: datetime | None) -> DataFrame:

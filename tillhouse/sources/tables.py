@@ -15,7 +15,6 @@ import json
 from bisect import bisect_left
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from itertools import chain, pairwise
 from typing import Any
 from uuid import uuid4
 
@@ -109,14 +108,6 @@ class Table:
         schema = self.schema.add(_WRITE, "string").add(PARTITION, "string")
         return self._read(self.folders(partitions), schema, basePath=f"{self.path}/data").drop(_WRITE)
 
-    def partitions_appended_to_since(self, version: int) -> set[str]:
-        """The partitions of the rows that ``read_appended_since`` returns."""
-        return set(self._appended_since(version).values())
-
-    def read_appended_since(self, version: int) -> DataFrame:
-        """The rows that were appended after a version, or all rows after version 0. Rewritten rows aren't new."""
-        return self._read(map(self._full_path, self._appended_since(version)), self.schema, recursiveFileLookup=True)
-
     def with_partition(self, rows: DataFrame) -> DataFrame:
         """Add the column ``PARTITION``, with the partition that each row would be written to."""
         return rows.withColumn(PARTITION, F.expr(f"coalesce({self.partition_by}, '{DEFAULT_PARTITION}')"))
@@ -161,13 +152,6 @@ class Table:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).options(**options).parquet(*paths)
 
-    def _appended_since(self, version: int) -> dict[str, str]:
-        if not version:
-            return self._commit.folders
-        states = (self._read_commit(number).folders for number in range(version, self.version + 1))
-        appends = (new.items() - old.items() for old, new in pairwise(states) if old.keys() <= new.keys())
-        return dict(sorted(chain.from_iterable(appends)))
-
     def _full_path(self, folder: str) -> str:
         return f"{self.path}/data/{folder}" if folder.startswith(f"{_WRITE}=") else folder
 

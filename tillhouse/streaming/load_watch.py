@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.clock import day_of
 from tillhouse.operators.merge import merged
 from tillhouse.quality.freshness import with_load_gaps
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.tables import Table
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.tables import DEFAULT_PARTITION, Table
+from tillhouse.sources.warehouse import Warehouse, periods_holding
 from tillhouse.streaming.runner import LAYER, append_once, batch_notes, has_batch, run_stream
 
 
@@ -19,7 +20,7 @@ def load_log_table(warehouse: Warehouse) -> Table:
 def watch_loads(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> None:
     """Update ``load_log_table`` after each batch. A load, and even a file, may be spread over batches.
 
-    Row counts are kept per file, and the periods that a batch adds to are recounted from them. The
+    Row counts are kept per file, and the days that a batch adds to are recounted from them. The
     log has one row an hour and is rewritten whole, because a late load also shortens the gap after it.
     """
 
@@ -27,15 +28,18 @@ def watch_loads(raw: DataFrame, warehouse: Warehouse, every: str | None = None)
         log, file_counts = load_log_table(warehouse), warehouse.table(LAYER, "load_log_files", "loaded_at")
         if has_batch(log, batch_id):
             return
-        append_once(file_counts, batch.groupBy("loaded_at", "source_file").agg(F.count("*").alias("rows")), batch_id)
-        loads = (
-            file_counts.read(file_counts.partitions_appended_to_since(file_counts.version - 1))
-            .groupBy("loaded_at")
-            .agg(F.sum("rows").alias("row_count"), F.count_distinct("source_file").alias("file_count"))
-        )
-        if log.exists:
-            loads = merged(log.read().select(*loads.columns), loads, ["loaded_at"])
         with Scratch(warehouse.spark) as scratch:
+            counts = scratch.keep(batch.groupBy("loaded_at", "source_file").agg(F.count("*").alias("rows")))
+            append_once(file_counts, counts, batch_id)
+            days = [day for (day,) in counts.select(day_of("loaded_at")).dropna().distinct().collect()]
+            loads = (
+                file_counts.read(periods_holding(file_counts, days) | {DEFAULT_PARTITION})
+                .where(day_of("loaded_at").isin(days) | F.isnull("loaded_at"))
+                .groupBy("loaded_at")
+                .agg(F.sum("rows").alias("row_count"), F.count_distinct("source_file").alias("file_count"))
+            )
+            if log.exists:
+                loads = merged(log.read().select(*loads.columns), loads, ["loaded_at"])
             log.replace(with_load_gaps(scratch.keep(loads)), batch_notes(batch_id))
 
     run_stream("load_log", raw, warehouse, apply, every)
