@@ -16,6 +16,7 @@ from tillhouse.functions.clock import moment
 from tillhouse.models import staging
 from tillhouse.models.catalog import Models
 from tillhouse.operators.balance import fill_cores
+from tillhouse.operators.sieve import repeated_hashes, sift_by_hash
 from tillhouse.sources import files
 from tillhouse.sources.landing import LandingFolder
 from tillhouse.sources.scratch import materialize, new_folder
@@ -118,14 +119,20 @@ def is_loaded_by(run_at: datetime) -> Column:
 def events_of_monthly_runs(valid_deliveries: DataFrame, only: Column | None = None) -> dict[datetime, DataFrame]:
     """For each of ``MONTHLY_RUNS``, the ``latest_versions`` of the deliveries that it would have seen.
 
-    One shuffle finds them for all runs. They are stored side by side, and each run reads its own column.
+    One shuffle of the repeated events finds theirs for all runs. They are stored side by side, and each
+    run reads its own column, together with the events that came only once.
     """
     version, order = staging.packed_version(valid_deliveries, only), F.struct(*staging.DELIVERY_ORDER)
     names = {run_at: f"run_{run_at:%Y%m%d}" for run_at in MONTHLY_RUNS}
-    versions = valid_deliveries.groupBy("event_id").agg(
-        *(F.max_by(version, F.when(is_loaded_by(run_at), order)).alias(name) for run_at, name in names.items())
-    )
-    stored = materialize(versions.dropna(how="all", subset=list(names.values())))
-    return {
-        run_at: stored.select("event_id", f"{name}.*").where(F.isnotnull("event_at")) for run_at, name in names.items()
-    }
+    versions = valid_deliveries.select("event_id", *staging.DELIVERY_ORDER, version.alias("version"))
+    stored = materialize(versions, **files.PACKED)
+    repeats = materialize(repeated_hashes(stored, ["event_id"]))
+    repeated, single = sift_by_hash(stored, ["event_id"], repeats)
+    latest = (F.max_by("version", F.when(is_loaded_by(run_at), order)).alias(name) for run_at, name in names.items())
+    chosen = materialize(repeated.groupBy("event_id").agg(*latest))
+
+    def seen_by(run_at: datetime) -> DataFrame:
+        events = single.where(is_loaded_by(run_at)).select("event_id", "version.*")
+        return events.union(chosen.select("event_id", f"{names[run_at]}.*")).where(F.isnotnull("event_at"))
+
+    return {run_at: seen_by(run_at) for run_at in MONTHLY_RUNS}

@@ -19,6 +19,7 @@ class Model:
     A model without a ``layer`` is never stored; it is computed wherever it is read. A stored one is
     partitioned by the period of ``time_column``, and its files are sorted by ``sort_by``. A ``stamped``
     one can also be kept by merging, so each stored row says which run wrote it. ``tags`` select models for a run.
+    For ``arrived_at``, see ``Table``.
     """
 
     name: str
@@ -27,13 +28,14 @@ class Model:
     layer: str | None = None
     time_column: str | None = None
     sort_by: tuple[str, ...] = ()
+    arrived_at: str | None = None
     dated: bool = False
     stamped: bool = False
     tags: frozenset[str] = frozenset()
 
     def table(self, warehouse: Warehouse) -> Table:
         """The model's stored table."""
-        return warehouse.table(self.layer, self.name, self.time_column, self.sort_by)
+        return warehouse.table(self.layer, self.name, self.time_column, self.sort_by, self.arrived_at)
 
 
 WIDE_TABLE_TAGS = frozenset({"analytics", "bi_ready"})
@@ -42,7 +44,7 @@ WIDE_TABLE_TAGS = frozenset({"analytics", "bi_ready"})
 # It is sorted by type because most of its readers want only the fulfilments, a small share of all events.
 # The wide tables are sorted by the key that they are looked up by.
 TIERS = (
-    (Model("stg_events", None, (), "staging", "event_at", sort_by=("event_type",), stamped=True),),
+    (Model("stg_events", None, (), "staging", "event_at", ("event_type",), arrived_at="loaded_at", stamped=True),),
     (
         Model("int_session_events", intermediate.session_events, ("stg_events",)),
         Model("int_customer_purchase_history", intermediate.purchase_history, ("stg_events",)),

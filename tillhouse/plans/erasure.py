@@ -12,6 +12,7 @@ from tillhouse.models import staging
 from tillhouse.models.catalog import MODELS
 from tillhouse.operators.balance import fill_cores
 from tillhouse.operators.merge import partitions_holding, with_keys, without_keys
+from tillhouse.operators.sieve import sift
 from tillhouse.plans import build
 from tillhouse.plans.incremental import quarantine_table
 from tillhouse.plans.raw_load import RawLoader
@@ -20,7 +21,7 @@ from tillhouse.plans.snapshots import snapshot_table
 from tillhouse.session import run_concurrently
 from tillhouse.sources.scratch import Scratch, remove_if_own
 from tillhouse.sources.tables import Table
-from tillhouse.sources.warehouse import Warehouse, periods_holding
+from tillhouse.sources.warehouse import Warehouse, open_periods, periods_holding
 
 
 class Erasure(NamedTuple):
@@ -64,22 +65,41 @@ def erase_customers(
     return Erasure(report.read(), [*remove_if_own(warehouse.spark, unused), *adopted])
 
 
-def records_naming(raw: DataFrame, ids: DataFrame) -> DataFrame:
-    """The lineage of the raw rows whose customer is one of the ids, or that have ``"customer_id":"ID"`` anywhere."""
+def records_naming(raw: DataFrame, ids: DataFrame, *keep: str) -> DataFrame:
+    """The lineage of the raw rows whose customer is one of the ids, or that have ``"customer_id":"ID"`` anywhere.
+
+    The columns ``keep`` come with it.
+    """
     # An id may itself hold quotes, so a candidate is cut off after as many as any id has.
     quotes = [count for (count,) in ids.select(F.regexp_count("customer_id", F.lit('"'))).distinct().collect()]
     patterns = (F.lit(f'"(?=customer_id" *: *"((?:[^"]*"){{{count}}}[^"]*)")') for count in quotes)
     named = F.concat(F.array("customer_id"), *(F.regexp_extract_all("event_data", each, 1) for each in patterns))
     rows = staging.with_text_fields(fill_cores(raw, *staging.RAW_KEY), "customer_id")
-    mentions = rows.select(*staging.DELIVERY_ORDER, F.explode(F.array_distinct(named)).alias("customer_id"))
-    return with_keys(mentions, ids).drop("customer_id").distinct()
+    mentions = rows.select(*staging.DELIVERY_ORDER, *keep, F.explode(F.array_distinct(named)).alias("customer_id"))
+    return with_keys(sift(mentions, ids).suspects, ids).drop("customer_id").distinct()
 
 
 def _erase_records(table: Table, ids: DataFrame, scratch: Scratch) -> None:
-    erased = scratch.keep(records_naming(table.read(), ids))
+    erased = scratch.keep(records_naming(_with_first_named(table.read()), ids, "first_named"))
     if days := [day for (day,) in erased.select(day_of("loaded_at")).distinct().collect()]:
         touched = periods_holding(table, days) if table.partition_by else table.partitions
-        table.swap(touched, without_keys(table.read(touched), erased))
+        # A partition of bulk history stays one, since dealing it out to days would shuffle every record.
+        for name in touched & open_periods(table):
+            table.swap({name}, _remaining(table.read({name}), erased, scratch), partition=name)
+        if periods := touched - open_periods(table):
+            table.swap(periods, _remaining(table.read(periods), erased, scratch))
+
+
+def _remaining(raw: DataFrame, erased: DataFrame, scratch: Scratch) -> DataFrame:
+    """Only a record that first names the same customer as an erased one is a suspect; the others need no join."""
+    suspects, others = sift(_with_first_named(raw), erased.select("first_named"))
+    # Nearly all suspects go, so their lineage alone is shuffled to find the few whose text is still needed.
+    spared = scratch.keep(without_keys(suspects.select(*erased.columns), erased).distinct())
+    return others.union(with_keys(sift(suspects, spared).suspects, spared)).drop("first_named")
+
+
+def _with_first_named(raw: DataFrame) -> DataFrame:
+    return raw.withColumn("first_named", F.regexp_extract("event_data", '"customer_id" *: *"([^"]*)', 1))
 
 
 def _erase_versions(history: Table, ids: DataFrame) -> None:

@@ -13,8 +13,10 @@ from tillhouse.models.catalog import MODELS
 from tillhouse.operators.balance import fill_cores, skew_safe_join
 from tillhouse.operators.dedupe import latest_per_key
 from tillhouse.operators.merge import merged, partitions_of, upsert
+from tillhouse.operators.sieve import repeated_hashes, sift_by_hash
 from tillhouse.plans import raw_progress, touches
 from tillhouse.session import run_concurrently
+from tillhouse.sources.files import PACKED
 from tillhouse.sources.schemas import SchemaMismatch, enforce
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import PARTITION, Notes, Table
@@ -55,9 +57,22 @@ def quarantine_table(warehouse: Warehouse) -> Table:
     return warehouse.table("staging", "stg_events_quarantine")
 
 
-def staged_events(valid: DataFrame, run_at: datetime, extra: staging.ExtraColumns | None = None) -> DataFrame:
-    """The rows that valid deliveries put into the staging table, checked against its declared schema."""
-    events = staging.with_sold_lines(latest_per_key(valid, ["event_id"], staging.DELIVERY_ORDER))
+def staged_events(
+    valid: DataFrame, run_at: datetime, extra: staging.ExtraColumns | None = None, scratch: Scratch | None = None
+) -> DataFrame:
+    """The rows that valid deliveries put into the staging table, checked against its declared schema.
+
+    Only events that came more than once are sorted and shuffled to choose a delivery. ``valid`` is read
+    several times for that, so it should be stored. With a ``scratch``, the result is cheap to read again.
+    """
+
+    def kept(rows: DataFrame) -> DataFrame:
+        return scratch.keep(rows, **PACKED) if scratch else rows
+
+    repeated, single = sift_by_hash(valid, ["event_id"], kept(repeated_hashes(valid, ["event_id"])))
+    # The choice scatters these events over all tasks, each of which would write a tiny file for every day.
+    latest = latest_per_key(repeated, ["event_id"], staging.DELIVERY_ORDER).withColumn("_day", day_of("event_at"))
+    events = staging.with_sold_lines(single.union(kept(latest.hint("rebalance", "_day").drop("_day"))))
     return enforce(stamped(events, run_at), staging.declared_schema(extra))
 
 
@@ -70,16 +85,16 @@ def rebuild_staging(
     """
     deliveries = _parsed(raw.read(), extra) if isinstance(raw, Table) else staging.parse(raw, extra=extra)
     with Scratch(warehouse.spark) as scratch:
-        deliveries = scratch.keep(deliveries)
+        deliveries = scratch.keep(deliveries, **PACKED)
         valid = staging.valid(deliveries)
-        notes = {"run_at": run_at.isoformat()}
+        events, notes = staged_events(valid, run_at, extra, scratch), {"run_at": run_at.isoformat()}
         if isinstance(raw, Table):
             new = raw_progress.new_rows(warehouse, raw, MODELS["stg_events"].table(warehouse).notes)
             notes = {**_progress(valid, {}, run_at), **raw_progress.record(warehouse, raw, new)}
         run_concurrently(
             warehouse.spark,
             [
-                lambda: MODELS["stg_events"].table(warehouse).replace(staged_events(valid, run_at, extra), notes),
+                lambda: MODELS["stg_events"].table(warehouse).replace(events, notes),
                 lambda: quarantine_table(warehouse).replace(staging.invalid(deliveries)),
             ],
         )
@@ -100,7 +115,8 @@ def merge_staging(
     """
     table = _table_to_merge_into(warehouse)
     cutoff = lookback.cutoff(table, "event_at", run_at) if table.exists else None
-    _merge_events(table, staged_events(_after(valid, cutoff), run_at, extra))
+    with Scratch(warehouse.spark) as scratch:
+        _merge_events(table, staged_events(_after(valid, cutoff), run_at, extra, scratch))
 
 
 def stage_raw_table(
@@ -136,7 +152,7 @@ def stage_raw_table(
         deliveries = deliveries.union(_parsed(_reaching_past(raw, newest, cutoff), extra).where(F.isnull("reason")))
 
     with Scratch(warehouse.spark) as scratch:
-        deliveries = scratch.keep(deliveries)
+        deliveries = scratch.keep(deliveries, **PACKED)
         valid = staging.valid(deliveries)
         progress, recorded, _ = run_concurrently(
             warehouse.spark,
@@ -160,7 +176,7 @@ def merge_later_deliveries(
     """Merge the ``staged_events`` that are later deliveries than their stored rows, and log what they touch."""
     table, order = _table_to_merge_into(warehouse), F.struct(*staging.DELIVERY_ORDER)
     with Scratch(warehouse.spark) as scratch:
-        events = scratch.keep(events)
+        events = scratch.keep(events, **PACKED)
         stored = table.read_with_partition().select("event_id", order.alias("stored"), PARTITION, *touches.COLUMNS)
         rivals = scratch.keep(stored.join(events.select("event_id", order.alias("offered")), "event_id"))
         winners = events.join(rivals.where("stored >= offered"), "event_id", "left_anti")
@@ -210,7 +226,7 @@ def _merge_events(table: Table, events: DataFrame, notes: Notes | None = None) -
         table.replace(events, notes)
         return
     with Scratch(table.spark) as scratch:
-        upsert(table, scratch.keep(events), ["event_id"], notes)
+        upsert(table, scratch.keep(events, **PACKED), ["event_id"], notes)
 
 
 def merge_customers(

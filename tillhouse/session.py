@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -26,6 +27,11 @@ SETTINGS = {
 }
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 MAX_CONCURRENT_ACTIONS = 5
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+FILE_COST_BYTES = "spark.sql.files.openCostInBytes"
+# So many bytes of packed events are some 200 MB in memory.
+SORTABLE_SPLIT_BYTES = 8 << 20
+_splits_lock = RLock()
 
 
 def build_session(app_name: str = "tillhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -47,6 +53,17 @@ def temporary_setting(spark: SparkSession, key: str, value: str | int) -> Iterat
         spark.conf.set(key, before)
 
 
+@contextmanager
+def sortable_splits(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a task reads no more of a scan than it can sort in memory. Threads take turns at it."""
+    with (
+        _splits_lock,
+        temporary_setting(spark, SPLIT_BYTES, SORTABLE_SPLIT_BYTES),
+        temporary_setting(spark, FILE_COST_BYTES, SORTABLE_SPLIT_BYTES // 32),
+    ):
+        yield
+
+
 def run_concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that one's last tasks don't leave the cluster idle.
 

@@ -5,6 +5,10 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Options for writing Parquet. Events repeat much of their text, which Zstandard packs far tighter than Snappy.
+# Small row groups let several tasks share a file.
+PACKED = {"compression": "zstd", "parquet.block.size": str(4 << 20)}
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

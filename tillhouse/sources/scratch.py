@@ -59,10 +59,10 @@ class Scratch:
         """An unused path in the folder."""
         return f"{self._folder}/{uuid4().hex}"
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute the rows now and return them as read from their stored copy."""
+    def keep(self, rows: DataFrame, **options: str) -> DataFrame:
+        """Compute the rows now and return them as read from their stored copy. ``options`` are for its writer."""
         path = self.new_path()
-        rows.write.parquet(path)
+        rows.write.options(**options).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(files.literal(path))
 
     def __enter__(self) -> Self:
@@ -72,6 +72,6 @@ class Scratch:
         files.remove_tree(self._spark, self._folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """``Scratch.keep`` for rows behind a lazy result, whose copy must outlive the call."""
-    return Scratch(rows.sparkSession).keep(rows)
+    return Scratch(rows.sparkSession).keep(rows, **options)

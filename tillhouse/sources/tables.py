@@ -18,10 +18,11 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.session import sortable_splits
 from tillhouse.sources import files
 from tillhouse.sources.frames import no_rows
 from tillhouse.sources.schemas import widened
@@ -29,6 +30,8 @@ from tillhouse.sources.schemas import widened
 PARTITION = "part"
 DEFAULT_PARTITION = "none"
 _WRITE = "write"
+# A task that holds fewer rows of a partition doesn't write a file of its own for them.
+MIN_ROWS_IN_PLACE = 2_000
 
 type Notes = Mapping[str, Any]
 
@@ -53,15 +56,27 @@ class Table:
     such as days; null gives ``DEFAULT_PARTITION``. The files of a partition are sorted by ``sort_by``,
     so that a filter on those columns skips most of each file.
 
+    Rows that arrived together usually still lie together. If ``arrived_at`` names the column with that
+    time, those that do are written without a shuffle. Rows to write are then read several times, so
+    they should be stored or cheap.
+
     Every write takes ``notes``, which are published with its rows. Jobs record their progress there,
     so that a restart can tell exactly what the table already holds.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, sort_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        sort_by: Sequence[str] = (),
+        arrived_at: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
         self.sort_by = sort_by
+        self.arrived_at = arrived_at
         self.version = self._newest_version()
         self._commit = self._read_commit(self.version)
 
@@ -159,13 +174,32 @@ class Table:
         folder = self.write_folder()
         if partition or not self.partition_by:
             rows = rows.orderBy(*self.sort_by) if self.sort_by else rows
-            rows.write.parquet(f"{folder}/{PARTITION}={partition or DEFAULT_PARTITION}")
+            rows.write.options(**files.PACKED).parquet(f"{folder}/{PARTITION}={partition or DEFAULT_PARTITION}")
+            return folder
+        rows = self.with_partition(rows)
+        if self.arrived_at in rows.columns and self._dense_batches(rows):
+            with sortable_splits(rows.sparkSession):
+                # Smaller splits may spread a batch too thinly, so it is judged again under them.
+                in_place = self._batch().isin(self._dense_batches(rows))
+                self._write_partitions(rows.where(in_place).union(_gathered(rows.where(~in_place))), folder)
         else:
-            # Rebalancing spreads a large partition over many tasks and gives a small one a single file.
-            balanced = self.with_partition(rows).hint("rebalance", PARTITION)
-            balanced.sortWithinPartitions(PARTITION, *self.sort_by).write.partitionBy(PARTITION).parquet(folder)
+            self._write_partitions(_gathered(rows), folder)
         return folder
 
+    def _write_partitions(self, rows: DataFrame, folder: str) -> None:
+        ordered = rows.sortWithinPartitions(PARTITION, *self.sort_by)
+        ordered.write.options(**files.PACKED).partitionBy(PARTITION).parquet(folder)
+
+    def _batch(self) -> Column:
+        """Names a partition's rows of one arrival day. It follows from a row's values, whichever task holds it."""
+        return F.hash(PARTITION, F.to_date(self.arrived_at))
+
+    def _dense_batches(self, rows: DataFrame) -> list[int]:
+        """The batches that lie in few enough tasks to be written from there."""
+        shares = rows.select(self._batch().alias("batch"), F.spark_partition_id().alias("task"))
+        sizes = shares.groupBy("batch", "task").count().groupBy("batch").agg(F.avg("count").alias("rows"))
+        return [row.batch for row in sizes.where(F.col("rows") >= MIN_ROWS_IN_PLACE).collect()]
+
     def _folders_in(self, write_folder: str) -> dict[str, str]:
         write = write_folder.rpartition("/")[2]
         return {f"{write}/{name}": name.removeprefix(f"{PARTITION}=") for name in self._partition_folders(write_folder)}
@@ -198,3 +232,8 @@ class Table:
         while not unwritten(bound):
             bound *= 2
         return bisect_left(range(1, bound), True, lo=bound // 2, key=unwritten)
+
+
+def _gathered(rows: DataFrame) -> DataFrame:
+    """Rebalancing spreads a large partition over many tasks and gives a small one a single file."""
+    return rows.hint("rebalance", PARTITION)

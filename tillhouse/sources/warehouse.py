@@ -35,10 +35,17 @@ class Warehouse:
         """Where a table or a stream's checkpoint lives."""
         return f"{self.root.rstrip('/')}/{layer}/{name}"
 
-    def table(self, layer: str, name: str, time_column: str | None = None, sort_by: Sequence[str] = ()) -> Table:
+    def table(
+        self,
+        layer: str,
+        name: str,
+        time_column: str | None = None,
+        sort_by: Sequence[str] = (),
+        arrived_at: str | None = None,
+    ) -> Table:
         """Open a table, partitioned by the period of ``time_column`` if there is one."""
         period = f"left(string(date(`{time_column}`)), {GRAINS[self.grain]})" if time_column else None
-        return Table(self.spark, self.path(layer, name), period, sort_by)
+        return Table(self.spark, self.path(layer, name), period, sort_by, arrived_at)
 
     def tables(self) -> dict[tuple[str, str], Table]:
         """Every table that has been written, by layer and name, opened for reading."""
@@ -76,6 +83,11 @@ def single_days(table: Table) -> set[str]:
     return {name for name, (first, last) in _spans(table).items() if first == last}
 
 
+def open_periods(table: Table) -> set[str]:
+    """The table's partitions that are named by ``period_until``."""
+    return {name for name in table.partitions if name.startswith(_UNTIL)}
+
+
 def newest_periods(table: Table, until: date = date.max) -> set[str]:
     """The table's partitions that may hold its latest row up to a time; all of them if it has no periods."""
     spans = _spans(table)
