@@ -12,7 +12,7 @@ from tillhouse.extract import events_of_monthly_runs
 from tillhouse.models import staging
 from tillhouse.models.catalog import MODELS
 from tillhouse.operators import sieve
-from tillhouse.plans import build
+from tillhouse.plans import build, incremental
 from tillhouse.plans.erasure import erase_customers
 from tillhouse.plans.raw_load import RawLoader
 from tillhouse.sources.scratch import materialize
@@ -95,3 +95,14 @@ def test_the_events_of_several_runs_are_found_without_shuffling_single_deliverie
     runs = events_of_monthly_runs(deliveries)
     assert shuffled_share() < 0.3
     assert [events.count() for events in runs.values()] == [0, 0, deliveries.count()]
+
+
+def test_a_merge_without_lookback_shuffles_neither_seen_nor_staying_rows(spark, warehouse, views, shuffled_share):
+    table = RawLoader(warehouse).table()
+    for run_at, rows in ((NOON, views), (NOON + DAY, raw(spark, [event("e7"), event("new")], NOON + DAY))):
+        table.append(rows, partition=HISTORY)
+        incremental.stage_raw_table(warehouse, table, run_at, lookback=None)
+    assert shuffled_share() < 0.3
+    staged = MODELS["stg_events"].table(warehouse).read()
+    assert rows_of(staged.where(staging.is_fulfilment()), "event_id") == [("e7",), ("new",)]
+    assert staged.count() == views.count() + 1

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.balance import skew_safe_join
+from tillhouse.operators.sieve import sift
 from tillhouse.sources.tables import PARTITION, Notes, Table
 
 
@@ -32,7 +33,7 @@ def upsert(table: Table, changes: DataFrame, key: Sequence[str], notes: Notes |
 def replace_groups(table: Table, keys: DataFrame, rows: DataFrame, notes: Notes | None = None) -> None:
     """As one commit, remove all stored rows that have one of the distinct ``keys``, and add ``rows``."""
     touched = partitions_holding(table, keys)
-    table.swap(touched, without_keys(table.read(touched), keys).unionByName(rows), notes)
+    table.swap(touched, without_few_keys(table.read(touched), keys).unionByName(rows), notes)
 
 
 def with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -45,11 +46,22 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return _filter_by_keys(rows, keys, "left_anti")
 
 
+def with_few_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``with_keys`` where most rows have none of the keys; those are dropped before the shuffle."""
+    return with_keys(sift(rows, keys).suspects, keys)
+
+
+def without_few_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """``without_keys`` where most rows have none of the keys; those are read a second time instead of shuffled."""
+    suspects, others = sift(stored, keys)
+    return others.unionByName(without_keys(suspects, keys))
+
+
 def partitions_holding(table: Table, keys: DataFrame) -> set[str]:
     """The partitions in which some row has one of the keys."""
     if not (table.partition_by and table.partitions):
         return table.partitions
-    return partitions_of(with_keys(table.read_with_partition(), keys))
+    return partitions_of(with_few_keys(table.read_with_partition(), keys))
 
 
 def partitions_of(rows: DataFrame) -> set[str]:

@@ -11,7 +11,7 @@ from tillhouse.functions.clock import day_of
 from tillhouse.models import staging
 from tillhouse.models.catalog import MODELS
 from tillhouse.operators.balance import fill_cores
-from tillhouse.operators.merge import partitions_holding, with_keys, without_keys
+from tillhouse.operators.merge import partitions_holding, with_few_keys, without_keys
 from tillhouse.operators.sieve import sift
 from tillhouse.plans import build
 from tillhouse.plans.incremental import quarantine_table
@@ -76,7 +76,7 @@ def records_naming(raw: DataFrame, ids: DataFrame, *keep: str) -> DataFrame:
     named = F.concat(F.array("customer_id"), *(F.regexp_extract_all("event_data", each, 1) for each in patterns))
     rows = staging.with_text_fields(fill_cores(raw, *staging.RAW_KEY), "customer_id")
     mentions = rows.select(*staging.DELIVERY_ORDER, *keep, F.explode(F.array_distinct(named)).alias("customer_id"))
-    return with_keys(sift(mentions, ids).suspects, ids).drop("customer_id").distinct()
+    return with_few_keys(mentions, ids).drop("customer_id").distinct()
 
 
 def _erase_records(table: Table, ids: DataFrame, scratch: Scratch) -> None:
@@ -95,7 +95,7 @@ def _remaining(raw: DataFrame, erased: DataFrame, scratch: Scratch) -> DataFrame
     suspects, others = sift(_with_first_named(raw), erased.select("first_named"))
     # Nearly all suspects go, so their lineage alone is shuffled to find the few whose text is still needed.
     spared = scratch.keep(without_keys(suspects.select(*erased.columns), erased).distinct())
-    return others.union(with_keys(sift(suspects, spared).suspects, spared)).drop("first_named")
+    return others.union(with_few_keys(suspects, spared)).drop("first_named")
 
 
 def _with_first_named(raw: DataFrame) -> DataFrame:

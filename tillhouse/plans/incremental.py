@@ -12,8 +12,8 @@ from tillhouse.models import marts, staging
 from tillhouse.models.catalog import MODELS
 from tillhouse.operators.balance import fill_cores, skew_safe_join
 from tillhouse.operators.dedupe import latest_per_key
-from tillhouse.operators.merge import merged, partitions_of, upsert
-from tillhouse.operators.sieve import repeated_hashes, sift_by_hash
+from tillhouse.operators.merge import partitions_of, upsert, without_few_keys
+from tillhouse.operators.sieve import repeated_hashes, sift, sift_by_hash
 from tillhouse.plans import raw_progress, touches
 from tillhouse.session import run_concurrently
 from tillhouse.sources.files import PACKED
@@ -147,7 +147,8 @@ def stage_raw_table(
 
     newest = table.notes.get("newest_event_by_load_day", {})
     cutoff = lookback.cutoff(table, "event_at", run_at) if lookback else None
-    deliveries = _parsed(new, extra)
+    # Once files have been seen, a join has spread the new rows; asking for their number of splits would run it twice.
+    deliveries = staging.parse(new, extra=extra) if seen else _parsed(new, extra)
     if seen and cutoff:
         deliveries = deliveries.union(_parsed(_reaching_past(raw, newest, cutoff), extra).where(F.isnull("reason")))
 
@@ -178,12 +179,14 @@ def merge_later_deliveries(
     with Scratch(warehouse.spark) as scratch:
         events = scratch.keep(events, **PACKED)
         stored = table.read_with_partition().select("event_id", order.alias("stored"), PARTITION, *touches.COLUMNS)
+        stored = sift(stored, events.select("event_id")).suspects
         rivals = scratch.keep(stored.join(events.select("event_id", order.alias("offered")), "event_id"))
-        winners = events.join(rivals.where("stored >= offered"), "event_id", "left_anti")
+        winners = without_few_keys(events, rivals.where("stored >= offered").select("event_id"))
         losers = rivals.where("stored < offered")
         versions = winners.select(*touches.COLUMNS).union(losers.select(*touches.COLUMNS))
         logged, touched = touches.record(warehouse, table, versions, run_at), partitions_of(losers)
-        table.swap(touched, merged(table.read(touched), winners, ["event_id"]), {**(notes or {}), **logged})
+        staying = without_few_keys(table.read(touched), losers.select("event_id"))
+        table.swap(touched, staying.unionByName(winners, allowMissingColumns=True), {**(notes or {}), **logged})
 
 
 def _table_to_merge_into(warehouse: Warehouse) -> Table:

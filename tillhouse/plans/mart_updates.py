@@ -10,7 +10,7 @@ from tillhouse.models import analytics, marts
 from tillhouse.models.catalog import MODELS
 from tillhouse.models.staging import is_fulfilment
 from tillhouse.operators.balance import skew_safe_join
-from tillhouse.operators.merge import replace_groups, with_keys, without_keys
+from tillhouse.operators.merge import replace_groups, with_few_keys, with_keys, without_keys
 from tillhouse.plans import build, touches
 from tillhouse.plans.incremental import stamped
 from tillhouse.plans.run_log import RunLog
@@ -60,31 +60,35 @@ def _update(
         replace_groups(MODELS[name].table(warehouse), keys, rows, notes)
 
     sales = touched.where(is_fulfilment())
-    sessions, order_ids = touched.select("session_id").distinct(), sales.select("order_id").distinct()
+    sessions = scratch.keep(touched.select("session_id").distinct())
+    order_ids = scratch.keep(sales.select("order_id").distinct())
     aged = stored("dim_customers").where(marts.activity_status(last_day) != marts.activity_status(today))
     buyers = keys("customer_id", sales, aged)
-    new_customers = stamped(marts.dim_customers(with_keys(events.where(is_fulfilment()), buyers), today), run_at)
+    new_customers = stamped(marts.dim_customers(with_few_keys(events.where(is_fulfilment()), buyers), today), run_at)
     run_concurrently(
         warehouse.spark,
         [
-            partial(replace, "fct_orders", sessions, marts.fct_orders(with_keys(events, sessions))),
-            partial(replace, "fct_order_items", order_ids, marts.fct_order_items(with_keys(events, order_ids))),
+            partial(replace, "fct_orders", sessions, marts.fct_orders(with_few_keys(events, sessions))),
+            partial(replace, "fct_order_items", order_ids, marts.fct_order_items(with_few_keys(events, order_ids))),
             partial(replace, "dim_customers", buyers, new_customers),
         ],
     )
 
     # A wide row shows its customer's totals, and an order id's lines count for everyone who has that id.
     orders, items, customers = map(stored, ("fct_orders", "fct_order_items", "dim_customers"))
-    shown_ids = keys("order_id", sales, with_keys(orders, sessions).union(with_keys(orders, buyers)))
-    summed = keys("customer_id", buyers, with_keys(orders, order_ids))
-    wide_orders = scratch.keep(analytics.wide_orders(with_keys(orders, shown_ids), customers))
-    summaries = analytics.customer_summary(with_keys(customers, summed), with_keys(orders, summed), items, today)
+    shown_ids = keys("order_id", sales, with_few_keys(orders, sessions).union(with_few_keys(orders, buyers)))
+    summed = keys("customer_id", buyers, with_few_keys(orders, order_ids))
+    wide_orders = scratch.keep(analytics.wide_orders(with_few_keys(orders, shown_ids), customers))
+    wide_items = analytics.wide_order_items(sift(items, shown_ids).suspects, wide_orders)
+    their_orders = scratch.keep(with_few_keys(orders, summed))
+    their_items = sift(items, their_orders.select("order_id")).suspects
+    summaries = analytics.customer_summary(with_keys(customers, summed), their_orders, their_items, today)
     others = analytics.with_recency(without_keys(stored(_SUMMARY), summed), today)
     run_concurrently(
         warehouse.spark,
         [
             partial(replace, "analytics_orders", shown_ids, wide_orders),
-            partial(replace, "analytics_order_items", shown_ids, analytics.wide_order_items(items, wide_orders)),
+            partial(replace, "analytics_order_items", shown_ids, wide_items),
         ],
     )
     MODELS[_SUMMARY].table(warehouse).replace(others.unionByName(summaries), notes)

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import day_of
+from tillhouse.operators.merge import with_keys, without_keys
+from tillhouse.operators.sieve import sift
 from tillhouse.sources.tables import DEFAULT_PARTITION, Notes, Table
 from tillhouse.sources.warehouse import Warehouse, periods_holding
 
@@ -22,7 +24,10 @@ def seen_version(notes: Notes) -> int:
 
 
 def new_rows(warehouse: Warehouse, raw: Table, notes: Notes) -> DataFrame:
-    """The rows that have come since ``record`` gave these notes. Unchanged partitions aren't opened."""
+    """The rows that have come since ``record`` gave these notes. Unchanged partitions aren't opened.
+
+    The new files are found by their names alone, so that the records of the seen ones stay out of the shuffle.
+    """
     if not seen_version(notes):
         return raw.read()
     rows = raw.read({name for name, _ in _fingerprints(raw).items() - notes["raw_partitions"].items()})
@@ -30,7 +35,9 @@ def new_rows(warehouse: Warehouse, raw: Table, notes: Notes) -> DataFrame:
     days = [day for (day,) in rows.select(day_of("loaded_at")).dropna().distinct().collect()]
     seen = table.read(periods_holding(table, days) | {DEFAULT_PARTITION})
     seen = seen.where(F.col("raw_version") <= seen_version(notes))
-    return rows.join(seen, [rows[name].eqNullSafe(seen[name]) for name in _FILE_KEY], "left_anti")
+    new_files = without_keys(rows.select(*_FILE_KEY).distinct(), seen.select(*_FILE_KEY))
+    # New rows lie in few of the scan's splits. A shuffled join deals them out to all tasks, which a broadcast wouldn't.
+    return with_keys(sift(rows, new_files).suspects, new_files.hint("shuffle_hash"))
 
 
 def record(warehouse: Warehouse, raw: Table, rows: DataFrame) -> Notes:
