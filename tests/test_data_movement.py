@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.checking import rows_of
 from tests.made_up import event, frame, raw
 from tillhouse.extract import events_of_monthly_runs
+from tillhouse.functions import records
 from tillhouse.models import staging
 from tillhouse.models.catalog import MODELS
 from tillhouse.operators import sieve
@@ -106,3 +107,10 @@ def test_a_merge_without_lookback_shuffles_neither_seen_nor_staying_rows(spark,
     staged = MODELS["stg_events"].table(warehouse).read()
     assert rows_of(staged.where(staging.is_fulfilment()), "event_id") == [("e7",), ("new",)]
     assert staged.count() == views.count() + 1
+
+
+def test_a_missing_number_does_not_read_its_record_again(spark):
+    texts = materialize(frame(spark, [(None,), ("12.5",), ("n/a",)], "text string"))
+    record = F.raise_error(F.lit("the record was read again")).cast("string")
+    number = records.parse_number(F.col("text"), record, F.lit("$.order.tax"))
+    assert rows_of(texts.select("text", number)) == [(None, None), ("12.5", 12.5), ("n/a", None)]

@@ -117,7 +117,9 @@ def parse_array(column: str, element_type: str) -> Column:
 
 def parse_number(text: Column, json_text: Column, path: Column, as_type: str = "double") -> Column:
     """The ``text`` read at a path, if it is a JSON number or a decimal string such as "-12.5"; otherwise null."""
-    is_number = text.rlike(_DECIMAL) | (text.rlike(r"^-?[\d.]+[eE]") & quoted_string(json_text, path).isNull())
+    # A CASE, since AND evaluates its right side after a null: every missing number would parse the JSON again.
+    has_exponent = text.rlike(r"^-?[\d.]+[eE]")
+    is_number = F.when(text.rlike(_DECIMAL), True).when(has_exponent, quoted_string(json_text, path).isNull())
     return F.when(is_number, text.try_cast(as_type))
 
 
