@@ -114,3 +114,11 @@ def test_a_missing_number_does_not_read_its_record_again(spark):
     record = F.raise_error(F.lit("the record was read again")).cast("string")
     number = records.parse_number(F.col("text"), record, F.lit("$.order.tax"))
     assert rows_of(texts.select("text", number)) == [(None, None), ("12.5", 12.5), ("n/a", None)]
+
+
+def test_latest_versions_are_chosen_among_repeated_events_only(spark, deliveries, shuffled_share):
+    correction = staging.valid(staging.parse(raw(spark, [event("e7")], NOON + DAY)))
+    latest = materialize(staging.latest_stored_versions(deliveries.union(correction)))
+    assert shuffled_share() < 0.3
+    assert rows_of(latest.where("event_id = 'e7'"), "event_type") == [("order_fulfilled",)]
+    assert latest.count() == deliveries.count()

@@ -15,6 +15,7 @@ from tillhouse.functions import records
 from tillhouse.functions.clock import parse_clock_time
 from tillhouse.functions.columns import with_columns_computed_once
 from tillhouse.operators.dedupe import latest_per_key
+from tillhouse.operators.sieve import repeated_hashes, sift_by_hash
 
 RAW_COLUMNS = "event_data string, source_file string, file_row_number bigint, loaded_at timestamp_ntz"
 RAW_KEY = ("source_file", "file_row_number")
@@ -134,6 +135,12 @@ def latest_versions(valid_deliveries: DataFrame, only: Column | None = None) ->
     return latest_versions(packed).where(F.isnotnull("event")).select("event_id", "event.*")
 
 
+def latest_stored_versions(stored_deliveries: DataFrame) -> DataFrame:
+    """``latest_versions`` of valid deliveries that are cheap to read again. Only repeated events are sorted."""
+    repeated, single = sift_by_hash(stored_deliveries, ["event_id"], repeated_hashes(stored_deliveries, ["event_id"]))
+    return single.drop(*DELIVERY_ORDER).union(latest_versions(repeated))
+
+
 def is_fulfilment() -> Column:
     """Whether an event is the one that makes an order count as a sale."""
     return F.expr("event_type = 'order_fulfilled'")

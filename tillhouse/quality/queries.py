@@ -11,6 +11,7 @@ from tillhouse.plans.build import logged_tests
 from tillhouse.plans.queries import replay_customer_merges, replay_staging_merges
 from tillhouse.plans.run_log import RunLog
 from tillhouse.quality import audits, data_tests, freshness, reconciliation
+from tillhouse.sources.files import PACKED
 from tillhouse.sources.scratch import Scratch, materialize
 
 FRESHNESS_CHECKS = (datetime(2026, 2, 1), datetime(2026, 3, 3))
@@ -91,9 +92,9 @@ def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def stg_lookback_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events and corrections that monthly merges with a three-day lookback lose."""
     extract = Extract(spark, data_dir)
-    deliveries = materialize(extract.deliveries(staging.FIELDS))
+    deliveries = materialize(extract.deliveries(staging.FIELDS), **PACKED)
     kept = replay_staging_merges(extract.new_warehouse(), deliveries)
-    return reconciliation.lookback_losses(staging.latest_versions(deliveries), kept)
+    return reconciliation.lookback_losses(staging.latest_stored_versions(deliveries), kept)
 
 
 def dim_customers_drift(spark: SparkSession, data_dir: str) -> DataFrame:
