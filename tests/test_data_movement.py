@@ -10,7 +10,7 @@ from tests.checking import rows_of
 from tests.made_up import event, frame, raw
 from tillhouse.extract import events_of_monthly_runs
 from tillhouse.functions import records
-from tillhouse.models import staging
+from tillhouse.models import marts, staging
 from tillhouse.models.catalog import MODELS
 from tillhouse.operators import sieve
 from tillhouse.plans import build, incremental
@@ -122,3 +122,11 @@ def test_latest_versions_are_chosen_among_repeated_events_only(spark, deliveries
     assert shuffled_share() < 0.3
     assert rows_of(latest.where("event_id = 'e7'"), "event_type") == [("order_fulfilled",)]
     assert latest.count() == deliveries.count()
+
+
+def test_order_facts_shuffle_no_session_without_a_sale(spark, deliveries, shuffled_share):
+    sale = staging.valid(staging.parse(raw(spark, [event("sale", NOON + DAY, session="v0")])))
+    events = deliveries.withColumn("acquisition_channel", F.col("customer_email")).union(sale)
+    channels = rows_of(marts.fct_orders(events), "acquisition_channel")
+    assert shuffled_share() < 0.02
+    assert channels == rows_of(deliveries.where("event_id = 'e0'"), "customer_email")

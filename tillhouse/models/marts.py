@@ -10,6 +10,7 @@ from tillhouse.models import intermediate
 from tillhouse.models.staging import EVENT_ORDER, SESSION_ORIGIN, SOLD_LINES, basket, is_fulfilment
 from tillhouse.operators.balance import skew_safe_join
 from tillhouse.operators.dedupe import latest_per_key
+from tillhouse.operators.sieve import sift
 
 # Segments by lifetime orders, and how long a customer stays active after an order.
 VIP_ABOVE_ORDERS = 10
@@ -18,8 +19,10 @@ ACTIVE_FOR = timedelta(days=30)
 
 
 def _orders_with_event_id(events: DataFrame) -> DataFrame:
-    origins = intermediate.session_events(events, SESSION_ORIGIN).select("session_id", *SESSION_ORIGIN)
     fulfilments = events.where(is_fulfilment()).drop(*SESSION_ORIGIN)
+    # Most sessions end without a sale, and their events need not be sorted and shuffled.
+    visits = sift(events, fulfilments.select("session_id")).suspects
+    origins = intermediate.session_events(visits, SESSION_ORIGIN).select("session_id", *SESSION_ORIGIN)
     return skew_safe_join(fulfilments, origins, "session_id", "left").select(
         "event_id",
         "order_id",
