@@ -130,3 +130,12 @@ def test_order_facts_shuffle_no_session_without_a_sale(spark, deliveries, shuffl
     channels = rows_of(marts.fct_orders(events), "acquisition_channel")
     assert shuffled_share() < 0.02
     assert channels == rows_of(deliveries.where("event_id = 'e0'"), "customer_email")
+
+
+def test_a_merge_with_lookback_shuffles_no_staying_row(spark, warehouse, deliveries, shuffled_share):
+    incremental.merge_staging(warehouse, deliveries, NOON)
+    correction = staging.valid(staging.parse(raw(spark, [event("e7")], NOON + DAY)))
+    incremental.merge_staging(warehouse, correction, NOON + DAY)
+    assert shuffled_share() < 0.3
+    runs = MODELS["stg_events"].table(warehouse).read().groupBy("updated_at").count()
+    assert rows_of(runs) == [(NOON, deliveries.count() - 1), (NOON + DAY, 1)]

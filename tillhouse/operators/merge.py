@@ -21,13 +21,15 @@ def upsert(table: Table, changes: DataFrame, key: Sequence[str], notes: Notes |
 
     A change may move its row to any partition, so the key columns of the whole table are scanned, once.
     Only partitions that hold a replaced row are rewritten, and other rows are simply added to theirs.
+    Rows that stay as they are take no part in the join.
     ``changes`` is read several times, so it should be stored or cheap.
     """
     if not table.exists:
         table.replace(changes, notes)
         return
     touched = partitions_holding(table, changes.select(*key))
-    table.swap(touched, merged(table.read(touched), changes, key), notes)
+    suspects, others = sift(table.read(touched), changes.select(*key))
+    table.swap(touched, others.unionByName(merged(suspects, changes, key), allowMissingColumns=True), notes)
 
 
 def replace_groups(table: Table, keys: DataFrame, rows: DataFrame, notes: Notes | None = None) -> None:

@@ -30,6 +30,7 @@ from tillhouse.plans.run_log import RunLog
 from tillhouse.plans.snapshots import snapshot_orders, snapshot_table
 from tillhouse.plans.table_loads import DayDedupe, FromDate, FullRefresh, LoadSpec
 from tillhouse.session import run_concurrently
+from tillhouse.sources.files import PACKED
 from tillhouse.sources.landing import LandingFolder, new_files_by_day
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import Table
@@ -234,7 +235,8 @@ def stg_events_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the staging table over three monthly runs, each looking back three days from its newest event."""
     extract = Extract(spark, data_dir)
     with Scratch(spark) as scratch:
-        staged = replay_staging_merges(extract.new_warehouse(), scratch.keep(extract.deliveries(staging.FIELDS)))
+        deliveries = scratch.keep(extract.deliveries(staging.FIELDS), **PACKED)
+        staged = replay_staging_merges(extract.new_warehouse(), deliveries)
     return staged.select(*EVENT_COLUMNS, "updated_at")
 
 
