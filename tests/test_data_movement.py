@@ -16,6 +16,7 @@ from tillhouse.operators import sieve
 from tillhouse.plans import build, incremental
 from tillhouse.plans.erasure import erase_customers
 from tillhouse.plans.raw_load import RawLoader
+from tillhouse.quality.keys import check_keys
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import period_until
 
@@ -139,3 +140,13 @@ def test_a_merge_with_lookback_shuffles_no_staying_row(spark, warehouse, deliver
     assert shuffled_share() < 0.3
     runs = MODELS["stg_events"].table(warehouse).read().groupBy("updated_at").count()
     assert rows_of(runs) == [(NOON, deliveries.count() - 1), (NOON + DAY, 1)]
+
+
+def test_the_key_check_shuffles_only_doubtful_keys_in_full(spark, warehouse, views, numbers, shuffled_share):
+    RawLoader(warehouse).table().append(views, partition=HISTORY)
+    faulty = frame(spark, [("twice",), ("twice",), (None,)], "event_id string")
+    warehouse.table("staging", "stg_events").replace(faulty.union(numbers.selectExpr(NOISE)))
+    report = check_keys(warehouse)
+    assert shuffled_share() < 0.3
+    faults = rows_of(report, "table_name", "null_key_rows", "repeated_keys", "surplus_rows")
+    assert faults == [("raw_events", 0, 0, 0), ("stg_events", 1, 1, 1)]

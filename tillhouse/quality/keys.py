@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import or_zero
 from tillhouse.models.staging import RAW_KEY
+from tillhouse.operators.sieve import key_hash, repeated_hashes, sift_by_hash
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -42,11 +43,14 @@ def check_keys(warehouse: Warehouse) -> DataFrame:
 
 
 def _failing_keys(table_name: str, rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    keys = rows.groupBy(*key).count()
+    """Keys are counted by their hashes first, and in full only where that repeats or the key has a null."""
+    has_null = F.array_contains(F.array(*map(F.isnull, key)), True)
+    doubtful = repeated_hashes(rows, key).union(rows.where(has_null).select(key_hash(*key)))
+    keys = sift_by_hash(rows, key, doubtful).suspects.groupBy(*key).count()
     return keys.select(
         F.lit(table_name).alias("table_name"),
         F.to_json(F.struct(*key), {"ignoreNullFields": "false"}).alias("key"),
-        F.array_contains(F.array(*map(F.isnull, key)), True).alias("has_null"),
+        has_null.alias("has_null"),
         F.col("count").alias("rows"),
     ).where("has_null OR rows > 1")
 
