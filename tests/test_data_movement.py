@@ -13,7 +13,7 @@ from tillhouse.functions import records
 from tillhouse.models import marts, staging
 from tillhouse.models.catalog import MODELS
 from tillhouse.operators import sieve
-from tillhouse.plans import build, incremental
+from tillhouse.plans import build, incremental, raw_progress
 from tillhouse.plans.erasure import erase_customers
 from tillhouse.plans.raw_load import RawLoader
 from tillhouse.quality.keys import check_keys
@@ -150,3 +150,12 @@ def test_the_key_check_shuffles_only_doubtful_keys_in_full(spark, warehouse, vie
     assert shuffled_share() < 0.3
     faults = rows_of(report, "table_name", "null_key_rows", "repeated_keys", "surplus_rows")
     assert faults == [("raw_events", 0, 0, 0), ("stg_events", 1, 1, 1)]
+
+
+def test_only_the_new_rows_of_a_grown_partition_are_shuffled(spark, warehouse, views, shuffled_share):
+    table, late = RawLoader(warehouse).table(), raw(spark, [event("late", NOON - 40 * DAY)], NOON + DAY)
+    table.append(views, partition=HISTORY)
+    notes = raw_progress.record(warehouse, table, table.read())
+    table.append(late, partition=HISTORY)
+    assert rows_of(raw_progress.new_rows(warehouse, table, notes)) == rows_of(late)
+    assert shuffled_share() < 0.3
