@@ -19,6 +19,8 @@ from tillhouse.plans.raw_load import RawLoader
 from tillhouse.quality.keys import check_keys
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import period_until
+from tillhouse.streaming.events import emit_once, emitted_table
+from tillhouse.streaming.runner import inbox_feed
 
 NOON = datetime(2026, 2, 10, 12)
 DAY = timedelta(days=1)
@@ -159,3 +161,15 @@ def test_only_the_new_rows_of_a_grown_partition_are_shuffled(spark, warehouse, v
     table.append(late, partition=HISTORY)
     assert rows_of(raw_progress.new_rows(warehouse, table, notes)) == rows_of(late)
     assert shuffled_share() < 0.3
+
+
+def test_only_repeated_events_are_shuffled_to_be_emitted_once(spark, warehouse, views, tmp_path, shuffled_share):
+    refused = raw(spark, [event("mended", session=None)], NOON - DAY)
+    later = raw(spark, [event("e7"), event("e7"), event("e8"), event("mended")], NOON + DAY)
+    for number, rows in enumerate([views.union(refused), later]):
+        rows.write.parquet(str(tmp_path / "inbox" / str(number)))
+        emit_once(inbox_feed(spark, str(tmp_path / "inbox")), warehouse)
+    assert shuffled_share() < 0.3
+    emitted = emitted_table(warehouse).read()
+    assert rows_of(emitted.where(staging.is_fulfilment()), "event_id") == [("mended",)]
+    assert emitted.count() == views.count() + 1
