@@ -173,3 +173,12 @@ def test_only_repeated_events_are_shuffled_to_be_emitted_once(spark, warehouse,
     emitted = emitted_table(warehouse).read()
     assert rows_of(emitted.where(staging.is_fulfilment()), "event_id") == [("mended",)]
     assert emitted.count() == views.count() + 1
+
+
+def test_a_new_column_is_added_without_shuffling_the_stored_rows(spark, warehouse, deliveries, shuffled_share):
+    incremental.merge_staging(warehouse, deliveries, NOON)
+    correction = staging.parse(raw(spark, [event("e7", campaign="spring")], NOON + DAY), extra=staging.CAMPAIGN)
+    incremental.merge_staging(warehouse, staging.valid(correction), NOON + DAY, extra=staging.CAMPAIGN)
+    assert shuffled_share() < 0.3
+    campaigns = MODELS["stg_events"].table(warehouse).read().groupBy("campaign").count()
+    assert rows_of(campaigns) == [(None, deliveries.count() - 1), ("spring", 1)]

@@ -245,7 +245,7 @@ def stg_events_new_column(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = Extract(spark, data_dir)
     warehouse, first_run = extract.new_warehouse(), MONTHLY_RUNS[0]
     with Scratch(spark) as scratch:
-        deliveries = scratch.keep(extract.deliveries(staging.FIELDS, staging.CAMPAIGN))
+        deliveries = scratch.keep(extract.deliveries(staging.FIELDS, staging.CAMPAIGN), **PACKED)
         incremental.merge_staging(warehouse, deliveries.where(is_loaded_by(first_run)).drop("campaign"), first_run)
         incremental.merge_staging(warehouse, deliveries, NOW, extra=staging.CAMPAIGN)
     staged = MODELS["stg_events"].table(warehouse).read()
