@@ -98,6 +98,12 @@ def test_line_facts_read_three_columns_of_the_fulfilments_without_a_shuffle(stor
     assert "ReadSchema: struct<event_type:string,order_id:string,sold_lines:array<" in plan and "from_json" not in plan
 
 
+def test_basket_values_are_converted_only_for_a_reader_that_uses_them(stored, capsys):
+    lines = stored["int_order_items_flattened"]
+    assert "RLIKE" in final_plan(lines.select("unit_price"), capsys)
+    assert "RLIKE" not in final_plan(lines.groupBy().count(), capsys)
+
+
 def test_a_lookup_of_one_day_opens_one_partition(built):
     answers = look_up_keys(built, "sales", ["2026-01-30", "no date"])
     assert {path.split("/")[-2] for path in answers.inputFiles()} == {"part=2026-01-30"}

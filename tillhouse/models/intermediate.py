@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import seconds_between
 from tillhouse.functions.measures import first_known
-from tillhouse.models.staging import EVENT_ORDER, PROFILE, SESSION_ORIGIN, basket, is_fulfilment
+from tillhouse.models.staging import EVENT_ORDER, PROFILE, SESSION_ORIGIN, basket_items, basket_line, is_fulfilment
 
 SESSION_CONTEXT = ("customer_id", "customer_country", *SESSION_ORIGIN, "order_id", "total_amount")
 
@@ -49,7 +49,9 @@ def order_lines(events: DataFrame, *keep: str, keep_empty: bool = False) -> Data
     With ``keep_empty``, a row without items stays, with a null ``line_number``.
     """
     unnest = F.posexplode_outer if keep_empty else F.posexplode
-    lines = events.select(*keep, unnest(basket()).alias("offset", "line"))
+    # Typed after the unnesting, a value is converted only if a reader uses it.
+    items = events.select("*", unnest(basket_items()).alias("offset", "item"))
+    lines = items.withColumn("line", basket_line(F.col("item"), F.col("offset")))
     return lines.select(*keep, (F.col("offset") + 1).alias("line_number"), "line.*")
 
 

@@ -148,20 +148,26 @@ def is_fulfilment() -> Column:
 
 def basket() -> Column:
     """The elements of ``ITEMS`` with the fields of ``LINE_COLUMNS``; unreadable values are null."""
-    item_type = records.text_members(["product.id", "product.name", "product.category", "product.price", "quantity"])
+    return F.transform(basket_items(), basket_line)
+
 
-    def line(item: Column, place: Column) -> Column:
-        product, items = item["product"], F.col(ITEMS)
-        price_path, quantity_path = (F.format_string(f"$[%d].{path}", place) for path in ("product.price", "quantity"))
-        return F.struct(
-            product["id"].alias("product_id"),
-            product["name"].alias("product_name"),
-            product["category"].alias("category"),
-            records.parse_number(product["price"], items, price_path).alias("unit_price"),
-            records.parse_whole_number(item["quantity"], items, quantity_path).alias("quantity"),
-        )
-
-    return F.transform(records.parse_array(ITEMS, item_type), line)
+def basket_items() -> Column:
+    """The elements of ``ITEMS``, with their members still as text."""
+    item_type = records.text_members(["product.id", "product.name", "product.category", "product.price", "quantity"])
+    return records.parse_array(ITEMS, item_type)
+
+
+def basket_line(item: Column, place: Column) -> Column:
+    """The ``LINE_COLUMNS`` of the one of the ``basket_items`` that stands at this place, from 0."""
+    product, items = item["product"], F.col(ITEMS)
+    price_path, quantity_path = (F.format_string(f"$[%d].{path}", place) for path in ("product.price", "quantity"))
+    return F.struct(
+        product["id"].alias("product_id"),
+        product["name"].alias("product_name"),
+        product["category"].alias("category"),
+        records.parse_number(product["price"], items, price_path).alias("unit_price"),
+        records.parse_whole_number(item["quantity"], items, quantity_path).alias("quantity"),
+    )
 
 
 def with_sold_lines(events: DataFrame) -> DataFrame:
