@@ -7,6 +7,7 @@ import json
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.checking import assert_same_rows, rows_of
@@ -147,6 +148,22 @@ def test_compaction_rewrites_closed_days_once_and_is_no_new_load(spark, warehous
     assert table.version == loaded_version + 1
 
 
+def test_no_compaction_task_takes_more_than_one_file_of_the_target_size(spark, warehouse, monkeypatch):
+    table = RawLoader(warehouse).table()
+    for loaded_at in (NOON + days * DAY + hours * HOUR for days in range(2) for hours in range(4)):
+        table.append(raw(spark, [f"made-up record {number}" for number in range(40)], loaded_at))
+    day_bytes = sum(path.stat().st_size for path in Path(table.path).rglob("*.parquet")) // 2
+    monkeypatch.setattr(compaction, "SMALL_FILE_BYTES", day_bytes * 4 // 10)
+    monkeypatch.setattr(compaction, "TARGET_FILE_BYTES", day_bytes * 6 // 10)
+    small_files, rows = set(Path(table.path).rglob("*.parquet")), rows_of(table.read())
+
+    compaction.compact(table, (NOON + 2 * DAY).date())
+    written = set(Path(table.path).rglob("*.parquet")) - small_files
+    assert len(written) == len({path.name.split("-")[1] for path in written}) == 4
+    assert all(pq.read_schema(path).names == table.schema.names for path in written)
+    assert rows_of(table.read()) == rows
+
+
 def test_only_tagged_models_are_rebuilt(spark, warehouse):
     build.full_rebuild(raw(spark, [event("a")]), warehouse, NOON)
     before = versions(warehouse)

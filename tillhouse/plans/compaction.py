@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 from datetime import date
+from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,18 +61,20 @@ def _files_per_day(raw: Table) -> DataFrame:
 def _files_wanted(files_per_day: DataFrame, closed: set[str]) -> dict[str, int]:
     """The closed days that aren't compact, with the number of files that each should have."""
     scattered = files_per_day.where(F.col("files") > F.ceil(F.col("bytes") / SMALL_FILE_BYTES)).collect()
-    return {str(day): max(size // TARGET_FILE_BYTES, 1) for day, _, size in scattered if str(day) in closed}
+    return {str(day): ceil(size / TARGET_FILE_BYTES) for day, _, size in scattered if str(day) in closed}
 
 
 def _rewrite(raw: Table, files_wanted: Mapping[str, int]) -> None:
-    days = ({PARTITION: day, "_files": count} for day, count in files_wanted.items())
+    """Each new file gets a task of its own, so what a task reads doesn't grow with the table."""
+    firsts = dict(zip(files_wanted, accumulate(files_wanted.values(), initial=0)))
+    days = ({PARTITION: day, "_first": firsts[day], "_files": count} for day, count in files_wanted.items())
     rows = raw.read(files_wanted).withColumn(PARTITION, day_of("loaded_at").cast("string"))
     folder = raw.write_folder()
     (
-        rows.join(F.broadcast(few_rows(raw.spark, days, f"{PARTITION} string, _files bigint")), PARTITION)
-        .repartition(PARTITION, F.pmod(F.hash(*RAW_KEY), "_files"))
+        rows.join(F.broadcast(few_rows(raw.spark, days, f"{PARTITION} string, _first int, _files int")), PARTITION)
+        .repartitionById(sum(files_wanted.values()), F.col("_first") + F.pmod(F.hash(*RAW_KEY), "_files"))
         .sortWithinPartitions(PARTITION, *DELIVERY_ORDER)
-        .drop("_files")
+        .drop("_first", "_files")
         .write.partitionBy(PARTITION)
         .parquet(folder)
     )
