@@ -182,3 +182,13 @@ def test_a_new_column_is_added_without_shuffling_the_stored_rows(spark, warehous
     assert shuffled_share() < 0.3
     campaigns = MODELS["stg_events"].table(warehouse).read().groupBy("campaign").count()
     assert rows_of(campaigns) == [(None, deliveries.count() - 1), ("spring", 1)]
+
+
+def test_rows_that_lie_together_are_written_in_place_and_strays_join_their_day(warehouse, deliveries, shuffled_share):
+    late = F.expr("IF(file_row_number % 50 = 0, event_at - INTERVAL 9 DAYS, event_at)")
+    table, rows = MODELS["stg_events"].table(warehouse), deliveries.count()
+    table.replace(deliveries.withColumn("event_at", late))
+    assert shuffled_share() < 0.3
+    days = table.read_with_partition().groupBy("part").count()
+    assert rows_of(days) == [("2026-02-01", rows // 50), ("2026-02-10", rows - rows // 50)]
+    assert len(table.read({"2026-02-01"}).inputFiles()) == 1
