@@ -18,6 +18,7 @@ from tillhouse.plans.erasure import erase_customers
 from tillhouse.plans.raw_load import RawLoader
 from tillhouse.quality.keys import check_keys
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import period_until
 from tillhouse.streaming.events import emit_once, emitted_table
 from tillhouse.streaming.runner import inbox_feed
@@ -192,3 +193,53 @@ def test_rows_that_lie_together_are_written_in_place_and_strays_join_their_day(w
     days = table.read_with_partition().groupBy("part").count()
     assert rows_of(days) == [("2026-02-01", rows // 50), ("2026-02-10", rows - rows // 50)]
     assert len(table.read({"2026-02-01"}).inputFiles()) == 1
+
+
+def test_a_write_in_place_looks_at_the_layout_of_its_rows_only_once(spark, warehouse, numbers):
+    readings = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            readings.add(len(batch))
+            yield batch
+
+    days = numbers.select(F.lit(NOON.date()).alias("day")).mapInArrow(counted, "day date")
+    warehouse.table("layer", "things", "day", arrived_at="day").replace(days)
+    # The other two readings find the strays and the rows that stay.
+    assert readings.value == 3 * numbers.count()
+
+
+def test_a_merge_without_lookback_does_not_join_again_while_it_writes(
+    spark, warehouse, deliveries, configure, monkeypatch, capsys
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    incremental.merge_staging(warehouse, deliveries, NOON)
+    swap = Table.swap
+
+    def explained(table, dropped, rows, *more, **options):
+        rows.explain()
+        swap(table, dropped, rows, *more, **options)
+
+    monkeypatch.setattr(Table, "swap", explained)
+    # So full a sieve suspects rows that must stay.
+    monkeypatch.setattr(sieve, "WORDS", 1)
+    corrected = [f"e{number}" for number in range(10, 40)]
+    offered = raw(spark, list(map(event, corrected)), NOON + DAY).union(raw(spark, [event("e7")], NOON - DAY))
+    events = incremental.staged_events(staging.valid(staging.parse(offered)), NOON + DAY)
+    incremental.merge_later_deliveries(warehouse, events, NOON + DAY)
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    staged = MODELS["stg_events"].table(warehouse).read()
+    assert rows_of(staged.where(staging.is_fulfilment()), "event_id") == [(name,) for name in corrected]
+    assert staged.count() == deliveries.count()
+
+
+def test_a_string_never_passes_for_a_basket_however_its_quotes_are_escaped(spark):
+    members = {
+        '[{"a":"[b"}]': '[{"a":"[b"}]',
+        '"[{}]"': '"[{}]"',
+        r'"[{\"a\":1}]"': r'"[{\"a\":1}]"',
+        r'"[{"a":1}]"': r'"[{\"a\":1}]"',
+    }
+    rows = [(f'{{"order":{{"items":{member}}}}}', member, 1, NOON) for member in members]
+    parsed = staging.parse(frame(spark, rows, staging.RAW_COLUMNS))
+    assert dict(rows_of(parsed, "source_file", staging.ITEMS)) == members

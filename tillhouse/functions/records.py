@@ -96,9 +96,11 @@ def array_member_json(record: Column, path: str, text: Column) -> Column:
     """The JSON text of a member that is usually an array, given what ``text_members`` read for it.
 
     A string was read without its quotes and could pass for an array. So the record is read again
-    unless the member looks like an array and no string in the record can start with a bracket.
+    unless the member looks like an array and no string in the record can start with a bracket. That search
+    stops at every quote, and most records are spared it: a string can't hold a quote without a backslash.
     """
-    may_be_string = ~text.startswith("[") | record.contains('"[') | record.contains(r'"\u005')
+    fits_in_string = ~text.contains('"') | record.contains("\\")
+    may_be_string = ~text.startswith("[") | (fits_in_string & (record.contains('"[') | record.contains(r'"\u005')))
     return F.coalesce(F.when(text.isNotNull() & may_be_string, quoted_string(record, F.lit(f"$.{path}"))), text)
 
 

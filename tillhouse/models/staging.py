@@ -84,10 +84,10 @@ def parse(raw: DataFrame, columns: Collection[str] = FIELDS, extra: ExtraColumns
     record = F.col("event_data")
     typed = {name: records.parse_number(F.col(text[name]), record, F.lit(f"$.{paths[name]}")) for name in AMOUNTS}
     typed["event_at"] = parse_clock_time(text["event_at"])
+    if ITEMS in wanted:
+        typed[ITEMS] = records.array_member_json(record, paths[ITEMS], F.col(text[ITEMS]))
     rows = with_columns_computed_once(rows, typed)
     rows = rows.withColumns({name: F.col(text[name]) for name in wanted if name not in typed})
-    if ITEMS in wanted:
-        rows = rows.withColumn(ITEMS, records.array_member_json(record, paths[ITEMS], F.col(ITEMS)))
 
     faults = {
         "not_an_object": "record IS NULL",

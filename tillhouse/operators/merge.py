@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.balance import skew_safe_join
 from tillhouse.operators.sieve import sift
+from tillhouse.sources.files import PACKED
+from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.tables import PARTITION, Notes, Table
 
 
@@ -53,10 +55,14 @@ def with_few_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return with_keys(sift(rows, keys).suspects, keys)
 
 
-def without_few_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
-    """``without_keys`` where most rows have none of the keys; those are read a second time instead of shuffled."""
+def without_few_keys(stored: DataFrame, keys: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """``without_keys`` where most rows have none of the keys; those are read a second time instead of shuffled.
+
+    With a ``scratch``, the exact join runs now, and each reading of the result scans ``stored`` only once.
+    """
     suspects, others = sift(stored, keys)
-    return others.unionByName(without_keys(suspects, keys))
+    cleared = without_keys(suspects, keys)
+    return others.unionByName(scratch.keep(cleared, **PACKED) if scratch else cleared)
 
 
 def partitions_holding(table: Table, keys: DataFrame) -> set[str]:

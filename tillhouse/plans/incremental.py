@@ -84,13 +84,19 @@ def rebuild_staging(
     If ``raw`` is the stored raw table, ``stage_raw_table`` later goes on from here.
     """
     deliveries = _parsed(raw.read(), extra) if isinstance(raw, Table) else staging.parse(raw, extra=extra)
+
+    def progress(valid: DataFrame) -> Notes:
+        if not isinstance(raw, Table):
+            return {"run_at": run_at.isoformat()}
+        new = raw_progress.new_rows(warehouse, raw, MODELS["stg_events"].table(warehouse).notes)
+        return {**_progress(valid, {}, run_at), **raw_progress.record(warehouse, raw, new)}
+
     with Scratch(warehouse.spark) as scratch:
         deliveries = scratch.keep(deliveries, **PACKED)
         valid = staging.valid(deliveries)
-        events, notes = staged_events(valid, run_at, extra, scratch), {"run_at": run_at.isoformat()}
-        if isinstance(raw, Table):
-            new = raw_progress.new_rows(warehouse, raw, MODELS["stg_events"].table(warehouse).notes)
-            notes = {**_progress(valid, {}, run_at), **raw_progress.record(warehouse, raw, new)}
+        events, notes = run_concurrently(
+            warehouse.spark, [lambda: staged_events(valid, run_at, extra, scratch), lambda: progress(valid)]
+        )
         run_concurrently(
             warehouse.spark,
             [
@@ -181,11 +187,11 @@ def merge_later_deliveries(
         stored = table.read_with_partition().select("event_id", order.alias("stored"), PARTITION, *touches.COLUMNS)
         stored = sift(stored, events.select("event_id")).suspects
         rivals = scratch.keep(stored.join(events.select("event_id", order.alias("offered")), "event_id"))
-        winners = without_few_keys(events, rivals.where("stored >= offered").select("event_id"))
+        winners = without_few_keys(events, rivals.where("stored >= offered").select("event_id"), scratch)
         losers = rivals.where("stored < offered")
         versions = winners.select(*touches.COLUMNS).union(losers.select(*touches.COLUMNS))
         logged, touched = touches.record(warehouse, table, versions, run_at), partitions_of(losers)
-        staying = without_few_keys(table.read(touched), losers.select("event_id"))
+        staying = without_few_keys(table.read(touched), losers.select("event_id"), scratch)
         table.swap(touched, staying.unionByName(winners, allowMissingColumns=True), {**(notes or {}), **logged})
 
 

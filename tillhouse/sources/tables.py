@@ -177,13 +177,13 @@ class Table:
             rows.write.options(**files.PACKED).parquet(f"{folder}/{PARTITION}={partition or DEFAULT_PARTITION}")
             return folder
         rows = self.with_partition(rows)
-        if self.arrived_at in rows.columns and self._dense_batches(rows):
+        if self.arrived_at in rows.columns:
             with sortable_splits(rows.sparkSession):
-                # Smaller splits may spread a batch too thinly, so it is judged again under them.
-                in_place = self._batch().isin(self._dense_batches(rows))
-                self._write_partitions(rows.where(in_place).union(_gathered(rows.where(~in_place))), folder)
-        else:
-            self._write_partitions(_gathered(rows), folder)
+                if dense := self._dense_batches(rows):
+                    in_place = self._batch().isin(dense)
+                    self._write_partitions(rows.where(in_place).union(_gathered(rows.where(~in_place))), folder)
+                    return folder
+        self._write_partitions(_gathered(rows), folder)
         return folder
 
     def _write_partitions(self, rows: DataFrame, folder: str) -> None:
