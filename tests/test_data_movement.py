@@ -1,5 +1,6 @@
 """Jobs on wide rows shuffle their keys and their changes, not the rows. All events here are made up for the test."""
 
+import re
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from tests.made_up import event, frame, raw
 from tillhouse.extract import events_of_monthly_runs
 from tillhouse.functions import records
 from tillhouse.models import marts, staging
-from tillhouse.models.catalog import MODELS
+from tillhouse.models.catalog import MODELS, Models
 from tillhouse.operators import sieve
 from tillhouse.plans import build, incremental, raw_progress
 from tillhouse.plans.erasure import erase_customers
@@ -238,8 +239,34 @@ def test_a_string_never_passes_for_a_basket_however_its_quotes_are_escaped(spark
         '[{"a":"[b"}]': '[{"a":"[b"}]',
         '"[{}]"': '"[{}]"',
         r'"[{\"a\":1}]"': r'"[{\"a\":1}]"',
-        r'"[{"a":1}]"': r'"[{\"a\":1}]"',
+        r'"[{\u0022a\u0022:1}]"': r'"[{\"a\":1}]"',
     }
     rows = [(f'{{"order":{{"items":{member}}}}}', member, 1, NOON) for member in members]
     parsed = staging.parse(frame(spark, rows, staging.RAW_COLUMNS))
     assert dict(rows_of(parsed, "source_file", staging.ITEMS)) == members
+
+
+def test_late_rows_stay_in_a_task_that_writes_their_day_anyway(warehouse, deliveries, shuffled_share):
+    trickling_in = F.timestamp_add("DAY", (F.col("file_row_number") % 40).cast("int"), F.col("loaded_at"))
+    table = MODELS["stg_events"].table(warehouse)
+    table.replace(deliveries.withColumn("loaded_at", trickling_in))
+    assert shuffled_share() < 0.3
+    assert table.read().count() == deliveries.count()
+    assert len(table.read().inputFiles()) <= len(deliveries.inputFiles())
+
+
+@pytest.mark.parametrize("name", ["analytics_orders", "analytics_order_items"])
+def test_wide_rows_get_their_calendar_after_the_last_shuffle(spark, warehouse, name, monkeypatch, capsys):
+    order = {"order_id": "o1", "total_amount": 12.0, "items": [{"product": {"price": 3.0}, "quantity": 2}]}
+    build.full_rebuild(raw(spark, [{**event("sale"), "order": order}]), warehouse, NOON)
+    rows, write = Models.stored_in(warehouse, NOON.date()).compute(name), Table._write_partitions
+
+    def explained(table, gathered, folder):
+        gathered.explain("formatted")
+        write(table, gathered, folder)
+
+    monkeypatch.setattr(Table, "_write_partitions", explained)
+    build.store_model(warehouse, name, rows, NOON)
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled and not any("order_year" in columns for columns in shuffled)
+    assert rows_of(MODELS[name].table(warehouse).read()) == rows_of(rows) != []

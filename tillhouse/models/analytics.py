@@ -28,8 +28,12 @@ _CUSTOMER = (
 _STANDING = ("customer_segment", "customer_activity_status")
 
 
+def _full_name() -> Column:
+    return F.concat("customer_first_name", F.lit(" "), "customer_last_name")
+
+
 def _with_full_name(customers: DataFrame) -> DataFrame:
-    return customers.withColumn("customer_name", F.concat("customer_first_name", F.lit(" "), "customer_last_name"))
+    return customers.withColumn("customer_name", _full_name())
 
 
 def _calendar() -> dict[str, Column]:
@@ -46,6 +50,21 @@ def _gross_value() -> Column:
     return (F.col("revenue") + F.col("tax_amount") + F.col("shipping_amount")).alias("total_order_value")
 
 
+def _line_share(order_revenue: str) -> Column:
+    return F.round(F.try_divide("line_item_revenue", order_revenue) * 100, 2)
+
+
+def derived_order_columns() -> dict[str, Column]:
+    """Columns of ``wide_orders`` that follow from its others."""
+    values = {"total_order_value": _gross_value(), "customer_name": _full_name(), "order_hour": F.hour("ordered_at")}
+    return values | _calendar()
+
+
+def derived_line_columns() -> dict[str, Column]:
+    """Columns of ``wide_order_items`` that follow from its others."""
+    return {"pct_of_order_revenue": _line_share("total_order_revenue")} | _calendar()
+
+
 def valued_orders(orders: DataFrame) -> DataFrame:
     """The order facts with the gross value and calendar of ``wide_orders``, for reports that need no customer."""
     return orders.select("*", _gross_value()).withColumns(_calendar())
@@ -94,7 +113,7 @@ def wide_order_items(items: DataFrame, analytics_orders: DataFrame) -> DataFrame
         *_STANDING,
         "session_id",
         *SESSION_ORIGIN,
-        F.round(F.try_divide("line_item_revenue", "revenue") * 100, 2).alias("pct_of_order_revenue"),
+        _line_share("revenue").alias("pct_of_order_revenue"),
         "is_first_order",
         *_calendar(),
     )

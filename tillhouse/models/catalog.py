@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillhouse.models import analytics, intermediate, marts
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import Formulas, Table
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -19,7 +19,7 @@ class Model:
     A model without a ``layer`` is never stored; it is computed wherever it is read. A stored one is
     partitioned by the period of ``time_column``, and its files are sorted by ``sort_by``. A ``stamped``
     one can also be kept by merging, so each stored row says which run wrote it. ``tags`` select models for a run.
-    For ``arrived_at``, see ``Table``.
+    For ``arrived_at`` and ``derived``, see ``Table``.
     """
 
     name: str
@@ -29,6 +29,7 @@ class Model:
     time_column: str | None = None
     sort_by: tuple[str, ...] = ()
     arrived_at: str | None = None
+    derived: Callable[[], Formulas] = dict
     dated: bool = False
     stamped: bool = False
     tags: frozenset[str] = frozenset()
@@ -63,6 +64,7 @@ TIERS = (
             "analytics",
             "order_date",
             sort_by=("order_id",),
+            derived=analytics.derived_order_columns,
             tags=WIDE_TABLE_TAGS,
         ),
     ),
@@ -74,6 +76,7 @@ TIERS = (
             "analytics",
             "order_date",
             sort_by=("order_id",),
+            derived=analytics.derived_line_columns,
             tags=WIDE_TABLE_TAGS,
         ),
         Model(

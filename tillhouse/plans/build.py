@@ -35,7 +35,7 @@ def store_model(warehouse: Warehouse, name: str, rows: DataFrame, run_at: dateti
     """Replace a model's table with these rows."""
     model = MODELS[name]
     rows = incremental.stamped(rows, run_at) if model.stamped else rows
-    model.table(warehouse).replace(rows, {"run_at": run_at.isoformat()})
+    model.table(warehouse).replace(rows, {"run_at": run_at.isoformat()}, derived=model.derived())
 
 
 def build_models(

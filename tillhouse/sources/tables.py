@@ -18,7 +18,7 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,6 +34,7 @@ _WRITE = "write"
 MIN_ROWS_IN_PLACE = 2_000
 
 type Notes = Mapping[str, Any]
+type Formulas = dict[str, Column]
 
 
 class ConcurrentWrite(RuntimeError):
@@ -127,9 +128,12 @@ class Table:
         """Add the column ``PARTITION``, with the partition that each row would be written to."""
         return rows.withColumn(PARTITION, F.expr(f"coalesce({self.partition_by}, '{DEFAULT_PARTITION}')"))
 
-    def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Make the rows the whole table. Earlier rows, columns and notes are gone."""
-        self._publish(rows.schema, self._folders_in(self._write(rows)), notes or {})
+    def replace(self, rows: DataFrame, notes: Notes | None = None, *, derived: Formulas | None = None) -> None:
+        """Make the rows the whole table. Earlier rows, columns and notes are gone.
+
+        ``derived`` says how some columns follow from the others. Rows go to their partitions without those.
+        """
+        self._publish(rows.schema, self._folders_in(self._write(rows, derived=derived)), notes or {})
 
     def append(self, rows: DataFrame, notes: Notes | None = None, *, partition: str | None = None) -> None:
         """Add rows to their partitions, or all to the one named, which needs no shuffle."""
@@ -170,7 +174,7 @@ class Table:
     def _full_path(self, folder: str) -> str:
         return f"{self.path}/data/{folder}" if folder.startswith(f"{_WRITE}=") else folder
 
-    def _write(self, rows: DataFrame, partition: str | None = None) -> str:
+    def _write(self, rows: DataFrame, partition: str | None = None, derived: Formulas | None = None) -> str:
         folder = self.write_folder()
         if partition or not self.partition_by:
             rows = rows.orderBy(*self.sort_by) if self.sort_by else rows
@@ -180,25 +184,33 @@ class Table:
         if self.arrived_at in rows.columns:
             with sortable_splits(rows.sparkSession):
                 if dense := self._dense_batches(rows):
-                    in_place = self._batch().isin(dense)
-                    self._write_partitions(rows.where(in_place).union(_gathered(rows.where(~in_place))), folder)
+                    # As text, since ``isin`` would call the JVM for each of thousands of values.
+                    in_place = F.expr(f"{self._batch()} IN ({', '.join(map(str, dense))})")
+                    strays = _gathered(rows.where(~in_place), derived)
+                    self._write_partitions(rows.where(in_place).union(strays), folder)
                     return folder
-        self._write_partitions(_gathered(rows), folder)
+        self._write_partitions(_gathered(rows, derived), folder)
         return folder
 
     def _write_partitions(self, rows: DataFrame, folder: str) -> None:
         ordered = rows.sortWithinPartitions(PARTITION, *self.sort_by)
         ordered.write.options(**files.PACKED).partitionBy(PARTITION).parquet(folder)
 
-    def _batch(self) -> Column:
-        """Names a partition's rows of one arrival day. It follows from a row's values, whichever task holds it."""
-        return F.hash(PARTITION, F.to_date(self.arrived_at))
+    def _batch(self) -> str:
+        """SQL that names a partition's rows of one arrival day, from a row's values, whichever task holds it."""
+        return f"hash({PARTITION}, to_date(`{self.arrived_at}`))"
 
     def _dense_batches(self, rows: DataFrame) -> list[int]:
-        """The batches that lie in few enough tasks to be written from there."""
-        shares = rows.select(self._batch().alias("batch"), F.spark_partition_id().alias("task"))
-        sizes = shares.groupBy("batch", "task").count().groupBy("batch").agg(F.avg("count").alias("rows"))
-        return [row.batch for row in sizes.where(F.col("rows") >= MIN_ROWS_IN_PLACE).collect()]
+        """The batches that lie in few enough tasks to be written from there.
+
+        However small, a batch is also among them if at least half of its tasks hold enough of its partition for a file.
+        """
+        places = rows.selectExpr(PARTITION, f"{self._batch()} AS batch", "spark_partition_id() AS task")
+        fills_file = F.sum("count").over(Window.partitionBy(PARTITION, "task")) >= MIN_ROWS_IN_PLACE
+        shares = places.groupBy(*places.columns).count().withColumn("fills_file", fills_file)
+        is_dense = (F.avg("count") >= MIN_ROWS_IN_PLACE) | (2 * F.count_if("fills_file") >= F.count("*"))
+        dense = shares.groupBy("batch").agg(is_dense.alias("is_dense")).where("is_dense")
+        return [row.batch for row in dense.collect()]
 
     def _folders_in(self, write_folder: str) -> dict[str, str]:
         write = write_folder.rpartition("/")[2]
@@ -234,6 +246,7 @@ class Table:
         return bisect_left(range(1, bound), True, lo=bound // 2, key=unwritten)
 
 
-def _gathered(rows: DataFrame) -> DataFrame:
+def _gathered(rows: DataFrame, derived: Formulas | None) -> DataFrame:
     """Rebalancing spreads a large partition over many tasks and gives a small one a single file."""
-    return rows.hint("rebalance", PARTITION)
+    gathered = rows.hint("rebalance", PARTITION)
+    return gathered.withColumns(derived) if derived else gathered
